@@ -1,0 +1,50 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def location(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder, sorted."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Creates a file that readers see whole or not at all. Returns False if the name is taken."""
+        draft = self._new_path(self._path, f".{name}.{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        published = not self.has(name) and self._files.rename(draft, self._new_path(self._path, name))
+        if not published:
+            self._files.delete(draft, False)
+        return published
