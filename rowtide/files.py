@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_file_count(scan: DataFrame) -> int:
+    """`len(scan.inputFiles())`, without fetching the names one by one."""
+    return len(scan._jdf.inputFiles())
 
 
 class Folder:
@@ -29,6 +36,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Makes a subfolder with a new, random name for the length of the block, and then removes it."""
+        made = self._new_path(self._path, f"temporary-{uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

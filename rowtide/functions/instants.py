@@ -86,8 +86,8 @@ def month_text(number: ColumnOrName) -> Column:
 
 
 def as_text(time: ColumnOrName) -> Column:
-    """yyyy-MM-dd HH:mm:ss. Reports use text because pandas cannot hold the open end."""
-    return F.substring(column(time).cast("string"), 1, 19)
+    """yyyy-MM-dd HH:mm:ss, with any fraction. Reports use text because pandas cannot hold the open end."""
+    return column(time).cast("string")
 
 
 def parse_iso(text: ColumnOrName) -> Column:

@@ -16,23 +16,26 @@ from rowtide.jobs.datasets import (
     overdrawn,
     role_policy,
 )
-from rowtide.jobs.results import output_path, publish, with_text_times
+from rowtide.jobs.results import listing, output_path, publish, with_text_times
 from rowtide.operators import adoption, maintenance, scans, security, writes
 from rowtide.sources.exports import export, export_all
-from rowtide.table import BOTH, CURRENT, SIDE, Sides, VersionedTable, union_all
+from rowtide.table import BOTH, CURRENT, SIDE, Sides, VersionedTable, union_labelled
 
 MID_YEAR = "2026-07-01 00:00:00"
 
 
-def snapshot_only_publish(spark: SparkSession, data_dir: str, *, instant: str = MID_YEAR, output: str | None = None) -> DataFrame:
+def snapshot_only_publish(
+    spark: SparkSession, data_dir: str, *, instant: str = MID_YEAR, output: str | None = None
+) -> DataFrame:
     """Gives readers who may not see history the `live` contact data and one `snapshot`, without periods."""
     table = customers(spark, data_dir).selecting(*CONTACT_COLUMNS)
     datasets = {"live": scans.current(table, *table.data_columns), "snapshot": scans.lookup(table, instant)}
-    written = export_all(datasets, output_path(spark, output))
-    return union_all(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in written.items())
+    return union_labelled("dataset", export_all(datasets, output_path(spark, output)))
 
 
-def masked_history_export(spark: SparkSession, data_dir: str, *, at: str = WRITE_TIME, output: str | None = None) -> DataFrame:
+def masked_history_export(
+    spark: SparkSession, data_dir: str, *, at: str = WRITE_TIME, output: str | None = None
+) -> DataFrame:
     """Masks the phone, flags overdrawn customers, and exports all versions as a restricted reader sees them.
 
     The table keeps the real phones, in the new versions too. The export goes to the subfolder `masked`.
@@ -62,12 +65,18 @@ def row_filter_both_sides(spark: SparkSession, data_dir: str, *, login: str = CL
 
 
 def update_under_row_filter(
-    spark: SparkSession, data_dir: str, *, login: str = CLERK, role: str = "I-P", at: str = WRITE_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    login: str = CLERK,
+    role: str = "I-P",
+    at: str = WRITE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """Lets a restricted login hand the overdrawn customers that it sees over to another role."""
     policy = role_policy(spark, data_dir)
     table = security.update_as(customers(spark, data_dir), policy, login, {"c_role": role}, overdrawn(), at=at)
-    return with_text_times(scans.stored_rows(publish(table, output)))
+    return listing(publish(table, output))
 
 
 def row_security_rollout(
@@ -98,7 +107,9 @@ def history_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("keys_leaked", "customers_leaked")
 
 
-def audience_exports(spark: SparkSession, data_dir: str, *, instant: str = MID_YEAR, output: str | None = None) -> DataFrame:
+def audience_exports(
+    spark: SparkSession, data_dir: str, *, instant: str = MID_YEAR, output: str | None = None
+) -> DataFrame:
     """Exports a folder per audience: each role's own customers with masked phones, and all in clear for owners."""
     table = security.add_mask(customers(spark, data_dir), "c_phone", PHONE_MASK)
     snapshots = security.audience_snapshots(table, role_policy(spark, data_dir), instant)

@@ -28,7 +28,9 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_times(timelines.column_changes(customers(spark, data_dir)))
 
 
-def month_start_balances(spark: SparkSession, data_dir: str, *, first: str = "2024-01-01", last: str = "2026-11-01") -> DataFrame:
+def month_start_balances(
+    spark: SparkSession, data_dir: str, *, first: str = "2024-01-01", last: str = "2026-11-01"
+) -> DataFrame:
     """Accounts and balances per market segment as they stood at the start of every month."""
     months = date.fromisoformat(first), date.fromisoformat(last)
     totals = aggregates.month_start_totals(customers(spark, data_dir), *months, ["c_mktsegment"], "c_acctbal")
@@ -55,4 +57,6 @@ def unusual_login_activity(spark: SparkSession, data_dir: str, *, max_probabilit
 
 def _audited_feed(spark: SparkSession, data_dir: str) -> activity.AuditedLog:
     changes, policy = read_input(spark, data_dir, "customer_feed"), role_policy(spark, data_dir)
-    return activity.AuditedLog(changes, CUSTOMER_FEED, policy, key="c_custkey", transaction="txn_id", login="login_name")
+    return activity.AuditedLog(
+        changes, CUSTOMER_FEED, policy, key="c_custkey", transaction="txn_id", login="login_name"
+    )

@@ -6,13 +6,14 @@ A data folder holds each input as `NAME.parquet`. Times are UTC, without a zone.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
 from rowtide.operators.feeds import ChangeFeed, StepFeed
 from rowtide.operators.security import RowPolicy
-from rowtide.sources.files import Folder
 from rowtide.sources.store import Store
 from rowtide.sources.tables import holds_table, read_table
 from rowtide.table import Mask, Part, TableSpec, VersionedTable
@@ -41,7 +42,8 @@ SCHEMAS = {
     "production_steps": "step_id bigint, production_id bigint, stepped_at timestamp_ntz, worker int",
     "legacy_customers": f"{_LEGACY_COLUMNS}, {_PERIOD}",
     "legacy_history": f"{LEGACY_HISTORY_COLUMNS}, {_PERIOD}",
-    "event_captures": "capture_id bigint, session_name string, target_name string, captured_at timestamp_ntz, target_data string",
+    "event_captures": """capture_id bigint, session_name string, target_name string, captured_at timestamp_ntz,
+        target_data string""",
     "db_objects": """object_id bigint, schema_name string, object_name string, temporal_type int,
         history_table_id bigint, indexes array<struct<index_id: int, name: string>>""",
     "db_partitions": "hobt_id bigint, object_id bigint, index_id int",
@@ -71,7 +73,7 @@ CONTACT_COLUMNS = ("c_name", "c_address", "c_phone", "c_email")
 
 # A freshly created customers table has no roles yet, and shorter names.
 NEW_CUSTOMER_COLUMNS = f"c_custkey bigint, {_CUSTOMER_VALUES}"
-NEW_CUSTOMER_LENGTHS = {name: length for name, length in CUSTOMER_TEXT_LENGTHS.items() if name != "c_role"} | {"c_name": 25}
+NEW_CUSTOMERS = replace(CUSTOMERS, max_lengths={**CUSTOMER_TEXT_LENGTHS, "c_name": 25}).without("c_role")
 
 # The column that says who wrote a customer version, and the restricted login that jobs act as by default.
 ACTOR_COLUMN = "c_update_user"

@@ -40,7 +40,9 @@ def add_columns_with_history(
     return listing(publish(writes.update(table, {"c_mobile": mobile}, at=mobile_at), output))
 
 
-def drop_column_with_history(spark: SparkSession, data_dir: str, *, column: str = "c_email", output: str | None = None) -> DataFrame:
+def drop_column_with_history(
+    spark: SparkSession, data_dir: str, *, column: str = "c_email", output: str | None = None
+) -> DataFrame:
     """Drops a customer column together with all its past values."""
     return listing(publish(schema.drop_column(customers(spark, data_dir), column), output))
 
@@ -70,7 +72,12 @@ def narrow_column_with_history(
 
 
 def widen_columns_with_history(
-    spark: SparkSession, data_dir: str, *, interest_factor: str = "1.01", at: str = WRITE_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interest_factor: str = "1.01",
+    at: str = WRITE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """Widens the customers' nation and balance, then charges overdraft interest that needs the extra decimals."""
     table = schema.alter_columns(

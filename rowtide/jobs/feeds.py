@@ -32,10 +32,13 @@ def segment_balances_as_of(spark: SparkSession, data_dir: str, *, instant: str =
     table = customers(spark, data_dir).selecting("c_nationkey", "c_mktsegment", "c_acctbal")
     changes = read_input(spark, data_dir, "customer_feed").select("change_id", "txn_begin", "op", *table.data_columns)
     snapshot = scans.as_of(CUSTOMER_FEED.merge(table, changes).table, instant)
-    return snapshot.groupBy("c_mktsegment").agg(F.count("*").alias("accounts"), F.sum("c_acctbal").alias("total_balance"))
+    segments = snapshot.groupBy("c_mktsegment")
+    return segments.agg(F.count("*").alias("accounts"), F.sum("c_acctbal").alias("total_balance"))
 
 
-def customer_feed_merge(spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None) -> DataFrame:
+def customer_feed_merge(
+    spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None
+) -> DataFrame:
     """Merges inserts, updates and deletes into the customers, and sets invalid and late ones aside in 'rejects'.
 
     A further run on the same `output` goes on where the last one stopped.
@@ -44,7 +47,9 @@ def customer_feed_merge(spark: SparkSession, data_dir: str, *, feed: str | None
     return listing(read_table(ingest(store, read_input(spark, data_dir, "customer_feed", feed), CUSTOMER_FEED)))
 
 
-def feed_merge_with_actor(spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None) -> DataFrame:
+def feed_merge_with_actor(
+    spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None
+) -> DataFrame:
     """Adds an audit column to the customers and merges the feed, recording the login behind each update."""
     store = resume(spark, output, lambda: stamps.add_actor_column(customers(spark, data_dir), ACTOR_COLUMN))
     actor = F.coalesce(F.when(F.col("op") == "update", F.col("login_name")), F.lit(stamps.UNKNOWN_ACTOR))
@@ -52,7 +57,9 @@ def feed_merge_with_actor(spark: SparkSession, data_dir: str, *, feed: str | Non
     return listing(read_table(ingest(store, changes, CUSTOMER_FEED)))
 
 
-def production_steps_apply(spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None) -> DataFrame:
+def production_steps_apply(
+    spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None
+) -> DataFrame:
     """Advances the production items by a whole feed of steps, and sets unusable and late ones aside in 'rejects'.
 
     A further run on the same `output` goes on where the last one stopped.
@@ -70,7 +77,9 @@ def history_rebuild_from_feed(
     return listing(read_table(rebuild(output_store(spark, output), empty, changes, CUSTOMER_FEED)))
 
 
-def account_values_from_events(spark: SparkSession, data_dir: str, *, instant: str = "2024-01-15 00:00:00") -> DataFrame:
+def account_values_from_events(
+    spark: SparkSession, data_dir: str, *, instant: str = "2024-01-15 00:00:00"
+) -> DataFrame:
     """Reads user events as changes of an account's value, and totals the accounts per segment at an instant.
 
     An 'error' event closes the account, and any other event sets its value.
@@ -88,7 +97,9 @@ def account_values_from_events(spark: SparkSession, data_dir: str, *, instant: s
     return segments.agg(F.count("*").alias("accounts"), F.sum("value").alias("total_value"))
 
 
-def late_writer_rejects(spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None) -> DataFrame:
+def late_writer_rejects(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Finds the changes of long transactions that reach a customer after a younger one has changed it.
 
     They are written to 'rejects'. In `strict` mode the job fails instead if there are any.
@@ -111,7 +122,8 @@ def transaction_rollback_replay(spark: SparkSession, data_dir: str, *, output: s
 
 def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds all the keys that one customer has had, through any chain of key changes."""
-    lineages = lineage.key_lineages(read_input(spark, data_dir, "customer_feed"), "prev_custkey", "c_custkey", "change_id")
+    changes = read_input(spark, data_dir, "customer_feed")
+    lineages = lineage.key_lineages(changes, "prev_custkey", "c_custkey", "change_id")
     return lineages.withColumnRenamed("latest_key", "latest_custkey")
 
 

@@ -13,7 +13,7 @@ from rowtide.jobs.results import listing, output_path, output_store, publish, wi
 from rowtide.operators import adoption, consistency, repair
 from rowtide.plans.parallel import side_by_side
 from rowtide.sources.tables import read_table, save_table, staged
-from rowtide.table import union_all
+from rowtide.table import union_labelled
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,17 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.key_violations(table.current, table.spec.keys)
 
 
-def versioning_preconditions(spark: SparkSession, data_dir: str, *, now: str = EXPORT_TIME, output: str | None = None) -> DataFrame:
+def versioning_preconditions(
+    spark: SparkSession, data_dir: str, *, now: str = EXPORT_TIME, output: str | None = None
+) -> DataFrame:
     """Checks which pairs of tables may serve as current and history, and links those, each in a subfolder."""
-    pairs = {"customer": customers(spark, data_dir), "production": production(spark, data_dir), "legacy": legacy(spark, data_dir)}
+    pairs = {
+        "customer": customers(spark, data_dir),
+        "production": production(spark, data_dir),
+        "legacy": legacy(spark, data_dir),
+    }
     checks = {name: partial(consistency.link_report, pair, now, REPORTED_RULES) for name, pair in pairs.items()}
-    rules = union_all(rows.select(F.lit(name).alias("pair"), "*") for name, rows in side_by_side(spark, checks).items())
+    rules = union_labelled("pair", side_by_side(spark, checks))
     folder = output_path(spark, output)
     report = output_store(spark, folder).commit(overwrite={"report": rules.repartition(1)}).read("report")
 

@@ -10,7 +10,7 @@ from rowtide.jobs.datasets import CURRENT_TABLE_TYPE, PENDING, STATUS, customers
 from rowtide.jobs.results import with_text_times
 from rowtide.operators import profile, sketches
 from rowtide.plans.graphs import follow_links
-from rowtide.table import union_all
+from rowtide.table import union_labelled
 
 LIFETIME_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -23,7 +23,7 @@ def change_counts(spark: SparkSession, data_dir: str, *, min_rows: int = 2) -> D
 def table_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the two sides of each versioned table are, and how history grows month by month."""
     pairs = {"customer": customers(spark, data_dir), "production": production(spark, data_dir)}
-    return union_all(profile.size_profile(table).select(F.lit(name).alias("pair"), "*") for name, table in pairs.items())
+    return union_labelled("pair", {name: profile.size_profile(table) for name, table in pairs.items()})
 
 
 def history_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, *, min_share: float = 0.
         "customer_history": customers(spark, data_dir),
         "legacy_history": legacy(spark, data_dir),
     }
-    return union_all(
-        sketches.hot_keys(table.history, *table.spec.keys, min_share).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
+    hot = {name: sketches.hot_keys(table.history, *table.spec.keys, min_share) for name, table in tables.items()}
+    return union_labelled("table_name", hot)

@@ -12,7 +12,7 @@ from rowtide.jobs.datasets import EXPORT_TIME, PENDING, STATUS, customers, produ
 from rowtide.jobs.results import publish, with_text_times
 from rowtide.operators import profile, scans, timelines, views
 from rowtide.plans.layout import clustered
-from rowtide.table import union_all
+from rowtide.table import union_labelled
 
 CENTRAL_EUROPE = "Europe/Warsaw"
 
@@ -71,7 +71,7 @@ def production_timeline_report(
         "from_to": scans.from_to(sample, ago[10], ago[5]),
         "contained_in": scans.contained_in(sample, ago[15], ago[5]),
     }
-    report = union_all(rows.select(F.lit(scan).alias("scan"), "*") for scan, rows in versions.items())
+    report = union_labelled("scan", versions)
     return with_text_times(report.orderBy("scan", "production_id", F.desc("valid_from")))
 
 
@@ -83,8 +83,8 @@ def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_changed_timeline(spark: SparkSession, data_dir: str, *, keys: int = 1) -> DataFrame:
     """The whole timeline of the customers with the most history rows."""
     table = customers(spark, data_dir)
-    versions = profile.most_changed(table, keys)
-    return with_text_times(versions.select("c_custkey", "history_rows", "c_name", "c_email", "c_acctbal", *table.spec.period))
+    columns = ("c_custkey", "history_rows", "c_name", "c_email", "c_acctbal", *table.spec.period)
+    return with_text_times(profile.most_changed(table, keys).select(*columns))
 
 
 def zone_labelled_periods(spark: SparkSession, data_dir: str, *, zone: str = CENTRAL_EUROPE) -> DataFrame:
@@ -98,7 +98,8 @@ def local_time_periods(spark: SparkSession, data_dir: str, *, zone: str = CENTRA
     """Every customer version's period in UTC and in local time, with the offset in force at each bound."""
     table = customers(spark, data_dir)
     periods = scans.all_versions(table, "c_custkey", *table.spec.period).toDF("c_custkey", "utc_from", "utc_to")
-    return with_text_times(periods.withColumns({"local_from": to_local("utc_from", zone), "local_to": to_local("utc_to", zone)}))
+    local = {"local_from": to_local("utc_from", zone), "local_to": to_local("utc_to", zone)}
+    return with_text_times(periods.withColumns(local))
 
 
 def history_layout_rewrite(

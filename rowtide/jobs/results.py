@@ -6,7 +6,6 @@ from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import TimestampNTZType
 
 from rowtide.functions.instants import as_text
 from rowtide.operators.scans import stored_rows
@@ -38,7 +37,7 @@ def resume(spark: SparkSession, output: str | None, initial: Callable[[], Versio
 
 def with_text_times(rows: DataFrame) -> DataFrame:
     """The rows with every time as UTC text, which any client can hold, the open end included."""
-    return rows.withColumns({field.name: as_text(field.name) for field in rows.schema if field.dataType == TimestampNTZType()})
+    return rows.withColumns({name: as_text(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
 
 
 def listing(table: VersionedTable) -> DataFrame:

@@ -15,7 +15,7 @@ from rowtide.jobs.datasets import (
     ENTRY_STATIONS,
     EXPORT_TIME,
     NEW_CUSTOMER_COLUMNS,
-    NEW_CUSTOMER_LENGTHS,
+    NEW_CUSTOMERS,
     PENDING,
     PRODUCTION,
     STATUS,
@@ -29,7 +29,7 @@ from rowtide.jobs.results import listing, output_path, output_store, publish, wi
 from rowtide.operators import adoption, scans, writes
 from rowtide.sources.exports import export_all
 from rowtide.sources.tables import drop_table, read_table, save_table
-from rowtide.table import HISTORY, SIDE, VersionedTable, union_all
+from rowtide.table import HISTORY, SIDE, VersionedTable, union_labelled
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def workbench_customer_load(
     if create and remove:
         raise RowtideError("a table cannot be both created and removed")
     store = output_store(spark, output)
-    empty = adoption.create(spark, NEW_CUSTOMER_COLUMNS, replace(CUSTOMERS, max_lengths=NEW_CUSTOMER_LENGTHS))
+    empty = adoption.create(spark, NEW_CUSTOMER_COLUMNS, NEW_CUSTOMERS)
     if remove:
         drop_table(store)
         return with_text_times(empty.current)
@@ -118,15 +118,21 @@ def attach_history_hidden_period(
 
 
 def replace_key_column(
-    spark: SparkSession, data_dir: str, *, key: str = "customer_id", discard_history: bool = True, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str = "customer_id",
+    discard_history: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Moves the customers' key to a new column and, unless told to keep it, starts their history afresh."""
     table = adoption.replace_key(customers(spark, data_dir), key, F.col("c_custkey"), discard_history=discard_history)
     return listing(publish(table, output))
 
 
-def detach_versioning(spark: SparkSession, data_dir: str, *, keep_period: bool = False, output: str | None = None) -> DataFrame:
+def detach_versioning(
+    spark: SparkSession, data_dir: str, *, keep_period: bool = False, output: str | None = None
+) -> DataFrame:
     """Leaves the customers as two ordinary tables, `current` and `history`, with no link between them."""
     plain = adoption.detach(customers(spark, data_dir), keep_period=keep_period)
-    written = export_all(plain._asdict(), output_path(spark, output))
-    return union_all(rows.select(F.lit(side).alias(SIDE), "*") for side, rows in written.items())
+    return with_text_times(union_labelled(SIDE, export_all(plain._asdict(), output_path(spark, output))))

@@ -19,4 +19,6 @@ SELECT proposal,
     count(*) FILTER (misfit AND side = 'current') AS current_misfits,
     count(*) FILTER (misfit AND side = 'history') AS history_misfits,
     count(*) FILTER (misfit) = 0 AS allowed
-FROM checked GROUP BY 1
+FROM unnest(['name_20', 'name_25', 'address_40', 'name_not_null', 'nation_smallint', 'balance_7_2'])
+    AS proposals (proposal)
+LEFT JOIN checked USING (proposal) GROUP BY 1

@@ -2,6 +2,9 @@ WITH stored AS (
     SELECT 'current' AS side, * FROM customer_current
     UNION ALL
     SELECT 'history', * FROM customer_history
+    -- A row of nulls keeps an empty side in the result.
+    UNION ALL BY NAME
+    SELECT unnest(['current', 'history']) AS side
 ), cells AS (
     SELECT side, 'c_mktsegment' AS column_name, 10 AS declared_length, c_mktsegment AS value FROM stored
     UNION ALL

@@ -10,11 +10,13 @@ WITH summers AS (
     SELECT c_custkey, c_valid_from AS utc_from, c_valid_to AS utc_to,
         CASE
             WHEN c_valid_from = TIMESTAMP '9999-12-31 23:59:59' THEN c_valid_from
-            WHEN EXISTS (FROM summers WHERE year = year(c_valid_from) AND c_valid_from >= opens AND c_valid_from < closes)
+            WHEN EXISTS (FROM summers WHERE year = year(c_valid_from)
+            AND c_valid_from >= opens AND c_valid_from < closes)
             THEN c_valid_from + INTERVAL 2 HOUR ELSE c_valid_from + INTERVAL 1 HOUR END AS local_from,
         CASE
             WHEN c_valid_to = TIMESTAMP '9999-12-31 23:59:59' THEN c_valid_to
-            WHEN EXISTS (FROM summers WHERE year = year(c_valid_to) AND c_valid_to >= opens AND c_valid_to < closes)
+            WHEN EXISTS (FROM summers WHERE year = year(c_valid_to)
+            AND c_valid_to >= opens AND c_valid_to < closes)
             THEN c_valid_to + INTERVAL 2 HOUR ELSE c_valid_to + INTERVAL 1 HOUR END AS local_to
     FROM versions
 )

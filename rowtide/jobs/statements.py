@@ -24,29 +24,38 @@ from rowtide.jobs.datasets import (
     production,
     read_input,
 )
-from rowtide.jobs.results import listing, publish, with_text_times
+from rowtide.jobs.results import listing, output_store, publish, with_text_times
 from rowtide.operators import profile, scans, stamps, writes
 from rowtide.plans.checkpoints import materialize
+from rowtide.sources.tables import save_table, staged
 from rowtide.table import VersionedTable
 
 
 def insert_new_keys(spark: SparkSession, data_dir: str, *, at: str = FEED_END, output: str | None = None) -> DataFrame:
     """Inserts the feed's new customers as one batch. Invalid, repeated and live keys go to 'refused'."""
     table = customers(spark, data_dir)
-    batch = read_input(spark, data_dir, "customer_feed").where(F.col("op") == "insert")
-    inserted, refused = writes.insert(table, batch.select("change_id", *table.data_columns).distinct(), at=at, priority="change_id")
+    inserts = read_input(spark, data_dir, "customer_feed").where(F.col("op") == "insert")
+    batch = inserts.select("change_id", *table.data_columns).distinct()
+    inserted, refused = writes.insert(table, batch, at=at, priority="change_id")
     return with_text_times(publish(inserted, output, refused=refused).current)
 
 
 def update_where(
-    spark: SparkSession, data_dir: str, *, ordered_before: str = "2025-07-01", at: str = WRITE_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ordered_before: str = "2025-07-01",
+    at: str = WRITE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """Advances by one step all items in work that were ordered before a date."""
     overdue = in_work() & (F.col("production_date") < F.lit(ordered_before).cast("date"))
     return listing(publish(writes.update(production(spark, data_dir), advance_item(1), overdue, at=at), output))
 
 
-def update_from_source(spark: SparkSession, data_dir: str, *, at: str = FEED_END, output: str | None = None) -> DataFrame:
+def update_from_source(
+    spark: SparkSession, data_dir: str, *, at: str = FEED_END, output: str | None = None
+) -> DataFrame:
     """Takes each live customer's address, phone and email from its latest update in the feed."""
     columns = ("c_address", "c_phone", "c_email")
     updates = read_input(spark, data_dir, "customer_feed").where(F.col("op") == "update")
@@ -81,8 +90,11 @@ def claim_pending_items(
     spark: SparkSession, data_dir: str, *, workers: int = 50, at: str = WRITE_TIME, output: str | None = None
 ) -> DataFrame:
     """Hands each worker a pending item of its own and starts it. Lists the live rows and the replaced ones."""
-    table = writes.claim(production(spark, data_dir), F.col(STATUS) == PENDING, workers, advance_item(1), at=at)
-    return listing(VersionedTable.of(table.spec, publish(table, output).live, table.past[-1]))
+    store = output_store(spark, output)
+    claimed = writes.claim(production(spark, data_dir), F.col(STATUS) == PENDING, workers, advance_item(1), at=at)
+    table = staged(claimed, store)
+    save_table(table, store)
+    return listing(VersionedTable.of(table.spec, table.live, table.past[-1]))
 
 
 def transaction_update_then_delete(
@@ -130,7 +142,8 @@ def audit_stamp_after_update(
 ) -> DataFrame:
     """Flags overdrawn customers, and records who did it in a follow-up update, as a trigger would."""
     table = stamps.add_actor_column(customers(spark, data_dir), ACTOR_COLUMN)
-    table = stamps.update_then_stamp(table, {"c_comment": "overdrawn"}, overdrawn(), at=at, actor=login, column=ACTOR_COLUMN)
+    flag = {"c_comment": "overdrawn"}
+    table = stamps.update_then_stamp(table, flag, overdrawn(), at=at, actor=login, column=ACTOR_COLUMN)
     return listing(publish(table, output))
 
 

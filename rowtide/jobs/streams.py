@@ -11,7 +11,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.datasets import CUSTOMER_FEED, LOCK_SESSION, SCHEMAS, STATUS, STEP_FEED, customers, production, read_input
+from rowtide.jobs.datasets import (
+    CUSTOMER_FEED,
+    LOCK_SESSION,
+    SCHEMAS,
+    STATUS,
+    STEP_FEED,
+    customers,
+    production,
+    read_input,
+)
 from rowtide.jobs.results import listing, output_path, resume, with_text_times
 from rowtide.operators import scans
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON
@@ -23,16 +32,21 @@ from rowtide.streaming.lock_events import LockEventCollector
 from rowtide.streaming.maintain import maintain
 from rowtide.streaming.monitors import Runs, Throughput
 from rowtide.streaming.runner import read_inbox, redeliver, start
-from rowtide.table import VersionedTable, union_all
+from rowtide.table import VersionedTable, union_all, union_labelled
 
 REPLAY_BATCHES = 3
 LOG_POSITIONS = {"customer_feed": "change_id", "production_steps": "step_id", "event_captures": "capture_id"}
 
 
 def stream_maintain_customers(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    output: str | None = None,
 ) -> DataFrame:
-    """Keeps the customers' live rows and history up to date from their change feed, with skipped changes in 'rejects'."""
+    """Keeps both sides of the customers up to date from their change feed. Skipped changes go to 'rejects'."""
     path = resume(spark, output, lambda: customers(spark, data_dir)).path
     for stream in _arrivals(spark, data_dir, "customer_feed", inbox, batches, path):
         maintain(stream, path, CUSTOMER_FEED).awaitTermination()
@@ -40,7 +54,12 @@ def stream_maintain_customers(
 
 
 def stream_closed_versions(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    output: str | None = None,
 ) -> DataFrame:
     """Holds each item's open version, and emits it as a history row as soon as the next step closes it."""
     path = resume(spark, output, lambda: _open_versions(production(spark, data_dir))).path
@@ -147,7 +166,9 @@ def reads_during_updates(
     return union_all([*served, _read_summary(Store.open(spark, path), first, last)])
 
 
-def _arrivals(spark: SparkSession, data_dir: str, log: str, inbox: str | None, batches: int, path: str) -> Iterator[DataFrame]:
+def _arrivals(
+    spark: SparkSession, data_dir: str, log: str, inbox: str | None, batches: int, path: str
+) -> Iterator[DataFrame]:
     """Yields the stream of a log each time that there is something to catch up with."""
     if inbox is not None:
         yield read_inbox(spark, inbox, SCHEMAS[log])
@@ -168,9 +189,11 @@ def _read_summary(store: Store, first: str, last: str) -> DataFrame:
         "from_to": scans.from_to(table, first, last),
         "contained_in": scans.contained_in(table, first, last),
     }
-    versions = union_all(rows.select(F.lit(scan).alias("scan"), "production_id", STATUS) for scan, rows in reads.items())
+    versions = union_labelled("scan", reads)
     summary = versions.groupBy("scan").agg(
-        F.count("*").alias("version_count"), F.count_distinct("production_id").alias("item_count"), F.sum(STATUS).alias("status_total")
+        F.count("*").alias("version_count"),
+        F.count_distinct("production_id").alias("item_count"),
+        F.sum(STATUS).alias("status_total"),
     )
     position = F.lit(applied_through(store, STEP_FEED)).cast("bigint")
     return summary.select(F.lit(store.version).alias("commit"), position.alias("applied_through"), "*")

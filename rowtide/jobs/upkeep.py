@@ -12,7 +12,7 @@ from rowtide.jobs.results import listing, output_path, publish, resume, with_tex
 from rowtide.operators import maintenance, timelines
 from rowtide.sources.exports import export
 from rowtide.sources.tables import read_table, save_table
-from rowtide.table import HISTORY, union_all
+from rowtide.table import HISTORY, union_labelled
 
 ARCHIVE = "archive"
 
@@ -23,7 +23,12 @@ def compact_unchanged_versions(spark: SparkSession, data_dir: str, *, output: st
 
 
 def restore_to_instant(
-    spark: SparkSession, data_dir: str, *, instant: str = "2026-07-01 00:00:00", at: str = WRITE_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instant: str = "2026-07-01 00:00:00",
+    at: str = WRITE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """Undoes all customer changes since an instant, by versioned inserts, updates and deletes."""
     return listing(publish(maintenance.restore(customers(spark, data_dir), instant, at=at), output))
@@ -41,7 +46,7 @@ def history_retention_purge(
     table, expired = maintenance.purge(read_table(store), months_before(now, keep_months))
     store = save_table(table, store, append={ARCHIVE: expired})
     stores = {ARCHIVE: store.read(ARCHIVE), HISTORY: read_table(store).history}
-    return with_text_times(union_all(rows.select(F.lit(name).alias("store"), "*") for name, rows in stores.items()))
+    return with_text_times(union_labelled("store", stores))
 
 
 def change_feed_from_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -36,9 +36,10 @@ class AuditedLog:
 
     def changes(self) -> DataFrame:
         """Each change once, flagged `foreign_role` if it writes a role that its login does not hold."""
-        feed = self.feed
-        needed = self.rows.select(feed.position, feed.time, feed.op, self.key, self.transaction, self.login, self.policy.role_column)
-        return self.policy.flag_foreign_roles(needed, self.login, "foreign_role").distinct().fillna({self.login: UNKNOWN_ACTOR})
+        feed, policy = self.feed, self.policy
+        columns = [feed.position, feed.time, feed.op, self.key, self.transaction, self.login, policy.role_column]
+        flagged = policy.flag_foreign_roles(self.rows.select(columns), self.login, "foreign_role")
+        return flagged.distinct().fillna({self.login: UNKNOWN_ACTOR})
 
 
 def daily_activity(log: AuditedLog) -> DataFrame:
@@ -62,7 +63,8 @@ def unusual_transactions(log: AuditedLog, max_probability: float = 1e-4) -> Data
     """
     transactions = materialize(_transactions(log))
     tallies = _tallies()
-    by_login = materialize(transactions.groupBy(log.login).agg(F.struct(*(F.sum(tally).alias(name) for name, tally in tallies.items())).alias("own")))
+    totals = F.struct(*(F.sum(tally).alias(name) for name, tally in tallies.items()))
+    by_login = materialize(transactions.groupBy(log.login).agg(totals.alias("own")))
     everyone = by_login.agg(F.struct(*(F.sum(F.col("own")[name]).alias(name) for name in tallies))).scalar()
 
     def usual(name: str) -> Column:
@@ -71,8 +73,8 @@ def unusual_transactions(log: AuditedLog, max_probability: float = 1e-4) -> Data
         typical = (F.col("everyone")[name] - tallies[name]).cast("double") / others
         return (F.col("own")[name] - tallies[name]).cast("double") + PRIOR_TRANSACTIONS * typical
 
-    compared = transactions.join(by_login.withColumn("everyone", everyone), log.login).where(F.col("everyone.transactions") > 1)
-    compared = compared.withColumns({f"usual_{name}": usual(name) for name in tallies})
+    records = by_login.withColumn("everyone", everyone).where(F.col("everyone.transactions") > 1)
+    compared = transactions.join(records, log.login).withColumns({f"usual_{name}": usual(name) for name in tallies})
     surprises = {
         "size": _size_surprise(),
         "deletes": _share_surprise("delete_count"),

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import TimestampNTZType
 
 from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.instants import EPOCH, Instant, literal, open_end
@@ -23,9 +23,7 @@ class PlainTables(NamedTuple):
 
 def create(spark: SparkSession, columns: str, spec: TableSpec) -> VersionedTable:
     """An empty versioned table with the given columns, as DDL text, followed by the period."""
-    fields = StructType.fromDDL(columns)
-    rows = spark.range(0, numPartitions=1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-    table = VersionedTable.of(spec, add_period(rows, spec, EPOCH).limit(0))
+    table = VersionedTable.of(spec, add_period(spark.createDataFrame([], columns), spec, EPOCH).limit(0))
     _require_linkable_columns(table)
     return table
 
@@ -82,11 +80,12 @@ def replace_key(table: VersionedTable, name: str, value: Column, *, discard_hist
         raise SchemaError(f"the table already has a column {name}")
     spec = replace(table.spec, keys=(name,))
     for old in table.spec.keys:
-        spec = spec.constraining(old).masking(old, None)
+        spec = spec.without(old)
     columns = [value.alias(name), *(column for column in table.columns if column not in table.spec.keys)]
     current = table.current.select(columns)
     if not discard_history:
-        return enable(VersionedTable.of(spec, current, table.history.select(columns)), rules=("key", "history_key", "overlap"))
+        rekeyed = VersionedTable.of(spec, current, table.history.select(columns))
+        return enable(rekeyed, rules=("key", "history_key", "overlap"))
     require_valid_key(current, spec.keys, "the new key")
     return VersionedTable.of(spec, current)
 

@@ -35,7 +35,8 @@ def month_start_totals(table: VersionedTable, first: date, last: date, by: Seque
         F.greatest(first_month_from(table.spec.start), F.lit(0)).alias("_from"),
         F.least(first_month_from(table.spec.end), F.lit(month_count)).alias("_until"),
     ).agg(F.count("*").alias("row_count"), F.sum(amount).alias("total"))
-    months = runs.where(F.col("_from") < F.col("_until")).withColumn("_month", F.explode(F.sequence("_from", F.col("_until") - 1)))
+    covered = F.when(F.col("_from") < F.col("_until"), F.sequence("_from", F.col("_until") - 1))
+    months = runs.withColumn("_month", F.explode(covered))
     return months.groupBy(F.add_months(F.lit(origin), F.col("_month")).alias("snapshot_date"), *by).agg(
         F.sum("row_count").alias("row_count"), F.sum("total").cast(runs.schema["total"].dataType).alias("total")
     )
@@ -89,7 +90,7 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     histogram, bar_count = materialize_counted(rows.groupBy(*by, value).agg(F.count("*").alias("_rows")))
     ordered = OrderedGroups.of(histogram, by, [value], row_count=bar_count)
     bars = ordered.scan(_through=sum_so_far("_rows"), _all=sum_overall("_rows")).rows
-    holds_middle = (2 * F.col("_through") >= F.col("_all")) & (2 * (F.col("_through") - F.col("_rows")) <= F.col("_all"))
+    holds_middle = F.col("_all").between(2 * (F.col("_through") - F.col("_rows")), 2 * F.col("_through"))
     return bars.groupBy(*by).agg(
         F.sum("_rows").alias("row_count"),
         F.sum(F.col(value) * F.col("_rows")).alias("total"),

@@ -14,7 +14,7 @@ from rowtide.functions.instants import Instant, literal, open_end
 from rowtide.operators.constraints import NULL_KEY, any_null
 from rowtide.operators.scans import is_visible
 from rowtide.plans.ordered import OrderedGroups, max_before
-from rowtide.table import VersionedTable, union_all
+from rowtide.table import VersionedTable, union_labelled
 
 DATA_RULES = ("key", "history_key", "live_period", "period", "overlap")
 
@@ -46,7 +46,9 @@ def differing_columns(table: VersionedTable) -> list[str]:
     return sorted({name for name, _ in current ^ history})
 
 
-def link_report(table: VersionedTable, now: Instant | None, rules: Sequence[str] = ("columns", *DATA_RULES)) -> DataFrame:
+def link_report(
+    table: VersionedTable, now: Instant | None, rules: Sequence[str] = ("columns", *DATA_RULES)
+) -> DataFrame:
     """One row per rule, with its number of `violations` and whether it `passed`. The rules count:
 
     - columns: the columns in which the sides differ.
@@ -59,7 +61,7 @@ def link_report(table: VersionedTable, now: Instant | None, rules: Sequence[str]
     `now` defaults to the clock.
     """
     limit = literal(datetime.now(timezone.utc) if now is None else now)
-    report = union_all(_RULES[rule](table, limit).toDF("violations").select(F.lit(rule).alias("rule"), "*") for rule in rules)
+    report = union_labelled("rule", {rule: _RULES[rule](table, limit).toDF("violations") for rule in rules})
     return report.withColumn("passed", F.col("violations") == 0)
 
 
@@ -75,8 +77,9 @@ def history_problems(table: VersionedTable, now: Instant, tiebreak: str) -> Data
     # Having no start of its own, this row sorts first in its key and hands the live start on without a join.
     live_starts = table.current.groupBy(*spec.keys).agg(F.min(start).alias("_live_start")).dropna()
     proper = ~any_null(*spec.keys) & is_visible(spec)
+    both = past.unionByName(live_starts, allowMissingColumns=True)
     rows = (
-        OrderedGroups.of(past.unionByName(live_starts, allowMissingColumns=True), spec.keys, [spec.start, tiebreak], like=past)
+        OrderedGroups.of(both, spec.keys, [spec.start, tiebreak], like=past)
         .scan(_reach=max_before(F.when(proper, end)), _live_from=max_before("_live_start"))
         .rows.where(F.col("_live_start").isNull())
     )
@@ -119,7 +122,7 @@ def _overlap_violations(table: VersionedTable, _now: Column) -> DataFrame:
     columns = [*spec.keys, *spec.period]
     periods = table.current.select(columns).unionByName(table.history.select(columns))
     visible = periods.where(~any_null(*spec.keys) & is_visible(spec))
-    groups = OrderedGroups.of(visible, spec.keys, spec.period, like=periods).distinct(count_as="_copies")
+    groups = OrderedGroups.of(visible, spec.keys, spec.period, like=periods).thinned(count_as="_copies")
     overlapping = groups.scan(_reach=max_before(spec.end)).rows.where(
         (F.col("_copies") > 1) | (F.col("_reach") > F.col(spec.start))
     )

@@ -24,7 +24,7 @@ from rowtide.functions.columns import first_label, holds
 from rowtide.functions.instants import OPEN_END, literal, open_end, to_datetime, truncate
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON, any_null, broken_rule
 from rowtide.operators.profile import LAST_CHANGE, last_change
-from rowtide.plans.ordered import OrderedGroups, following, last_so_far, max_before, sum_so_far
+from rowtide.plans.ordered import OrderedGroups, Scan, following, last_before, max_before, sum_so_far
 from rowtide.table import CURRENT, HISTORY, TableSpec, VersionedTable
 
 CHANGE_TIME = "change_time"
@@ -128,9 +128,14 @@ class Feed(ABC):
         return rows.withColumn(CHANGE_TIME, truncate(self.time, spec.precision))
 
     def _timeline(self, table: VersionedTable, batch: Batch, changes: DataFrame) -> OrderedGroups:
-        """Each key's changes in log order, once each, after its stored rows, which have no position."""
+        """Each key's changes in log order, after its stored rows, which have no position."""
         rows = table.current.unionByName(changes, allowMissingColumns=True)
-        return OrderedGroups.of(rows, table.spec.keys, [self.position], like=batch.rows, row_count=batch.row_count).distinct()
+        return OrderedGroups.of(rows, table.spec.keys, [self.position], like=batch.rows, row_count=batch.row_count)
+
+    def _once_each(self, groups: OrderedGroups, **scans: Scan) -> OrderedGroups:
+        """Drops redelivered changes. Scans that copies cannot affect may share its pass over the rows."""
+        scanned = groups.thinned().scan(_previous=last_before(self.position), **scans)
+        return scanned.where(~holds(F.col("_previous") == F.col(self.position)))
 
     def _routed(self, rows: DataFrame, spec: TableSpec, is_delete: Column) -> DataFrame:
         is_last = F.col(_NEXT_TIME).isNull()
@@ -165,8 +170,8 @@ class ChangeFeed(Feed):
         """Fills an empty table from the log alone, placing each change at its time, so that none is late."""
         spec, batch = empty.spec, self.batch(rows)
         changes = empty.current.limit(0).unionByName(self._checked(empty, batch.rows), allowMissingColumns=True)
-        groups = OrderedGroups.of(changes, spec.keys, [CHANGE_TIME, self.position], row_count=batch.row_count).distinct()
-        ended = groups.scan(**{_NEXT_TIME: following(_accepted_time())}).rows
+        groups = OrderedGroups.of(changes, spec.keys, [CHANGE_TIME, self.position], row_count=batch.row_count)
+        ended = self._once_each(groups).scan(**{_NEXT_TIME: following(_accepted_time())}).rows
         routed = self._routed(ended.withColumn(BOUNDARY, F.lit(None).cast("timestamp_ntz")), spec, self._is_delete)
         return Merge(empty, routed, tuple(batch.rows.columns))
 
@@ -179,11 +184,16 @@ class ChangeFeed(Feed):
             ends = ends.unionByName(recent.withColumnRenamed(CHANGE_TIME, LAST_CHANGE))
         changes = self._checked(table, batch.rows).unionByName(ends, allowMissingColumns=True)
         boundary = F.greatest(F.coalesce("_live_since", "_gone_since"), "_changed_at")
+        timeline = self._once_each(
+            self._timeline(table, batch, changes),
+            _live_since=max_before(spec.start),
+            _gone_since=max_before(LAST_CHANGE),
+            _changed_at=max_before(_accepted_time()),
+        )
+        reason = F.coalesce(REASON, F.when(F.col(CHANGE_TIME) < boundary, LATE))
         judged = (
-            self._timeline(table, batch, changes)
-            .scan(_live_since=max_before(spec.start), _gone_since=max_before(LAST_CHANGE), _changed_at=max_before(_accepted_time()))
-            .where(F.col(LAST_CHANGE).isNull())
-            .with_columns(**{BOUNDARY: boundary, REASON: F.coalesce(REASON, F.when(F.col(CHANGE_TIME) < boundary, LATE))})
+            timeline.where(F.col(LAST_CHANGE).isNull())
+            .with_columns(**{BOUNDARY: boundary, REASON: reason})
             .scan(**{_NEXT_TIME: following(_accepted_time())})
         )
         return self._routed(judged.rows, spec, self._is_delete)
@@ -195,9 +205,8 @@ class ChangeFeed(Feed):
     def _checked(self, table: VersionedTable, rows: DataFrame) -> DataFrame:
         """The changes in the table's types, with their time and, if they are invalid, the reason."""
         spec, schema, given = table.spec, table.current.schema, {name.lower() for name in rows.columns}
-        typed = rows.withColumns(
-            {name: (F.col(name) if name.lower() in given else F.lit(None)).cast(schema[name].dataType) for name in table.data_columns}
-        )
+        values = {name: F.col(name) if name.lower() in given else F.lit(None) for name in table.data_columns}
+        typed = rows.withColumns({name: value.cast(schema[name].dataType) for name, value in values.items()})
         invalid = F.when(self._is_delete, F.when(any_null(*spec.keys), NULL_KEY)).otherwise(broken_rule(spec))
         return self._timed(typed, spec).withColumn(REASON, invalid)
 
@@ -216,16 +225,24 @@ class StepFeed(Feed):
         spec, values, schema = table.spec, table.value_columns, table.current.schema
         live_row = F.when(~self._is_change, F.struct(spec.start, *values))
         reason = first_label(
-            [(any_null(*spec.keys), NULL_KEY), (F.col("_live").isNull(), NOT_LIVE), (F.col(CHANGE_TIME) < F.col(BOUNDARY), LATE)]
+            [
+                (any_null(*spec.keys), NULL_KEY),
+                (F.col("_live").isNull(), NOT_LIVE),
+                (F.col(CHANGE_TIME) < F.col(BOUNDARY), LATE),
+            ]
+        )
+        timeline = self._once_each(
+            self._timeline(table, batch, self._timed(batch.rows, spec)),
+            **{"_live": last_before(live_row), BOUNDARY: max_before(F.coalesce(CHANGE_TIME, spec.start))},
         )
+        accepted_steps = sum_so_far(_accepted_time().isNotNull().cast("int"))
         rows = (
-            self._timeline(table, batch, self._timed(batch.rows, spec))
-            .scan(_live=last_so_far(live_row), **{BOUNDARY: max_before(F.coalesce(CHANGE_TIME, spec.start))})
-            .with_columns(**{REASON: F.when(self._is_change, reason)})
-            .scan(_steps=sum_so_far(_accepted_time().isNotNull().cast("int")), **{_NEXT_TIME: following(_accepted_time())})
-            .rows.withColumns({name: F.col("_live")[name] for name in values})
+            timeline.with_columns(**{REASON: F.when(self._is_change, reason)})
+            .scan(**{"_steps": accepted_steps, _NEXT_TIME: following(_accepted_time())})
+            .rows.withColumns({name: F.coalesce("_live", live_row)[name] for name in values})
         )
-        advanced = {name: value.cast(schema[name].dataType) for name, value in self.advance(F.col("_steps")).items() if name in values}
+        assignments = self.advance(F.col("_steps"))
+        advanced = {name: assignments[name].cast(schema[name].dataType) for name in values if name in assignments}
         return self._routed(rows.withColumns(advanced), spec, F.lit(False))
 
 

@@ -33,8 +33,8 @@ class PaceModel:
     def fit(cls, finished: DataFrame) -> PaceModel:
         """Learns from rows of `progress` that have finished. Without any, the model predicts null."""
         ratio = F.floor(F.col("actual_seconds") * _RATIO_SCALE / F.col("pace"))
-        examples = finished.select(ratio.alias("ratio"), "actual_seconds").unpivot([], None, "measure", "value").dropna()
-        medians = dict(distribution(examples, ["measure"], "value").select("measure", "median").collect())
+        examples = finished.select(ratio.alias("ratio"), "actual_seconds").unpivot([], None, "measure", "value")
+        medians = dict(distribution(examples.dropna(), ["measure"], "value").select("measure", "median").collect())
         return cls(medians["ratio"] / _RATIO_SCALE if "ratio" in medians else None, medians.get("actual_seconds"))
 
     def predict(self) -> Column:

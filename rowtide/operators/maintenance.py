@@ -31,7 +31,7 @@ def compact(table: VersionedTable) -> VersionedTable:
     # A run begins where no earlier version reaches; it ends as far as they reach when the next run begins.
     runs = (
         OrderedGroups.of(versions, table.data_columns, spec.period)
-        .distinct()
+        .thinned()
         .scan(_reach=max_before(spec.end), _last_end=max_overall(spec.end))
         .where(~holds(F.col("_reach") >= F.col(spec.start)))
         .scan(_run_end=following("_reach"))
@@ -62,4 +62,8 @@ def erase_deleted(table: VersionedTable, columns: Sequence[str]) -> VersionedTab
         raise SchemaError(f"column {protected[0]} cannot be null")
     live_keys = table.current.select(*keys, F.lit(True).alias("_live"))
     kept = {name: F.when(F.col("_live"), F.col(name)) for name in columns}
-    return table.rewritten(lambda rows: rows.join(live_keys, keys, "left").withColumns(kept).select(rows.columns), HISTORY)
+
+    def erase(history: DataFrame) -> DataFrame:
+        return history.join(live_keys, keys, "left").withColumns(kept).select(history.columns)
+
+    return table.rewritten(erase, HISTORY)

@@ -58,10 +58,11 @@ def sample_keys(rows: DataFrame, keys: Sequence[str], count: int, seed: int) ->
 
 
 def sample_timelines(table: VersionedTable, where: Column, count: int, seed: int) -> VersionedTable:
-    """A view of the table that holds only a sample of the live keys that match, ready for any time scan."""
+    """A small copy of the table with a sample of the live keys that match, for any number of time scans."""
     keys = list(table.spec.keys)
-    sample = materialize(sample_keys(table.current.where(where), keys, count, seed))
-    return replace(table.narrowed(lambda rows: rows.join(sample, keys, "left_semi").select(rows.columns)), read_only=True)
+    sample = sample_keys(table.current.where(where), keys, count, seed)
+    sampled = table.narrowed(lambda rows: materialize(rows.join(sample, keys, "left_semi").select(rows.columns)))
+    return replace(sampled, read_only=True)
 
 
 def size_profile(table: VersionedTable) -> DataFrame:

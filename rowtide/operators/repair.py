@@ -92,11 +92,12 @@ def repair(table: VersionedTable, now: Instant, tiebreak: str) -> Outcome:
 
     flaw = F.coalesce(_contradiction(spec), F.when(F.col(spec.end) > literal(now), FUTURE_END))
     past = _with_new_ends(table.history.withColumn(REASON, flaw), spec, tiebreak, kept)
-    past = materialize(past.withColumn(REASON, F.coalesce(REASON, F.when(F.col(NEW_END) == F.col(spec.start), TIED_START))))
+    superseded = F.when(F.col(NEW_END) == F.col(spec.start), TIED_START)
+    past = materialize(past.withColumn(REASON, F.coalesce(REASON, superseded)))
 
     live = table.current.distinct()
-    live = join_summary(live, invalid_keys(live, spec.keys).select(*spec.keys, F.lit(REPEATED_KEY).alias(REASON)), spec.keys)
-    live = live.withColumn(REASON, F.when(any_null(*spec.keys), NULL_KEY).otherwise(F.col(REASON)))
+    bad_key = first_label([(any_null(*spec.keys), NULL_KEY), (F.col("row_count") > 1, REPEATED_KEY)])
+    live = join_summary(live, invalid_keys(live, spec.keys), spec.keys).withColumn(REASON, bad_key)
 
     history = past.where(kept).withColumn(spec.end, F.col(NEW_END)).select(table.columns)
     repaired = align_current(VersionedTable.of(spec, live.where(kept).select(table.columns), history))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.instants import OPEN_END, Instant, literal, to_datetime
 from rowtide.plans.layout import history_near
-from rowtide.table import CURRENT, HISTORY, SIDE, TableSpec, VersionedTable
+from rowtide.table import CURRENT, HISTORY, SIDE, TableSpec, VersionedTable, union_labelled
 
 
 def is_visible(spec: TableSpec) -> Column:
@@ -36,8 +36,7 @@ def history(table: VersionedTable, *columns: str) -> DataFrame:
 
 def stored_rows(table: VersionedTable) -> DataFrame:
     """Every row of both sides with its period, after a `side` column that says 'current' or 'history'."""
-    live = table.current.select(F.lit(CURRENT).alias(SIDE), *table.columns)
-    return live.unionByName(table.history.select(F.lit(HISTORY).alias(SIDE), *table.columns))
+    return union_labelled(SIDE, {CURRENT: table.current, HISTORY: table.history.select(table.columns)})
 
 
 def all_versions(table: VersionedTable, *columns: str) -> DataFrame:

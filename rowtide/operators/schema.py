@@ -66,7 +66,7 @@ def drop_column(table: VersionedTable, name: str) -> VersionedTable:
         return table
     if column not in table.value_columns:
         raise SchemaError(f"{column} is a key or period column and cannot be dropped")
-    return table.rewritten(lambda rows: rows.drop(column)).with_spec(table.spec.constraining(column).masking(column, None))
+    return table.rewritten(lambda rows: rows.drop(column)).with_spec(table.spec.without(column))
 
 
 def rename_column(table: VersionedTable, old: str, new: str, sides: Sides = BOTH) -> VersionedTable:
@@ -74,12 +74,12 @@ def rename_column(table: VersionedTable, old: str, new: str, sides: Sides = BOTH
     table.require_writable()
     if sides != BOTH:
         table.require_versioning(False, f"rename a column in {sides} alone")
+    renamed = table.rewritten(lambda rows: rows.withColumnRenamed(old, new), sides)
     if sides == HISTORY:
-        return table.rewritten(lambda rows: rows.withColumnRenamed(old, new), sides)
-    old = table.column(old)
-    if table.find_column(new) not in (None, old):
+        return renamed
+    if table.find_column(new) not in (None, table.column(old)):
         raise SchemaError(f"the table already has a column {new}")
-    return table.rewritten(lambda rows: rows.withColumnRenamed(old, new), sides).with_spec(table.spec.renaming(old, new))
+    return renamed.with_spec(table.spec.renaming(table.column(old), new))
 
 
 def alter_columns(table: VersionedTable, *changes: ColumnChange) -> VersionedTable:
@@ -143,12 +143,14 @@ def backfill(
 
 def misfits(table: VersionedTable, proposals: Mapping[str, ColumnChange]) -> DataFrame:
     """For each named proposal, how many live and past rows would not fit. One scan serves them all."""
+    conditions = {name: _misfit(table, change) for name, change in proposals.items()}
     counts = [
         F.struct(
             F.lit(name).alias("proposal"),
-            *(F.count_if(_misfit(table, change) & (F.col(SIDE) == side)).alias(f"{side}_misfits") for side in (CURRENT, HISTORY)),
+            F.count_if(misfit & (F.col(SIDE) == CURRENT)).alias("current_misfits"),
+            F.count_if(misfit & (F.col(SIDE) == HISTORY)).alias("history_misfits"),
         )
-        for name, change in proposals.items()
+        for name, misfit in conditions.items()
     ]
     report = stored_rows(table).agg(F.array(*counts).alias("proposals")).select(F.inline("proposals"))
     return report.withColumn("allowed", F.col("current_misfits") + F.col("history_misfits") == 0)

@@ -53,10 +53,11 @@ class RowPolicy:
 
     def flag_foreign_roles(self, rows: DataFrame, login_column: str, name: str) -> DataFrame:
         """Adds column `name`: does the row name a role that its own login may not see?"""
-        held = self.members.select(F.col(LOGIN).alias(login_column), F.col(ROLE).alias(self.role_column)).distinct()
-        owners = held.where(F.col(self.role_column) == self.owner_role).select(login_column, F.lit(True).alias("_owner"))
+        held = materialize(self.members.select(LOGIN, ROLE).distinct()).toDF(login_column, self.role_column)
+        role = F.col(self.role_column)
+        owners = held.where(role == self.owner_role).select(login_column, F.lit(True).alias("_owner"))
         joined = rows.join(held.withColumn("_held", F.lit(True)), [login_column, self.role_column], "left")
-        foreign = F.col(self.role_column).isNotNull() & F.col("_held").isNull() & F.col("_owner").isNull()
+        foreign = role.isNotNull() & F.col("_held").isNull() & F.col("_owner").isNull()
         return joined.join(owners, login_column, "left").select(*rows.columns, foreign.alias(name))
 
 
@@ -113,7 +114,8 @@ def audience_snapshots(table: VersionedTable, policy: RowPolicy, instant: Instan
     role, is_owner_role = F.col(policy.role_column), F.col(ROLE) == policy.owner_role
     in_use = policy.members.where(~is_owner_role).select(F.col(ROLE).alias(AUDIENCE))
     for_roles = snapshot.withColumn(AUDIENCE, role).join(in_use, AUDIENCE, "left_semi")
-    for_owners = snapshot.where(policy.members.where(is_owner_role).exists()).withColumn(AUDIENCE, F.lit(policy.owner_role))
+    has_owners = policy.members.where(is_owner_role).exists()
+    for_owners = snapshot.where(has_owners).withColumn(AUDIENCE, F.lit(policy.owner_role))
     return for_roles.withColumns(_masked_values(table.spec)).unionByName(for_owners)
 
 

@@ -30,7 +30,10 @@ def changed_keys(table: VersionedTable) -> DataFrame:
     return (
         months.withColumn("span", F.explode(spans))
         .groupBy("span")
-        .agg(F.sum(HISTORY_ROWS).alias(HISTORY_ROWS), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"))
+        .agg(
+            F.sum(HISTORY_ROWS).alias(HISTORY_ROWS),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"),
+        )
     )
 
 
@@ -53,10 +56,7 @@ def hot_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     if not 8 / TRACKED_KEYS <= min_share <= 1:
         raise ValueError(f"min_share must lie between {8 / TRACKED_KEYS:.4f} and 1")
     most_that_can_qualify = int(1 / min_share) + 1
-    summary = (
-        rows.select(F.col(key).alias("key"))
-        .dropna()
-        .agg(F.expr(f"approx_top_k(key, {most_that_can_qualify}, {TRACKED_KEYS})").alias("top"), F.count("*").alias("total_rows"))
-    )
+    top = F.call_function("approx_top_k", F.col(key), F.lit(most_that_can_qualify), F.lit(TRACKED_KEYS))
+    summary = rows.dropna(subset=key).agg(top.alias("top"), F.count("*").alias("total_rows"))
     keys = summary.select(F.inline("top").alias("hot_key", "approx_rows"), "total_rows")
     return keys.where(F.col("approx_rows") >= F.col("total_rows") * min_share)

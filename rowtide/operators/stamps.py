@@ -22,7 +22,13 @@ def add_actor_column(table: VersionedTable, column: str) -> VersionedTable:
 
 
 def update_then_stamp(
-    table: VersionedTable, assignments: Assignments, where: Column | None = None, *, at: Instant, actor: str, column: str
+    table: VersionedTable,
+    assignments: Assignments,
+    where: Column | None = None,
+    *,
+    at: Instant,
+    actor: str,
+    column: str,
 ) -> VersionedTable:
     """Updates, then stamps the changed rows in a second update, as an after-update trigger does.
 
@@ -33,7 +39,13 @@ def update_then_stamp(
 
 
 def update_with_stamp(
-    table: VersionedTable, assignments: Assignments, where: Column | None = None, *, at: Instant, actor: str, column: str
+    table: VersionedTable,
+    assignments: Assignments,
+    where: Column | None = None,
+    *,
+    at: Instant,
+    actor: str,
+    column: str,
 ) -> VersionedTable:
     """Writes the values and the actor together, leaving one history row. The caller cannot forge the actor."""
     values = {table.column(name): value for name, value in assignments.items()}

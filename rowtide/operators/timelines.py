@@ -24,7 +24,7 @@ def gaps(table: VersionedTable) -> DataFrame:
     """The stretches between a key's first start and last end that none of its versions covers."""
     spec = table.spec
     periods = all_versions(table, *spec.keys, *spec.period)
-    reached = OrderedGroups.of(periods, spec.keys, spec.period).distinct().scan(gap_from=max_before(spec.end)).rows
+    reached = OrderedGroups.of(periods, spec.keys, spec.period).thinned().scan(gap_from=max_before(spec.end)).rows
     return reached.where(F.col("gap_from") < F.col(spec.start)).select(
         *spec.keys,
         "gap_from",
@@ -96,11 +96,15 @@ def counter_breaks(table: VersionedTable, counter: str) -> DataFrame:
     The `kind` of a break is 'same', 'reset' (to 0), 'back' or 'skip'.
     """
     spec = table.spec
-    states = stored_rows(table).select(*spec.keys, *spec.period, counter)
-    groups = OrderedGroups.of(states, spec.keys, [*spec.period, counter]).distinct()
-    steps = groups.scan(**{CHANGED_AT: following(spec.start)}, new_value=following(counter)).rows
-    old, new = F.col(counter), F.col("new_value")
+    order = [*spec.period, counter]
+    groups = OrderedGroups.of(stored_rows(table).select(*spec.keys, *order), spec.keys, order).thinned()
+    steps = groups.scan(_next=following(F.struct(*order))).rows
+    old, new = F.col(counter), F.col("_next")[counter]
     kind = first_label([(new == old, "same"), (new == 0, "reset"), (new < old, "back"), (new > old, "skip")])
-    return steps.where(new != old.cast("bigint") + 1).select(
-        *spec.keys, CHANGED_AT, old.alias("old_value"), new, kind.alias("kind")
+    return steps.where((new != old.cast("bigint") + 1) & (F.col("_next") != F.struct(*order))).select(
+        *spec.keys,
+        F.col("_next")[spec.start].alias(CHANGED_AT),
+        old.alias("old_value"),
+        new.alias("new_value"),
+        kind.alias("kind"),
     )

@@ -54,12 +54,12 @@ def decide(
             F.max(feed.position).alias("_turn"),
         )
     )
-    writes = batch.rows.select(*keys, txn).join(transactions, txn).select(*keys, "_turn", F.col("txn_time").alias("_time"))
+    writes = batch.rows.select(*keys, txn).join(transactions, txn).select(*keys, "_turn", "txn_time")
     writes = writes.unionByName(_stored_boundaries(table, batch), allowMissingColumns=True)
-    writes = writes.withColumn("_time", micros_between(literal(EPOCH), "_time"))
+    writes = writes.select(*keys, "_turn", micros_between(literal(EPOCH), "txn_time").alias("_time"))
 
     sample = batch.rows.withColumnRenamed(feed.position, "_turn")
-    contested = _contested(OrderedGroups.of(writes, keys, ["_turn"], like=sample, row_count=batch.row_count).distinct())
+    contested = _contested(OrderedGroups.of(writes, keys, ["_turn"], like=sample, row_count=batch.row_count).thinned())
     failed = _failed_turns(contested, keys, max_replayed).withColumn("committed", F.lit(False))
 
     verdicts = transactions.join(materialize(failed), "_turn", "left").fillna({"committed": True}).drop("_turn")
@@ -71,17 +71,18 @@ def _stored_boundaries(table: VersionedTable, batch: Batch) -> DataFrame:
     """Each key's live start, else its last history end, as a write without a turn, which sorts first."""
     spec = table.spec
     horizon = to_datetime(batch.earliest, spec.precision)
-    bounds = table.current.select(*spec.keys, spec.start).unionByName(last_change(table, horizon), allowMissingColumns=True)
-    boundaries = bounds.groupBy(*spec.keys).agg(F.coalesce(F.max(spec.start), F.max(LAST_CHANGE)).alias("_time"))
-    return boundaries.where(F.col("_time") > literal(horizon))
+    live_starts = table.current.select(*spec.keys, spec.start)
+    bounds = live_starts.unionByName(last_change(table, horizon), allowMissingColumns=True)
+    boundaries = bounds.groupBy(*spec.keys).agg(F.coalesce(F.max(spec.start), F.max(LAST_CHANGE)).alias("txn_time"))
+    return boundaries.where(F.col("txn_time") > literal(horizon))
 
 
 def _contested(writes: OrderedGroups) -> Counted:
     """The writes that are out of order with another of their key; `_doubtful` marks the ones that came second."""
     scanned = writes.scan(_latest=max_before("_time")).max_after("_negated_earliest", -F.col("_time")).rows
     doubtful, threatening = F.col("_time") < F.col("_latest"), F.col("_time") > -F.col("_negated_earliest")
-    kept = scanned.where(doubtful | threatening).select(*writes.keys, "_turn", "_time", holds(doubtful).alias("_doubtful"))
-    return materialize_counted(kept)
+    kept = scanned.where(doubtful | threatening)
+    return materialize_counted(kept.select(*writes.keys, "_turn", "_time", holds(doubtful).alias("_doubtful")))
 
 
 def _failed_turns(contested: Counted, keys: Sequence[str], max_replayed: int) -> DataFrame:
@@ -91,8 +92,9 @@ def _failed_turns(contested: Counted, keys: Sequence[str], max_replayed: int) ->
         in_doubt = writes.where("_doubtful").select("_turn").distinct().withColumn("_in_doubt", F.lit(True))
         flagged = join_summary(writes, in_doubt, ["_turn"])
         settled = max_before(F.when(F.col("_in_doubt").isNull(), F.col("_time")))
-        scanned = OrderedGroups.of(flagged, keys, ["_turn"], like=writes, row_count=contested.row_count).scan(_settled=settled)
-        failures.append(materialize(scanned.rows.where(F.col("_time") < F.col("_settled")).select("_turn").distinct()))
+        ordered = OrderedGroups.of(flagged, keys, ["_turn"], like=writes, row_count=contested.row_count)
+        late = ordered.scan(_settled=settled).rows.where(F.col("_time") < F.col("_settled"))
+        failures.append(materialize(late.select("_turn").distinct()))
         remaining = writes.join(failures[-1], "_turn", "left_anti")
         contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=contested.row_count))
 

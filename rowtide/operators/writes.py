@@ -73,7 +73,9 @@ def insert(table: VersionedTable, rows: DataFrame, *, at: Instant, priority: str
     return Outcome(table.advanced(table.live.rows.unionByName(opened)), rejects)
 
 
-def update(table: VersionedTable, assignments: Assignments, where: Column | None = None, *, at: Instant) -> VersionedTable:
+def update(
+    table: VersionedTable, assignments: Assignments, where: Column | None = None, *, at: Instant
+) -> VersionedTable:
     """Gives each matching live row a new version, even if no value changes. Assignments all read the old row."""
     assignments = {table.column(name): value for name, value in assignments.items()}
     if keys := [name for name in assignments if name in table.spec.keys]:
@@ -109,10 +111,13 @@ def change_key(
 ) -> VersionedTable:
     """An update that may assign keys: the old key's timeline ends, and the new key's starts or resumes.
 
-    It is refused unless the live keys stay unique. `mark_free_keys` finds the rows that can move.
+    It is refused if live keys would repeat, or if a new key's history reaches beyond `at`.
+    `mark_free_keys` finds the rows whose new key is not live.
     """
     changed = _replace_rows(table, {table.column(name): value for name, value in assignments.items()}, where, at)
-    require_valid_key(changed.current, table.spec.keys, "the table after the key change")
+    keys = list(table.spec.keys)
+    ended_later = last_change(table, after=to_datetime(at, table.spec.precision)).join(table.current, keys, "left_anti")
+    require_valid_key(changed.current.select(keys).union(ended_later.select(keys)), keys, "the table after the change")
     return changed
 
 
@@ -128,14 +133,18 @@ def replace_all(table: VersionedTable, target: DataFrame, *, at: Instant) -> Ver
     return table.advanced(live, rows.where(unwanted).withColumn(spec.end, _change_time(table, unwanted, at)))
 
 
-def claim(table: VersionedTable, pending: Column, count: int, assignments: Assignments, *, at: Instant) -> VersionedTable:
+def claim(
+    table: VersionedTable, pending: Column, count: int, assignments: Assignments, *, at: Instant
+) -> VersionedTable:
     """Updates the `count` pending rows with the lowest keys, as that many workers would each take one."""
     keys = table.spec.keys
     claimed = table.current.where(pending).select(*keys).orderBy(*keys).limit(count)
     return unmark(update(mark_keys(table, _MATCHED, claimed), assignments, F.col(_MATCHED), at=at), _MATCHED)
 
 
-def transaction(table: VersionedTable, statements: Iterable[Callable[..., VersionedTable]], *, at: Instant) -> VersionedTable:
+def transaction(
+    table: VersionedTable, statements: Iterable[Callable[..., VersionedTable]], *, at: Instant
+) -> VersionedTable:
     """Runs statements, such as `partial(delete, where=...)`, in order and all stamped with the same instant.
 
     Each sees the effects of the one before, and a version that is both opened and replaced has zero length.
@@ -185,8 +194,8 @@ def _replace_rows(table: VersionedTable, assignments: Assignments, where: Column
         name: enforced(spec, name, F.lit(value).cast(live.schema[name].dataType)) for name, value in assignments.items()
     }
     new_values[spec.start] = _change_time(table, where, at)
-    updated = live.withColumns({name: F.when(matched, value).otherwise(F.col(name)) for name, value in new_values.items()})
-    return table.advanced(updated, _closed(table, where, at))
+    updates = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in new_values.items()}
+    return table.advanced(live.withColumns(updates), _closed(table, where, at))
 
 
 def _closed(table: VersionedTable, where: Column | None, at: Instant) -> DataFrame:
@@ -205,12 +214,15 @@ def _key_conflicts(table: VersionedTable, candidates: DataFrame, key: list[str],
     spec = table.spec
     stored_key = [F.col(name).alias(alias) for name, alias in zip(spec.keys, key, strict=True)]
     live = table.current.select(*stored_key, F.lit(True).alias("live"))
-    ended_later = last_change(table, after=to_datetime(at, spec.precision)).select(*stored_key, F.lit(False).alias("live"))
+    later_ends = last_change(table, after=to_datetime(at, spec.precision))
+    ended_later = later_ends.select(*stored_key, F.lit(False).alias("live"))
     offered = candidates.select(*key, "_priority", F.lit(True).alias("offered"))
     facts = (
         offered.unionByName(live.unionByName(ended_later), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.count("offered").alias("offers"), F.min("_priority").alias("_best_priority"), F.max("live").alias("live"))
+        .agg(
+            F.count("offered").alias("offers"), F.min("_priority").alias("_best_priority"), F.max("live").alias("live")
+        )
     )
     conflict = F.when(F.col("live"), KEY_IS_LIVE).when(~F.col("live"), LATE)
     return facts.where((F.col("offers") > 1) | ((F.col("offers") == 1) & conflict.isNotNull())).select(

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -10,9 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import RowtideError
+from rowtide.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 class Counted(NamedTuple):
     rows: DataFrame
@@ -21,7 +27,7 @@ class Counted(NamedTuple):
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in the folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/rowtide/{label}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, Parquet lets each later use read only its columns, and tells Spark the true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    scope = _scope_folder.get()
+    path = f"{scope}/rows-{uuid4().hex}" if scope else scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -41,12 +48,24 @@ def materialize_counted(rows: DataFrame) -> Counted:
     return Counted(written, observation.get["rows"])
 
 
+@contextmanager
+def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
+    """Gives the rows materialized inside the block a new folder of their own, and removes it afterwards."""
+    with Folder(spark, _shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """Only a single-machine session that names no folder falls back on a local temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RowtideError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RowtideError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/rowtide"

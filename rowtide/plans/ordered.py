@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,11 +26,17 @@ WHOLE_GROUP_ROWS = "spark.rowtide.wholeGroupRows"
 DEFAULT_WHOLE_GROUP_ROWS = 100_000
 
 # The smallest group that is split gets this many cuts, larger ones proportionally more.
-_CUTS_PER_GROUP = 12
+_CUTS_PER_GROUP = 20
 # Bounds the sample, and with it the cuts and the slice summaries that are broadcast.
 _MAX_SAMPLE_ROWS = 100_000
 
 _SLICE = "_slice"
+# JSON keeps only milliseconds unless told otherwise.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 @dataclass(frozen=True)
@@ -78,19 +85,14 @@ def sum_so_far(value: ColumnOrName) -> Scan:
     )
 
 
-def last_so_far(value: ColumnOrName) -> Scan:
-    """The last non-null value up to and including this row."""
+def last_before(value: ColumnOrName) -> Scan:
+    """The last non-null value among the earlier rows of the group."""
 
-    def last(name: str) -> Column:
-        return F.last(name, ignorenulls=True)
+    def summary(name: str, order: Column) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order))
 
-    return Scan(
-        column(value),
-        _framed(last, Window.unboundedPreceding, Window.currentRow),
-        lambda name, order: F.max_by(name, F.when(F.col(name).isNotNull(), order)),
-        _framed(last, Window.unboundedPreceding, -1),
-        F.coalesce,
-    )
+    earlier = _framed(partial(F.last, ignorenulls=True), Window.unboundedPreceding, -1)
+    return Scan(column(value), earlier, summary, earlier, F.coalesce)
 
 
 def following(value: ColumnOrName) -> Scan:
@@ -99,9 +101,10 @@ def following(value: ColumnOrName) -> Scan:
     def lead(name: str, window: WindowSpec) -> Column:
         return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
-    return Scan(
-        column(value), lead, lambda name, order: F.min_by(name, F.when(F.col(name).isNotNull(), order)), lead, F.coalesce
-    )
+    def summary(name: str, order: Column) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), order))
+
+    return Scan(column(value), lead, summary, lead, F.coalesce)
 
 
 @dataclass(frozen=True)
@@ -132,7 +135,7 @@ class OrderedGroups:
         """
         sampled = rows if like is None else like
         cuts = _Cuts.sample(sampled, keys, order, sampled.count() if row_count is None else row_count)
-        return cls(cuts.assign(rows), tuple(keys), tuple(order), cuts)
+        return cls(cuts.assign(rows, keys), tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,17 +147,16 @@ class OrderedGroups:
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, frame=self.frame.withColumns(columns))
 
-    def distinct(self, count_as: str | None = None) -> OrderedGroups:
-        """Collapses copies of a row, which no cut can separate, and counts them if asked to.
+    def thinned(self, count_as: str | None = None) -> OrderedGroups:
+        """Collapses copies of a row if the sample shows too many for one task, since no cut can separate them.
 
-        This shares the window's shuffle, unless the sample shows so many copies that they must be
-        combined before any shuffle.
+        Otherwise they stay, which saves a shuffle. `count_as` says how many rows each row stands for.
         """
-        shares_shuffle = self._partitioning and not self.cuts.has_large_tie
-        frame = self.frame.repartition(*self._partitioning) if shares_shuffle else self.frame
         if count_as is None:
-            return replace(self, frame=frame.distinct())
-        return replace(self, frame=frame.groupBy(frame.columns).agg(F.count("*").alias(count_as)))
+            return replace(self, frame=self.frame.distinct()) if self.cuts.has_large_tie else self
+        if self.cuts.has_large_tie:
+            return replace(self, frame=self.frame.groupBy(self.frame.columns).agg(F.count("*").alias(count_as)))
+        return self.with_columns(**{count_as: F.lit(1)})
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Adds one column per scan. Rows that tie in the order must be interchangeable."""
@@ -168,7 +170,7 @@ class OrderedGroups:
         """The rows, with each group's distinct order values numbered from 1."""
         direction = F.desc if descending else F.asc
         if self.cuts.has_large_tie:
-            places = replace(self, frame=self.frame.select(*self._partitioning, *self.order)).distinct()
+            places = replace(self, frame=self.frame.select(*self._partitioning, *self.order)).thinned()
             ranks = places._scan({name: sum_so_far(F.lit(1))}, direction).rows
             return null_safe_join(self.rows, ranks, [*self.keys, *self.order], "left")
         rank = Scan(
@@ -192,7 +194,7 @@ class OrderedGroups:
         if self.cuts.points:
             order = F.struct(*self.order)
             summaries = (
-                self.cuts.rows_of_split_groups(frame, self.keys)
+                frame.where(self.cuts.in_split_group(self.keys))
                 .groupBy(*self._partitioning)
                 .agg(*(scan.summary(value(name), order).alias(value(name)) for name, scan in scans.items()))
             )
@@ -209,9 +211,10 @@ class OrderedGroups:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Sorted (keys, order) tuples, as JSON, at which the large groups are divided."""
+    """Sorted (keys, order) tuples, as JSON, at which the large groups are divided, and those groups' hashes."""
 
     points: tuple[str, ...] = ()
+    groups: tuple[int, ...] = ()
     schema: StructType | None = None
     has_large_tie: bool = False
 
@@ -227,48 +230,41 @@ class _Cuts:
         if row_count <= whole_group_rows:
             return cls()
         places = rows.select(*keys, *order)
+        parsed = F.from_json("point", places.schema, _EXACT_JSON)
         sample = (
             places.sample(_CUTS_PER_GROUP / whole_group_rows, seed=0)
             .orderBy(*keys, *order)
             .limit(_MAX_SAMPLE_ROWS)
-            .select(_to_json(keys).alias("group"), _to_json(places.columns).alias("point"))
+            .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("point"))
+            .select("point", _group_hash([parsed[key] for key in keys]).alias("group"))
             .collect()
         )
-        group_sizes = Counter(row.group for row in sample)
-        points = Counter(row.point for row in sample if group_sizes[row.group] >= _CUTS_PER_GROUP)
-        return cls(tuple(points), places.schema, max(points.values(), default=0) >= _CUTS_PER_GROUP)
+        large = {group for group, size in Counter(row.group for row in sample).items() if size >= _CUTS_PER_GROUP}
+        points = Counter(row.point for row in sample if row.group in large)
+        return cls(tuple(points), tuple(large), places.schema, max(points.values(), default=0) >= _CUTS_PER_GROUP)
+
+    def in_split_group(self, keys: Sequence[str]) -> Column:
+        """It tests only the keys, so Spark moves it below every window and shuffle."""
+        return _group_hash([F.col(key) for key in keys]).isin(*self.groups)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Numbers each row by the cuts at or before it: a binary search, one projection per bit."""
+    def assign(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Numbers the rows of split groups by the cuts at or before them: a binary search, one projection per bit."""
         if not self.points:
             return rows
-        rows = rows.withColumns({"_place": F.struct(*self.schema.names), _SLICE: F.lit(0)})
+        place = F.when(self.in_split_group(keys), F.struct(*self.schema.names))
+        rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
         for bit in reversed(range(len(self.points).bit_length())):
             pivots = self._array(self.points[2**bit - 1 :: 2 ** (bit + 1)])
-            passed = F.when(F.get(pivots, F.col(_SLICE)) <= F.col("_place"), 1).otherwise(0)
+            passed = F.when(F.col("_place") >= F.get(pivots, F.col(_SLICE)), 1).otherwise(0)
             rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + passed)
         return rows.drop("_place")
 
-    def rows_of_split_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if not keys:
-            return rows
-        groups = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._array(self.points))).select(*keys)
-        return null_safe_join(rows, F.broadcast(groups), keys, "left_semi")
-
     def _array(self, points: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self.schema), _EXACT_JSON)
 
 
-# JSON keeps only milliseconds unless told otherwise.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
-
-def _to_json(names: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*names), _EXACT_JSON)
+def _group_hash(keys: Sequence[Column]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
 def _framed(function: Callable[[str], Column], first: int, last: int) -> Callable[[str, WindowSpec], Column]:
@@ -277,9 +273,11 @@ def _framed(function: Callable[[str], Column], first: int, last: int) -> Callabl
 
 def _overall(function: Callable[[str], Column], value: ColumnOrName) -> Scan:
     everywhere = _framed(function, Window.unboundedPreceding, Window.unboundedFollowing)
-    return Scan(
-        column(value), everywhere, lambda name, _: function(name), everywhere, lambda inside, outside: F.coalesce(outside, inside)
-    )
+
+    def merge(inside: Column, outside: Column) -> Column:
+        return F.coalesce(outside, inside)
+
+    return Scan(column(value), everywhere, lambda name, _: function(name), everywhere, merge)
 
 
 def _add(inside: Column, outside: Column) -> Column:

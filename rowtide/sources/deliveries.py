@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.files import Folder
 from rowtide.operators.constraints import REASON
 from rowtide.operators.repair import import_history
-from rowtide.sources.files import Folder
 from rowtide.sources.store import Store
 from rowtide.sources.tables import read_table, save_table
 
@@ -25,7 +25,6 @@ UNPARSABLE = "unparsable"
 CSV_FORMAT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -46,7 +45,9 @@ def read_delivery(spark: SparkSession, folder: str, schema: StructType) -> DataF
     """
     reader = spark.read.schema(StructType([*schema]).add(RECORD, "string")).options(**CSV_FORMAT)
     # Spark reads "" as null unless `nullValue` is some other text, so it gets one that no file holds.
-    return reader.csv(folder, multiLine=True, enforceSchema=False, nullValue=uuid4().hex, columnNameOfCorruptRecord=RECORD)
+    return reader.csv(
+        folder, multiLine=True, enforceSchema=False, nullValue=uuid4().hex, columnNameOfCorruptRecord=RECORD
+    )
 
 
 def import_delivery(store: Store, folder: str) -> Store:

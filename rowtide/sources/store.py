@@ -9,7 +9,7 @@ overwritten or deleted. A store is meant to have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.errors import CommitConflictError, RowtideError
+from rowtide.files import Folder
 from rowtide.plans.parallel import side_by_side
-from rowtide.sources.files import Folder
 from rowtide.table import Part, as_part, union_all
 
 COMMITS = "_commits"
@@ -71,7 +71,9 @@ class Store:
     def stage_split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> dict[str, Part]:
         """Writes several datasets in one pass: column `by` names each row's dataset, `columns` what each keeps."""
         keepers = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
-        kept = [F.when(F.col(by).isin(names), F.col(column)).alias(column) for column, names in keepers.items() if names]
+        kept = [
+            F.when(F.col(by).isin(names), F.col(column)).alias(column) for column, names in keepers.items() if names
+        ]
         path = self._write("split", rows.select(by, *kept), (by,))
         written = Folder(self.spark, path).names()
 
@@ -104,10 +106,18 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """The store's data folders that this commit does not read, for a retention policy to remove."""
-        paths = (path for entries in self.datasets.values() for entry in entries for path in entry["paths"])
-        used = {path.split("/")[1] for path in paths if path.startswith(f"{DATA}/")}
-        data = f"{self.path}/{DATA}"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+        used = {path for entries in self.datasets.values() for entry in entries for path in entry["paths"]}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.path}/{folder}").names():
+                path = f"{folder}/{name}"
+                if path in partly_used:
+                    yield from unused_in(path)
+                elif path not in used and not name.startswith("_"):
+                    yield f"{self.path}/{path}"
+
+        return list(unused_in(DATA))
 
     def _stage(self, name: str, rows: Rows) -> tuple[Part, ...]:
         parts = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows

@@ -99,7 +99,8 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
     is_small = recent_changes < store.read(CURRENT).count() * REWRITE_SHARE
     if is_small:
         (touched,) = store.stage({RECENT_KEYS: _keys_of(batch, table)})[RECENT_KEYS]
-        table = table.advanced(table.current.join(touched.rows, list(table.spec.keys), "left_semi").select(table.columns))
+        affected = table.current.join(touched.rows, list(table.spec.keys), "left_semi")
+        table = table.advanced(affected.select(table.columns))
     if fail_on:
         require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
 

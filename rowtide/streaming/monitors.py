@@ -60,7 +60,7 @@ class Runs:
         fresh = _stage_unseen(store, keyed, self.position)
         slot = truncate(self.time, "second", self.max_pause_seconds).alias("slot_start")
         tallies = _tallies(fresh.rows.select("*", slot), self.time, self.key, "slot_start")
-        fragments = _combined(tallies, self.key, "slot_start").drop("slot_start").withColumn("commit", F.lit(store.version))
+        fragments = _combined(tallies, self.key, "slot_start").withColumn("commit", F.lit(store.version))
         return store.commit(append={FRAGMENTS: fragments, SEEN: fresh})
 
     def read(self, store: Store) -> DataFrame:
@@ -86,10 +86,14 @@ def _stage_unseen(store: Store, batch: DataFrame, position: str) -> Part:
 
 
 def _tallies(rows: DataFrame, time: str, *groups: str) -> DataFrame:
-    return rows.select(*groups, F.col(time).alias("first_time"), F.col(time).alias("last_time"), F.lit(1).alias("row_count"))
+    return rows.select(
+        *groups, F.col(time).alias("first_time"), F.col(time).alias("last_time"), F.lit(1).alias("row_count")
+    )
 
 
 def _combined(tallies: DataFrame, *groups: str) -> DataFrame:
     return tallies.groupBy(*groups).agg(
-        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("row_count").alias("row_count")
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("row_count").alias("row_count"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rowtide.plans.checkpoints import checkpoint_scope
 from rowtide.sources.store import Store
 
 BatchFunction = Callable[[Store, DataFrame], Store]
@@ -27,7 +28,8 @@ def start(stream: DataFrame, path: str, apply: BatchFunction, *, interval: str |
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        apply(Store.open(batch.sparkSession, path), batch)
+        with checkpoint_scope(batch.sparkSession):
+            apply(Store.open(batch.sparkSession, path), batch)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{path}/_offsets")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -8,6 +8,7 @@ from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.errors import SchemaError, VersioningError
 
@@ -24,6 +25,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the frames, after a column `label` that holds the name of the frame they came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 @dataclass(frozen=True)
 class Mask:
     """Shows the first `prefix` and last `suffix` characters of a text, with `padding` between."""
@@ -95,6 +101,10 @@ class TableSpec:
         others = {name: other for name, other in self.masks.items() if name != column}
         return replace(self, masks=others if mask is None else {**others, column: mask})
 
+    def without(self, column: str) -> TableSpec:
+        """This spec without the rules and the mask of a column that is gone."""
+        return self.constraining(column).masking(column, None)
+
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)
 
