@@ -36,6 +36,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes in the folder and all below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Makes a subfolder with a new, random name for the length of the block, and then removes it."""

@@ -7,6 +7,7 @@ time zone, which moves the readings that the zone skips in spring. Nothing here
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -102,7 +103,8 @@ def parse_iso(text: ColumnOrName) -> Column:
 def to_local(time: ColumnOrName, zone: str) -> Column:
     """The wall clock in `zone` at that instant, with daylight saving as it was then. The open end stays."""
     time = column(time)
-    return F.when(time >= open_end(), time).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), time))
+    offset = _zone_shift(time, zone, F.from_utc_timestamp)
+    return F.when(time >= open_end(), time).otherwise(F.timestamp_add("SECOND", offset, time))
 
 
 def label_zone(time: ColumnOrName, zone: str) -> Column:
@@ -110,8 +112,7 @@ def label_zone(time: ColumnOrName, zone: str) -> Column:
 
     A reading that the zone skips or repeats gets the offset from before the change.
     """
-    time = column(time)
-    offset = seconds_between(F.convert_timezone(F.lit(zone), F.lit("UTC"), time), time)
+    offset = -_zone_shift(time, zone, F.to_utc_timestamp)
     minutes = F.floor(F.abs(offset) / 60)
     return F.concat(
         as_text(time),
@@ -122,6 +123,12 @@ def label_zone(time: ColumnOrName, zone: str) -> Column:
     )
 
 
+def _zone_shift(time: ColumnOrName, zone: str, convert: Callable[[Column, str], Column]) -> Column:
+    """The seconds by which `convert` moves a reading. `convert_timezone` would parse the zone for every row."""
+    seconds = epoch_seconds(time)
+    return F.unix_seconds(convert(F.timestamp_seconds(seconds), zone)) - seconds
+
+
 def _micros_per(unit: str) -> int:
     if unit not in MICROS_PER_UNIT:
         raise ValueError(f"precision must be one of {', '.join(MICROS_PER_UNIT)}, not {unit!r}")

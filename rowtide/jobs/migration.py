@@ -39,7 +39,7 @@ def versioning_preconditions(
     checks = {name: partial(consistency.link_report, pair, now, REPORTED_RULES) for name, pair in pairs.items()}
     rules = union_labelled("pair", side_by_side(spark, checks))
     folder = output_path(spark, output)
-    report = output_store(spark, folder).commit(overwrite={"report": rules.repartition(1)}).read("report")
+    report = output_store(spark, folder).commit(overwrite={"report": rules.hint("rebalance")}).read("report")
 
     failed = {row.pair for row in report.where(~F.col("passed")).collect()}
     for name, pair in pairs.items():

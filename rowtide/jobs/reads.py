@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import all_labels
 from rowtide.functions.instants import label_zone, to_datetime, to_local
 from rowtide.jobs.datasets import EXPORT_TIME, PENDING, STATUS, customers, production
 from rowtide.jobs.results import publish, with_text_times
 from rowtide.operators import profile, scans, timelines, views
+from rowtide.plans.checkpoints import materialize
 from rowtide.plans.layout import clustered
-from rowtide.table import union_labelled
 
 CENTRAL_EUROPE = "Europe/Warsaw"
 
@@ -65,13 +66,15 @@ def production_timeline_report(
     """A random sample of started items under each of the four time scans, every timeline newest first."""
     sample = profile.sample_timelines(production(spark, data_dir), F.col(STATUS) > PENDING, sample_size, seed)
     ago = {minutes: to_datetime(now) - timedelta(minutes=minutes) for minutes in (15, 10, 5)}
-    versions = {
-        "all": scans.all_versions(sample),
-        "as_of": scans.as_of(sample, ago[15]),
-        "from_to": scans.from_to(sample, ago[10], ago[5]),
-        "contained_in": scans.contained_in(sample, ago[15], ago[5]),
-    }
-    report = union_labelled("scan", versions)
+    satisfied = all_labels(
+        [
+            (F.lit(True), "all"),
+            (scans.is_valid_at(sample.spec, ago[15]), "as_of"),
+            (scans.is_from_to(sample.spec, ago[10], ago[5]), "from_to"),
+            (scans.is_contained_in(sample.spec, ago[15], ago[5]), "contained_in"),
+        ]
+    )
+    report = materialize(scans.all_versions(sample, *sample.columns)).select(F.explode(satisfied).alias("scan"), "*")
     return with_text_times(report.orderBy("scan", "production_id", F.desc("valid_from")))
 
 

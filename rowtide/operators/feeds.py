@@ -181,7 +181,7 @@ class ChangeFeed(Feed):
         ends = last_change(table, after=horizon)
         if deletions is not None:
             recent = deletions.where(F.col(CHANGE_TIME) > literal(horizon))
-            ends = ends.unionByName(recent.withColumnRenamed(CHANGE_TIME, LAST_CHANGE))
+            ends = ends.unionByName(recent.select(*spec.keys, F.col(CHANGE_TIME).alias(LAST_CHANGE)))
         changes = self._checked(table, batch.rows).unionByName(ends, allowMissingColumns=True)
         boundary = F.greatest(F.coalesce("_live_since", "_gone_since"), "_changed_at")
         timeline = self._once_each(

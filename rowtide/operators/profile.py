@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.instants import literal, month_number, month_text
 from rowtide.operators.scans import all_versions, stored_rows
-from rowtide.plans.checkpoints import materialize, materialize_counted
+from rowtide.plans.checkpoints import materialize_counted
 from rowtide.plans.layout import history_near
 from rowtide.plans.ordered import OrderedGroups, sum_so_far
 from rowtide.table import SIDE, VersionedTable
@@ -58,10 +58,10 @@ def sample_keys(rows: DataFrame, keys: Sequence[str], count: int, seed: int) ->
 
 
 def sample_timelines(table: VersionedTable, where: Column, count: int, seed: int) -> VersionedTable:
-    """A small copy of the table with a sample of the live keys that match, for any number of time scans."""
+    """A read-only view of the table with a sample of the live keys that match, ready for any time scan."""
     keys = list(table.spec.keys)
     sample = sample_keys(table.current.where(where), keys, count, seed)
-    sampled = table.narrowed(lambda rows: materialize(rows.join(sample, keys, "left_semi").select(rows.columns)))
+    sampled = table.rewritten(lambda rows: rows.join(sample, keys, "left_semi").select(rows.columns))
     return replace(sampled, read_only=True)
 
 

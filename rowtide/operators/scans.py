@@ -2,7 +2,7 @@
 
 Time scans are filters over the two sides and need no shuffle. They leave out zero-length versions,
 which were never visible, and never clip a period. Each takes the columns to return; by default these
-are all columns that are not hidden.
+are all columns that are not hidden. The `is_` functions give the scans' conditions on their own.
 """
 
 from __future__ import annotations
@@ -24,6 +24,22 @@ def is_visible(spec: TableSpec) -> Column:
     return F.col(spec.start) < F.col(spec.end)
 
 
+def is_between(spec: TableSpec, first: Instant, last: Instant) -> Column:
+    return (F.col(spec.start) <= literal(last)) & (F.col(spec.end) > literal(first))
+
+
+def is_valid_at(spec: TableSpec, instant: Instant) -> Column:
+    return is_between(spec, instant, instant)
+
+
+def is_from_to(spec: TableSpec, first: Instant, last: Instant) -> Column:
+    return (F.col(spec.start) < literal(last)) & (F.col(spec.end) > literal(first))
+
+
+def is_contained_in(spec: TableSpec, first: Instant, last: Instant) -> Column:
+    return (F.col(spec.start) >= literal(first)) & (F.col(spec.end) <= literal(last))
+
+
 def current(table: VersionedTable, *columns: str) -> DataFrame:
     """The live rows. History is not read."""
     return _shown(table, table.current, columns)
@@ -51,23 +67,20 @@ def as_of(table: VersionedTable, instant: Instant, *columns: str) -> DataFrame:
 
 def from_to(table: VersionedTable, first: Instant, last: Instant, *columns: str) -> DataFrame:
     """Versions valid at some moment from `first` up to, but not including, `last`."""
-    start, end = map(F.col, table.spec.period)
     versions = _versions(table, to_datetime(first), to_datetime(last))
-    return _shown(table, versions.where((start < literal(last)) & (end > literal(first))), columns)
+    return _shown(table, versions.where(is_from_to(table.spec, first, last)), columns)
 
 
 def between(table: VersionedTable, first: Instant, last: Instant, *columns: str) -> DataFrame:
     """Versions valid at some moment from `first` up to and including `last`."""
-    start, end = map(F.col, table.spec.period)
     versions = _versions(table, to_datetime(first), to_datetime(last))
-    return _shown(table, versions.where((start <= literal(last)) & (end > literal(first))), columns)
+    return _shown(table, versions.where(is_between(table.spec, first, last)), columns)
 
 
 def contained_in(table: VersionedTable, first: Instant, last: Instant, *columns: str) -> DataFrame:
     """Versions that both opened and closed in the range, its ends included."""
-    start, end = map(F.col, table.spec.period)
     versions = _versions(table, to_datetime(first), to_datetime(last), live=to_datetime(last) >= OPEN_END)
-    return _shown(table, versions.where((start >= literal(first)) & (end <= literal(last))), columns)
+    return _shown(table, versions.where(is_contained_in(table.spec, first, last)), columns)
 
 
 def lookup(table: VersionedTable, instant: Instant, key: Any = None) -> DataFrame:

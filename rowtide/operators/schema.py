@@ -6,7 +6,7 @@ Schemas are not versioned: past rows are always read with today's columns.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import holds
 from rowtide.functions.text import unpadded_length
 from rowtide.operators.scans import stored_rows
-from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Sides, VersionedTable, union_all
+from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Part, Sides, VersionedTable, union_all
 
 
 @dataclass(frozen=True)
@@ -138,6 +138,9 @@ def backfill(
             }
         )
 
+    if sides != CURRENT and not values.keys().isdisjoint(table.spec.period):
+        # Folders that divide history by time would no longer hold the periods that they are named for.
+        table = replace(table, past=(Part(table.history),))
     return table.rewritten(fill, sides)
 
 

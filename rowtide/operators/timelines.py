@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import first_label
-from rowtide.functions.instants import Instant, literal, open_end, seconds_between, to_datetime
-from rowtide.operators.scans import all_versions, between, stored_rows
+from rowtide.functions.instants import Instant, open_end, seconds_between, to_datetime
+from rowtide.operators.scans import all_versions, between, is_valid_at, stored_rows
 from rowtide.plans.ordered import OrderedGroups, following, max_before
 from rowtide.table import VersionedTable
 
@@ -38,8 +38,7 @@ def snapshot_difference(table: VersionedTable, before: Instant, after: Instant)
 
     One scan and one shuffle do the work of an EXCEPT in each direction.
     """
-    start, end = map(F.col, table.spec.period)
-    in_before, in_after = ((start <= literal(instant)) & (end > literal(instant)) for instant in (before, after))
+    in_before, in_after = is_valid_at(table.spec, before), is_valid_at(table.spec, after)
     versions = between(table, *sorted(map(to_datetime, (before, after))), *table.columns).where(in_before | in_after)
     seen = versions.groupBy(table.data_columns).agg(F.max(in_before).alias("_before"), F.max(in_after).alias("_after"))
     only_in = F.when(F.col("_before"), "before").otherwise("after")

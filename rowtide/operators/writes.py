@@ -20,6 +20,7 @@ from rowtide.functions.instants import Instant, literal, open_end, to_datetime
 from rowtide.operators.consistency import require_valid_key
 from rowtide.operators.constraints import BAD_VALUE, KEY_IS_LIVE, LATE, REASON, REPEATED_KEY, broken_rule, enforced
 from rowtide.operators.profile import last_change
+from rowtide.plans.checkpoints import materialize
 from rowtide.plans.joins import join_summary, null_safe_join
 from rowtide.table import VersionedTable
 
@@ -70,7 +71,7 @@ def insert(table: VersionedTable, rows: DataFrame, *, at: Instant, priority: str
     values.update({spec.start: literal(at, spec.precision), spec.end: open_end()})
     opened = judged.where(F.col("_reason").isNull()).select(*(value.alias(name) for name, value in values.items()))
     rejects = judged.where(F.col("_reason").isNotNull()).select(*rows.columns, F.col("_reason").alias(REASON))
-    return Outcome(table.advanced(table.live.rows.unionByName(opened)), rejects)
+    return Outcome(table.extended(opened), rejects)
 
 
 def update(
@@ -89,7 +90,7 @@ def update_from(table: VersionedTable, source: DataFrame, assignments: Assignmen
     Source keys that are not live are ignored. A key that the source has twice is refused.
     """
     keys = list(table.spec.keys)
-    source = source.dropna(subset=keys)
+    source = materialize(source.dropna(subset=keys))
     require_valid_key(source, keys, "the source")
     joined = table.live.rows.join(source.select(*keys, F.struct("*").alias(_SOURCE)), keys, "left")
     return unmark(update(_marked(table, joined, _SOURCE), assignments, F.col(_SOURCE).isNotNull(), at=at), _SOURCE)

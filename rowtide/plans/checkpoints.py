@@ -9,8 +9,7 @@ from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.errors import RowtideError
 from rowtide.files import Folder
@@ -42,10 +41,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> Counted:
-    """Like `materialize`, counting the rows on the way."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return Counted(written, observation.get["rows"])
+    """Like `materialize`, with the number of rows, which the files' footers give without a scan."""
+    written = materialize(rows)
+    return Counted(written, written.count())
 
 
 @contextmanager

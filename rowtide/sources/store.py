@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +27,7 @@ from rowtide.table import Part, as_part, union_all
 COMMITS = "_commits"
 DATA = "data"
 COMPRESSION = "zstd"
+MAX_FOLDERS = 32
 
 Rows = DataFrame | Part | Sequence[Part]
 # Paths that share a schema and a partitioning, and are read in one scan.
@@ -62,7 +63,9 @@ class Store:
         return tuple(map(self._load, self.datasets[name]))
 
     def read(self, name: str) -> DataFrame:
-        return union_all(part.rows for part in self.parts(name))
+        """A dataset's rows. Columns that only some appends had are null in the others."""
+        frames = (part.rows for part in self.parts(name))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
     def stage(self, datasets: Mapping[str, Rows]) -> dict[str, tuple[Part, ...]]:
         """Writes, side by side, whatever is not in files yet. Readers see none of it until it is committed."""
@@ -104,6 +107,15 @@ class Store:
             raise CommitConflictError(f"{self.path} has moved on from version {self.version}; reopen it and retry")
         return replace(self, version=self.version + 1, **state)
 
+    def merge_small_folders(self, max_folders: int = MAX_FOLDERS) -> Store:
+        """Keeps reads fast under many appends. Where a dataset has too many folders, its smaller half becomes one."""
+        crowded = {
+            name: [piece for entry in entries for piece in self._with_small_folders_merged(entry, max_folders)]
+            for name, entries in self.datasets.items()
+            if any(len(entry["paths"]) > max_folders for entry in entries)
+        }
+        return self.commit(overwrite=crowded) if crowded else self
+
     def unused_paths(self) -> list[str]:
         """The store's data folders that this commit does not read, for a retention policy to remove."""
         used = {path for entries in self.datasets.values() for entry in entries for path in entry["paths"]}
@@ -119,8 +131,19 @@ class Store:
 
         return list(unused_in(DATA))
 
+    def _with_small_folders_merged(self, entry: Entry, max_folders: int) -> list[Part]:
+        part = self._load(entry)
+        if len(part.paths) <= max_folders:
+            return [part]
+        paths = sorted(part.paths, key=lambda path: Folder(self.spark, path).size(), reverse=True)
+        large, small = (
+            self._load({**entry, "paths": some}) for some in (paths[: max_folders // 2], paths[max_folders // 2 :])
+        )
+        return [large, Part(small.rows.hint("rebalance", *part.partition_by), partition_by=part.partition_by)]
+
     def _stage(self, name: str, rows: Rows) -> tuple[Part, ...]:
-        parts = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows
+        given = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows
+        parts = [piece for part in given for piece in part.pieces or [part]]
         saved = [part for part in parts if part.saved]
         unsaved = [part for part in parts if not part.saved]
         for partition_by in dict.fromkeys(part.partition_by for part in unsaved):

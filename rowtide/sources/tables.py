@@ -37,7 +37,7 @@ def read_table(store: Store) -> VersionedTable:
     if not holds_table(store):
         raise RowtideError(f"{store.path} holds no versioned table")
     spec = TableSpec.from_dict(store.properties[_SPEC])
-    (live,) = store.parts(CURRENT)
+    live = Part.union(store.parts(CURRENT))
     if RECENT_KEYS in store:
         unchanged = live.rows.join(store.read(RECENT_KEYS), list(spec.keys), "left_anti").select(live.rows.columns)
         live = Part(unchanged.unionByName(store.read(RECENT_CURRENT)))
@@ -60,7 +60,7 @@ def save_table(
     return store.commit(
         overwrite={**sides, **(overwrite or {})},
         append=append,
-        drop=_table_datasets(store),
+        drop=_superseded_datasets(store, table.spec),
         properties={_SPEC: table.spec.to_dict(), _RECENT_CHANGES: 0, **(properties or {})},
     )
 
@@ -68,7 +68,7 @@ def save_table(
 def staged(table: VersionedTable, store: Store) -> VersionedTable:
     """The table written to the store but not committed, so that checks read the very files a commit would publish."""
     parts = store.stage({CURRENT: _live_part(table), HISTORY: table.past})
-    return VersionedTable(table.spec, *parts[CURRENT], parts[HISTORY])
+    return VersionedTable(table.spec, Part.union(parts[CURRENT]), parts[HISTORY])
 
 
 def drop_table(store: Store) -> Store:
@@ -137,9 +137,12 @@ def _live_part(table: VersionedTable) -> Part:
     return Part(table.current) if table.marks else table.live
 
 
-def _table_datasets(store: Store) -> list[str]:
-    history = [store.properties[_SPEC]["history_name"]] if holds_table(store) else []
-    return [CURRENT, RECENT_KEYS, RECENT_CURRENT, *history]
+def _superseded_datasets(store: Store, spec: TableSpec) -> list[str]:
+    if not holds_table(store):
+        return []
+    before = TableSpec.from_dict(store.properties[_SPEC])
+    by_old_key = [] if before.keys == spec.keys else [DELETIONS]
+    return [before.history_name, RECENT_KEYS, RECENT_CURRENT, *by_old_key]
 
 
 def _progress_property(feed: Feed) -> str:

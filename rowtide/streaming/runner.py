@@ -29,7 +29,7 @@ def start(stream: DataFrame, path: str, apply: BatchFunction, *, interval: str |
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with checkpoint_scope(batch.sparkSession):
-            apply(Store.open(batch.sparkSession, path), batch)
+            apply(Store.open(batch.sparkSession, path), batch).merge_small_folders()
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{path}/_offsets")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -119,11 +119,21 @@ class Part:
     """Some rows of a dataset and, once they are saved, the Parquet paths that hold exactly those rows.
 
     A saved part is never written again, so an update appends to history instead of copying it.
+
+    Attributes:
+        partition_by: Columns of `rows` that divide the part's folder.
+        pieces: If the part is a union, the parts that make it up.
     """
 
     rows: DataFrame
     paths: tuple[str, ...] | None = None
     partition_by: tuple[str, ...] = ()
+    pieces: tuple[Part, ...] = ()
+
+    @classmethod
+    def union(cls, parts: Iterable[Part]) -> Part:
+        pieces = tuple(piece for part in parts for piece in part.pieces or [part])
+        return cls(union_all(piece.rows for piece in pieces), pieces=pieces)
 
     @property
     def saved(self) -> bool:
@@ -196,25 +206,31 @@ class VersionedTable:
         past = self.past if closed is None else (*self.past, Part(closed.select(self.columns)))
         return replace(self, live=Part(live), past=past)
 
+    def extended(self, opened: DataFrame) -> VersionedTable:
+        """The table with more live rows. Saving it appends them to the live rows that are saved already."""
+        return replace(self, live=Part.union([self.live, Part(opened)]))
+
     def rewritten(self, change: Callable[[DataFrame], DataFrame], sides: Sides = BOTH) -> VersionedTable:
-        """The table with `change` applied to the stored rows of the given sides. No version is created."""
+        """The table with `change` applied to the stored rows of the given sides. No version is created.
+
+        History keeps its folder layout, so `change` must work row by row and pass unknown columns on.
+        """
         if sides not in (CURRENT, HISTORY, BOTH):
             raise ValueError(f"sides must be '{CURRENT}', '{HISTORY}' or '{BOTH}', not {sides!r}")
+
+        def changed(part: Part) -> Part:
+            return Part(change(part.rows), partition_by=part.partition_by)
+
         return replace(
             self,
-            live=self.live if sides == HISTORY else Part(change(self.live.rows)),
-            past=self.past if sides == CURRENT else (Part(change(self.history)),),
+            live=self.live if sides == HISTORY else changed(self.live),
+            past=self.past if sides == CURRENT else tuple(map(changed, self.past)),
         )
 
-    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> VersionedTable:
-        """Like `rewritten` on both sides, for a change that keeps periods as they are: scans still skip folders."""
-        past = tuple(Part(change(part.rows), partition_by=part.partition_by) for part in self.past)
-        return replace(self, live=Part(change(self.live.rows)), past=past)
-
     def selecting(self, *values: str) -> VersionedTable:
         """The table with only its keys, its period and these value columns, for reports that need no more."""
-        wanted = set(map(self.column, values))
-        return self.narrowed(lambda rows: rows.drop(*(name for name in self.value_columns if name not in wanted)))
+        unwanted = set(self.value_columns) - set(map(self.column, values))
+        return self.rewritten(lambda rows: rows.drop(*unwanted))
 
     def require_writable(self) -> None:
         if self.read_only:
