@@ -1,8 +1,9 @@
 """System-versioned tables on Spark: every past version of every row, readable at any instant."""
 
 from rowtide.operators.feeds import ChangeFeed, StepFeed
+from rowtide.sources.ingest import ingest
 from rowtide.sources.store import Store
-from rowtide.sources.tables import ingest, open_table, read_table, save_table
+from rowtide.sources.tables import open_table, read_table, save_table
 from rowtide.table import Mask, TableSpec, VersionedTable
 
 __all__ = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from rowtide.jobs.results import listing, output_store, resume, with_text_times
 from rowtide.operators import adoption, lineage, scans, stamps, transactions
 from rowtide.operators.constraints import LATE, REASON
 from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, REJECTS, ChangeFeed, require_none_rejected
-from rowtide.sources.tables import ingest, read_table, rebuild
+from rowtide.sources.ingest import ingest, rebuild
+from rowtide.sources.tables import read_table
 from rowtide.table import TableSpec
 
 
@@ -31,7 +33,7 @@ def segment_balances_as_of(spark: SparkSession, data_dir: str, *, instant: str =
     """From raw feed to report: the live accounts of each market segment at an instant, and their total balance."""
     table = customers(spark, data_dir).selecting("c_nationkey", "c_mktsegment", "c_acctbal")
     changes = read_input(spark, data_dir, "customer_feed").select("change_id", "txn_begin", "op", *table.data_columns)
-    snapshot = scans.as_of(CUSTOMER_FEED.merge(table, changes).table, instant)
+    snapshot = CUSTOMER_FEED.merge(table, changes).read(partial(scans.as_of, instant=instant))
     segments = snapshot.groupBy("c_mktsegment")
     return segments.agg(F.count("*").alias("accounts"), F.sum("c_acctbal").alias("total_balance"))
 
@@ -82,17 +84,19 @@ def account_values_from_events(
 ) -> DataFrame:
     """Reads user events as changes of an account's value, and totals the accounts per segment at an instant.
 
-    An 'error' event closes the account, and any other event sets its value.
+    An 'error' event closes the account, and any other event with a time sets its value. Event ids may
+    repeat, so the whole event serves as its position in the log.
     """
-    changes = read_input(spark, data_dir, "events").select(
-        "event_id",
+    events = read_input(spark, data_dir, "events").where(F.col("ts").isNotNull())
+    changes = events.select(
+        F.struct("event_id", "ts", "event_type", "value").alias("event"),
         "ts",
         F.when(F.col("event_type") == "error", "delete").otherwise("upsert").alias("op"),
         F.col("user_id").alias("c_custkey"),
         to_money("value").alias("value"),
     )
     empty = adoption.create(spark, f"c_custkey bigint, value {MONEY}", TableSpec(keys=("c_custkey",)))
-    accounts = scans.as_of(ChangeFeed("event_id", "ts").rebuild(empty, changes).table, instant)
+    accounts = ChangeFeed("event", "ts").rebuild(empty, changes).read(partial(scans.as_of, instant=instant))
     segments = accounts.join(read_input(spark, data_dir, "customer"), "c_custkey").groupBy("c_mktsegment")
     return segments.agg(F.count("*").alias("accounts"), F.sum("value").alias("total_value"))
 
@@ -120,6 +124,13 @@ def transaction_rollback_replay(spark: SparkSession, data_dir: str, *, output: s
     return with_text_times(verdicts.transactions)
 
 
+def long_running_transactions(spark: SparkSession, data_dir: str, *, min_seconds: int = 60) -> DataFrame:
+    """Finds the transactions that stayed open while much younger ones committed, which is what makes writes late."""
+    changes = read_input(spark, data_dir, "customer_feed")
+    durations = transactions.open_times(changes, CUSTOMER_FEED, "txn_id")
+    return with_text_times(durations.where(F.col("open_seconds") >= min_seconds))
+
+
 def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds all the keys that one customer has had, through any chain of key changes."""
     changes = read_input(spark, data_dir, "customer_feed")
@@ -130,6 +141,7 @@ def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the feed and labels every customer version with its lineage, so that a key change splits no timeline."""
     changes = read_input(spark, data_dir, "customer_feed")
-    table = CUSTOMER_FEED.merge(customers(spark, data_dir), changes).table
-    versions = lineage.lineage_versions(table, changes, "prev_custkey")
+    table = customers(spark, data_dir)
+    merged = CUSTOMER_FEED.merge(table, changes).read(lambda after: scans.all_versions(after, *after.columns))
+    versions = lineage.with_lineage(merged, changes, "prev_custkey", "c_custkey")
     return with_text_times(versions.select("lineage_id", "c_custkey", "c_name", "c_acctbal", *table.spec.period))

@@ -26,8 +26,9 @@ from rowtide.operators import scans
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON
 from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, REJECTS
 from rowtide.plans.checkpoints import materialize
+from rowtide.sources.ingest import applied_through
 from rowtide.sources.store import Store
-from rowtide.sources.tables import applied_through, open_table, read_table
+from rowtide.sources.tables import open_table, read_table
 from rowtide.streaming.lock_events import LockEventCollector
 from rowtide.streaming.maintain import maintain
 from rowtide.streaming.monitors import Runs, Throughput

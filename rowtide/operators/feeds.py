@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.errors import RejectedChangesError
+from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.functions.columns import first_label, holds
 from rowtide.functions.instants import OPEN_END, literal, open_end, to_datetime, truncate
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON, any_null, broken_rule
@@ -38,11 +38,12 @@ _NEXT_TIME = "_next_time"
 
 
 class Batch(NamedTuple):
-    """Rows of a feed, with their number, earliest time and highest log position."""
+    """Rows of a feed, with their number, earliest time, and lowest and highest log position."""
 
     rows: DataFrame
     row_count: int
     earliest: datetime
+    first_position: int | None
     last_position: int | None
 
 
@@ -71,18 +72,18 @@ class Merge:
 
     @property
     def table(self) -> VersionedTable:
-        return self.before.advanced(self._sent_to(CURRENT), self._sent_to(HISTORY))
+        return self.before.advanced(self._versions(CURRENT), self._versions(HISTORY))
 
     @property
     def rejects(self) -> DataFrame:
         return self.rows.where(F.col(REASON).isNotNull()).select(self.columns[REJECTS])
 
-    @property
-    def deletions(self) -> DataFrame:
-        return self._sent_to(DELETIONS)
+    def read(self, time_scan: Callable[[VersionedTable], DataFrame]) -> DataFrame:
+        """A time scan of `table` that computes the merge once, since it need not tell the two sides apart."""
+        return time_scan(self.before.advanced(self.before.current.limit(0), self._versions(CURRENT, HISTORY)))
 
-    def _sent_to(self, destination: str) -> DataFrame:
-        return self.rows.where(F.col(DESTINATION) == destination).select(self.columns[destination])
+    def _versions(self, *sides: str) -> DataFrame:
+        return self.rows.where(F.col(DESTINATION).isin(*sides)).select(self.before.columns)
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class Feed(ABC):
     """Describes a log that names rows by the table's key columns.
 
     Attributes:
-        position: Non-null integer column that orders the log. Rows with equal positions are copies.
+        position: Non-null column that orders the log. Rows with equal positions are copies.
         time: Non-null column with the time that stamps a change, before it is cut to the table's precision.
     """
 
@@ -101,13 +102,20 @@ class Feed(ABC):
         """Measures rows of this feed, unless that has been done."""
         if isinstance(rows, Batch):
             return rows
-        count, earliest, last_position = rows.agg(F.count("*"), F.min(self.time), F.max(self.position)).first()
-        return Batch(rows, count, earliest or OPEN_END, last_position)
+        count, unplaced, earliest, *positions = rows.agg(
+            F.count("*"),
+            F.count_if(any_null(self.position, self.time)),
+            F.min(self.time),
+            F.min(self.position),
+            F.max(self.position),
+        ).first()
+        if unplaced:
+            raise ConstraintError(f"{unplaced} rows of the feed have no {self.position} or no {self.time}")
+        return Batch(rows, count, earliest or OPEN_END, *positions)
 
     def merge(self, table: VersionedTable, rows: DataFrame | Batch, deletions: DataFrame | None = None) -> Merge:
         """Applies rows of this feed to the table. `deletions` are those that earlier merges reported."""
-        table.require_versioning(True, "merge a feed")
-        batch = self.batch(rows)
+        batch = self._batch_for(table, rows)
         return Merge(table, self._resolve(table, batch, deletions), tuple(batch.rows.columns))
 
     def rejects(self, table: VersionedTable, rows: DataFrame | Batch, deletions: DataFrame | None = None) -> DataFrame:
@@ -124,6 +132,17 @@ class Feed(ABC):
     def _is_change(self) -> Column:
         return F.col(self.position).isNotNull()
 
+    def _batch_for(self, table: VersionedTable, rows: DataFrame | Batch) -> Batch:
+        """Live rows and changes are merged as one set of rows, in which no name may have two meanings."""
+        table.require_versioning(True, "merge a feed")
+        batch = self.batch(rows)
+        added = {CHANGE_TIME, BOUNDARY, REASON, DESTINATION, LAST_CHANGE}
+        clashing = set(filter(table.find_column, {*added, self.position}))
+        clashing |= {name.lower() for name in batch.rows.columns} & {*added, *map(str.lower, table.spec.period)}
+        if clashing:
+            raise SchemaError(f"a merge needs these column names for itself: {', '.join(sorted(clashing))}")
+        return batch
+
     def _timed(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         return rows.withColumn(CHANGE_TIME, truncate(self.time, spec.precision))
 
@@ -168,7 +187,7 @@ class ChangeFeed(Feed):
 
     def rebuild(self, empty: VersionedTable, rows: DataFrame | Batch) -> Merge:
         """Fills an empty table from the log alone, placing each change at its time, so that none is late."""
-        spec, batch = empty.spec, self.batch(rows)
+        spec, batch = empty.spec, self._batch_for(empty, rows)
         changes = empty.current.limit(0).unionByName(self._checked(empty, batch.rows), allowMissingColumns=True)
         groups = OrderedGroups.of(changes, spec.keys, [CHANGE_TIME, self.position], row_count=batch.row_count)
         ended = self._once_each(groups).scan(**{_NEXT_TIME: following(_accepted_time())}).rows
@@ -200,7 +219,7 @@ class ChangeFeed(Feed):
 
     @property
     def _is_delete(self) -> Column:
-        return holds(F.col(self.op) == "delete")
+        return self._is_change & holds(F.col(self.op) == "delete")
 
     def _checked(self, table: VersionedTable, rows: DataFrame) -> DataFrame:
         """The changes in the table's types, with their time and, if they are invalid, the reason."""

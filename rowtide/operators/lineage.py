@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.scans import all_versions
 from rowtide.plans.graphs import connected_components
 from rowtide.plans.joins import join_summary
-from rowtide.table import VersionedTable
 
 LINEAGE = "lineage_id"
 
@@ -34,9 +32,7 @@ def key_lineages(changes: DataFrame, old_key: str, new_key: str, position: str)
     return join_summary(members, lineages, [LINEAGE], "inner").select(new_key, *lineages.columns)
 
 
-def lineage_versions(table: VersionedTable, changes: DataFrame, old_key: str) -> DataFrame:
-    """Every visible version with the `lineage_id` of its key. A key that never changed is its own lineage."""
-    (key,) = table.spec.keys
-    members = connected_components(changes, old_key, key).toDF(key, LINEAGE)
-    versions = all_versions(table, *table.columns).join(members, key, "left")
-    return versions.select(F.coalesce(LINEAGE, key).alias(LINEAGE), *table.columns)
+def with_lineage(rows: DataFrame, changes: DataFrame, old_key: str, new_key: str) -> DataFrame:
+    """The rows after the `lineage_id` of their `new_key`. A key that never changed is its own lineage."""
+    members = connected_components(changes, old_key, new_key).toDF(new_key, LINEAGE)
+    return rows.join(members, new_key, "left").select(F.coalesce(LINEAGE, new_key).alias(LINEAGE), *rows.columns)

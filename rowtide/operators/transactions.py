@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import holds
-from rowtide.functions.instants import EPOCH, literal, micros_between, to_datetime, truncate
+from rowtide.functions.instants import EPOCH, literal, micros_between, seconds_between, to_datetime, truncate
 from rowtide.operators.constraints import REASON
 from rowtide.operators.feeds import Batch, Feed
 from rowtide.operators.profile import LAST_CHANGE, last_change
@@ -47,13 +47,7 @@ def decide(
     """Judges the transactions that the integer `transaction_column` names. Changes without a key play no part."""
     keys, txn = list(table.spec.keys), transaction_column
     batch = feed.batch(rows.select(*keys, txn, feed.position, feed.time).dropna(subset=keys))
-    transactions = materialize(
-        batch.rows.groupBy(txn).agg(
-            truncate(F.min(feed.time), table.spec.precision).alias("txn_time"),
-            F.count_distinct(feed.position).alias("change_count"),
-            F.max(feed.position).alias("_turn"),
-        )
-    )
+    transactions = materialize(_transactions(batch.rows, feed, txn, table.spec.precision))
     writes = batch.rows.select(*keys, txn).join(transactions, txn).select(*keys, "_turn", "txn_time")
     writes = writes.unionByName(_stored_boundaries(table, batch), allowMissingColumns=True)
     writes = writes.select(*keys, "_turn", micros_between(literal(EPOCH), "txn_time").alias("_time"))
@@ -67,6 +61,25 @@ def decide(
     return Verdicts(verdicts, rejects.withColumn(REASON, F.lit(ROLLED_BACK)))
 
 
+def open_times(rows: DataFrame, feed: Feed, transaction_column: str) -> DataFrame:
+    """Each transaction's `txn_time` and `change_count`, and the `open_seconds` that it lasted at least.
+
+    The log records no commit times, but a transaction cannot end before one that it follows has begun.
+    """
+    transactions, count = materialize_counted(_transactions(rows, feed, transaction_column, "second"))
+    ordered = OrderedGroups.of(transactions, [], ["_turn"], row_count=count).scan(_latest=max_before("txn_time"))
+    lasted = seconds_between("txn_time", F.greatest("txn_time", "_latest"))
+    return ordered.rows.withColumn("open_seconds", lasted).drop("_turn", "_latest")
+
+
+def _transactions(rows: DataFrame, feed: Feed, transaction_column: str, precision: str) -> DataFrame:
+    return rows.groupBy(transaction_column).agg(
+        truncate(F.min(feed.time), precision).alias("txn_time"),
+        F.count_distinct(feed.position).alias("change_count"),
+        F.max(feed.position).alias("_turn"),
+    )
+
+
 def _stored_boundaries(table: VersionedTable, batch: Batch) -> DataFrame:
     """Each key's live start, else its last history end, as a write without a turn, which sorts first."""
     spec = table.spec

@@ -25,10 +25,12 @@ from rowtide.plans.joins import null_safe_join
 WHOLE_GROUP_ROWS = "spark.rowtide.wholeGroupRows"
 DEFAULT_WHOLE_GROUP_ROWS = 100_000
 
-# The smallest group that is split gets this many cuts, larger ones proportionally more.
-_CUTS_PER_GROUP = 20
+# The sample holds about this many rows of the smallest group that is split.
+_SAMPLED_PER_GROUP = 20
 # Bounds the sample, and with it the cuts and the slice summaries that are broadcast.
 _MAX_SAMPLE_ROWS = 100_000
+# Cuts beyond this many, or two per shuffle partition, would slow planning more than they even out tasks.
+_ENOUGH_CUTS = 127
 
 _SLICE = "_slice"
 # JSON keeps only milliseconds unless told otherwise.
@@ -221,27 +223,30 @@ class _Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> _Cuts:
         settings = rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
         whole_group_rows = max(
             int(settings.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS))),
-            row_count // (2 * int(settings.get("spark.sql.shuffle.partitions"))),
-            row_count * 2 * _CUTS_PER_GROUP // _MAX_SAMPLE_ROWS,
-            _CUTS_PER_GROUP,
+            row_count // (2 * partitions),
+            row_count * 2 * _SAMPLED_PER_GROUP // _MAX_SAMPLE_ROWS,
+            _SAMPLED_PER_GROUP,
         )
         if row_count <= whole_group_rows:
             return cls()
         places = rows.select(*keys, *order)
         parsed = F.from_json("point", places.schema, _EXACT_JSON)
         sample = (
-            places.sample(_CUTS_PER_GROUP / whole_group_rows, seed=0)
+            places.sample(_SAMPLED_PER_GROUP / whole_group_rows, seed=0)
             .orderBy(*keys, *order)
             .limit(_MAX_SAMPLE_ROWS)
             .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("point"))
             .select("point", _group_hash([parsed[key] for key in keys]).alias("group"))
             .collect()
         )
-        large = {group for group, size in Counter(row.group for row in sample).items() if size >= _CUTS_PER_GROUP}
+        large = {group for group, size in Counter(row.group for row in sample).items() if size >= _SAMPLED_PER_GROUP}
         points = Counter(row.point for row in sample if row.group in large)
-        return cls(tuple(points), tuple(large), places.schema, max(points.values(), default=0) >= _CUTS_PER_GROUP)
+        stride = 1 + len(points) // max(_ENOUGH_CUTS, 2 * partitions)
+        has_large_tie = max(points.values(), default=0) >= _SAMPLED_PER_GROUP
+        return cls(tuple(points)[::stride], tuple(large), places.schema, has_large_tie)
 
     def in_split_group(self, keys: Sequence[str]) -> Column:
         """It tests only the keys, so Spark moves it below every window and shuffle."""

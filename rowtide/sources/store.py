@@ -71,6 +71,10 @@ class Store:
         """Writes, side by side, whatever is not in files yet. Readers see none of it until it is committed."""
         return side_by_side(self.spark, {name: partial(self._stage, name, rows) for name, rows in datasets.items()})
 
+    def stage_one(self, name: str, rows: DataFrame) -> Part:
+        (part,) = self._stage(name, rows)
+        return part
+
     def stage_split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> dict[str, Part]:
         """Writes several datasets in one pass: column `by` names each row's dataset, `columns` what each keeps."""
         keepers = {column: [name for name in columns if column in columns[name]] for column in rows.columns}

@@ -1,27 +1,25 @@
-"""Keeping a versioned table in a store, and merging feeds into it exactly once."""
+"""Keeping a versioned table in a store."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from rowtide.errors import RowtideError
-from rowtide.operators.feeds import DELETIONS, DESTINATION, REJECTS, Batch, ChangeFeed, Feed, require_none_rejected
+from rowtide.operators.feeds import DELETIONS
 from rowtide.sources.store import Rows, Store
 from rowtide.table import CURRENT, HISTORY, Part, TableSpec, VersionedTable
 
-# A small batch does not rewrite the live rows. It adds its keys to the first of these datasets, whose
-# live rows are from then on those in the second.
+# A small batch of changes does not rewrite the live rows. It adds its keys to the first of these
+# datasets, and the live rows of those keys are from then on the ones in the second.
 RECENT_KEYS = "recent_keys"
 RECENT_CURRENT = "recent_current"
-# The live rows are rewritten once the changes since the last rewrite reach this share of their number.
-REWRITE_SHARE = 0.2
+# The property that counts the changes applied in this way.
+RECENT_CHANGES = "recent_changes"
 
 _SPEC = "table"
-_RECENT_CHANGES = "recent_changes"
 
 
 def holds_table(store: Store) -> bool:
@@ -61,7 +59,7 @@ def save_table(
         overwrite={**sides, **(overwrite or {})},
         append=append,
         drop=_superseded_datasets(store, table.spec),
-        properties={_SPEC: table.spec.to_dict(), _RECENT_CHANGES: 0, **(properties or {})},
+        properties={_SPEC: table.spec.to_dict(), RECENT_CHANGES: 0, **(properties or {})},
     )
 
 
@@ -76,62 +74,6 @@ def drop_table(store: Store) -> Store:
     return store.commit(drop=store.datasets, properties=dict.fromkeys(store.properties))
 
 
-def applied_through(store: Store, feed: Feed) -> int | None:
-    """The highest log position of the feed that the stored table has seen."""
-    return store.properties.get(_progress_property(feed))
-
-
-def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str] = ()) -> Store:
-    """Merges the next stretch of a feed into the stored table and appends what it rejects to 'rejects'.
-
-    The log position is committed with the rows, and anything at or below it counts as redelivered. So
-    a rerun applies nothing twice, and the stretches must arrive in log order. If a change is rejected
-    for one of the reasons in `fail_on`, nothing is written.
-    """
-    position = applied_through(store, feed)
-    batch = feed.batch(rows if position is None else rows.where(F.col(feed.position) > position))
-    if batch.row_count == 0 and REJECTS in store:
-        return store
-
-    table = read_table(store)
-    deletions = store.read(DELETIONS) if DELETIONS in store else None
-    recent_changes = store.properties[_RECENT_CHANGES] + batch.row_count
-    is_small = recent_changes < store.read(CURRENT).count() * REWRITE_SHARE
-    if is_small:
-        (touched,) = store.stage({RECENT_KEYS: _keys_of(batch, table)})[RECENT_KEYS]
-        affected = table.current.join(touched.rows, list(table.spec.keys), "left_semi")
-        table = table.advanced(affected.select(table.columns))
-    if fail_on:
-        require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
-
-    merge = feed.merge(table, batch, deletions)
-    staged = store.stage_split(merge.rows, DESTINATION, merge.columns)
-    logs = {REJECTS: staged[REJECTS], DELETIONS: staged[DELETIONS]}
-    progress = {_progress_property(feed): batch.last_position if batch.row_count else position}
-    if not is_small:
-        merged = VersionedTable(table.spec, staged[CURRENT], (*table.past, staged[HISTORY]))
-        return save_table(merged, store, append=logs, properties=progress)
-
-    recent = [staged[CURRENT]]
-    if RECENT_CURRENT in store:
-        others = store.read(RECENT_CURRENT).join(touched.rows, list(table.spec.keys), "left_anti")
-        recent.append(Part(others.select(table.columns)))
-    return store.commit(
-        overwrite={RECENT_CURRENT: recent},
-        append={RECENT_KEYS: touched, table.spec.history_name: staged[HISTORY], **logs},
-        properties={_RECENT_CHANGES: recent_changes, **progress},
-    )
-
-
-def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
-    """Replaces the stored table by one built from the log alone. `ingest` can go on from there."""
-    batch = feed.batch(rows)
-    merge = feed.rebuild(empty, batch)
-    staged = store.stage_split(merge.rows, DESTINATION, merge.columns)
-    table = VersionedTable.of(empty.spec, staged.pop(CURRENT), staged.pop(HISTORY))
-    return save_table(table, store, overwrite=staged, properties={_progress_property(feed): batch.last_position})
-
-
 def _live_part(table: VersionedTable) -> Part:
     table.require_writable()
     return Part(table.current) if table.marks else table.live
@@ -143,12 +85,3 @@ def _superseded_datasets(store: Store, spec: TableSpec) -> list[str]:
     before = TableSpec.from_dict(store.properties[_SPEC])
     by_old_key = [] if before.keys == spec.keys else [DELETIONS]
     return [before.history_name, RECENT_KEYS, RECENT_CURRENT, *by_old_key]
-
-
-def _progress_property(feed: Feed) -> str:
-    return f"applied_through_{feed.position}"
-
-
-def _keys_of(batch: Batch, table: VersionedTable) -> DataFrame:
-    schema = table.current.schema
-    return batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in table.spec.keys)).dropna().distinct()

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.feeds import Feed
-from rowtide.sources.tables import ingest
+from rowtide.sources.ingest import ingest
 from rowtide.streaming.runner import start
 
 
 def maintain(
     stream: DataFrame, path: str, feed: Feed, *, fail_on: Collection[str] = (), interval: str | None = None
 ) -> StreamingQuery:
-    """Merges a feed, arriving in log order, into the table saved at `path`.
+    """Merges a feed into the table saved at `path`.
 
-    Each micro-batch commits the live rows, the versions it closed and its rejects together, and the
-    result equals one merge of the whole log. A batch with a change that is rejected for a reason in
-    `fail_on` stops the query and writes nothing.
+    Each micro-batch commits the live rows, the versions it closed and its rejects together. If the log
+    arrives in order, the result equals one merge of all of it. A batch with a change that is rejected
+    for a reason in `fail_on` stops the query and writes nothing.
     """
     return start(stream, path, partial(ingest, feed=feed, fail_on=fail_on), interval=interval)

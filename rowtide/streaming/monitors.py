@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import holds
+from rowtide.functions.columns import ColumnOrName, holds
 from rowtide.functions.instants import truncate
 from rowtide.plans.ordered import OrderedGroups, max_before, sum_so_far
-from rowtide.sources.store import Store
+from rowtide.sources.ledger import Ledger
+from rowtide.sources.store import Rows, Store
 from rowtide.table import Part
 
-SEEN = "seen"
 THROUGHPUT = "throughput"
 FRAGMENTS = "run_fragments"
 
@@ -31,12 +32,14 @@ class Throughput:
     slot_minutes: int
 
     def __call__(self, store: Store, batch: DataFrame) -> Store:
-        fresh = _stage_unseen(store, batch.select(self.position, self.time, self.group), self.position)
-        slot = truncate(self.time, "minute", self.slot_minutes).alias("slot_start")
-        tallies = _tallies(fresh.rows.select("*", slot), self.time, "slot_start", self.group)
-        if THROUGHPUT in store:
-            tallies = tallies.unionByName(store.read(THROUGHPUT))
-        return store.commit(overwrite={THROUGHPUT: _combined(tallies, "slot_start", self.group)}, append={SEEN: fresh})
+        def corrected(fresh: DataFrame) -> dict[str, Rows]:
+            slot = truncate(self.time, "minute", self.slot_minutes).alias("slot_start")
+            tallies = _tallies(fresh, self.time, slot, self.group)
+            if THROUGHPUT in store:
+                tallies = tallies.unionByName(store.read(THROUGHPUT))
+            return {THROUGHPUT: _combined(tallies, "slot_start", self.group)}
+
+        return _commit_unseen(store, batch.select(self.position, self.time, self.group), self.position, corrected)
 
     def read(self, store: Store) -> DataFrame:
         return store.read(THROUGHPUT)
@@ -56,12 +59,14 @@ class Runs:
     max_pause_seconds: int
 
     def __call__(self, store: Store, batch: DataFrame) -> Store:
+        def extended(fresh: DataFrame) -> dict[str, Rows]:
+            slot = truncate(self.time, "second", self.max_pause_seconds).alias("slot_start")
+            fragments = _combined(_tallies(fresh, self.time, self.key, slot), self.key, "slot_start")
+            earlier = store.parts(FRAGMENTS) if FRAGMENTS in store else ()
+            return {FRAGMENTS: [*earlier, Part(fragments.withColumn("commit", F.lit(store.version)))]}
+
         keyed = batch.select(self.position, self.time, self.key).dropna(subset=self.key)
-        fresh = _stage_unseen(store, keyed, self.position)
-        slot = truncate(self.time, "second", self.max_pause_seconds).alias("slot_start")
-        tallies = _tallies(fresh.rows.select("*", slot), self.time, self.key, "slot_start")
-        fragments = _combined(tallies, self.key, "slot_start").withColumn("commit", F.lit(store.version))
-        return store.commit(append={FRAGMENTS: fragments, SEEN: fresh})
+        return _commit_unseen(store, keyed, self.position, extended)
 
     def read(self, store: Store) -> DataFrame:
         """One row per run, with its key, `first_time`, `last_time` and `row_count`."""
@@ -74,18 +79,19 @@ class Runs:
         return _combined(fragments.rows, self.key, "_run").drop("_run")
 
 
-def _stage_unseen(store: Store, batch: DataFrame, position: str) -> Part:
-    """The batch's rows that no batch has brought before. Only stored positions in its own range are read."""
-    fresh = batch.distinct()
-    if SEEN in store:
-        lowest, highest = batch.agg(F.min(position), F.max(position)).first()
-        nearby = store.read(SEEN).select(position).where(F.col(position).between(lowest, highest))
-        fresh = fresh.join(nearby, position, "left_anti")
-    (staged,) = store.stage({SEEN: fresh})[SEEN]
-    return staged
+def _commit_unseen(
+    store: Store, batch: DataFrame, position: str, results: Callable[[DataFrame], Mapping[str, Rows]]
+) -> Store:
+    """Commits the datasets that `results` makes of the batch's new rows, and notes those rows as seen."""
+    ledger = Ledger(store, position)
+    first, last = batch.agg(F.min(position), F.max(position)).first()
+    fresh = store.stage_one(ledger.dataset, ledger.unseen(batch.distinct(), first, last))
+    return store.commit(
+        overwrite=results(fresh.rows), append={ledger.dataset: fresh}, properties=ledger.properties(last)
+    )
 
 
-def _tallies(rows: DataFrame, time: str, *groups: str) -> DataFrame:
+def _tallies(rows: DataFrame, time: str, *groups: ColumnOrName) -> DataFrame:
     return rows.select(
         *groups, F.col(time).alias("first_time"), F.col(time).alias("last_time"), F.lit(1).alias("row_count")
     )

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowtide import ChangeFeed, StepFeed, Store, TableSpec, ingest, read_table, save_table
-from rowtide.errors import RejectedChangesError
+from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import CUSTOMER_FEED, customers, read_input
-from rowtide.operators import adoption, scans, timelines, transactions
-from rowtide.sources.tables import RECENT_KEYS, applied_through, rebuild
+from rowtide.operators import adoption, scans, schema, timelines, transactions
+from rowtide.sources.ingest import applied_through, rebuild
+from rowtide.sources.tables import RECENT_KEYS
 from tests.support import ACCOUNT_COLUMNS, ACCOUNTS, END, bag, duckdb_over, frame, in_ticks, stored, tick, versioned
 
 FEED = ChangeFeed("position", "at")
@@ -97,6 +98,14 @@ def test_deleting_an_absent_key_makes_an_older_change_in_the_next_batch_late(spa
     assert in_ticks(store.read("rejects").select("position", "boundary", "reason")) == bag([(1, 8, "late")])
 
 
+def test_a_change_that_arrives_out_of_log_order_is_not_taken_for_a_redelivery(spark, tmp_path):
+    changes = log(spark, [(7, 5, "put"), (0, 5, "put"), (0, 6, "put")])
+    store = save_table(versioned(spark, ROWS), Store.open(spark, str(tmp_path)))
+    store = ingest(ingest(store, changes.where("position = 2"), FEED), changes, FEED)
+    assert in_ticks(read_table(store).current) == bag([(0, "2", 6, END), (7, "0", 5, END)])
+    assert bag(store.read("rejects").select("position", "reason")) == bag([(1, "late")])
+
+
 def test_a_rerun_applies_nothing_twice(spark, odd_data_dir, tmp_path):
     first = bag(feeds.production_steps_apply(spark, odd_data_dir, output=str(tmp_path)))
     version = Store.open(spark, str(tmp_path)).version
@@ -117,6 +126,16 @@ def test_an_invalid_change_moves_no_boundary(spark):
     assert bag(merge.rejects.select("name", "reason")) == bag([("-1", "too_long")])
 
 
+def test_a_feed_that_cannot_be_ordered_or_told_from_the_table_is_refused(spark):
+    table, changes = versioned(spark, ROWS), log(spark, [(0, 5, "put")])
+    with pytest.raises(ConstraintError, match="no position"):
+        FEED.merge(table, changes.withColumn("position", F.lit(None).cast("bigint")))
+    with pytest.raises(SchemaError, match="reason"):
+        FEED.merge(schema.add_column(table, "Reason", "string"), changes)
+    with pytest.raises(SchemaError, match="valid_from"):
+        FEED.merge(table, changes.withColumn("valid_from", F.col("at")))
+
+
 def test_steps_with_a_composite_key_and_a_rule_of_their_own(spark):
     table = versioned(
         spark, [(1, "x", 3, 0, END), (1, "y", None, 0, END)], "a int, b string, size int", TableSpec(("a", "b"))
