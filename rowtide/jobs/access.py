@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,14 @@ def snapshot_only_publish(
     return union_labelled("dataset", export_all(datasets, output_path(spark, output)))
 
 
+def customer_lookup(
+    spark: SparkSession, data_dir: str, *, instant: str = MID_YEAR, key: str | None = None
+) -> DataFrame:
+    """The contact data of one customer, or by default of all, as it was at an instant and without the period."""
+    table = customers(spark, data_dir).selecting(*CONTACT_COLUMNS)
+    return scans.lookup(table, instant, None if key is None else int(key))
+
+
 def masked_history_export(
     spark: SparkSession, data_dir: str, *, at: str = WRITE_TIME, output: str | None = None
 ) -> DataFrame:
@@ -120,13 +130,14 @@ def audience_exports(
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Removes the contact data and comments of deleted customers from all their past versions."""
-    table = maintenance.erase_deleted(adoption.disable(customers(spark, data_dir)), [*CONTACT_COLUMNS, "c_comment"])
-    return with_text_times(publish(adoption.enable(table, rules=()), output).history)
+    erase = partial(maintenance.erase_deleted, columns=[*CONTACT_COLUMNS, "c_comment"])
+    return with_text_times(publish(adoption.with_versioning_off(customers(spark, data_dir), erase), output).history)
 
 
 def _with_roles(table: VersionedTable) -> VersionedTable:
-    filled = security.assign_roles(adoption.disable(table), "c_role", "c_name", ROLE_BOUNDS, LAST_ROLE)
-    return adoption.enable(filled, rules=())
+    return adoption.with_versioning_off(
+        table, lambda unversioned: security.assign_roles(unversioned, "c_role", "c_name", ROLE_BOUNDS, LAST_ROLE)
+    )
 
 
 def _visible_versions(spark: SparkSession, data_dir: str, login: str, sides: Sides) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.numbers import parse_integer
 from rowtide.jobs.datasets import CUSTOMER_TEXT_LENGTHS, WRITE_TIME, customers, legacy, overdrawn
 from rowtide.jobs.results import listing, publish, with_text_times
-from rowtide.operators import scans, schema, writes
+from rowtide.operators import adoption, scans, schema, writes
 from rowtide.operators.schema import ColumnChange
 
 PROPOSALS = {
@@ -67,8 +68,10 @@ def narrow_column_with_history(
     """Shortens a text column of the customers. Longer stored values are cut, or without `force` refuse the change."""
     table = customers(spark, data_dir)
     if force:
-        return listing(publish(schema.truncate_column(table, column, max_length), output))
-    return listing(publish(schema.alter_columns(table, ColumnChange(column, max_length=max_length)), output))
+        table = adoption.with_versioning_off(table, partial(schema.truncate_column, name=column, max_length=max_length))
+    else:
+        table = schema.alter_columns(table, ColumnChange(column, max_length=max_length))
+    return listing(publish(table, output))
 
 
 def widen_columns_with_history(

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import all_labels
 from rowtide.jobs.datasets import (
     CUSTOMER_FEED,
     LOCK_SESSION,
@@ -33,7 +34,7 @@ from rowtide.streaming.lock_events import LockEventCollector
 from rowtide.streaming.maintain import maintain
 from rowtide.streaming.monitors import Runs, Throughput
 from rowtide.streaming.runner import read_inbox, redeliver, start
-from rowtide.table import VersionedTable, union_all, union_labelled
+from rowtide.table import VersionedTable, union_all
 
 REPLAY_BATCHES = 3
 LOG_POSITIONS = {"customer_feed": "change_id", "production_steps": "step_id", "event_captures": "capture_id"}
@@ -183,14 +184,16 @@ def _open_versions(table: VersionedTable) -> VersionedTable:
 
 def _read_summary(store: Store, first: str, last: str) -> DataFrame:
     table = read_table(store)
-    reads = {
-        "current": scans.current(table),
-        "as_of_first": scans.as_of(table, first),
-        "as_of_last": scans.as_of(table, last),
-        "from_to": scans.from_to(table, first, last),
-        "contained_in": scans.contained_in(table, first, last),
-    }
-    versions = union_labelled("scan", reads)
+    satisfied = all_labels(
+        [
+            (scans.is_valid_at(table.spec, first), "as_of_first"),
+            (scans.is_valid_at(table.spec, last), "as_of_last"),
+            (scans.is_from_to(table.spec, first, last), "from_to"),
+            (scans.is_contained_in(table.spec, first, last), "contained_in"),
+        ]
+    )
+    in_range = scans.between(table, first, last, *table.columns).withColumn("scan", F.explode(satisfied))
+    versions = in_range.unionByName(table.current.withColumn("scan", F.lit("current")))
     summary = versions.groupBy("scan").agg(
         F.count("*").alias("version_count"),
         F.count_distinct("production_id").alias("item_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -59,6 +59,11 @@ def disable(table: VersionedTable) -> VersionedTable:
     return table.with_spec(versioning=False)
 
 
+def with_versioning_off(table: VersionedTable, edit: Callable[[VersionedTable], VersionedTable]) -> VersionedTable:
+    """Switches versioning off for an edit and back on. The edit must leave keys and periods alone."""
+    return enable(edit(disable(table)), rules=())
+
+
 def detach(table: VersionedTable, *, keep_period: bool = False) -> PlainTables:
     """The two sides as ordinary tables, no longer linked."""
     dropped = () if keep_period else table.spec.period

@@ -44,7 +44,7 @@ def compact(table: VersionedTable) -> VersionedTable:
 
 def restore(table: VersionedTable, instant: Instant, *, at: Instant) -> VersionedTable:
     """Makes the live rows equal the snapshot at `instant`. The undone versions stay readable in history."""
-    return replace_all(table, as_of(table, instant, *table.data_columns).distinct(), at=at)
+    return replace_all(table, as_of(table, instant, *table.data_columns), at=at)
 
 
 def purge(table: VersionedTable, cutoff: Instant) -> Purge:

@@ -27,13 +27,14 @@ FUTURE_END = "future_end"
 TIED_START = "tied_start"
 
 
-def import_history(table: VersionedTable, rows: DataFrame) -> Outcome:
+def import_history(table: VersionedTable, rows: DataFrame, flaw: Column | None = None) -> Outcome:
     """Appends past versions that bring their own periods, refusing only those with a null key or bound.
 
     The periods are not checked, so versioning must be off; switching it on again checks them.
+    `flaw` may give the source's own reason to refuse a row.
     """
     table.require_versioning(False, "import history")
-    judged = rows.withColumn(REASON, _incomplete(table.spec))
+    judged = rows.withColumn(REASON, F.coalesce(F.lit(flaw), _incomplete(table.spec)))
     accepted = judged.where(F.col(REASON).isNull()).select(table.history.columns)
     return Outcome(replace(table, past=(*table.past, Part(accepted))), judged.where(F.col(REASON).isNotNull()))
 

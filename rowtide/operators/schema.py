@@ -98,7 +98,8 @@ def alter_columns(table: VersionedTable, *changes: ColumnChange) -> VersionedTab
 
 
 def truncate_column(table: VersionedTable, name: str, max_length: int) -> VersionedTable:
-    """Forces a text column to a shorter length by cutting the live and past values that exceed it."""
+    """Forces a text column to a shorter length by cutting longer values, live and past. It needs versioning off."""
+    table.require_versioning(False, "cut stored values")
     _require_alterable(table, name)
     if table.column(name) in table.spec.keys:
         raise SchemaError(f"cutting key column {name} could merge timelines")
@@ -107,8 +108,8 @@ def truncate_column(table: VersionedTable, name: str, max_length: int) -> Versio
 
 
 def convert_column(table: VersionedTable, name: str, converted: Column) -> Conversion:
-    """Replaces a value column by an expression that gives null where it cannot convert a value."""
-    table.require_writable()
+    """Replaces a value column by an expression that is null where it cannot convert. It needs versioning off."""
+    table.require_versioning(False, "convert stored values")
     name = table.column(name)
     if name not in table.value_columns:
         raise SchemaError(f"{name} is a key or period column and must not lose values")

@@ -6,8 +6,8 @@ A rolled-back transaction moves nothing, so each outcome can depend on earlier o
 
 Most writes are in order with every other write of their key and need no decision. The rest are settled
 in parallel passes, each of which rolls back the transactions that are late against one that surely
-commits. Long chains of dependent outcomes would need many passes, so once few enough contested writes
-are left to fit a task, they are replayed in order instead.
+commits. A few passes usually settle everything. A long chain of dependent outcomes would need many, so
+what is left after those few is replayed in order, as soon as it is small enough for one task.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from rowtide.plans.ordered import OrderedGroups, max_before
 from rowtide.table import VersionedTable, union_all
 
 ROLLED_BACK = "rolled_back"
-# At most this many contested writes are replayed by a single task.
+PASSES_BEFORE_REPLAY = 5
 MAX_REPLAYED_WRITES = 500_000
 
 
@@ -41,9 +41,7 @@ class Verdicts(NamedTuple):
     rejects: DataFrame
 
 
-def decide(
-    table: VersionedTable, rows: DataFrame, feed: Feed, transaction_column: str, max_replayed: int = MAX_REPLAYED_WRITES
-) -> Verdicts:
+def decide(table: VersionedTable, rows: DataFrame, feed: Feed, transaction_column: str) -> Verdicts:
     """Judges the transactions that the integer `transaction_column` names. Changes without a key play no part."""
     keys, txn = list(table.spec.keys), transaction_column
     batch = feed.batch(rows.select(*keys, txn, feed.position, feed.time).dropna(subset=keys))
@@ -54,9 +52,9 @@ def decide(
 
     sample = batch.rows.withColumnRenamed(feed.position, "_turn")
     contested = _contested(OrderedGroups.of(writes, keys, ["_turn"], like=sample, row_count=batch.row_count).thinned())
-    failed = _failed_turns(contested, keys, max_replayed).withColumn("committed", F.lit(False))
+    failed = _failed_turns(contested, keys).withColumn("committed", F.lit(False))
 
-    verdicts = transactions.join(materialize(failed), "_turn", "left").fillna({"committed": True}).drop("_turn")
+    verdicts = transactions.join(failed, "_turn", "left").fillna({"committed": True}).drop("_turn")
     rejects = rows.join(verdicts.where(~F.col("committed")), txn, "left_semi").select(rows.columns).distinct()
     return Verdicts(verdicts, rejects.withColumn(REASON, F.lit(ROLLED_BACK)))
 
@@ -98,34 +96,28 @@ def _contested(writes: OrderedGroups) -> Counted:
     return materialize_counted(kept.select(*writes.keys, "_turn", "_time", holds(doubtful).alias("_doubtful")))
 
 
-def _failed_turns(contested: Counted, keys: Sequence[str], max_replayed: int) -> DataFrame:
-    failures = []
-    while contested.row_count > max_replayed:
-        writes = contested.rows
+def _failed_turns(contested: Counted, keys: Sequence[str]) -> DataFrame:
+    failures = [contested.rows.select("_turn").limit(0)]
+    while contested.row_count:
+        writes, count = contested
+        if len(failures) > PASSES_BEFORE_REPLAY and count <= MAX_REPLAYED_WRITES:
+            failures.append(materialize(_failed_in_replay(writes, keys)))
+            break
         in_doubt = writes.where("_doubtful").select("_turn").distinct().withColumn("_in_doubt", F.lit(True))
-        flagged = join_summary(writes, in_doubt, ["_turn"])
-        settled = max_before(F.when(F.col("_in_doubt").isNull(), F.col("_time")))
-        ordered = OrderedGroups.of(flagged, keys, ["_turn"], like=writes, row_count=contested.row_count)
-        late = ordered.scan(_settled=settled).rows.where(F.col("_time") < F.col("_settled"))
-        failures.append(materialize(late.select("_turn").distinct()))
+        flagged = OrderedGroups.of(
+            join_summary(writes, in_doubt, ["_turn"]), keys, ["_turn"], like=writes, row_count=count
+        )
+        settled = flagged.scan(_settled=max_before(F.when(F.col("_in_doubt").isNull(), F.col("_time")))).rows
+        failures.append(materialize(settled.where(F.col("_time") < F.col("_settled")).select("_turn").distinct()))
         remaining = writes.join(failures[-1], "_turn", "left_anti")
-        contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=contested.row_count))
-
-    rest = contested.rows.select(
-        F.to_json(F.struct(*(F.col(key).cast("string").alias(key) for key in keys))).alias("key"),
-        F.col("_turn").isNull().alias("stored"),
-        F.coalesce("_turn", F.lit(0)).cast("bigint").alias("turn"),
-        F.col("_time").alias("time"),
-    )
-    return union_all([*failures, rest.groupBy().applyInPandas(_replay(), "_turn bigint")])
+        contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=count))
+    return union_all(failures)
 
 
-def _replay() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The task function. Being a closure, it is shipped whole, so executors need not have rowtide installed."""
-
-    def replay(writes: pd.DataFrame) -> pd.DataFrame:
+def _failed_in_replay(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
         boundaries, turns, failed = {}, {}, []
-        for key, stored, turn, time in writes.itertuples(index=False):
+        for key, stored, turn, time in rows.itertuples(index=False):
             if stored:
                 boundaries[key] = time
             else:
@@ -137,4 +129,10 @@ def _replay() -> Callable[[pd.DataFrame], pd.DataFrame]:
                 boundaries.update(dict.fromkeys(changed, time))
         return pd.DataFrame({"_turn": failed}, dtype="int64")
 
-    return replay
+    without_nulls = writes.select(
+        F.to_json(F.struct(*(F.col(key).cast("string").alias(key) for key in keys))).alias("key"),
+        F.col("_turn").isNull().alias("stored"),
+        F.coalesce("_turn", F.lit(0)).cast("bigint").alias("turn"),
+        F.col("_time").alias("time"),
+    )
+    return without_nulls.groupBy().applyInPandas(replay, "_turn bigint")

@@ -21,7 +21,7 @@ from rowtide.operators.consistency import require_valid_key
 from rowtide.operators.constraints import BAD_VALUE, KEY_IS_LIVE, LATE, REASON, REPEATED_KEY, broken_rule, enforced
 from rowtide.operators.profile import last_change
 from rowtide.plans.checkpoints import materialize
-from rowtide.plans.joins import join_summary, null_safe_join
+from rowtide.plans.joins import join_summary
 from rowtide.table import VersionedTable
 
 # Column name to a Column or a plain value. A string is a value, not a column name.
@@ -123,11 +123,14 @@ def change_key(
 
 
 def replace_all(table: VersionedTable, target: DataFrame, *, at: Instant) -> VersionedTable:
-    """Makes the live rows equal `target`, which has one row per key, touching only the rows that differ."""
+    """Makes the live rows equal `target`, which has one distinct row per key, touching only those that differ."""
     table.require_versioning(True, "replace rows")
     spec = table.spec
     wanted = target.select(*table.data_columns, F.lit(True).alias(_MATCHED))
-    rows = null_safe_join(table.live.rows, wanted, table.data_columns, "full")
+    both = table.live.rows.unionByName(wanted, allowMissingColumns=True)
+    rows = both.groupBy(table.data_columns).agg(
+        *(F.max(name).alias(name) for name in (spec.start, _MATCHED, *table.marks))
+    )
     unwanted = F.col(_MATCHED).isNull()
     period = {spec.start: F.coalesce(spec.start, literal(at, spec.precision)), spec.end: open_end()}
     live = rows.where(~unwanted).withColumns(period).select(table.live.rows.columns)

@@ -11,13 +11,10 @@ from rowtide.plans.checkpoints import materialize
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Joins on equally named columns, with null equal to null, and keeps one copy of them."""
+    """An inner or left join on equally named columns, with null equal to null. The left copy of them is kept."""
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), equal, how)
-    if how in ("right", "full"):
-        joined = joined.withColumns({name: F.coalesce(name, other) for name, other in renamed.items()})
-    return joined.drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

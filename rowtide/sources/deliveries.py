@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.files import Folder
-from rowtide.operators.constraints import REASON
 from rowtide.operators.repair import import_history
-from rowtide.plans.checkpoints import materialize
 from rowtide.sources.store import Store
 from rowtide.sources.tables import read_table, save_table
 
@@ -62,8 +60,7 @@ def import_delivery(store: Store, folder: str) -> Store:
     if delivery in imported:
         return store
 
-    records = materialize(read_delivery(store.spark, delivery, table.history.schema))
-    table, refused = import_history(table, records.where(F.col(RECORD).isNull()))
-    unparsable = records.where(F.col(RECORD).isNotNull()).withColumn(REASON, F.lit(UNPARSABLE))
-    quarantined = refused.unionByName(unparsable).withColumn("delivery", F.lit(delivery))
+    records = read_delivery(store.spark, delivery, table.history.schema)
+    table, refused = import_history(table, records, flaw=F.when(F.col(RECORD).isNotNull(), UNPARSABLE))
+    quarantined = refused.withColumn("delivery", F.lit(delivery))
     return save_table(table, store, append={QUARANTINE: quarantined}, properties={_IMPORTED: [*imported, delivery]})

@@ -200,8 +200,17 @@ def test_rollbacks_equal_committing_one_transaction_at_a_time(spark, request, tm
     assert rolled_back and bag(rejects) == bag(change for change in changes if change[1] in rolled_back)
 
 
-@pytest.mark.parametrize("max_replayed", [0, 60])
-def test_parallel_passes_reach_the_same_verdicts(spark, odd_data_dir, max_replayed):
+@pytest.mark.parametrize("passes", [0, 1])
+def test_the_replay_reaches_the_same_verdicts_as_further_passes(spark, odd_data_dir, monkeypatch, passes):
+    monkeypatch.setattr(transactions, "PASSES_BEFORE_REPLAY", passes)
     changes = read_input(spark, odd_data_dir, "customer_feed")
-    verdicts = transactions.decide(customers(spark, odd_data_dir), changes, CUSTOMER_FEED, "txn_id", max_replayed)
+    verdicts = transactions.decide(customers(spark, odd_data_dir), changes, CUSTOMER_FEED, "txn_id")
     assert bag(verdicts.transactions) == bag(commit_one_at_a_time(odd_data_dir))
+
+
+def test_in_a_long_chain_each_rollback_lets_the_next_transaction_commit(spark):
+    chain = log(spark, [(key, 2000 - txn, "put") for txn in range(1000) for key in (txn, txn + 1)])
+    verdicts = transactions.decide(
+        versioned(spark, []), chain.withColumn("txn", F.shiftright("position", 1)), FEED, "txn"
+    )
+    assert bag(verdicts.transactions.select("txn", "committed")) == bag((txn, txn % 2 == 0) for txn in range(1000))

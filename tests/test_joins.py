@@ -72,9 +72,9 @@ def test_joined_timelines_have_the_shared_period(spark):
         join_timelines(orders, ["account"], accounts, ["valid_from"])
 
 
-def test_a_full_null_safe_join_keeps_one_copy_of_the_keys(spark):
+def test_a_null_safe_join_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
     left, right = frame(spark, [(None, 1), (1, 2)], "k int, a int"), frame(spark, [(None, 3), (2, 4)], "k int, b int")
-    assert bag(null_safe_join(left, right, ["k"], "full")) == bag([(None, 1, 3), (1, 2, None), (2, None, 4)])
+    assert bag(null_safe_join(left, right, ["k"], "left")) == bag([(None, 1, 3), (1, 2, None)])
 
 
 def test_spark_splits_the_hot_key_of_a_summary_that_is_too_large_to_broadcast(spark):
