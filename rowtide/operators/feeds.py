@@ -2,7 +2,7 @@
 
 The result equals applying the changes one at a time in log order. Live rows and changes are sorted
 together by key and log position, and each row ends where the next accepted change of its key begins.
-There is no join, a hot key is split over many tasks, and of history only the recent ends are read.
+There is no join, a hot key is split over many tasks, and of history only the recent ends count.
 
 Lateness is judged per key: a change is late if its time is before the key's boundary, the latest
 instant at which the key is known to have changed. Equal times are accepted and leave zero-length rows.

@@ -21,7 +21,7 @@ LAST_CHANGE = "last_change"
 
 
 def last_change(table: VersionedTable, after: datetime | None = None) -> DataFrame:
-    """Each key's latest history end. With `after`, only ends beyond it are read, which skips most history."""
+    """Each key's latest history end. With `after`, only ends beyond it count, so little is shuffled."""
     past = history_near(table, after)
     if after is not None:
         past = past.where(F.col(table.spec.end) > literal(after))

@@ -77,7 +77,7 @@ def align_current(table: VersionedTable) -> VersionedTable:
     table.require_versioning(False, "move the start of live rows")
     spec = table.spec
     period = {spec.start: F.coalesce(LAST_CHANGE, spec.start), spec.end: open_end()}
-    aligned = table.live.rows.join(last_change(table), list(spec.keys), "left").withColumns(period)
+    aligned = join_summary(table.live.rows, last_change(table), spec.keys).withColumns(period)
     return table.advanced(aligned.select(table.live.rows.columns))
 
 

@@ -3,6 +3,9 @@
 Each statement is stamped with an explicit instant `at`, cut to the table's precision. It ends the live
 rows that it replaces at that instant and appends them to history; existing history is never rewritten.
 A statement stamped before the start of a row that it would end fails the job when it runs.
+
+The two sides evaluate a condition separately, so it must be deterministic; `profile.sample_keys` picks
+random rows in a way that is.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def follow_links(rows: DataFrame, is_root: Column, id_column: str, link_column:
 def connected_components(edges: DataFrame, source: str, target: str, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """One row per integer `node` of the edges, with the smallest node connected to it as its `component`.
 
-    Each pass brings neighbouring edges together and contracts every partition's share of the graph to
+    Each pass brings neighbouring edges together and shrinks every partition's share of the graph to
     its smallest nodes. A node seen by several partitions links their results, which leaves a smaller
     graph for the next pass. Any split of the edges is valid, so a hub's edges may go to many tasks.
     """
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame, source: str, target: str, chunk_edges
         salt = F.lit(len(passes))
         anchor = F.least(F.xxhash64("a", salt), F.xxhash64("b", salt))
         neighbours = edges.withColumn("anchor", anchor).hint("rebalance", "anchor").select("a", "b")
-        stars = materialize(neighbours.mapInArrow(_contraction(chunk_edges), "node bigint, root bigint"))
+        stars = materialize(neighbours.mapInArrow(_shrinker(chunk_edges), "node bigint, root bigint"))
         passes.append(materialize(stars.groupBy("node").agg(F.min("root").alias("component"))))
         bridges = stars.join(passes[-1], "node").where(F.col("root") != F.col("component"))
         edges, remaining = materialize_counted(bridges.selectExpr("root AS a", "component AS b").distinct())
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame, source: str, target: str, chunk_edges
     return labels
 
 
-def _contraction(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shrinker(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. Being a closure, it is shipped whole, so executors need not have rowtide installed."""
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -81,7 +81,7 @@ def _contraction(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 root = root[root]
         return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
@@ -92,4 +92,4 @@ def _contraction(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         if chunk:
             yield stars(chunk)
 
-    return contract
+    return shrink

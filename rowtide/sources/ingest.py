@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.instants import to_datetime
 from rowtide.operators.feeds import (
     DELETIONS,
     DESTINATION,
@@ -22,7 +24,14 @@ from rowtide.plans.checkpoints import materialize
 from rowtide.plans.parallel import side_by_side
 from rowtide.sources.ledger import Ledger
 from rowtide.sources.store import Store
-from rowtide.sources.tables import RECENT_CHANGES, RECENT_CURRENT, RECENT_KEYS, read_table, save_table
+from rowtide.sources.tables import (
+    DELETIONS_HORIZON,
+    RECENT_CHANGES,
+    RECENT_CURRENT,
+    RECENT_KEYS,
+    read_table,
+    save_table,
+)
 from rowtide.table import CURRENT, HISTORY, Part, VersionedTable
 
 # The live rows are rewritten once the changes since the last rewrite reach this share of their number.
@@ -42,16 +51,18 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
     if batch.row_count == 0 and REJECTS in store:
         return store
 
-    table = read_table(store)
+    stored, horizon = read_table(store), _deletions_horizon(store)
+    needs_history = horizon is None or to_datetime(batch.earliest, stored.spec.precision) < to_datetime(horizon)
+    table = stored if needs_history else VersionedTable.of(stored.spec, stored.live)
     deletions = store.read(DELETIONS) if DELETIONS in store else None
     if fail_on:
         require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
 
-    progress = ledger.properties(batch.last_position)
+    progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon}
     recent_changes = store.properties[RECENT_CHANGES] + batch.row_count
     if recent_changes >= store.read(CURRENT).count() * REWRITE_SHARE:
         staged = _staged(feed.merge(table, batch, deletions), batch, ledger)
-        merged = VersionedTable(table.spec, staged.pop(CURRENT), (*table.past, staged.pop(HISTORY)))
+        merged = VersionedTable(table.spec, staged.pop(CURRENT), (*stored.past, staged.pop(HISTORY)))
         return save_table(merged, store, append=staged, properties=progress)
 
     keys, touched = list(table.spec.keys), _staged_keys(store, batch, table)
@@ -80,6 +91,17 @@ def applied_through(store: Store, feed: Feed) -> int | None:
     return Ledger(store, feed.position).highest
 
 
+def _deletions_horizon(store: Store) -> str | None:
+    """The instant after which merges have noted every delete, so that later changes need no look at history.
+
+    Finding it takes one scan, which pays off only from the second batch on.
+    """
+    if store.properties[DELETIONS_HORIZON] is not None or DELETIONS not in store:
+        return store.properties[DELETIONS_HORIZON]
+    table = read_table(store)
+    return (table.history.agg(F.max(table.spec.end)).first()[0] or datetime.min).isoformat()
+
+
 def _staged(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, Part]:
     """Writes every destination of the merge, and the batch's log positions beside it."""
     store = ledger.store

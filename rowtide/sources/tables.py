@@ -18,6 +18,8 @@ RECENT_KEYS = "recent_keys"
 RECENT_CURRENT = "recent_current"
 # The property that counts the changes applied in this way.
 RECENT_CHANGES = "recent_changes"
+# The property that says from when on the dataset of deletions is complete. Other writes unset it.
+DELETIONS_HORIZON = "deletions_horizon"
 
 _SPEC = "table"
 
@@ -59,7 +61,7 @@ def save_table(
         overwrite={**sides, **(overwrite or {})},
         append=append,
         drop=_superseded_datasets(store, table.spec),
-        properties={_SPEC: table.spec.to_dict(), RECENT_CHANGES: 0, **(properties or {})},
+        properties={_SPEC: table.spec.to_dict(), RECENT_CHANGES: 0, DELETIONS_HORIZON: None, **(properties or {})},
     )
 
 

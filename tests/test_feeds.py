@@ -12,7 +12,7 @@ from rowtide import ChangeFeed, StepFeed, Store, TableSpec, ingest, read_table,
 from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import CUSTOMER_FEED, customers, read_input
-from rowtide.operators import adoption, scans, schema, timelines, transactions
+from rowtide.operators import adoption, scans, schema, timelines, transactions, writes
 from rowtide.sources.ingest import applied_through, rebuild
 from rowtide.sources.tables import RECENT_KEYS
 from tests.support import ACCOUNT_COLUMNS, ACCOUNTS, END, bag, duckdb_over, frame, in_ticks, stored, tick, versioned
@@ -106,6 +106,24 @@ def test_a_change_that_arrives_out_of_log_order_is_not_taken_for_a_redelivery(sp
     assert bag(store.read("rejects").select("position", "reason")) == bag([(1, "late")])
 
 
+def test_a_steady_feed_stops_reading_history_until_another_write_may_have_deleted(spark, tmp_path, monkeypatch):
+    looked_at_history, merge = [], ChangeFeed.merge
+
+    def watched(feed, table, *rest):
+        looked_at_history.append(not table.history.isEmpty())
+        return merge(feed, table, *rest)
+
+    monkeypatch.setattr(ChangeFeed, "merge", watched)
+    store = save_table(versioned(spark, ROWS), Store.open(spark, str(tmp_path)))
+    for position, change in enumerate([(7, 4, "put"), (0, 9, "delete"), (0, 8, "put"), (1, 2, "put")]):
+        store = ingest(store, log(spark, [change], position), FEED)
+    store = save_table(writes.delete(read_table(store), at=tick(20)), store)
+    store = ingest(store, log(spark, [(7, 15, "put")], 4), FEED)
+
+    assert looked_at_history == [True, False, False, True, True]
+    assert in_ticks(store.read("rejects").select("position", "boundary")) == bag([(2, 9), (3, 3), (4, 20)])
+
+
 def test_a_rerun_applies_nothing_twice(spark, odd_data_dir, tmp_path):
     first = bag(feeds.production_steps_apply(spark, odd_data_dir, output=str(tmp_path)))
     version = Store.open(spark, str(tmp_path)).version

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowtide import TableSpec
 from rowtide.errors import SchemaError
-from rowtide.functions.instants import OPEN_END
+from rowtide.functions.instants import OPEN_END, literal
 from rowtide.operators.temporal_joins import join_timelines, lookup_at
 from rowtide.plans import intervals
 from rowtide.plans.intervals import Timed
@@ -52,6 +52,15 @@ def test_instant_join_equals_comparing_all_pairs(sides):
     assert bag(intervals.join_at_instant(probes, versions)) == bag(expected)
 
 
+def test_long_overlapping_versions_are_not_repeated_in_thousands_of_cells(spark):
+    start = F.timestamp_add("SECOND", F.col("id"), literal(tick(0)))
+    end = F.timestamp_add("SECOND", F.lit(200_000), start)
+    versions = spark.range(400_000).select(F.lit(1).alias("v_key"), start.alias("v_opens"), end.alias("v_closes"))
+    facts = frame(spark, [(1, tick(1))], "key int, at timestamp_ntz")
+    joined = intervals.join_at_instant(Timed(facts, ["key"], "at"), Timed(versions, ["v_key"], "v_opens", "v_closes"))
+    assert joined.count() == 3601
+
+
 def test_a_lookup_finds_the_version_that_starts_then_and_nothing_in_a_gap(spark):
     table = versioned(spark, [(1, "a", 0, 2), (1, "a", 0, 2), (1, "never", 2, 2), (1, "b", 2, 3), (1, "c", 5, END)])
     facts = frame(
