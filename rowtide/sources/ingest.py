@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,31 +52,24 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
     if batch.row_count == 0 and REJECTS in store:
         return store
 
-    stored, horizon = read_table(store), _deletions_horizon(store)
-    needs_history = horizon is None or to_datetime(batch.earliest, stored.spec.precision) < to_datetime(horizon)
-    table = stored if needs_history else VersionedTable.of(stored.spec, stored.live)
+    table, horizon = read_table(store), _deletions_horizon(store, feed)
+    if horizon is not None and to_datetime(batch.earliest, table.spec.precision) >= to_datetime(horizon):
+        table = VersionedTable.of(table.spec, table.live)
     deletions = store.read(DELETIONS) if DELETIONS in store else None
     if fail_on:
         require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
 
+    def merge_into(target: VersionedTable) -> dict[str, Part]:
+        return _staged(feed.merge(target, batch, deletions), batch, ledger)
+
     progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon}
     recent_changes = store.properties[RECENT_CHANGES] + batch.row_count
-    if recent_changes >= store.read(CURRENT).count() * REWRITE_SHARE:
-        staged = _staged(feed.merge(table, batch, deletions), batch, ledger)
-        merged = VersionedTable(table.spec, staged.pop(CURRENT), (*stored.past, staged.pop(HISTORY)))
-        return save_table(merged, store, append=staged, properties=progress)
-
-    keys, touched = list(table.spec.keys), _staged_keys(store, batch, table)
-    affected = table.advanced(table.current.join(touched.rows, keys, "left_semi").select(table.columns))
-    staged = _staged(feed.merge(affected, batch, deletions), batch, ledger)
-    recent, closed = [staged.pop(CURRENT)], staged.pop(HISTORY)
-    if RECENT_CURRENT in store:
-        recent.append(Part(store.read(RECENT_CURRENT).join(touched.rows, keys, "left_anti").select(table.columns)))
-    return store.commit(
-        overwrite={RECENT_CURRENT: recent},
-        append={RECENT_KEYS: touched, table.spec.history_name: closed, **staged},
-        properties={RECENT_CHANGES: recent_changes, **progress},
-    )
+    if recent_changes < store.read(CURRENT).count() * REWRITE_SHARE:
+        return _commit_small(store, table, batch, merge_into, {**progress, RECENT_CHANGES: recent_changes})
+    staged = merge_into(table)
+    history = (*store.parts(table.spec.history_name), staged.pop(HISTORY))
+    merged = VersionedTable(table.spec, staged.pop(CURRENT), history)
+    return save_table(merged, store, append=staged, properties=progress)
 
 
 def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
@@ -91,13 +85,14 @@ def applied_through(store: Store, feed: Feed) -> int | None:
     return Ledger(store, feed.position).highest
 
 
-def _deletions_horizon(store: Store) -> str | None:
+def _deletions_horizon(store: Store, feed: Feed) -> str | None:
     """The instant after which merges have noted every delete, so that later changes need no look at history.
 
-    Finding it takes one scan, which pays off only from the second batch on.
+    Finding it takes one scan, which pays off only for a feed that reads history, from its second batch on.
     """
-    if store.properties[DELETIONS_HORIZON] is not None or DELETIONS not in store:
-        return store.properties[DELETIONS_HORIZON]
+    known = store.properties[DELETIONS_HORIZON]
+    if known is not None or DELETIONS not in store or not isinstance(feed, ChangeFeed):
+        return known
     table = read_table(store)
     return (table.history.agg(F.max(table.spec.end)).first()[0] or datetime.min).isoformat()
 
@@ -115,8 +110,22 @@ def _staged(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, Part]:
     return {**written["merge"], ledger.dataset: written["positions"]}
 
 
-def _staged_keys(store: Store, batch: Batch, table: VersionedTable) -> Part:
-    """Once written, the batch's keys have a known size, so Spark can broadcast them if they are few."""
-    schema = table.current.schema
-    keys = batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in table.spec.keys))
-    return store.stage_one(RECENT_KEYS, keys.dropna().distinct())
+def _commit_small(
+    store: Store,
+    table: VersionedTable,
+    batch: Batch,
+    merge_into: Callable[[VersionedTable], dict[str, Part]],
+    properties: Mapping[str, Any],
+) -> Store:
+    """Merges a batch into just the live rows that it names, and rewrites only the recently changed ones."""
+    keys, schema = list(table.spec.keys), table.current.schema
+    named = batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in keys)).dropna().distinct()
+    # Once written, the keys have a known size, so Spark broadcasts them if they are few.
+    touched = store.stage_one(RECENT_KEYS, named)
+
+    staged = merge_into(table.advanced(table.current.join(touched.rows, keys, "left_semi").select(table.columns)))
+    recent, closed = [staged.pop(CURRENT)], staged.pop(HISTORY)
+    if RECENT_CURRENT in store:
+        recent.append(Part(store.read(RECENT_CURRENT).join(touched.rows, keys, "left_anti").select(table.columns)))
+    appended = {RECENT_KEYS: touched, table.spec.history_name: closed, **staged}
+    return store.commit(overwrite={RECENT_CURRENT: recent}, append=appended, properties=properties)
