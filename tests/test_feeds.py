@@ -13,6 +13,7 @@ from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import CUSTOMER_FEED, customers, read_input
 from rowtide.operators import adoption, scans, schema, timelines, transactions, writes
+from rowtide.plans.checkpoints import materialize
 from rowtide.sources.ingest import applied_through, rebuild
 from rowtide.sources.tables import RECENT_KEYS
 from tests.support import ACCOUNT_COLUMNS, ACCOUNTS, END, bag, duckdb_over, frame, in_ticks, stored, tick, versioned
@@ -72,7 +73,7 @@ def test_a_hot_key_and_a_change_redelivered_many_times(spark):
     changes = random_changes(1, 300, [0, 0, 0, 1, 2, None])
     rows = log(spark, changes)
     storm = rows.where("position = 7").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
-    merge = FEED.merge(versioned(spark, ROWS), rows.union(storm))
+    merge = FEED.merge(versioned(spark, ROWS), materialize(rows.union(storm)))
     assert (stored(merge.table), bag(merge.rejects.select("position", "reason"))) == one_at_a_time(ROWS, changes)
 
 

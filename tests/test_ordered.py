@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowtide.plans import ordered
+from rowtide.plans.checkpoints import materialize
 from rowtide.plans.ordered import OrderedGroups
 from tests.support import bag, final_plan, frame, settings, tick
 
@@ -29,7 +30,7 @@ def rows(spark):
         )
         for number in range(1200)
     ]
-    return frame(spark, data, "a string, b int, time timestamp_ntz, id int, value int")
+    return materialize(frame(spark, data, "a string, b int, time timestamp_ntz, id int, value int"))
 
 
 @pytest.mark.usefixtures("split_groups")

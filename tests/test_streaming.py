@@ -111,7 +111,9 @@ def test_a_job_follows_an_inbox_across_runs(spark, odd_data_dir, tmp_path):
     assert bag(closed) == bag(duckdb_over(odd_data_dir).execute(equivalent_sql("stream_closed_versions")).fetchall())
 
 
-def test_reads_during_updates_see_exactly_a_prefix_of_the_feed(spark, data_dir):
+@pytest.mark.parametrize("folder", ["data_dir", "odd_data_dir"])
+def test_reads_during_updates_see_exactly_a_prefix_of_the_feed(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     conditions = {
         "current": "side = 'current'",
         "as_of_first": "valid_from <= '2026-11-02 00:00:00' AND valid_to > '2026-11-02 00:00:00'",
