@@ -13,6 +13,7 @@ from rowtide.operators.feeds import ChangeFeed
 from rowtide.operators.security import RowPolicy
 from rowtide.operators.stamps import UNKNOWN_ACTOR
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import join_lookup
 
 # A login's own record is blended with this many typical transactions, so a short record means little.
 PRIOR_TRANSACTIONS = 20
@@ -73,8 +74,10 @@ def unusual_transactions(log: AuditedLog, max_probability: float = 1e-4) -> Data
         typical = (F.col("everyone")[name] - tallies[name]).cast("double") / others
         return (F.col("own")[name] - tallies[name]).cast("double") + PRIOR_TRANSACTIONS * typical
 
-    records = by_login.withColumn("everyone", everyone).where(F.col("everyone.transactions") > 1)
-    compared = transactions.join(records, log.login).withColumns({f"usual_{name}": usual(name) for name in tallies})
+    with_records = join_lookup(transactions, by_login, [log.login]).withColumn("everyone", everyone)
+    compared = with_records.where(F.col("everyone.transactions") > 1).withColumns(
+        {f"usual_{name}": usual(name) for name in tallies}
+    )
     surprises = {
         "size": _size_surprise(),
         "deletes": _share_surprise("delete_count"),

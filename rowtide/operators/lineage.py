@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.plans.graphs import connected_components
-from rowtide.plans.joins import join_summary
+from rowtide.plans.joins import join_lookup, join_summary
 
 LINEAGE = "lineage_id"
 
@@ -19,7 +19,7 @@ def key_lineages(changes: DataFrame, old_key: str, new_key: str, position: str)
     """
     moves = changes.select(position, old_key, new_key).dropna()
     members = connected_components(moves, old_key, new_key).toDF(new_key, LINEAGE)
-    moved = moves.select(position, new_key).distinct().join(members, new_key)
+    moved = join_lookup(moves.select(position, new_key), members, [new_key], "inner").distinct()
     lineages = (
         members.unionByName(moved, allowMissingColumns=True)
         .groupBy(LINEAGE)
@@ -35,4 +35,5 @@ def key_lineages(changes: DataFrame, old_key: str, new_key: str, position: str)
 def with_lineage(rows: DataFrame, changes: DataFrame, old_key: str, new_key: str) -> DataFrame:
     """The rows after the `lineage_id` of their `new_key`. A key that never changed is its own lineage."""
     members = connected_components(changes, old_key, new_key).toDF(new_key, LINEAGE)
-    return rows.join(members, new_key, "left").select(F.coalesce(LINEAGE, new_key).alias(LINEAGE), *rows.columns)
+    labelled = join_lookup(rows, members, [new_key])
+    return labelled.select(F.coalesce(LINEAGE, new_key).alias(LINEAGE), *rows.columns)

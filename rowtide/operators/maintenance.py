@@ -14,6 +14,7 @@ from rowtide.functions.instants import Instant, literal, open_end
 from rowtide.operators.scans import all_versions, as_of
 from rowtide.operators.writes import replace_all
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import join_lookup
 from rowtide.plans.ordered import OrderedGroups, following, max_before, max_overall
 from rowtide.table import HISTORY, VersionedTable
 
@@ -64,6 +65,6 @@ def erase_deleted(table: VersionedTable, columns: Sequence[str]) -> VersionedTab
     kept = {name: F.when(F.col("_live"), F.col(name)) for name in columns}
 
     def erase(history: DataFrame) -> DataFrame:
-        return history.join(live_keys, keys, "left").withColumns(kept).select(history.columns)
+        return join_lookup(history, live_keys, keys).withColumns(kept).select(history.columns)
 
     return table.rewritten(erase, HISTORY)

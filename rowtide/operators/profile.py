@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.instants import literal, month_number, month_text
 from rowtide.operators.scans import all_versions, stored_rows
 from rowtide.plans.checkpoints import materialize_counted
+from rowtide.plans.joins import broadcast_if_small
 from rowtide.plans.layout import history_near
 from rowtide.plans.ordered import OrderedGroups, sum_so_far
 from rowtide.table import SIDE, VersionedTable
@@ -48,7 +49,7 @@ def most_changed(table: VersionedTable, count: int = 1) -> DataFrame:
     """All visible versions of the `count` keys with the most history rows, each with that number."""
     keys = list(table.spec.keys)
     busiest = change_counts(table).select(*keys, HISTORY_ROWS).orderBy(F.desc(HISTORY_ROWS), *keys).limit(count)
-    return all_versions(table, *table.columns).join(busiest, keys)
+    return all_versions(table, *table.columns).join(broadcast_if_small(busiest, count), keys)
 
 
 def sample_keys(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
@@ -60,7 +61,7 @@ def sample_keys(rows: DataFrame, keys: Sequence[str], count: int, seed: int) ->
 def sample_timelines(table: VersionedTable, where: Column, count: int, seed: int) -> VersionedTable:
     """A read-only view of the table with a sample of the live keys that match, ready for any time scan."""
     keys = list(table.spec.keys)
-    sample = sample_keys(table.current.where(where), keys, count, seed)
+    sample = broadcast_if_small(sample_keys(table.current.where(where), keys, count, seed), count)
     sampled = table.rewritten(lambda rows: rows.join(sample, keys, "left_semi").select(rows.columns))
     return replace(sampled, read_only=True)
 

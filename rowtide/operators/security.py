@@ -19,6 +19,7 @@ from rowtide.functions.text import alphabetic_range, partial_mask
 from rowtide.operators import scans, writes
 from rowtide.operators.schema import backfill
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import join_lookup
 from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Mask, Sides, TableSpec, VersionedTable
 
 LOGIN = "login_name"
@@ -56,9 +57,9 @@ class RowPolicy:
         held = materialize(self.members.select(LOGIN, ROLE).distinct()).toDF(login_column, self.role_column)
         role = F.col(self.role_column)
         owners = held.where(role == self.owner_role).select(login_column, F.lit(True).alias("_owner"))
-        joined = rows.join(held.withColumn("_held", F.lit(True)), [login_column, self.role_column], "left")
+        joined = join_lookup(rows, held.withColumn("_held", F.lit(True)), [login_column, self.role_column])
         foreign = role.isNotNull() & F.col("_held").isNull() & F.col("_owner").isNull()
-        return joined.join(owners, login_column, "left").select(*rows.columns, foreign.alias(name))
+        return join_lookup(joined, owners, [login_column], like=rows).select(*rows.columns, foreign.alias(name))
 
 
 def add_mask(table: VersionedTable, column: str, mask: Mask) -> VersionedTable:

@@ -25,7 +25,7 @@ from rowtide.operators.constraints import REASON
 from rowtide.operators.feeds import Batch, Feed
 from rowtide.operators.profile import LAST_CHANGE, last_change
 from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
-from rowtide.plans.joins import join_summary
+from rowtide.plans.joins import join_lookup, join_summary
 from rowtide.plans.ordered import OrderedGroups, max_before
 from rowtide.table import VersionedTable, union_all
 
@@ -46,7 +46,7 @@ def decide(table: VersionedTable, rows: DataFrame, feed: Feed, transaction_colum
     keys, txn = list(table.spec.keys), transaction_column
     batch = feed.batch(rows.select(*keys, txn, feed.position, feed.time).dropna(subset=keys))
     transactions = materialize(_transactions(batch.rows, feed, txn, table.spec.precision))
-    writes = batch.rows.select(*keys, txn).join(transactions, txn).select(*keys, "_turn", "txn_time")
+    writes = join_lookup(batch.rows.select(*keys, txn), transactions, [txn]).select(*keys, "_turn", "txn_time")
     writes = writes.unionByName(_stored_boundaries(table, batch), allowMissingColumns=True)
     writes = writes.select(*keys, "_turn", micros_between(literal(EPOCH), "txn_time").alias("_time"))
 
@@ -55,7 +55,8 @@ def decide(table: VersionedTable, rows: DataFrame, feed: Feed, transaction_colum
     failed = _failed_turns(contested, keys).withColumn("committed", F.lit(False))
 
     verdicts = transactions.join(failed, "_turn", "left").fillna({"committed": True}).drop("_turn")
-    rejects = rows.join(verdicts.where(~F.col("committed")), txn, "left_semi").select(rows.columns).distinct()
+    rolled_back = verdicts.where(~F.col("committed")).select(txn)
+    rejects = join_summary(rows, rolled_back, [txn], "inner").select(rows.columns).distinct()
     return Verdicts(verdicts, rejects.withColumn(REASON, F.lit(ROLLED_BACK)))
 
 

@@ -24,7 +24,7 @@ from rowtide.operators.consistency import require_valid_key
 from rowtide.operators.constraints import BAD_VALUE, KEY_IS_LIVE, LATE, REASON, REPEATED_KEY, broken_rule, enforced
 from rowtide.operators.profile import last_change
 from rowtide.plans.checkpoints import materialize
-from rowtide.plans.joins import join_summary
+from rowtide.plans.joins import broadcast_if_small, join_summary
 from rowtide.table import VersionedTable
 
 # Column name to a Column or a plain value. A string is a value, not a column name.
@@ -145,7 +145,7 @@ def claim(
 ) -> VersionedTable:
     """Updates the `count` pending rows with the lowest keys, as that many workers would each take one."""
     keys = table.spec.keys
-    claimed = table.current.where(pending).select(*keys).orderBy(*keys).limit(count)
+    claimed = broadcast_if_small(table.current.where(pending).select(*keys).orderBy(*keys).limit(count), count)
     return unmark(update(mark_keys(table, _MATCHED, claimed), assignments, F.col(_MATCHED), at=at), _MATCHED)
 
 

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.skew import HotGroups, shuffle_partitions
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Marks narrow rows for broadcast if they are few; otherwise a join with them shuffles as usual.
+
+    They are counted unless the caller knows that there are `at_most` so many.
+    """
+    return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS else rows
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -17,11 +28,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Joins rows to an aggregate that has one row per value of `on`.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to a narrow lookup that has one row per key and comes straight from files.
 
-    Joined directly, the aggregate hands its partitioning on to the join, and adaptive execution can
-    no longer split a hot key. Once written, it is broadcast if its size is under Spark's threshold,
-    and otherwise meets the rows in a plain shuffle join, whose hot partitions Spark does split.
+    A small lookup is broadcast. Otherwise the rows of each hot key are spread over many tasks, each of
+    which gets a copy of that key's lookup row. `like` may give cheaper rows in which to find the hot keys.
     """
-    return rows.join(materialize(summary), list(on), how)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot = HotGroups.find(rows if like is None else like, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    # Salting by input partition also separates copies of a row, and is the same when a task is rerun.
+    salts = F.when(hot.is_member, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`join_lookup` for an aggregate, which is written first so that its size is known."""
+    return join_lookup(rows, materialize(summary), on, how)

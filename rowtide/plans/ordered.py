@@ -9,36 +9,18 @@ plan is the plain window.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from rowtide.functions.columns import ColumnOrName, column
 from rowtide.plans.joins import null_safe_join
-
-# Groups of up to this many rows are never split. Nor are those under half a shuffle partition.
-WHOLE_GROUP_ROWS = "spark.rowtide.wholeGroupRows"
-DEFAULT_WHOLE_GROUP_ROWS = 100_000
-
-# The sample holds about this many rows of the smallest group that is split.
-_SAMPLED_PER_GROUP = 20
-# Bounds the sample, and with it the cuts and the slice summaries that are broadcast.
-_MAX_SAMPLE_ROWS = 100_000
-# Cuts beyond this many, or two per shuffle partition, would slow planning more than they even out tasks.
-_ENOUGH_CUTS = 127
+from rowtide.plans.skew import HotGroups
 
 _SLICE = "_slice"
-# JSON keeps only milliseconds unless told otherwise.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
 
 
 @dataclass(frozen=True)
@@ -116,7 +98,7 @@ class OrderedGroups:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: _Cuts
+    hot: HotGroups
 
     @classmethod
     def of(
@@ -135,9 +117,8 @@ class OrderedGroups:
             like: Cheaper rows to sample, with about the same spread of keys and order.
             row_count: The number of rows to sample from, if it is known already.
         """
-        sampled = rows if like is None else like
-        cuts = _Cuts.sample(sampled, keys, order, sampled.count() if row_count is None else row_count)
-        return cls(cuts.assign(rows, keys), tuple(keys), tuple(order), cuts)
+        hot = HotGroups.find(rows if like is None else like, keys, order, row_count)
+        return cls(hot.sliced(rows, _SLICE) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -155,8 +136,8 @@ class OrderedGroups:
         Otherwise they stay, which saves a shuffle. `count_as` says how many rows each row stands for.
         """
         if count_as is None:
-            return replace(self, frame=self.frame.distinct()) if self.cuts.has_large_tie else self
-        if self.cuts.has_large_tie:
+            return replace(self, frame=self.frame.distinct()) if self.hot.has_large_tie else self
+        if self.hot.has_large_tie:
             return replace(self, frame=self.frame.groupBy(self.frame.columns).agg(F.count("*").alias(count_as)))
         return self.with_columns(**{count_as: F.lit(1)})
 
@@ -171,7 +152,7 @@ class OrderedGroups:
     def dense_rank(self, name: str, *, descending: bool = False) -> DataFrame:
         """The rows, with each group's distinct order values numbered from 1."""
         direction = F.desc if descending else F.asc
-        if self.cuts.has_large_tie:
+        if self.hot.has_large_tie:
             places = replace(self, frame=self.frame.select(*self._partitioning, *self.order)).thinned()
             ranks = places._scan({name: sum_so_far(F.lit(1))}, direction).rows
             return null_safe_join(self.rows, ranks, [*self.keys, *self.order], "left")
@@ -186,17 +167,17 @@ class OrderedGroups:
 
     @property
     def _partitioning(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.cuts.points else self.keys
+        return (*self.keys, _SLICE) if self.hot else self.keys
 
     def _scan(self, scans: Mapping[str, Scan], direction: Callable[[str], Column]) -> OrderedGroups:
         value, outer = "_value_{}".format, "_outer_{}".format
         frame = self.frame.withColumns({value(name): scan.value for name, scan in scans.items()})
         window = Window.partitionBy(*self._partitioning).orderBy(*map(direction, self.order))
         result = frame.withColumns({name: scan.inside(value(name), window) for name, scan in scans.items()})
-        if self.cuts.points:
+        if self.hot:
             order = F.struct(*self.order)
             summaries = (
-                frame.where(self.cuts.in_split_group(self.keys))
+                frame.where(self.hot.is_member)
                 .groupBy(*self._partitioning)
                 .agg(*(scan.summary(value(name), order).alias(value(name)) for name, scan in scans.items()))
             )
@@ -205,73 +186,13 @@ class OrderedGroups:
                 *self._partitioning,
                 *(scan.outside(value(name), slices).alias(outer(name)) for name, scan in scans.items()),
             )
+            # There is one row per slice, and the size of the sample bounds the number of slices.
             result = null_safe_join(result, F.broadcast(outside), self._partitioning, "left").withColumns(
                 {name: scan.merge(F.col(name), F.col(outer(name))) for name, scan in scans.items()}
             )
         return replace(self, frame=result.drop(*map(value, scans), *map(outer, scans)))
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sorted (keys, order) tuples, as JSON, at which the large groups are divided, and those groups' hashes."""
-
-    points: tuple[str, ...] = ()
-    groups: tuple[int, ...] = ()
-    schema: StructType | None = None
-    has_large_tie: bool = False
-
-    @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> _Cuts:
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        whole_group_rows = max(
-            int(settings.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS))),
-            row_count // (2 * partitions),
-            row_count * 2 * _SAMPLED_PER_GROUP // _MAX_SAMPLE_ROWS,
-            _SAMPLED_PER_GROUP,
-        )
-        if row_count <= whole_group_rows:
-            return cls()
-        places = rows.select(*keys, *order)
-        parsed = F.from_json("point", places.schema, _EXACT_JSON)
-        sample = (
-            places.sample(_SAMPLED_PER_GROUP / whole_group_rows, seed=0)
-            .orderBy(*keys, *order)
-            .limit(_MAX_SAMPLE_ROWS)
-            .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("point"))
-            .select("point", _group_hash([parsed[key] for key in keys]).alias("group"))
-            .collect()
-        )
-        large = {group for group, size in Counter(row.group for row in sample).items() if size >= _SAMPLED_PER_GROUP}
-        points = Counter(row.point for row in sample if row.group in large)
-        stride = 1 + len(points) // max(_ENOUGH_CUTS, 2 * partitions)
-        has_large_tie = max(points.values(), default=0) >= _SAMPLED_PER_GROUP
-        return cls(tuple(points)[::stride], tuple(large), places.schema, has_large_tie)
-
-    def in_split_group(self, keys: Sequence[str]) -> Column:
-        """It tests only the keys, so Spark moves it below every window and shuffle."""
-        return _group_hash([F.col(key) for key in keys]).isin(*self.groups)
-
-    def assign(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Numbers the rows of split groups by the cuts at or before them: a binary search, one projection per bit."""
-        if not self.points:
-            return rows
-        place = F.when(self.in_split_group(keys), F.struct(*self.schema.names))
-        rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
-        for bit in reversed(range(len(self.points).bit_length())):
-            pivots = self._array(self.points[2**bit - 1 :: 2 ** (bit + 1)])
-            passed = F.when(F.col("_place") >= F.get(pivots, F.col(_SLICE)), 1).otherwise(0)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + passed)
-        return rows.drop("_place")
-
-    def _array(self, points: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self.schema), _EXACT_JSON)
-
-
-def _group_hash(keys: Sequence[Column]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 def _framed(function: Callable[[str], Column], first: int, last: int) -> Callable[[str, WindowSpec], Column]:
     return lambda name, window: function(name).over(window.rowsBetween(first, last))
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from rowtide.plans.ordered import WHOLE_GROUP_ROWS
+from rowtide.plans.skew import WHOLE_GROUP_ROWS
 from rowtide.session import build_session
 from tests.odd_data import write_odd_inputs
 from tests.support import settings

@@ -8,7 +8,7 @@ import pytest
 
 from rowtide.cli import jobs
 from rowtide.jobs.results import equivalent_sql
-from rowtide.plans.ordered import WHOLE_GROUP_ROWS
+from rowtide.plans.skew import WHOLE_GROUP_ROWS
 from tests.odd_data import write_odd_inputs
 from tests.support import bag, duckdb_over, settings
 
@@ -42,7 +42,8 @@ def ordinary_results(request, spark, data_dir):
 
 @pytest.fixture(scope="class")
 def odd_results(request, spark, odd_data_dir):
-    with settings(spark, {WHOLE_GROUP_ROWS: "1"}):
+    with settings(spark, {WHOLE_GROUP_ROWS: "1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rowtide.plans.joins.MAX_BROADCAST_ROWS", 0)
         yield from run_ahead(request, spark, odd_data_dir)
 
 

@@ -10,7 +10,8 @@ from rowtide.functions.instants import OPEN_END, literal
 from rowtide.operators.temporal_joins import join_timelines, lookup_at
 from rowtide.plans import intervals
 from rowtide.plans.intervals import Timed
-from rowtide.plans.joins import join_summary, null_safe_join
+from rowtide.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_lookup, null_safe_join
+from rowtide.plans.skew import WHOLE_GROUP_ROWS
 from tests.support import END, bag, final_plan, frame, in_ticks, settings, tick, versioned
 
 
@@ -86,14 +87,26 @@ def test_a_null_safe_join_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
     assert bag(null_safe_join(left, right, ["k"], "left")) == bag([(None, 1, 3), (1, 2, None)])
 
 
-def test_spark_splits_the_hot_key_of_a_summary_that_is_too_large_to_broadcast(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
-    small_cluster = {
-        "spark.sql.shuffle.partitions": "32",
+def test_a_side_is_broadcast_only_up_to_the_bound(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size in (MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1):
+            plan = final_plan(spark.range(3).join(broadcast_if_small(spark.range(size)), "id"))
+            assert ("Broadcast" in plan) == (size == MAX_BROADCAST_ROWS)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_too_large_to_broadcast_spreads_the_copies_of_a_hot_key(spark, monkeypatch, how):
+    monkeypatch.setattr("rowtide.plans.joins.MAX_BROADCAST_ROWS", 0)
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 1000)
+    rows = spark.range(30_000, numPartitions=16).select(key.alias("key"))
+    lookup = spark.range(900).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("value"))
+    unaided = {
+        WHOLE_GROUP_ROWS: "1",
+        "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.enabled": "false",
     }
-    with settings(spark, small_cluster):
-        assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+    with settings(spark, unaided):
+        joined = join_lookup(rows, lookup, ["key"], how)
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
+        assert max(bag(joined.select("value", F.spark_partition_id())).values()) < 30_000 / 10

@@ -37,7 +37,7 @@ def rows(spark):
 @pytest.mark.parametrize("keys", [["a", "b"], []])
 def test_scans_equal_plain_windows(rows, keys):
     groups = OrderedGroups.of(rows, keys, ORDER)
-    assert len(groups.cuts.points) > 50
+    assert len(groups.hot.cuts) > 50
     result = groups.scan(
         reach=ordered.max_before("value"),
         highest=ordered.max_overall("value"),
@@ -83,7 +83,7 @@ def test_dense_rank_also_when_a_third_of_the_rows_tie(rows, tied, descending):
     if tied:
         rows = rows.withColumn("time", F.when(F.col("id") % 3 > 0, F.col("time")))
     groups = OrderedGroups.of(rows, ["a"], ["time"])
-    assert groups.cuts.has_large_tie == tied
+    assert groups.hot.has_large_tie == tied
     rank = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("time") if descending else F.asc("time")))
     assert bag(groups.dense_rank("rank", descending=descending)) == bag(rows.select("*", rank))
 
