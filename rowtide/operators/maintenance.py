@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.errors import SchemaError
 from rowtide.functions.columns import holds
 from rowtide.functions.instants import Instant, literal, open_end
+from rowtide.operators.constraints import any_null
 from rowtide.operators.scans import all_versions, as_of
 from rowtide.operators.writes import replace_all
 from rowtide.plans.checkpoints import materialize
@@ -61,10 +62,11 @@ def erase_deleted(table: VersionedTable, columns: Sequence[str]) -> VersionedTab
     columns, keys = [table.column(name) for name in columns], list(table.spec.keys)
     if protected := [name for name in columns if name not in table.value_columns or name in table.spec.required]:
         raise SchemaError(f"column {protected[0]} cannot be null")
-    live_keys = table.current.select(*keys, F.lit(True).alias("_live"))
-    kept = {name: F.when(F.col("_live"), F.col(name)) for name in columns}
+    gone = table.history.select(keys).distinct().join(table.current, keys, "left_anti")
+    deleted = materialize(gone.withColumn("_deleted", F.lit(True)))
+    kept = {name: F.when(F.col("_deleted").isNull() & ~any_null(*keys), F.col(name)) for name in columns}
 
     def erase(history: DataFrame) -> DataFrame:
-        return join_lookup(history, live_keys, keys).withColumns(kept).select(history.columns)
+        return join_lookup(history, deleted, keys).withColumns(kept).select(history.columns)
 
     return table.rewritten(erase, HISTORY)

@@ -12,6 +12,8 @@ from rowtide.plans.skew import HotGroups, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 
+_SALT = "_salt"
+
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Marks narrow rows for broadcast if they are few; otherwise a join with them shuffles as usual.
@@ -33,19 +35,25 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join to a narrow lookup that has one row per key and comes straight from files.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are spread over many tasks, each of
-    which gets a copy of that key's lookup row. `like` may give cheaper rows in which to find the hot keys.
+    A small lookup is broadcast, and a large one salted. `like` may give cheaper rows to find hot keys in.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    hot = HotGroups.find(rows if like is None else like, on)
+    rows, lookup, on = salted(rows, lookup, HotGroups.find(rows if like is None else like, on))
+    return rows.join(lookup, on, how).drop(_SALT)
+
+
+def salted(rows: DataFrame, partners: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Spreads the rows of each hot key over many tasks, each of which gets a copy of that key's few partners.
+
+    Returns both sides and the columns on which to join them. Salting by input partition also separates
+    copies of a row, and comes out the same when a task is run again.
+    """
     if not hot:
-        return rows.join(lookup, list(on), how)
-    # Salting by input partition also separates copies of a row, and is the same when a task is rerun.
+        return rows, partners, list(hot.keys)
     salts = F.when(hot.is_member, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    return spread, partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))), [*hot.keys, _SALT]
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -33,6 +33,7 @@ def sides(spark):
     return left, right, Timed(probes, ["key"], "opens", "closes"), Timed(versions, ["v_key"], "v_opens", "v_closes")
 
 
+@pytest.mark.usefixtures("split_groups")
 def test_overlap_join_equals_comparing_all_pairs(sides):
     left, right, probes, versions = sides
     expected = [
@@ -62,6 +63,16 @@ def test_long_overlapping_versions_are_not_repeated_in_thousands_of_cells(spark)
     assert joined.count() == 3601
 
 
+@pytest.mark.usefixtures("split_groups")
+def test_many_facts_for_one_version_or_for_no_key_are_salted(spark):
+    table = versioned(spark, [(1, "a", 0, 2), (1, "b", 2, END)])
+    account, time = F.when(F.col("id") % 2 == 0, 1), F.timestamp_add("HOUR", F.col("id") % 3, literal(tick(0)))
+    facts = spark.range(600, numPartitions=6).select(account.alias("account"), time.alias("at"))
+    found = lookup_at(facts, ["account"], "at", table, ["name"])
+    assert bag(found.select("name")) == bag([("a",)] * 200 + [("b",)] * 100 + [(None,)] * 300)
+    assert "_salt" in final_plan(found)
+
+
 def test_a_lookup_finds_the_version_that_starts_then_and_nothing_in_a_gap(spark):
     table = versioned(spark, [(1, "a", 0, 2), (1, "a", 0, 2), (1, "never", 2, 2), (1, "b", 2, 3), (1, "c", 5, END)])
     facts = frame(
