@@ -15,12 +15,9 @@ MAX_BROADCAST_ROWS = 200_000
 _SALT = "_salt"
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Marks narrow rows for broadcast if they are few; otherwise a join with them shuffles as usual.
-
-    They are counted unless the caller knows that there are `at_most` so many.
-    """
-    return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Marks narrow rows, of which there are `at_most` so many, for broadcast if that is few enough."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -101,8 +101,9 @@ def test_a_null_safe_join_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
 def test_a_side_is_broadcast_only_up_to_the_bound(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for size in (MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1):
-            plan = final_plan(spark.range(3).join(broadcast_if_small(spark.range(size)), "id"))
-            assert ("Broadcast" in plan) == (size == MAX_BROADCAST_ROWS)
+            rows, side = spark.range(3), spark.range(size)
+            for joined in (rows.join(broadcast_if_small(side, size), "id"), join_lookup(rows, side, ["id"], "inner")):
+                assert ("Broadcast" in final_plan(joined)) == (size == MAX_BROADCAST_ROWS)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
