@@ -45,7 +45,7 @@ def history_retention_purge(
     store = resume(spark, output, lambda: production(spark, data_dir))
     table, expired = maintenance.purge(read_table(store), months_before(now, keep_months))
     store = save_table(table, store, append={ARCHIVE: expired})
-    stores = {ARCHIVE: store.read(ARCHIVE), HISTORY: read_table(store).history}
+    stores = {ARCHIVE: store.read(ARCHIVE).select(table.columns), HISTORY: read_table(store).history}
     return with_text_times(union_labelled("store", stores))
 
 

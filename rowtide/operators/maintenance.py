@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,19 +12,22 @@ from pyspark.sql import functions as F
 
 from rowtide.errors import SchemaError
 from rowtide.functions.columns import holds
-from rowtide.functions.instants import Instant, literal, open_end
+from rowtide.functions.instants import Instant, open_end, to_datetime
 from rowtide.operators.constraints import any_null
 from rowtide.operators.scans import all_versions, as_of
 from rowtide.operators.writes import replace_all
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.joins import join_lookup
+from rowtide.plans.layout import split_at_end
 from rowtide.plans.ordered import OrderedGroups, following, max_before, max_overall
-from rowtide.table import HISTORY, VersionedTable
+from rowtide.table import HISTORY, Part, VersionedTable
 
 
 class Purge(NamedTuple):
+    """A table without its expired history, and that history, ready to be appended to a dataset of a store."""
+
     table: VersionedTable
-    expired: DataFrame
+    expired: tuple[Part, ...]
 
 
 def compact(table: VersionedTable) -> VersionedTable:
@@ -52,8 +57,8 @@ def restore(table: VersionedTable, instant: Instant, *, at: Instant) -> Versione
 def purge(table: VersionedTable, cutoff: Instant) -> Purge:
     """Takes out the history rows that ended at or before `cutoff`. No snapshot from then on changes."""
     table.require_writable()
-    expired = F.col(table.spec.end) <= literal(cutoff)
-    return Purge(table.rewritten(lambda rows: rows.where(~holds(expired)), HISTORY), table.history.where(expired))
+    expired, kept = zip(*(split_at_end(part, table.spec, to_datetime(cutoff)) for part in table.past), strict=True)
+    return Purge(replace(table, past=tuple(chain(*kept))), tuple(chain(*expired)))
 
 
 def erase_deleted(table: VersionedTable, columns: Sequence[str]) -> VersionedTable:

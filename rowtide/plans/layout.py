@@ -8,11 +8,16 @@ end and start, so Parquet's statistics skip other keys.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from operator import eq, gt, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
+from rowtide.functions.columns import holds
 from rowtide.functions.instants import literal, month_number
 from rowtide.table import Part, TableSpec, VersionedTable, union_all
 
@@ -49,6 +54,36 @@ def history_near(table: VersionedTable, first: datetime | None = None, last: dat
     return union_all(map(pruned, table.past))
 
 
+def split_at_end(part: Part, spec: TableSpec, cutoff: datetime) -> tuple[list[Part], list[Part]]:
+    """The history rows that end at or before `cutoff`, and the others.
+
+    In this layout, whole months keep their files, and only the month of the cutoff has to be written again.
+    """
+    spark, earlier, later = part.rows.sparkSession, [], []
+    if part.saved and part.partition_by == FOLDER_COLUMNS:
+        months, boundary = dict(_month_folders(spark, part.paths)), cutoff.year * 100 + cutoff.month
+        before, part, after = (
+            Part.read(
+                spark, part.rows.schema, [path for path in months if side(months[path], boundary)], FOLDER_COLUMNS
+            )
+            for side in (lt, eq, gt)
+        )
+        earlier, later = [before], [after]
+    has_ended = holds(F.col(spec.end) <= literal(cutoff))
+    ended, rest = (Part(part.rows.where(side), partition_by=part.partition_by) for side in (has_ended, ~has_ended))
+    return [*earlier, ended], [*later, rest]
+
+
+def _month_folders(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[str, float]]:
+    """Each month's folder in or among the paths, with its month. Rows without an end come after all others."""
+    for path in paths:
+        inside = [path] if f"/{END_MONTH}=" in path else [f"{path}/{name}" for name in Folder(spark, path).names()]
+        for folder in inside:
+            _, is_month, month = folder.rpartition(f"/{END_MONTH}=")
+            if is_month:
+                yield folder, int(month) if month.isdigit() else math.inf
+
+
 def _sorted_by(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Ranges cover the whole sort order, so a hot key or month spreads over as many files as it needs."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -9,9 +9,11 @@ overwritten or deleted. A store is meant to have one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -27,7 +29,10 @@ from rowtide.table import Part, as_part, union_all
 COMMITS = "_commits"
 DATA = "data"
 COMPRESSION = "zstd"
-MAX_FOLDERS = 32
+
+# This many folders of a similar size are merged into one, unless they are large already.
+FOLDERS_PER_MERGE = 16
+SIZE_CLASS_BYTES = (2**20, 2**24, 2**28, 2**32)
 
 Rows = DataFrame | Part | Sequence[Part]
 # Paths that share a schema and a partitioning, and are read in one scan.
@@ -111,14 +116,15 @@ class Store:
             raise CommitConflictError(f"{self.path} has moved on from version {self.version}; reopen it and retry")
         return replace(self, version=self.version + 1, **state)
 
-    def merge_small_folders(self, max_folders: int = MAX_FOLDERS) -> Store:
-        """Keeps reads fast under many appends. Where a dataset has too many folders, its smaller half becomes one."""
-        crowded = {
-            name: [piece for entry in entries for piece in self._with_small_folders_merged(entry, max_folders)]
+    def merge_small_folders(self) -> Store:
+        """Keeps reads fast under many appends. Only folders of a similar size merge, so a row moves but a few times."""
+        arranged = {
+            name: [part for entry in entries for part in self._by_size_class(entry)]
             for name, entries in self.datasets.items()
-            if any(len(entry["paths"]) > max_folders for entry in entries)
+            if any(len(entry["paths"]) >= FOLDERS_PER_MERGE for entry in entries)
         }
-        return self.commit(overwrite=crowded) if crowded else self
+        due = {name: parts for name, parts in arranged.items() if not all(part.saved for part in parts)}
+        return self.commit(overwrite=due) if due else self
 
     def unused_paths(self) -> list[str]:
         """The store's data folders that this commit does not read, for a retention policy to remove."""
@@ -135,15 +141,16 @@ class Store:
 
         return list(unused_in(DATA))
 
-    def _with_small_folders_merged(self, entry: Entry, max_folders: int) -> list[Part]:
-        part = self._load(entry)
-        if len(part.paths) <= max_folders:
-            return [part]
-        paths = sorted(part.paths, key=lambda path: Folder(self.spark, path).size(), reverse=True)
-        large, small = (
-            self._load({**entry, "paths": some}) for some in (paths[: max_folders // 2], paths[max_folders // 2 :])
-        )
-        return [large, Part(small.rows.hint("rebalance", *part.partition_by), partition_by=part.partition_by)]
+    def _by_size_class(self, entry: Entry) -> Iterator[Part]:
+        """One part for each size class of the entry's folders, which is unsaved if it is due to be merged."""
+        classes = defaultdict(list)
+        for path in self._absolute(entry["paths"]):
+            classes[bisect(SIZE_CLASS_BYTES, _folder_size(self.spark, path))].append(path)
+        for size_class, paths in classes.items():
+            part = self._load({**entry, "paths": paths})
+            if len(paths) >= FOLDERS_PER_MERGE and size_class < len(SIZE_CLASS_BYTES):
+                part = Part(part.rows.hint("rebalance", *part.partition_by), partition_by=part.partition_by)
+            yield part
 
     def _stage(self, name: str, rows: Rows) -> tuple[Part, ...]:
         given = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows
@@ -171,10 +178,16 @@ class Store:
 
     def _load(self, entry: Entry) -> Part:
         schema = StructType.fromJson(entry["schema"])
-        paths = tuple(f"{self.path}/{path}" if path.startswith(f"{DATA}/") else path for path in entry["paths"])
-        # The option lets one scan cover several folders that are each partitioned.
-        rows = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
-        return Part(rows.select(schema.names) if entry["partition_by"] else rows, paths, tuple(entry["partition_by"]))
+        return Part.read(self.spark, schema, self._absolute(entry["paths"]), entry["partition_by"])
+
+    def _absolute(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{path}" if path.startswith(f"{DATA}/") else path for path in paths]
+
+
+@lru_cache(maxsize=4096)
+def _folder_size(spark: SparkSession, path: str) -> int:
+    """A written folder never changes, so its size can be remembered."""
+    return Folder(spark, path).size()
 
 
 def _merged(entries: Iterable[Entry]) -> list[Entry]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from os.path import commonprefix
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.errors import SchemaError, VersioningError
 
@@ -130,6 +132,19 @@ class Part:
     partition_by: tuple[str, ...] = ()
     pieces: tuple[Part, ...] = ()
 
+    @classmethod
+    def read(
+        cls, spark: SparkSession, schema: StructType, paths: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> Part:
+        """One scan of Parquet paths. They may be several partitioned folders, or single partitions of such."""
+        reader = spark.read.schema(schema)
+        if not (partition_by and paths):
+            return cls(reader.parquet(*paths), tuple(paths), tuple(partition_by))
+        if any(f"/{partition_by[0]}=" in path for path in paths):
+            reader = reader.option("basePath", commonprefix(list(paths)).rpartition("/")[0] + "/")
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+        return cls(rows.select(schema.names), tuple(paths), tuple(partition_by))
+
     @classmethod
     def union(cls, parts: Iterable[Part]) -> Part:
         pieces = tuple(piece for part in parts for piece in part.pieces or [part])

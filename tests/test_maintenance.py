@@ -1,13 +1,15 @@
+import re
 from datetime import date
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide import open_table
+from rowtide import Store, open_table, save_table
 from rowtide.jobs.datasets import production
 from rowtide.jobs.upkeep import history_retention_purge
 from rowtide.operators import aggregates, maintenance, scans, timelines
+from rowtide.plans.layout import clustered
 from tests.support import END, bag, frame, in_ticks, stored, tick, versioned
 
 
@@ -47,6 +49,19 @@ def test_repeated_purges_archive_each_row_once_and_keep_later_snapshots(spark, o
     assert bag(scans.as_of(purged, "2026-05-01")) == bag(scans.as_of(original, "2026-05-01"))
 
 
+def test_a_purge_of_clustered_history_rewrites_only_the_month_of_the_cutoff(spark, odd_data_dir, tmp_path):
+    store = save_table(clustered(production(spark, odd_data_dir)), Store.open(spark, str(tmp_path)))
+    original = set(store.read("history").inputFiles())
+    history_retention_purge(spark, odd_data_dir, keep_months=10, output=str(tmp_path))
+    result = history_retention_purge(spark, odd_data_dir, output=str(tmp_path))
+    assert bag(result) == bag(history_retention_purge(spark, odd_data_dir))
+
+    rewritten = {re.search(r"period_end_month=(\d+)", path)[1] for path in set(result.inputFiles()) - original}
+    assert rewritten == {"202601", "202605"}
+    purged = open_table(spark, str(tmp_path))
+    assert bag(scans.as_of(purged, "2026-08-01")) == bag(scans.as_of(production(spark, odd_data_dir), "2026-08-01"))
+
+
 def test_a_step_from_one_version_to_the_next_starts_no_new_count(spark):
     table = versioned(spark, [(1, "a", 0, 2), (1, "b", 2, 4), (2, "c", 1, 3), (2, "idle", 3, 6), (2, "d", 6, END)])
     counts = aggregates.count_over_time(table, F.col("name") != "idle")
