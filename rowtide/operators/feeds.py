@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +98,9 @@ class Feed(ABC):
     position: str
     time: str
 
+    # Whether a change may concern a key without a live row, whose boundary then lies in history.
+    reaches_deleted_keys: ClassVar[bool]
+
     def batch(self, rows: DataFrame | Batch) -> Batch:
         """Measures rows of this feed, unless that has been done."""
         if isinstance(rows, Batch):
@@ -185,6 +188,8 @@ class ChangeFeed(Feed):
 
     op: str = "op"
 
+    reaches_deleted_keys = True
+
     def rebuild(self, empty: VersionedTable, rows: DataFrame | Batch) -> Merge:
         """Fills an empty table from the log alone, placing each change at its time, so that none is late."""
         spec, batch = empty.spec, self._batch_for(empty, rows)
@@ -240,6 +245,8 @@ class StepFeed(Feed):
 
     advance: Callable[[Column], Mapping[str, Column]]
 
+    reaches_deleted_keys = False
+
     def _resolve(self, table: VersionedTable, batch: Batch, deletions: DataFrame | None) -> DataFrame:
         spec, values, schema = table.spec, table.value_columns, table.current.schema
         live_row = F.when(~self._is_change, F.struct(spec.start, *values))

@@ -30,6 +30,7 @@ from rowtide.sources.tables import (
     RECENT_CHANGES,
     RECENT_CURRENT,
     RECENT_KEYS,
+    read_live,
     read_table,
     save_table,
 )
@@ -52,10 +53,11 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
     if batch.row_count == 0 and REJECTS in store:
         return store
 
-    table, horizon = read_table(store), _deletions_horizon(store, feed)
-    if horizon is not None and to_datetime(batch.earliest, table.spec.precision) >= to_datetime(horizon):
-        table = VersionedTable.of(table.spec, table.live)
-    deletions = store.read(DELETIONS) if DELETIONS in store else None
+    table, horizon, deletions = read_live(store), store.properties[DELETIONS_HORIZON], None
+    if feed.reaches_deleted_keys:
+        horizon, deletions = _deletions_horizon(store), store.read(DELETIONS) if DELETIONS in store else None
+        if horizon is None or to_datetime(batch.earliest, table.spec.precision) < to_datetime(horizon):
+            table = read_table(store)
     if fail_on:
         require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
 
@@ -85,13 +87,13 @@ def applied_through(store: Store, feed: Feed) -> int | None:
     return Ledger(store, feed.position).highest
 
 
-def _deletions_horizon(store: Store, feed: Feed) -> str | None:
+def _deletions_horizon(store: Store) -> str | None:
     """The instant after which merges have noted every delete, so that later changes need no look at history.
 
-    Finding it takes one scan, which pays off only for a feed that reads history, from its second batch on.
+    Finding it takes one scan, which pays off only from the second batch on.
     """
     known = store.properties[DELETIONS_HORIZON]
-    if known is not None or DELETIONS not in store or not isinstance(feed, ChangeFeed):
+    if known is not None or DELETIONS not in store:
         return known
     table = read_table(store)
     return (table.history.agg(F.max(table.spec.end)).first()[0] or datetime.min).isoformat()

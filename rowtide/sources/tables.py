@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def read_table(store: Store) -> VersionedTable:
+    table = read_live(store)
+    return replace(table, past=store.parts(table.spec.history_name))
+
+
+def read_live(store: Store) -> VersionedTable:
+    """The stored table with an empty history, which saves listing the files of a large one."""
     if not holds_table(store):
         raise RowtideError(f"{store.path} holds no versioned table")
     spec = TableSpec.from_dict(store.properties[_SPEC])
@@ -41,7 +48,7 @@ def read_table(store: Store) -> VersionedTable:
     if RECENT_KEYS in store:
         unchanged = live.rows.join(store.read(RECENT_KEYS), list(spec.keys), "left_anti").select(live.rows.columns)
         live = Part(unchanged.unionByName(store.read(RECENT_CURRENT)))
-    return VersionedTable(spec, live, store.parts(spec.history_name))
+    return VersionedTable.of(spec, live)
 
 
 def save_table(
