@@ -108,14 +108,21 @@ def stream_step_throughput(
     data_dir: str,
     *,
     slot_minutes: int = 5,
+    lateness: str | None = None,
     inbox: str | None = None,
     batches: int = REPLAY_BATCHES,
     output: str | None = None,
 ) -> DataFrame:
-    """Monitors the line's update rate per worker in slots of event time, which late steps correct."""
+    """Monitors the line's update rate per worker in slots of event time, which late steps correct.
+
+    Steps may be any amount late, unless `lateness`, such as "2 hours", bounds that to keep less state.
+    """
     monitor, path = Throughput("step_id", "stepped_at", "worker", slot_minutes), output_path(spark, output)
     for stream in _arrivals(spark, data_dir, "production_steps", inbox, batches, path):
-        start(stream, path, monitor).awaitTermination()
+        if lateness is None:
+            start(stream, path, monitor).awaitTermination()
+        else:
+            start(monitor.within(stream, lateness), path, monitor.replace_slots).awaitTermination()
     return monitor.read(Store.open(spark, path)).selectExpr(
         "slot_start", "worker", "row_count AS step_count", "first_time AS first_step", "last_time AS last_step"
     )

@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs. The library itself works with any session and changes no setting."""
+"""A Spark session for running the jobs. The library itself works with any session."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins count on adaptive execution to split hot keys and to broadcast sides that turn out small.
+# Adaptive execution sizes partitions, and splits any join partition that is still too large.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, holds
-from rowtide.functions.instants import truncate
+from rowtide.functions.instants import EPOCH, literal, micros_between, truncate
+from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import null_safe_join
 from rowtide.plans.ordered import OrderedGroups, max_before, sum_so_far
 from rowtide.sources.ledger import Ledger
 from rowtide.sources.store import Rows, Store
@@ -33,17 +35,38 @@ class Throughput:
 
     def __call__(self, store: Store, batch: DataFrame) -> Store:
         def corrected(fresh: DataFrame) -> dict[str, Rows]:
-            slot = truncate(self.time, "minute", self.slot_minutes).alias("slot_start")
-            tallies = _tallies(fresh, self.time, slot, self.group)
+            tallies = _tallies(fresh, self.time, self._slot_start(self.time), self.group)
             if THROUGHPUT in store:
                 tallies = tallies.unionByName(store.read(THROUGHPUT))
             return {THROUGHPUT: _combined(tallies, "slot_start", self.group)}
 
         return _commit_unseen(store, batch.select(self.position, self.time, self.group), self.position, corrected)
 
+    def within(self, stream: DataFrame, lateness: str) -> DataFrame:
+        """The stream of changed slots, for `replace_slots`, where no row comes more than `lateness` late.
+
+        That bound lets Spark's own state store do the work and forget old rows. Later rows may be lost.
+        """
+        instant = F.timestamp_micros(micros_between(literal(EPOCH), self.time))
+        fresh = stream.withColumn("_instant", instant).withWatermark("_instant", lateness)
+        slot = F.window("_instant", f"{self.slot_minutes} minutes")
+        tallies = _tallies(fresh.dropDuplicatesWithinWatermark([self.position]), self.time, "_instant", self.group)
+        slots = _combined(tallies, slot, self.group).drop("window")
+        return slots.select(self._slot_start("first_time"), "*")
+
+    def replace_slots(self, store: Store, changed: DataFrame) -> Store:
+        changed = materialize(changed)
+        if THROUGHPUT in store:
+            others = null_safe_join(store.read(THROUGHPUT), changed, ["slot_start", self.group], "left_anti")
+            changed = changed.unionByName(others)
+        return store.commit(overwrite={THROUGHPUT: changed.hint("rebalance")})
+
     def read(self, store: Store) -> DataFrame:
         return store.read(THROUGHPUT)
 
+    def _slot_start(self, time: str) -> Column:
+        return truncate(time, "minute", self.slot_minutes).alias("slot_start")
+
 
 @dataclass(frozen=True)
 class Runs:
@@ -97,7 +120,7 @@ def _tallies(rows: DataFrame, time: str, *groups: ColumnOrName) -> DataFrame:
     )
 
 
-def _combined(tallies: DataFrame, *groups: str) -> DataFrame:
+def _combined(tallies: DataFrame, *groups: ColumnOrName) -> DataFrame:
     return tallies.groupBy(*groups).agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

@@ -31,8 +31,9 @@ def start(stream: DataFrame, path: str, apply: BatchFunction, *, interval: str |
         with checkpoint_scope(batch.sparkSession):
             apply(Store.open(batch.sparkSession, path), batch).merge_small_folders()
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{path}/_offsets")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{path}/_offsets")
 
 
 def redeliver(log: DataFrame, position: str, inbox: str, deliveries: int) -> Iterator[DataFrame]:

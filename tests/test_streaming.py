@@ -93,6 +93,30 @@ def test_a_late_step_corrects_its_slot(spark, tmp_path):
     assert bag(throughput.read(store)) == bag([(at(0), 1, at(10), at(299.5), 2), (at(300), 1, at(300), at(300), 1)])
 
 
+def test_a_watermark_that_covers_all_lateness_gives_the_same_throughput(spark, odd_data_dir, tmp_path):
+    log = read_input(spark, odd_data_dir, "production_steps")
+    for arrived in (F.col("step_id") >= 900, F.col("step_id") < 1000):
+        log.where(arrived).write.mode("append").parquet(f"{tmp_path}/inbox")
+        slots = streams.stream_step_throughput(
+            spark, odd_data_dir, lateness="60 days", inbox=f"{tmp_path}/inbox", output=f"{tmp_path}/table"
+        )
+    assert bag(slots) == bag(duckdb_over(odd_data_dir).execute(equivalent_sql("stream_step_throughput")).fetchall())
+
+
+def test_a_watermark_lets_old_state_go(spark, tmp_path):
+    throughput, inbox = Throughput("position", "at", "item", slot_minutes=5), f"{tmp_path}/inbox"
+    log = steps(spark, *((position, position * 300) for position in range(100)))
+    log.write.parquet(inbox)
+    query = start(
+        throughput.within(read_inbox(spark, inbox, log.schema), "10 minutes"),
+        f"{tmp_path}/table",
+        throughput.replace_slots,
+    )
+    query.awaitTermination()
+    assert throughput.read(Store.open(spark, f"{tmp_path}/table")).count() == 100
+    assert 0 < sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < 10
+
+
 def test_a_batch_of_captures_that_is_seen_twice_adds_nothing(spark, odd_data_dir, tmp_path):
     collect, captures = LockEventCollector("monitor_locks"), read_input(spark, odd_data_dir, "event_captures")
     once = collect(Store.open(spark, str(tmp_path)), captures)
