@@ -23,9 +23,9 @@ from rowtide.jobs.datasets import (
 from rowtide.jobs.results import listing, output_store, resume, with_text_times
 from rowtide.operators import adoption, lineage, scans, stamps, transactions
 from rowtide.operators.constraints import LATE, REASON
-from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, REJECTS, ChangeFeed, require_none_rejected
+from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, ChangeFeed, require_none_rejected
 from rowtide.sources.ingest import ingest, rebuild
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, save_table
 from rowtide.table import TableSpec
 
 
@@ -53,7 +53,9 @@ def feed_merge_with_actor(
     spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Adds an audit column to the customers and merges the feed, recording the login behind each update."""
-    store = resume(spark, output, lambda: stamps.add_actor_column(customers(spark, data_dir), ACTOR_COLUMN))
+    store = resume(spark, output, lambda: customers(spark, data_dir))
+    if not (table := read_table(store)).find_column(ACTOR_COLUMN):
+        store = save_table(stamps.add_actor_column(table, ACTOR_COLUMN), store)
     actor = F.coalesce(F.when(F.col("op") == "update", F.col("login_name")), F.lit(stamps.UNKNOWN_ACTOR))
     changes = read_input(spark, data_dir, "customer_feed", feed).withColumn(ACTOR_COLUMN, actor)
     return listing(read_table(ingest(store, changes, CUSTOMER_FEED)))
@@ -106,21 +108,25 @@ def late_writer_rejects(
 ) -> DataFrame:
     """Finds the changes of long transactions that reach a customer after a younger one has changed it.
 
-    They are written to 'rejects'. In `strict` mode the job fails instead if there are any.
+    They are written to 'late_rejects'. In `strict` mode the job fails instead if there are any.
     """
     rejects = CUSTOMER_FEED.rejects(customers(spark, data_dir), read_input(spark, data_dir, "customer_feed"))
     if strict:
         require_none_rejected(rejects, [LATE])
-    late = output_store(spark, output).commit(overwrite={REJECTS: rejects.where(F.col(REASON) == LATE)}).read(REJECTS)
+    store = output_store(spark, output).commit(overwrite={"late_rejects": rejects.where(F.col(REASON) == LATE)})
+    late = store.read("late_rejects")
     lateness = seconds_between(CHANGE_TIME, BOUNDARY).alias("seconds_late")
     return with_text_times(late.select("change_id", "txn_id", "c_custkey", CHANGE_TIME, BOUNDARY, lateness))
 
 
 def transaction_rollback_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Decides which transactions commit if a late write rolls back its whole transaction, into 'rejects'."""
+    """Decides which transactions commit if one late write rolls back its whole transaction.
+
+    All changes of the rolled-back ones are written to 'rollback_rejects'.
+    """
     changes = read_input(spark, data_dir, "customer_feed")
     verdicts = transactions.decide(customers(spark, data_dir), changes, CUSTOMER_FEED, "txn_id")
-    output_store(spark, output).commit(overwrite={REJECTS: verdicts.rejects})
+    output_store(spark, output).commit(overwrite={"rollback_rejects": verdicts.rejects})
     return with_text_times(verdicts.transactions)
 
 

@@ -245,7 +245,8 @@ class VersionedTable:
     def selecting(self, *values: str) -> VersionedTable:
         """The table with only its keys, its period and these value columns, for reports that need no more."""
         unwanted = set(self.value_columns) - set(map(self.column, values))
-        return self.rewritten(lambda rows: rows.drop(*unwanted))
+        spec = reduce(TableSpec.without, unwanted, self.spec)
+        return self.rewritten(lambda rows: rows.drop(*unwanted)).with_spec(spec)
 
     def require_writable(self) -> None:
         if self.read_only:

@@ -215,7 +215,7 @@ def test_rollbacks_equal_committing_one_transaction_at_a_time(spark, request, tm
 
     rolled_back = {txn for txn, *_, committed in expected if not committed}
     changes = duckdb_over(folder).execute("SELECT DISTINCT change_id, txn_id FROM customer_feed").fetchall()
-    rejects = Store.open(spark, str(tmp_path)).read("rejects").select("change_id", "txn_id")
+    rejects = Store.open(spark, str(tmp_path)).read("rollback_rejects").select("change_id", "txn_id")
     assert rolled_back and bag(rejects) == bag(change for change in changes if change[1] in rolled_back)
 
 
