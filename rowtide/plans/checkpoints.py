@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.errors import RowtideError
@@ -58,12 +58,11 @@ def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """Only a single-machine session that names no folder falls back on a local temporary one."""
+    """Only a single-machine session that names no folder uses Spark's own, which Spark removes when it ends."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RowtideError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-        folder = context.getCheckpointDir()
+        folder = SparkFiles.getRootDirectory()
     return f"{folder.rstrip('/')}/rowtide"

@@ -12,7 +12,7 @@ from rowtide.plans.skew import HotGroups, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 
-_SALT = "_salt"
+_SALT = "_rowtide_salt"
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -30,14 +30,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join to a narrow lookup that has one row per key and comes straight from files.
+    """An inner, left, semi or anti join to a narrow lookup that has one row per key and comes straight from files.
 
     A small lookup is broadcast, and a large one salted. `like` may give cheaper rows to find hot keys in.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    rows, lookup, on = salted(rows, lookup, HotGroups.find(rows if like is None else like, on))
-    return rows.join(lookup, on, how).drop(_SALT)
+    return join_salted(rows, lookup, on, how, like=like)
+
+
+def join_salted(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join to a few partners per key, which may be wide. Hot keys are salted."""
+    rows, partners, on = salted(rows, partners, HotGroups.find(rows if like is None else like, on))
+    return rows.join(partners, on, how).drop(_SALT) if _SALT in on else rows.join(partners, on, how)
 
 
 def salted(rows: DataFrame, partners: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame, list[str]]:
