@@ -6,8 +6,7 @@ A rolled-back transaction moves nothing, so each outcome can depend on earlier o
 
 Most writes are in order with every other write of their key and need no decision. The rest are settled
 in parallel passes, each of which rolls back the transactions that are late against one that surely
-commits. A few passes usually settle everything. A long chain of dependent outcomes would need many, so
-what is left after those few is replayed in order, as soon as it is small enough for one task.
+commits. A few passes usually settle everything; a chain of dependent outcomes takes one for every two links.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from rowtide.plans.ordered import OrderedGroups, max_before
 from rowtide.table import VersionedTable, union_all
 
 ROLLED_BACK = "rolled_back"
-PASSES_BEFORE_REPLAY = 5
-MAX_REPLAYED_WRITES = 500_000
 
 
 class Verdicts(NamedTuple):
@@ -101,39 +97,12 @@ def _failed_turns(contested: Counted, keys: Sequence[str]) -> DataFrame:
     failures = [contested.rows.select("_turn").limit(0)]
     while contested.row_count:
         writes, count = contested
-        if len(failures) > PASSES_BEFORE_REPLAY and count <= MAX_REPLAYED_WRITES:
-            failures.append(materialize(_failed_in_replay(writes, keys)))
-            break
         in_doubt = writes.where("_doubtful").select("_turn").distinct().withColumn("_in_doubt", F.lit(True))
         flagged = OrderedGroups.of(
             join_summary(writes, in_doubt, ["_turn"]), keys, ["_turn"], like=writes, row_count=count
         )
         settled = flagged.scan(_settled=max_before(F.when(F.col("_in_doubt").isNull(), F.col("_time")))).rows
         failures.append(materialize(settled.where(F.col("_time") < F.col("_settled")).select("_turn").distinct()))
-        remaining = writes.join(failures[-1], "_turn", "left_anti")
+        remaining = join_lookup(writes, failures[-1], ["_turn"], "left_anti")
         contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=count))
     return union_all(failures)
-
-
-def _failed_in_replay(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        boundaries, turns, failed = {}, {}, []
-        for key, stored, turn, time in rows.itertuples(index=False):
-            if stored:
-                boundaries[key] = time
-            else:
-                turns.setdefault((turn, time), []).append(key)
-        for (turn, time), changed in sorted(turns.items()):
-            if any(boundaries.get(key, time) > time for key in changed):
-                failed.append(turn)
-            else:
-                boundaries.update(dict.fromkeys(changed, time))
-        return pd.DataFrame({"_turn": failed}, dtype="int64")
-
-    without_nulls = writes.select(
-        F.to_json(F.struct(*(F.col(key).cast("string").alias(key) for key in keys))).alias("key"),
-        F.col("_turn").isNull().alias("stored"),
-        F.coalesce("_turn", F.lit(0)).cast("bigint").alias("turn"),
-        F.col("_time").alias("time"),
-    )
-    return without_nulls.groupBy().applyInPandas(replay, "_turn bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.plans.checkpoints import materialize, materialize_counted
+from rowtide.plans.joins import join_lookup
 
 # A task holds at most about this many edges in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame, source: str, target: str, chunk_edges
     labels = passes.pop()
     for finer in reversed(passes):
         coarser = labels.selectExpr("node AS component", "component AS final")
-        relabelled = finer.join(coarser, "component", "left")
+        relabelled = join_lookup(finer, coarser, ["component"])
         labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 

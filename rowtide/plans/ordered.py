@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, column
-from rowtide.plans.joins import null_safe_join
+from rowtide.plans.joins import null_safe_join, salted
 from rowtide.plans.skew import HotGroups
 
 _SLICE = "_slice"
@@ -155,7 +155,8 @@ class OrderedGroups:
         if self.hot.has_large_tie:
             places = replace(self, frame=self.frame.select(*self._partitioning, *self.order)).thinned()
             ranks = places._scan({name: sum_so_far(F.lit(1))}, direction).rows
-            return null_safe_join(self.rows, ranks, [*self.keys, *self.order], "left")
+            rows, ranks, place = salted(self.rows, ranks, HotGroups.find(self.rows, [*self.keys, *self.order]))
+            return null_safe_join(rows, ranks, place, "left").select(*self.rows.columns, name)
         rank = Scan(
             F.lit(None),
             lambda _, window: F.dense_rank().over(window).cast("bigint"),

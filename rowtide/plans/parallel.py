@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,10 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """The result of each named action. They run in the caller's job group, and any failure is raised."""
+    """The result of each named action. They run in the caller's job group and context, and any failure is raised."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: action.result() for name, action in running.items()}

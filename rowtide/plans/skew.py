@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -16,8 +15,6 @@ DEFAULT_WHOLE_GROUP_ROWS = 100_000
 
 # The sample holds about this many rows of the smallest hot group.
 _SAMPLED_PER_GROUP = 20
-# Bounds the sample, and with it the number of hot groups and of cuts.
-_MAX_SAMPLE_ROWS = 100_000
 # Cuts beyond this many, or two per shuffle partition, would slow planning more than they even out tasks.
 _ENOUGH_CUTS = 127
 
@@ -53,33 +50,43 @@ class HotGroups:
     def find(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
     ) -> HotGroups:
-        """Samples the rows, unless they are so few that no group can be hot. They are counted if need be."""
+        """Samples the rows, unless they are so few that no group can be hot. They are counted if need be.
+
+        Executors count the sample. Only the cuts of hot groups are collected: a few for each shuffle partition.
+        """
         spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
         row_count = rows.count() if row_count is None else row_count
         whole_group_rows = max(
             int(spark.conf.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS))),
             row_count // (2 * partitions),
-            row_count * 2 * _SAMPLED_PER_GROUP // _MAX_SAMPLE_ROWS,
             _SAMPLED_PER_GROUP,
         )
         if row_count <= whole_group_rows:
             return cls(tuple(keys))
 
-        places = rows.select(*keys, *order)
-        parsed = F.from_json("place", places.schema, _EXACT_JSON)
-        sample = (
-            places.sample(_SAMPLED_PER_GROUP / whole_group_rows, seed=0)
-            .orderBy(*keys, *order)
-            .limit(_MAX_SAMPLE_ROWS)
-            .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("place"))
-            .select("place", _group_hash([parsed[key] for key in keys]).alias("group"))
+        places, fraction = rows.select(*keys, *order), _SAMPLED_PER_GROUP / whole_group_rows
+        stride = min(_SAMPLED_PER_GROUP, 1 + int(row_count * fraction) // max(_ENOUGH_CUTS, 2 * partitions))
+        in_group = Window.partitionBy("group").orderBy("place")
+        everywhere = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cuts = (
+            places.sample(fraction, seed=0)
+            .select(F.struct("*").alias("place"), _group_hash(list(map(F.col, keys))).alias("group"))
+            .withColumns(
+                {
+                    "size": F.count("*").over(everywhere),
+                    "number": F.row_number().over(in_group),
+                    "ties": F.count("*").over(Window.partitionBy("group", "place")),
+                }
+            )
+            .where((F.col("size") >= _SAMPLED_PER_GROUP) & (F.col("number") % stride == 0))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "group", "ties"))).alias("cuts"))
+            .select(F.inline("cuts"))
+            .withColumn("place", F.to_json("place", _EXACT_JSON))
             .collect()
         )
-        hot = {group for group, size in Counter(row.group for row in sample).items() if size >= _SAMPLED_PER_GROUP}
-        sampled = Counter(row.place for row in sample if row.group in hot)
-        stride = 1 + len(sampled) // max(_ENOUGH_CUTS, 2 * partitions)
-        has_large_tie = max(sampled.values(), default=0) >= _SAMPLED_PER_GROUP
-        return cls(tuple(keys), tuple(hot), tuple(sampled)[::stride], places.schema, has_large_tie)
+        hashes, distinct = {cut.group for cut in cuts}, dict.fromkeys(cut.place for cut in cuts)
+        has_large_tie = any(cut.ties >= _SAMPLED_PER_GROUP for cut in cuts)
+        return cls(tuple(keys), tuple(hashes), tuple(distinct), places.schema, has_large_tie)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
