@@ -4,9 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def location_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form of `Folder.location`."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
+def enclosing_paths(path: str) -> set[str]:
+    """The path and every folder above it."""
+    return set(accumulate(path.split("/"), "{}/{}".format))
 
 
 def listed_file_count(scan: DataFrame) -> int:
@@ -14,6 +27,15 @@ def listed_file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `location` of every file in Spark's listing for a scan. The names never pass through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    return uris.select(F.expr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B'))").alias("location"))
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
@@ -36,10 +58,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
-    def size(self) -> int:
-        """The bytes in the folder and all below it."""
-        return self._files.getContentSummary(self._path).getLength()
-
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Makes a subfolder with a new, random name for the length of the block, and then removes it."""

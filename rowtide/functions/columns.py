@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def holds(condition: Column | None) -> Column:
     """A condition as a WHERE clause reads it: null is false, and no condition matches every row."""
     return F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))

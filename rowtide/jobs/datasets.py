@@ -16,7 +16,7 @@ from rowtide.operators.feeds import ChangeFeed, StepFeed
 from rowtide.operators.security import RowPolicy
 from rowtide.sources.store import Store
 from rowtide.sources.tables import holds_table, read_table
-from rowtide.table import Mask, Part, TableSpec, VersionedTable
+from rowtide.table import Mask, Origin, Part, TableSpec, VersionedTable
 
 # When the tables were exported, which is the jobs' default for "now", and when they write by default.
 EXPORT_TIME = "2026-11-01 00:00:00"
@@ -73,6 +73,7 @@ CONTACT_COLUMNS = ("c_name", "c_address", "c_phone", "c_email")
 
 # A freshly created customers table has no roles yet, and shorter names.
 NEW_CUSTOMER_COLUMNS = f"c_custkey bigint, {_CUSTOMER_VALUES}"
+CUSTOMER_COLUMNS = f"{NEW_CUSTOMER_COLUMNS}, c_role string"
 NEW_CUSTOMERS = replace(CUSTOMERS, max_lengths={**CUSTOMER_TEXT_LENGTHS, "c_name": 25}).without("c_role")
 
 # The column that says who wrote a customer version, and the restricted login that jobs act as by default.
@@ -148,4 +149,5 @@ def _pair(spark: SparkSession, data_dir: str, name: str, spec: TableSpec, curren
     store = Store.open(spark, f"{data_dir}/{name}")
     if holds_table(store):
         return read_table(store)
-    return VersionedTable.of(spec, input_part(spark, data_dir, current), input_part(spark, data_dir, history))
+    exported = VersionedTable.of(spec, input_part(spark, data_dir, current), input_part(spark, data_dir, history))
+    return replace(exported, origin=Origin(store.path, store.version))

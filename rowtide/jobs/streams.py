@@ -11,17 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import all_labels
-from rowtide.jobs.datasets import (
-    CUSTOMER_FEED,
-    LOCK_SESSION,
-    SCHEMAS,
-    STATUS,
-    STEP_FEED,
-    customers,
-    production,
-    read_input,
-)
+from rowtide.jobs.datasets import CUSTOMER_FEED, LOCK_SESSION, SCHEMAS, STEP_FEED, customers, production, read_input
 from rowtide.jobs.results import listing, output_path, resume, with_text_times
 from rowtide.operators import scans
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON
@@ -37,6 +27,7 @@ from rowtide.streaming.runner import read_inbox, redeliver, start
 from rowtide.table import VersionedTable, union_all
 
 REPLAY_BATCHES = 3
+POLL_SECONDS = 0.05
 LOG_POSITIONS = {"customer_feed": "change_id", "production_steps": "step_id", "event_captures": "capture_id"}
 
 
@@ -108,21 +99,14 @@ def stream_step_throughput(
     data_dir: str,
     *,
     slot_minutes: int = 5,
-    lateness: str | None = None,
     inbox: str | None = None,
     batches: int = REPLAY_BATCHES,
     output: str | None = None,
 ) -> DataFrame:
-    """Monitors the line's update rate per worker in slots of event time, which late steps correct.
-
-    Steps may be any amount late, unless `lateness`, such as "2 hours", bounds that to keep less state.
-    """
+    """Monitors the line's update rate per worker in slots of event time, which steps correct however late they are."""
     monitor, path = Throughput("step_id", "stepped_at", "worker", slot_minutes), output_path(spark, output)
     for stream in _arrivals(spark, data_dir, "production_steps", inbox, batches, path):
-        if lateness is None:
-            start(stream, path, monitor).awaitTermination()
-        else:
-            start(monitor.within(stream, lateness), path, monitor.replace_slots).awaitTermination()
+        start(stream, path, monitor).awaitTermination()
     return monitor.read(Store.open(spark, path)).selectExpr(
         "slot_start", "worker", "row_count AS step_count", "first_time AS first_step", "last_time AS last_step"
     )
@@ -158,21 +142,23 @@ def reads_during_updates(
 ) -> DataFrame:
     """Serves time reads of the production line while the stream of steps keeps updating it.
 
-    While each batch is being applied, and once more at the end, a reader runs five scans on the last
-    commit. One row per commit and scan says how far the feed had been applied and sums up what the
-    reader saw: always the exact result of that prefix of the feed, and never part of a batch.
+    A reader keeps opening the store beside the running writer, and runs the time scans on each new commit
+    that it finds. Every row that it read comes with the `commit` and how far the feed had been applied by
+    then. A read is always the exact result of that prefix of the feed, and never holds part of a batch.
     """
     path = resume(spark, output, lambda: production(spark, data_dir)).path
-    served = []
+    served = {}
     for stream in _arrivals(spark, data_dir, "production_steps", inbox, batches, path):
-        committed = Store.open(spark, path)
-        writer = maintain(stream, path, STEP_FEED)
+        writer, finished = maintain(stream, path, STEP_FEED), False
         try:
-            served.append(materialize(_read_summary(committed, first, last)))
-            writer.awaitTermination()
+            while not finished:
+                finished = writer.awaitTermination(POLL_SECONDS)
+                store = Store.open(spark, path)
+                if store.version not in served:
+                    served[store.version] = materialize(_time_reads(store, first, last))
         finally:
             writer.stop()
-    return union_all([*served, _read_summary(Store.open(spark, path), first, last)])
+    return with_text_times(union_all(served.values()))
 
 
 def _arrivals(
@@ -189,22 +175,7 @@ def _open_versions(table: VersionedTable) -> VersionedTable:
     return VersionedTable.of(table.spec, table.live)
 
 
-def _read_summary(store: Store, first: str, last: str) -> DataFrame:
-    table = read_table(store)
-    satisfied = all_labels(
-        [
-            (scans.is_valid_at(table.spec, first), "as_of_first"),
-            (scans.is_valid_at(table.spec, last), "as_of_last"),
-            (scans.is_from_to(table.spec, first, last), "from_to"),
-            (scans.is_contained_in(table.spec, first, last), "contained_in"),
-        ]
-    )
-    in_range = scans.between(table, first, last, *table.columns).withColumn("scan", F.explode(satisfied))
-    versions = in_range.unionByName(table.current.withColumn("scan", F.lit("current")))
-    summary = versions.groupBy("scan").agg(
-        F.count("*").alias("version_count"),
-        F.count_distinct("production_id").alias("item_count"),
-        F.sum(STATUS).alias("status_total"),
-    )
+def _time_reads(store: Store, first: str, last: str) -> DataFrame:
+    rows = scans.labelled(read_table(store), first, last, ("as_of", "from_to", "contained_in"))
     position = F.lit(applied_through(store, STEP_FEED)).cast("bigint")
-    return summary.select(F.lit(store.version).alias("commit"), position.alias("applied_through"), "*")
+    return rows.select(F.lit(store.version).alias("commit"), position.alias("applied_through"), "*")

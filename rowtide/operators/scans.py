@@ -8,16 +8,24 @@ are all columns that are not hidden. The `is_` functions give the scans' conditi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import all_labels
 from rowtide.functions.instants import OPEN_END, Instant, literal, to_datetime
+from rowtide.plans.checkpoints import materialize_counted
+from rowtide.plans.joins import join_lookup
 from rowtide.plans.layout import history_near
 from rowtide.table import CURRENT, HISTORY, SIDE, TableSpec, VersionedTable, union_labelled
 
+SCANS = ("all", "as_of", "from_to", "contained_in")
+# Up to this many chosen keys are handed to Parquet, which skips the pages without them.
+MAX_PUSHED_KEYS = 2_000
+
 
 def is_visible(spec: TableSpec) -> Column:
     """True for a version that was valid for any time at all."""
@@ -92,6 +100,37 @@ def lookup(table: VersionedTable, instant: Instant, key: Any = None) -> DataFram
     return rows
 
 
+def labelled(table: VersionedTable, first: Instant, last: Instant, names: Sequence[str] = SCANS) -> DataFrame:
+    """Each version once for every named `scan` that it satisfies, in one pass. 'as_of' looks at `first`."""
+    spec = table.spec
+    conditions = {
+        "all": F.lit(True),
+        "as_of": is_valid_at(spec, first),
+        "from_to": is_from_to(spec, first, last),
+        "contained_in": is_contained_in(spec, first, last),
+    }
+    if not names or not conditions.keys() >= set(names):
+        raise ValueError(f"scans must be among {', '.join(SCANS)}, not {', '.join(names)}")
+    versions = _versions(table) if "all" in names else _versions(table, *sorted(map(to_datetime, (first, last))))
+    return versions.select(F.explode(all_labels((conditions[name], name) for name in names)).alias("scan"), "*")
+
+
+def of_keys(table: VersionedTable, keys: DataFrame) -> VersionedTable:
+    """A read-only view of the keys that `keys` names, however often, ready for any time scan."""
+    names = list(table.spec.keys)
+    chosen, count = materialize_counted(keys.select(names).dropna().distinct())
+    possible = F.lit(True)
+    if count <= MAX_PUSHED_KEYS:
+        leading = chosen.schema[0]
+        spelled = chosen.select(F.col(leading.name).cast("string")).collect()
+        possible = F.col(leading.name).isin([F.lit(text).cast(leading.dataType) for (text,) in spelled])
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.where(possible), chosen, names, "left_semi").select(rows.columns)
+
+    return replace(table.rewritten(narrowed), read_only=True)
+
+
 def _versions(
     table: VersionedTable, first: datetime | None = None, last: datetime | None = None, *, live: bool = True
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from rowtide.errors import SchemaError
+from rowtide.functions.columns import quoted
 from rowtide.operators import scans
-from rowtide.table import VersionedTable
+from rowtide.plans.layout import may_overlap, with_layout_columns
+from rowtide.table import VersionedTable, union_all
 
 
 def register_live_view(table: VersionedTable, name: str) -> None:
@@ -17,16 +19,19 @@ def register_views(table: VersionedTable, name: str) -> None:
 
     Views: `name` (live rows), `name_history` (stored past rows) and `name_all` (visible versions).
     Table functions: `name_as_of(instant)`, and `name_from_to`, `name_between` and `name_contained_in`,
-    which take two instants. Hidden periods show only in `name_history` and `name_all`.
+    which take two instants. Hidden periods show only in `name_history` and `name_all`. The functions
+    skip history as the scans do, by way of a further view, `name_laid_out`.
     """
     if not name.isidentifier():
         raise SchemaError(f"{name!r} is not a plain SQL name")
     register_live_view(table, name)
     scans.history(table, *table.columns).createOrReplaceTempView(f"{name}_history")
     scans.all_versions(table, *table.columns).createOrReplaceTempView(f"{name}_all")
+    stored = union_all(map(with_layout_columns, [table.current, *(part.rows for part in table.past)]))
+    stored.where(scans.is_visible(table.spec)).createOrReplaceTempView(f"{name}_laid_out")
 
-    start, end = map(_quoted, table.spec.period)
-    shown = ", ".join(map(_quoted, table.data_columns if table.spec.period_hidden else table.columns))
+    start, end = map(quoted, table.spec.period)
+    shown = ", ".join(map(quoted, table.data_columns if table.spec.period_hidden else table.columns))
     instant, span = "_instant TIMESTAMP_NTZ", "_first TIMESTAMP_NTZ, _last TIMESTAMP_NTZ"
     functions = {
         "as_of": (instant, f"{start} <= _instant AND {end} > _instant"),
@@ -35,11 +40,8 @@ def register_views(table: VersionedTable, name: str) -> None:
         "contained_in": (span, f"{start} >= _first AND {end} <= _last"),
     }
     for scan, (parameters, condition) in functions.items():
+        near = may_overlap("_instant", "_instant") if parameters == instant else may_overlap("_first", "_last")
         table.spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_{scan}({parameters}) RETURNS TABLE "
-            f"RETURN SELECT {shown} FROM {name}_all WHERE {condition}"
+            f"RETURN SELECT {shown} FROM {name}_laid_out WHERE {near} AND {condition}"
         )
-
-
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"

@@ -1,57 +1,94 @@
-"""A layout for stored history that lets reads by time or by key skip most files.
+"""Laying stored history out so that reads by time or by key skip most of it.
 
-Folders are divided by the month in which a version ends, so a read skips everything that ended
-earlier. They are divided again by whether the version began in an earlier month, so a read also skips
-the later months, except for their few long-lived versions. Inside a folder, rows are sorted by key,
-end and start, so Parquet's statistics skip other keys.
+Spark skips nothing by the statistics of `timestamp_ntz` columns, so all saved history also holds its period
+in whole minutes. A write sorts each of its files by the day on which a version ends, and then by key, with
+the versions that began on an earlier day apart. That takes no shuffle, and a read skips the pages that
+ended before it and, but for those few long-lived versions, the pages that began after it.
+
+`clustered` goes further, and merges many small appends as well. Folders are divided by the month in which a
+version ends and by whether it began in an earlier month, so a read does not even open the other files.
+A file covers a range of days, or a range of one day's keys, and is sorted by key, end and start.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from operator import eq, gt, lt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import Folder
-from rowtide.functions.columns import holds
+from rowtide.functions.columns import holds, quoted
 from rowtide.functions.instants import literal, month_number
-from rowtide.table import Part, TableSpec, VersionedTable, union_all
+from rowtide.table import END_MINUTE, MINUTE_COLUMNS, START_MINUTE, Part, TableSpec, VersionedTable, union_all
 
 END_MONTH = "period_end_month"
 SPANS_MONTHS = "period_spans_months"
 FOLDER_COLUMNS = (END_MONTH, SPANS_MONTHS)
 
+# For rows that lack a column of the layout, the value with which no read skips them.
+_UNKNOWN = {END_MONTH: 999912, SPANS_MONTHS: True, START_MINUTE: -(2**62), END_MINUTE: 2**62}
+
+
+def arranged(history: Iterable[Part], spec: TableSpec) -> tuple[Part, ...]:
+    """The parts of a history as they are to be saved. Those that are saved or in folders stay as they are."""
+    needed = {name.lower() for name in (*spec.keys, *spec.period)}
+
+    def is_loose(part: Part) -> bool:
+        return not (part.saved or part.partition_by) and needed <= set(map(str.lower, part.rows.columns))
+
+    return tuple(Part(in_time_order(part.rows, spec)) if is_loose(part) else part for part in history)
+
+
+def in_time_order(rows: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
+    """The rows with their period in minutes, and each task's rows in the order of an append."""
+    return _with_minutes(rows, spec).sortWithinPartitions(*leading, *_days(spec), *spec.keys, spec.end, spec.start)
 
-def clustered(table: VersionedTable) -> VersionedTable:
-    """The same rows, arranged so that saving them writes this layout and merges all appended history."""
-    current = _sorted_by(table.current, table.spec.keys)
-    return VersionedTable.of(table.spec, current, clustered_history(table.history, table.spec))
 
+def clustered(table: VersionedTable) -> VersionedTable:
+    """The same rows, arranged so that saving them writes history in folders and the live rows by key.
 
-def clustered_history(history: DataFrame, spec: TableSpec) -> Part:
-    end_month = month_number(spec.end)
-    rows = history.withColumns({END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month})
-    return Part(_sorted_by(rows, (*FOLDER_COLUMNS, *spec.keys, spec.end, spec.start)), partition_by=FOLDER_COLUMNS)
+    Ranges cover the whole sort order, so a hot key or month spreads over as many files as it needs.
+    """
+    spec, end_month = table.spec, month_number(table.spec.end)
+    folders = {END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month}
+    order = (*spec.keys, spec.end, spec.start)
+    history = (
+        _with_minutes(table.history, spec)
+        .withColumns(folders)
+        .repartitionByRange(*FOLDER_COLUMNS, *_days(spec), *order)
+        .sortWithinPartitions(*FOLDER_COLUMNS, *order)
+    )
+    current = table.current.repartitionByRange(*spec.keys).sortWithinPartitions(*spec.keys)
+    return table.refilled(current, Part(history, partition_by=FOLDER_COLUMNS))
+
+
+def with_layout_columns(rows: DataFrame) -> DataFrame:
+    """Stored rows with every column that `may_overlap` tests."""
+    return rows.withColumns({name: F.lit(value) for name, value in _UNKNOWN.items() if name not in rows.columns})
+
+
+def may_overlap(first: str | None, last: str | None) -> str:
+    """SQL that holds for every version ending from `first` on and starting up to `last`, which are SQL as well."""
+    conditions = ["true"]
+    if first is not None:
+        conditions += [f"{END_MONTH} >= {_month(first)}", f"{END_MINUTE} >= {_minute(first)}"]
+    if last is not None:
+        conditions += [f"({SPANS_MONTHS} OR {END_MONTH} <= {_month(last)})", f"{START_MINUTE} <= {_minute(last)}"]
+    return " AND ".join(conditions)
 
 
 def history_near(table: VersionedTable, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
-    """History without the folders that hold no version ending from `first` on and starting up to `last`."""
+    """History without the folders and pages that hold no version ending from `first` on and starting up to `last`."""
+    condition = may_overlap(*(bound and f"TIMESTAMP_NTZ '{bound}'" for bound in (first, last)))
 
-    def pruned(part: Part) -> DataFrame:
-        rows = part.rows
-        if part.partition_by != FOLDER_COLUMNS:
-            return rows
-        if first is not None:
-            rows = rows.where(F.col(END_MONTH) >= month_number(literal(first)))
-        if last is not None:
-            rows = rows.where(F.col(SPANS_MONTHS) | (F.col(END_MONTH) <= month_number(literal(last))))
-        return rows.drop(*FOLDER_COLUMNS)
+    def pruned(rows: DataFrame) -> DataFrame:
+        return with_layout_columns(rows).where(condition).drop(*_UNKNOWN) if END_MINUTE in rows.columns else rows
 
-    return union_all(map(pruned, table.past))
+    return union_all(pruned(part.rows) for part in table.past)
 
 
 def split_at_end(part: Part, spec: TableSpec, cutoff: datetime) -> tuple[list[Part], list[Part]]:
@@ -84,6 +121,20 @@ def _month_folders(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[
                 yield folder, int(month) if month.isdigit() else math.inf
 
 
-def _sorted_by(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Ranges cover the whole sort order, so a hot key or month spreads over as many files as it needs."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _days(spec: TableSpec) -> tuple[Column, Column]:
+    """Whether a version began on an earlier day than it ended, and the day on which it ended."""
+    start_day, end_day = (F.col(bound).cast("date") for bound in spec.period)
+    return start_day < end_day, end_day
+
+
+def _with_minutes(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    minutes = (F.expr(_minute(quoted(bound))) for bound in spec.period)
+    return rows.drop(*MINUTE_COLUMNS).withColumns(dict(zip(MINUTE_COLUMNS, minutes, strict=True)))
+
+
+def _minute(time: str) -> str:
+    return f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT) DIV 60"
+
+
+def _month(time: str) -> str:
+    return f"year(CAST({time} AS DATE)) * 100 + month(CAST({time} AS DATE))"

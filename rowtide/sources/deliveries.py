@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.files import Folder
 from rowtide.operators.repair import import_history
+from rowtide.plans.checkpoints import materialize
 from rowtide.sources.store import Store
 from rowtide.sources.tables import read_table, save_table
 
@@ -56,11 +57,12 @@ def import_delivery(store: Store, folder: str) -> Store:
     """
     table = read_table(store)
     table.require_versioning(False, "import history")
-    delivery, imported = Folder(store.spark, folder).location, store.properties.get(_IMPORTED) or []
-    if delivery in imported:
+    location = Folder(store.spark, folder).location
+    delivery = F.lit(location).alias("delivery")
+    if _IMPORTED in store and not store.read(_IMPORTED).where(F.col("delivery") == location).isEmpty():
         return store
 
-    records = read_delivery(store.spark, delivery, table.history.schema)
+    records = materialize(read_delivery(store.spark, location, table.history.schema))
     table, refused = import_history(table, records, flaw=F.when(F.col(RECORD).isNotNull(), UNPARSABLE))
-    quarantined = refused.withColumn("delivery", F.lit(delivery))
-    return save_table(table, store, append={QUARANTINE: quarantined}, properties={_IMPORTED: [*imported, delivery]})
+    noted = {QUARANTINE: refused.select("*", delivery), _IMPORTED: store.spark.range(0, 1, 1, 1).select(delivery)}
+    return save_table(table, store, append=noted)

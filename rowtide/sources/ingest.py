@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,30 +22,25 @@ from rowtide.operators.feeds import (
     require_none_rejected,
 )
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import broadcast_if_small
+from rowtide.plans.layout import in_time_order
 from rowtide.plans.parallel import side_by_side
 from rowtide.sources.ledger import Ledger
 from rowtide.sources.store import Store
-from rowtide.sources.tables import (
-    DELETIONS_HORIZON,
-    RECENT_CHANGES,
-    RECENT_CURRENT,
-    RECENT_KEYS,
-    read_live,
-    read_table,
-    save_table,
-)
-from rowtide.table import CURRENT, HISTORY, Part, VersionedTable
+from rowtide.sources.tables import DELETIONS_HORIZON, read_live, read_table, save_table
+from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, Part, VersionedTable, union_labelled
 
-# The live rows are rewritten once the changes since the last rewrite reach this share of their number.
-REWRITE_SHARE = 0.2
+BATCH_REPORT = "batch_report"
 
 
-def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str] = ()) -> Store:
+def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str] = (), report: bool = False) -> Store:
     """Merges rows of a feed into the stored table, and appends those that it rejects to 'rejects'.
 
-    Their log positions are committed with them, so a rerun or a redelivery applies nothing twice. If
+    History is appended to, and of the live rows only the files that hold a key of the batch are written
+    again. The log positions are committed with them, so a rerun or a redelivery applies nothing twice. If
     the batches follow log order, the result does not depend on where they are divided. If a change is
-    rejected for one of the reasons in `fail_on`, nothing is written to the store.
+    rejected for one of the reasons in `fail_on`, nothing is written to the store. With `report`, a row
+    in 'batch_report' says what the batch did.
     """
     ledger, batch = Ledger(store, feed.position), feed.batch(rows)
     if ledger.may_have_seen(batch.first_position):
@@ -58,30 +53,42 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
         horizon, deletions = _deletions_horizon(store), store.read(DELETIONS) if DELETIONS in store else None
         if horizon is None or to_datetime(batch.earliest, table.spec.precision) < to_datetime(horizon):
             table = read_table(store)
+
+    keys, schema = list(table.spec.keys), table.current.schema
+    named = batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in keys))
+    named = broadcast_if_small(named.distinct(), batch.row_count)
+    touched, untouched = store.divide(CURRENT, lambda live: live.join(named, keys, "left_semi"))
+    table = replace(table, live=Part.union(touched))
     if fail_on:
         require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
 
-    def merge_into(target: VersionedTable) -> dict[str, Part]:
-        return _staged(feed.merge(target, batch, deletions), batch, ledger)
-
+    staged = _staged(feed.merge(table, batch, deletions), batch, ledger)
+    if report:
+        staged[BATCH_REPORT] = Part(_report(staged, ledger))
+    live, staged[table.spec.history_name] = staged.pop(CURRENT), staged.pop(HISTORY)
     progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon}
-    recent_changes = store.properties[RECENT_CHANGES] + batch.row_count
-    if recent_changes < store.read(CURRENT).count() * REWRITE_SHARE:
-        return _commit_small(store, table, batch, merge_into, {**progress, RECENT_CHANGES: recent_changes})
-    staged = merge_into(table)
-    history = (*store.parts(table.spec.history_name), staged.pop(HISTORY))
-    merged = VersionedTable(table.spec, staged.pop(CURRENT), history)
-    return save_table(merged, store, append=staged, properties=progress)
+    return store.commit(overwrite={CURRENT: [*untouched, live]}, append=staged, properties=progress)
 
 
 def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
     """Replaces the stored table by one built from the log alone. `ingest` can go on from there."""
-    ledger, batch = Ledger(store, feed.position), feed.batch(rows)
+    ledger, batch = Ledger(store.cleared(), feed.position), feed.batch(rows)
     staged = _staged(feed.rebuild(empty, batch), batch, ledger)
     table = VersionedTable.of(empty.spec, staged.pop(CURRENT), staged.pop(HISTORY))
     return save_table(table, store, overwrite=staged, properties=ledger.properties(batch.last_position))
 
 
+def stretches(log: DataFrame, position: str, count: int) -> Iterator[DataFrame]:
+    """A log in at most `count` consecutive stretches of about equal size. Copies of a row stay together."""
+    quantiles = [number / count for number in range(1, count)]
+    bounds = log.agg(F.percentile_approx(position, quantiles, 1_000)).first()[0] if quantiles else None
+    rest = log
+    for bound in sorted(set(bounds or [])):
+        yield rest.where(F.col(position) <= bound)
+        rest = log.where(F.col(position) > bound)
+    yield rest
+
+
 def applied_through(store: Store, feed: Feed) -> int | None:
     """The highest log position of the feed that the stored table has seen."""
     return Ledger(store, feed.position).highest
@@ -101,33 +108,26 @@ def _deletions_horizon(store: Store) -> str | None:
 
 def _staged(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, Part]:
     """Writes every destination of the merge, and the batch's log positions beside it."""
-    store = ledger.store
+    store, rows = ledger.store, in_time_order(merge.rows, merge.before.spec, DESTINATION)
+    columns = {**merge.columns, HISTORY: [*merge.columns[HISTORY], *MINUTE_COLUMNS]}
     written = side_by_side(
         store.spark,
         {
-            "merge": partial(store.stage_split, merge.rows, DESTINATION, merge.columns),
-            "positions": partial(store.stage_one, ledger.dataset, batch.rows.select(ledger.position)),
+            "merge": partial(store.stage_split, rows, DESTINATION, columns),
+            "positions": partial(store.stage_one, ledger.dataset, ledger.entries(batch.rows)),
         },
     )
     return {**written["merge"], ledger.dataset: written["positions"]}
 
 
-def _commit_small(
-    store: Store,
-    table: VersionedTable,
-    batch: Batch,
-    merge_into: Callable[[VersionedTable], dict[str, Part]],
-    properties: Mapping[str, Any],
-) -> Store:
-    """Merges a batch into just the live rows that it names, and rewrites only the recently changed ones."""
-    keys, schema = list(table.spec.keys), table.current.schema
-    named = batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in keys)).dropna().distinct()
-    # Once written, the keys have a known size, so Spark broadcasts them if they are few.
-    touched = store.stage_one(RECENT_KEYS, named)
-
-    staged = merge_into(table.advanced(table.current.join(touched.rows, keys, "left_semi").select(table.columns)))
-    recent, closed = [staged.pop(CURRENT)], staged.pop(HISTORY)
-    if RECENT_CURRENT in store:
-        recent.append(Part(store.read(RECENT_CURRENT).join(touched.rows, keys, "left_anti").select(table.columns)))
-    appended = {RECENT_KEYS: touched, table.spec.history_name: closed, **staged}
-    return store.commit(overwrite={RECENT_CURRENT: recent}, append=appended, properties=properties)
+def _report(staged: Mapping[str, Part], ledger: Ledger) -> DataFrame:
+    counted = {name: staged[name].rows.select(F.lit(1).alias("rows")) for name in (CURRENT, HISTORY, REJECTS)}
+    counted["changes"] = staged[ledger.dataset].rows.selectExpr("last - first + 1 AS rows")
+    totals = {name: F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("rows"))), F.lit(0)) for name in counted}
+    return union_labelled("kind", counted).agg(
+        F.lit(ledger.store.version + 1).alias("commit"),
+        (totals["changes"] - totals[REJECTS]).alias("changes_applied"),
+        totals[REJECTS].alias("changes_skipped"),
+        totals[CURRENT].alias("live_rows_written"),
+        totals[HISTORY].alias("history_rows_written"),
+    )

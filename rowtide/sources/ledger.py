@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.sources.store import Store
 
+# A range of positions never reaches across a multiple of two to this power, which bounds the work on each.
+_RANGE_BITS = 14
+
 
 @dataclass(frozen=True)
 class Ledger:
     """The values of a log's integer `position` column that a store has seen.
 
-    A writer appends a batch's positions to `dataset`, and sets `properties`, in the commit that applies
+    A writer appends a batch's `entries` to `dataset`, and sets `properties`, in the commit that applies
     the batch. A batch that lies wholly beyond the highest position seen needs no lookup at all.
     """
 
@@ -37,8 +40,20 @@ class Ledger:
         """The rows, with positions from `first` to `last`, that are new. Only that range of the ledger is read."""
         if not self.may_have_seen(first):
             return rows
-        nearby = self.store.read(self.dataset).select(self.position).where(F.col(self.position).between(first, last))
-        return rows.join(nearby, self.position, "left_anti").select(rows.columns)
+        nearby = self.store.read(self.dataset).where((F.col("last") >= first) & (F.col("first") <= last))
+        seen = nearby.select(F.explode(F.sequence("first", "last")).alias(self.position))
+        return rows.join(seen.hint("merge"), self.position, "left_anti").select(rows.columns)
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """The positions of the rows, as ranges of consecutive ones from `first` to `last`."""
+        position = F.col(self.position).cast("bigint")
+        held = rows.groupBy(F.shiftright(position, _RANGE_BITS)).agg(F.collect_set(position).alias("held"))
+
+        def without_neighbour(step: int) -> Column:
+            return F.sort_array(F.array_except("held", F.transform("held", lambda value: value - step)))
+
+        bounds = held.select(without_neighbour(-1).alias("first"), without_neighbour(1).alias("last"))
+        return bounds.select(F.inline(F.arrays_zip("first", "last")))
 
     def properties(self, last: int | None) -> dict[str, int | None]:
         """The store's properties after a batch whose highest position is `last`."""

@@ -3,17 +3,15 @@
 A commit writes its rows to new folders and then publishes one numbered JSON file that lists the
 folders of every dataset. Readers follow the newest list, so they never see half a change and never
 wait for a writer, and a job that stops midway leaves only folders that nobody reads. Nothing is
-overwritten or deleted. A store is meant to have one writer at a time.
+overwritten or deleted. Of two writers that start from the same commit, the second is refused.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -22,17 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.errors import CommitConflictError, RowtideError
-from rowtide.files import Folder
+from rowtide.files import Folder, enclosing_paths, location_of
 from rowtide.plans.parallel import side_by_side
-from rowtide.table import Part, as_part, union_all
+from rowtide.table import MINUTE_COLUMNS, Part, as_part, union_all
 
 COMMITS = "_commits"
 DATA = "data"
 COMPRESSION = "zstd"
-
-# This many folders of a similar size are merged into one, unless they are large already.
-FOLDERS_PER_MERGE = 16
-SIZE_CLASS_BYTES = (2**20, 2**24, 2**28, 2**32)
+# A read skips whole pages, so smaller ones than Parquet's 20,000 rows let it skip more.
+PAGE_ROWS = 2_000
 
 Rows = DataFrame | Part | Sequence[Part]
 # Paths that share a schema and a partitioning, and are read in one scan.
@@ -69,14 +65,28 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A dataset's rows. Columns that only some appends had are null in the others."""
-        frames = (part.rows for part in self.parts(name))
+        frames = (part.rows.drop(*MINUTE_COLUMNS) for part in self.parts(name))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
+    def divide(self, name: str, matching: Callable[[DataFrame], DataFrame]) -> tuple[list[Part], list[Part]]:
+        """The files of a dataset in which `matching` finds a row, and the others, which a change can leave in place."""
+        parts = self.parts(name)
+        located = union_all(part.rows.withColumn("_file", F.col("_metadata.file_path")) for part in parts)
+        touched = {location_of(uri) for (uri,) in matching(located).select("_file").distinct().collect()}
+        affected = {path for file in touched for path in enclosing_paths(file)}
+        found, others = [], []
+        for part in parts:
+            opened = affected.intersection(part.paths)
+            files = {file for file in map(location_of, part.rows.inputFiles()) if opened & enclosing_paths(file)}
+            for side, paths in ((found, files & touched), (others, files.union(part.paths) - affected)):
+                side.append(Part.read(self.spark, part.rows.schema, sorted(paths), part.partition_by))
+        return found, others
+
     def stage(self, datasets: Mapping[str, Rows]) -> dict[str, tuple[Part, ...]]:
         """Writes, side by side, whatever is not in files yet. Readers see none of it until it is committed."""
         return side_by_side(self.spark, {name: partial(self._stage, name, rows) for name, rows in datasets.items()})
 
-    def stage_one(self, name: str, rows: DataFrame) -> Part:
+    def stage_one(self, name: str, rows: DataFrame | Part) -> Part:
         (part,) = self._stage(name, rows)
         return part
 
@@ -116,20 +126,23 @@ class Store:
             raise CommitConflictError(f"{self.path} has moved on from version {self.version}; reopen it and retry")
         return replace(self, version=self.version + 1, **state)
 
-    def merge_small_folders(self) -> Store:
-        """Keeps reads fast under many appends. Only folders of a similar size merge, so a row moves but a few times."""
-        arranged = {
-            name: [part for entry in entries for part in self._by_size_class(entry)]
-            for name, entries in self.datasets.items()
-            if any(len(entry["paths"]) >= FOLDERS_PER_MERGE for entry in entries)
+    def cleared(self) -> Store:
+        """This commit without its datasets and properties, so that the next one starts afresh."""
+        return replace(self, datasets={}, properties={})
+
+    def copy_to(self, path: str) -> Store:
+        """A new store with its own copy of this commit's rows, and so with nothing that was replaced or erased."""
+        target = Store.open(self.spark, path, version=0)
+        copies = {
+            name: [target.stage_one(name, replace(part, paths=None)) for part in self.parts(name)]
+            for name in self.datasets
         }
-        due = {name: parts for name, parts in arranged.items() if not all(part.saved for part in parts)}
-        return self.commit(overwrite=due) if due else self
+        return target.commit(overwrite=copies, properties=self.properties)
 
     def unused_paths(self) -> list[str]:
-        """The store's data folders that this commit does not read, for a retention policy to remove."""
+        """The store's data files and folders that this commit does not read, for a retention policy to remove."""
         used = {path for entries in self.datasets.values() for entry in entries for path in entry["paths"]}
-        partly_used = {path.rpartition("/")[0] for path in used}
+        partly_used = {folder for path in used for folder in enclosing_paths(path)} - used
 
         def unused_in(folder: str) -> Iterator[str]:
             for name in Folder(self.spark, f"{self.path}/{folder}").names():
@@ -141,17 +154,6 @@ class Store:
 
         return list(unused_in(DATA))
 
-    def _by_size_class(self, entry: Entry) -> Iterator[Part]:
-        """One part for each size class of the entry's folders, which is unsaved if it is due to be merged."""
-        classes = defaultdict(list)
-        for path in self._absolute(entry["paths"]):
-            classes[bisect(SIZE_CLASS_BYTES, _folder_size(self.spark, path))].append(path)
-        for size_class, paths in classes.items():
-            part = self._load({**entry, "paths": paths})
-            if len(paths) >= FOLDERS_PER_MERGE and size_class < len(SIZE_CLASS_BYTES):
-                part = Part(part.rows.hint("rebalance", *part.partition_by), partition_by=part.partition_by)
-            yield part
-
     def _stage(self, name: str, rows: Rows) -> tuple[Part, ...]:
         given = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows
         parts = [piece for part in given for piece in part.pieces or [part]]
@@ -165,7 +167,8 @@ class Store:
 
     def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         path = f"{self.path}/{DATA}/{label}-{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         return path
 
     def _entry(self, part: Part) -> Entry:
@@ -184,12 +187,6 @@ class Store:
         return [f"{self.path}/{path}" if path.startswith(f"{DATA}/") else path for path in paths]
 
 
-@lru_cache(maxsize=4096)
-def _folder_size(spark: SparkSession, path: str) -> int:
-    """A written folder never changes, so its size can be remembered."""
-    return Folder(spark, path).size()
-
-
 def _merged(entries: Iterable[Entry]) -> list[Entry]:
     by_shape: dict[str, Entry] = {}
     for entry in entries:

@@ -8,19 +8,16 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rowtide.errors import RowtideError
+from rowtide.errors import CommitConflictError, RowtideError
 from rowtide.operators.feeds import DELETIONS
+from rowtide.plans.layout import arranged
 from rowtide.sources.store import Rows, Store
-from rowtide.table import CURRENT, HISTORY, Part, TableSpec, VersionedTable
-
-# A small batch of changes does not rewrite the live rows. It adds its keys to the first of these
-# datasets, and the live rows of those keys are from then on the ones in the second.
-RECENT_KEYS = "recent_keys"
-RECENT_CURRENT = "recent_current"
-# The property that counts the changes applied in this way.
-RECENT_CHANGES = "recent_changes"
+from rowtide.table import CURRENT, HISTORY, Origin, Part, TableSpec, VersionedTable
+
 # The property that says from when on the dataset of deletions is complete. Other writes unset it.
 DELETIONS_HORIZON = "deletions_horizon"
+# The property with the number of the commit that created the table.
+CREATED = "created"
 
 _SPEC = "table"
 
@@ -43,12 +40,13 @@ def read_live(store: Store) -> VersionedTable:
     """The stored table with an empty history, which saves listing the files of a large one."""
     if not holds_table(store):
         raise RowtideError(f"{store.path} holds no versioned table")
-    spec = TableSpec.from_dict(store.properties[_SPEC])
-    live = Part.union(store.parts(CURRENT))
-    if RECENT_KEYS in store:
-        unchanged = live.rows.join(store.read(RECENT_KEYS), list(spec.keys), "left_anti").select(live.rows.columns)
-        live = Part(unchanged.unionByName(store.read(RECENT_CURRENT)))
-    return VersionedTable.of(spec, live)
+    table = VersionedTable.of(TableSpec.from_dict(store.properties[_SPEC]), Part.union(store.parts(CURRENT)))
+    return replace(table, origin=Origin(store.path, store.version))
+
+
+def descends_from(table: VersionedTable, store: Store) -> bool:
+    """Whether the table was read from this store, at whatever commit."""
+    return table.origin is not None and table.origin.path == store.path
 
 
 def save_table(
@@ -61,26 +59,34 @@ def save_table(
 ) -> Store:
     """Commits both sides, the spec, and any other datasets together.
 
+    A table that was read from this store is refused if another commit has come in between. Any other
+    table replaces the stored one with all that belongs to it, such as its rejects and its place in feeds.
     Rows that are in files already, such as all history from before an update, are linked and not copied.
     """
-    sides = {CURRENT: _live_part(table), table.spec.history_name: table.past}
+    if descends_from(table, store):
+        if table.origin.version != store.version:
+            raise CommitConflictError(f"{store.path} has moved on from version {table.origin.version}; read it again")
+    elif holds_table(store):
+        store = store.cleared()
+    sides = {CURRENT: _live_part(table), table.spec.history_name: arranged(table.past, table.spec)}
+    created = store.properties.get(CREATED, store.version + 1)
     return store.commit(
         overwrite={**sides, **(overwrite or {})},
         append=append,
         drop=_superseded_datasets(store, table.spec),
-        properties={_SPEC: table.spec.to_dict(), RECENT_CHANGES: 0, DELETIONS_HORIZON: None, **(properties or {})},
+        properties={_SPEC: table.spec.to_dict(), CREATED: created, DELETIONS_HORIZON: None, **(properties or {})},
     )
 
 
 def staged(table: VersionedTable, store: Store) -> VersionedTable:
     """The table written to the store but not committed, so that checks read the very files a commit would publish."""
-    parts = store.stage({CURRENT: _live_part(table), HISTORY: table.past})
-    return VersionedTable(table.spec, Part.union(parts[CURRENT]), parts[HISTORY])
+    parts = store.stage({CURRENT: _live_part(table), HISTORY: arranged(table.past, table.spec)})
+    return VersionedTable(table.spec, Part.union(parts[CURRENT]), parts[HISTORY], origin=table.origin)
 
 
 def drop_table(store: Store) -> Store:
     """Commits a state without any dataset. The files stay until they are removed; see `Store.unused_paths`."""
-    return store.commit(drop=store.datasets, properties=dict.fromkeys(store.properties))
+    return store.cleared().commit()
 
 
 def _live_part(table: VersionedTable) -> Part:
@@ -92,5 +98,4 @@ def _superseded_datasets(store: Store, spec: TableSpec) -> list[str]:
     if not holds_table(store):
         return []
     before = TableSpec.from_dict(store.properties[_SPEC])
-    by_old_key = [] if before.keys == spec.keys else [DELETIONS]
-    return [before.history_name, RECENT_KEYS, RECENT_CURRENT, *by_old_key]
+    return [before.history_name] if before.keys == spec.keys else [before.history_name, DELETIONS]

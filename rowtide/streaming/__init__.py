@@ -4,6 +4,4 @@ These jobs must honour a change however late it comes, so no watermark could eve
 They therefore keep it in Parquet datasets of a store and not in executor memory. A micro-batch is
 then an ordinary Spark job, whose hot keys are split like any other's, and whose results and state are
 committed together. Every batch function here gives the same store if it sees a batch twice.
-
-Where lateness is known to be bounded, `monitors.Throughput.within` uses a watermark instead.
 """

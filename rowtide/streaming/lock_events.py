@@ -20,7 +20,7 @@ COLUMNS = ("activity_id", "event_time", "event_name", *LOCK_COLUMNS, "object_id"
 class LockEventCollector:
     """Stores each lock event of a session once, however far apart its copies arrive.
 
-    Copies share their date, so a batch is compared only with the stored days that it spans.
+    Copies share their date, so a batch is compared only with the stored days on which it has events.
     Ill-formed documents go to 'quarantine'.
     """
 
@@ -31,8 +31,8 @@ class LockEventCollector:
         arrived = parsed.events.where(F.col("event_name").isin(ACQUIRED, RELEASED)).select(*COLUMNS)
         events, ill_formed = arrived.distinct(), parsed.ill_formed
         if EVENTS in store:
-            first, last = arrived.agg(F.min("event_time").cast("date"), F.max("event_time").cast("date")).first()
-            same_days = store.read(EVENTS).where(F.col(EVENT_DATE).between(first, last) | F.col(EVENT_DATE).isNull())
+            (days,) = arrived.agg(F.collect_set(F.col("event_time").cast("date").cast("string"))).first()
+            same_days = store.read(EVENTS).where(F.col(EVENT_DATE).isin(days) | F.col(EVENT_DATE).isNull())
             events = null_safe_join(events, same_days, COLUMNS, "left_anti")
             ill_formed = ill_formed.join(store.read(QUARANTINE), "capture_id", "left_anti")
         return store.commit(append={EVENTS: by_event_date(events), QUARANTINE: ill_formed})

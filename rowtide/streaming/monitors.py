@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, holds
-from rowtide.functions.instants import EPOCH, literal, micros_between, truncate
+from rowtide.functions.instants import truncate
 from rowtide.plans.checkpoints import materialize
-from rowtide.plans.joins import null_safe_join
 from rowtide.plans.ordered import OrderedGroups, max_before, sum_so_far
 from rowtide.sources.ledger import Ledger
 from rowtide.sources.store import Rows, Store
 from rowtide.table import Part
 
 THROUGHPUT = "throughput"
+SLOT_DATE = "slot_date"
 FRAGMENTS = "run_fragments"
 
 
@@ -25,7 +25,7 @@ FRAGMENTS = "run_fragments"
 class Throughput:
     """Keeps the `row_count`, `first_time` and `last_time` per `group` and slot of event time.
 
-    A late row corrects the slot that it belongs to. The result grows with time but not with volume.
+    A late row corrects the slot that it belongs to. Each day has a folder, and a batch rewrites only its own days.
     """
 
     position: str
@@ -35,37 +35,20 @@ class Throughput:
 
     def __call__(self, store: Store, batch: DataFrame) -> Store:
         def corrected(fresh: DataFrame) -> dict[str, Rows]:
-            tallies = _tallies(fresh, self.time, self._slot_start(self.time), self.group)
+            slot = truncate(self.time, "minute", self.slot_minutes).alias("slot_start")
+            tallies = _tallies(fresh, self.time, slot, self.group)
+            day, untouched = F.col("slot_start").cast("date"), []
             if THROUGHPUT in store:
-                tallies = tallies.unionByName(store.read(THROUGHPUT))
-            return {THROUGHPUT: _combined(tallies, "slot_start", self.group)}
+                (days,) = tallies.agg(F.collect_set(day.cast("string"))).first()
+                touched, untouched = store.divide(THROUGHPUT, lambda slots: slots.where(F.col(SLOT_DATE).isin(days)))
+                tallies = tallies.unionByName(Part.union(touched).rows.drop(SLOT_DATE))
+            slots = _combined(tallies, "slot_start", self.group).withColumn(SLOT_DATE, day)
+            return {THROUGHPUT: [*untouched, Part(slots, partition_by=(SLOT_DATE,))]}
 
         return _commit_unseen(store, batch.select(self.position, self.time, self.group), self.position, corrected)
 
-    def within(self, stream: DataFrame, lateness: str) -> DataFrame:
-        """The stream of changed slots, for `replace_slots`, where no row comes more than `lateness` late.
-
-        That bound lets Spark's own state store do the work and forget old rows. Later rows may be lost.
-        """
-        instant = F.timestamp_micros(micros_between(literal(EPOCH), self.time))
-        fresh = stream.withColumn("_instant", instant).withWatermark("_instant", lateness)
-        slot = F.window("_instant", f"{self.slot_minutes} minutes")
-        tallies = _tallies(fresh.dropDuplicatesWithinWatermark([self.position]), self.time, "_instant", self.group)
-        slots = _combined(tallies, slot, self.group).drop("window")
-        return slots.select(self._slot_start("first_time"), "*")
-
-    def replace_slots(self, store: Store, changed: DataFrame) -> Store:
-        changed = materialize(changed)
-        if THROUGHPUT in store:
-            others = null_safe_join(store.read(THROUGHPUT), changed, ["slot_start", self.group], "left_anti")
-            changed = changed.unionByName(others)
-        return store.commit(overwrite={THROUGHPUT: changed.hint("rebalance")})
-
     def read(self, store: Store) -> DataFrame:
-        return store.read(THROUGHPUT)
-
-    def _slot_start(self, time: str) -> Column:
-        return truncate(time, "minute", self.slot_minutes).alias("slot_start")
+        return store.read(THROUGHPUT).drop(SLOT_DATE)
 
 
 @dataclass(frozen=True)
@@ -108,9 +91,9 @@ def _commit_unseen(
     """Commits the datasets that `results` makes of the batch's new rows, and notes those rows as seen."""
     ledger = Ledger(store, position)
     first, last = batch.agg(F.min(position), F.max(position)).first()
-    fresh = store.stage_one(ledger.dataset, ledger.unseen(batch.distinct(), first, last))
+    fresh = materialize(ledger.unseen(batch.distinct(), first, last))
     return store.commit(
-        overwrite=results(fresh.rows), append={ledger.dataset: fresh}, properties=ledger.properties(last)
+        overwrite=results(fresh), append={ledger.dataset: ledger.entries(fresh)}, properties=ledger.properties(last)
     )
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.plans.checkpoints import checkpoint_scope
+from rowtide.sources.ingest import stretches
 from rowtide.sources.store import Store
+from rowtide.sources.tables import CREATED
 
 BatchFunction = Callable[[Store, DataFrame], Store]
 
@@ -24,16 +25,17 @@ def start(stream: DataFrame, path: str, apply: BatchFunction, *, interval: str |
     """Applies each micro-batch to the store at `path`, which also keeps the stream's offsets.
 
     With an `interval`, such as "1 minute", the query runs until it is stopped. Without one it ends
-    when it has caught up.
+    when it has caught up. A table that is created anew reads the stream from its start.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with checkpoint_scope(batch.sparkSession):
-            apply(Store.open(batch.sparkSession, path), batch).merge_small_folders()
+            apply(Store.open(batch.sparkSession, path), batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{path}/_offsets")
+    created = Store.open(stream.sparkSession, path).properties.get(CREATED, 0)
+    return writer.start(checkpointLocation=f"{path}/_offsets/{created}")
 
 
 def redeliver(log: DataFrame, position: str, inbox: str, deliveries: int) -> Iterator[DataFrame]:
@@ -41,11 +43,6 @@ def redeliver(log: DataFrame, position: str, inbox: str, deliveries: int) -> Ite
 
     The stretches follow the order of `position`. After each, the stream over the inbox is yielded.
     """
-    quantiles = [number / deliveries for number in range(1, deliveries)]
-    bounds = log.agg(F.percentile_approx(position, quantiles, 1_000)).first()[0] if quantiles else None
-    rest = log
-    for bound in [*sorted(set(bounds or [])), None]:
-        due = F.lit(True) if bound is None else F.col(position) <= bound
-        rest.where(due).write.mode("append").parquet(inbox)
-        rest = rest.where(~due)
+    for stretch in stretches(log, position, deliveries):
+        stretch.write.mode("append").parquet(inbox)
         yield read_inbox(log.sparkSession, inbox, log.schema)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from os.path import commonprefix
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ BOTH = "both"
 
 Sides = Literal["current", "history", "both"]
 
+# Saved history repeats its period in these columns, on which Parquet can skip; see `plans.layout`.
+START_MINUTE = "period_start_minute"
+END_MINUTE = "period_end_minute"
+MINUTE_COLUMNS = (START_MINUTE, END_MINUTE)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
@@ -136,12 +141,14 @@ class Part:
     def read(
         cls, spark: SparkSession, schema: StructType, paths: Sequence[str], partition_by: Sequence[str] = ()
     ) -> Part:
-        """One scan of Parquet paths. They may be several partitioned folders, or single partitions of such."""
+        """One scan of Parquet paths. They may be several partitioned folders, or partitions or files of such."""
         reader = spark.read.schema(schema)
         if not (partition_by and paths):
             return cls(reader.parquet(*paths), tuple(paths), tuple(partition_by))
-        if any(f"/{partition_by[0]}=" in path for path in paths):
-            reader = reader.option("basePath", commonprefix(list(paths)).rpartition("/")[0] + "/")
+        marker = f"/{partition_by[0]}="
+        if any(marker in path for path in paths):
+            folders = [path.partition(marker)[0] + "/" for path in paths]
+            reader = reader.option("basePath", commonprefix(folders).rpartition("/")[0] + "/")
         rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         return cls(rows.select(schema.names), tuple(paths), tuple(partition_by))
 
@@ -155,6 +162,13 @@ class Part:
         return self.paths is not None
 
 
+class Origin(NamedTuple):
+    """A commit of a store."""
+
+    path: str
+    version: int
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """An immutable pair of lazy datasets. Every operator returns a new one.
@@ -162,6 +176,7 @@ class VersionedTable:
     Attributes:
         marks: Working columns of the live rows that statements may test. They are never stored.
         read_only: Set on masked or filtered views, which must not be written back.
+        origin: The commit that the table was read from. Saving it there fails if that is no longer the newest.
     """
 
     spec: TableSpec
@@ -169,6 +184,7 @@ class VersionedTable:
     past: tuple[Part, ...]
     marks: tuple[str, ...] = ()
     read_only: bool = False
+    origin: Origin | None = None
 
     @classmethod
     def of(cls, spec: TableSpec, current: DataFrame | Part, history: DataFrame | Part | None = None) -> VersionedTable:
@@ -186,7 +202,7 @@ class VersionedTable:
 
     @property
     def history(self) -> DataFrame:
-        return union_all(part.rows.drop(*part.partition_by) if part.partition_by else part.rows for part in self.past)
+        return union_all(part.rows.drop(*part.partition_by, *MINUTE_COLUMNS) for part in self.past)
 
     @property
     def columns(self) -> list[str]:
@@ -216,6 +232,10 @@ class VersionedTable:
     def with_spec(self, spec: TableSpec | None = None, **changes: Any) -> VersionedTable:
         return replace(self, spec=replace(spec or self.spec, **changes))
 
+    def refilled(self, current: DataFrame | Part, history: DataFrame | Part | None = None) -> VersionedTable:
+        """The same table with other rows on both sides."""
+        return replace(self.of(self.spec, current, history), read_only=self.read_only, origin=self.origin)
+
     def advanced(self, live: DataFrame, closed: DataFrame | None = None) -> VersionedTable:
         """The table after a write that left the rows `live` and moved the rows `closed` to history."""
         past = self.past if closed is None else (*self.past, Part(closed.select(self.columns)))

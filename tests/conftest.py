@@ -11,7 +11,7 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """The zone has daylight saving and is not UTC, so any dependence on it shows."""
     session = build_session(
         "local[*]",
@@ -19,6 +19,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Tiny inputs gain nothing from many tasks or from the slower, optimising JIT compiler.
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -100,7 +100,10 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def rows_scanned(rows: DataFrame) -> int:
-    """How many rows the Parquet scans of a plan without shuffles produce before any filter."""
-    rows.collect()
+    """How many rows the Parquet scans of a plan produce before any filter."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(position).metrics().apply("numOutputRows").value() for position in range(leaves.size()))
+    scans = [leaves.apply(position) for position in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan"))

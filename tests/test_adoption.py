@@ -8,6 +8,7 @@ from rowtide.errors import ConstraintError, RowtideError, SchemaError, Versionin
 from rowtide.jobs import migration, setup
 from rowtide.operators import adoption, consistency, repair, scans, writes
 from rowtide.sources.tables import holds_table
+from rowtide.table import MINUTE_COLUMNS
 from tests.support import ACCOUNT_COLUMNS, ACCOUNTS, END, PERIOD, bag, frame, in_ticks, stored, tick, versioned
 
 UNVERSIONED = TableSpec(keys=("id",), versioning=False)
@@ -144,7 +145,8 @@ def test_the_workbench_is_created_filled_replaced_and_removed(spark, odd_data_di
 
     store = Store.open(spark, str(tmp_path))
     assert loaded.total() + store.read("quarantine").count() == 80
-    assert spark.read.parquet(*store.read("history").inputFiles()).schema == store.read("current").schema
+    in_files = spark.read.parquet(*store.read("history").inputFiles()).drop(*MINUTE_COLUMNS)
+    assert in_files.schema == store.read("history").schema == store.read("current").schema
     run(create=False, remove=True)
     assert not holds_table(Store.open(spark, str(tmp_path)))
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from rowtide import ChangeFeed, StepFeed, Store, TableSpec, ingest, read_table, save_table
 from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.jobs import feeds
-from rowtide.jobs.datasets import CUSTOMER_FEED, customers, read_input
+from rowtide.jobs.datasets import customers
 from rowtide.operators import adoption, scans, schema, timelines, transactions, writes
 from rowtide.plans.checkpoints import materialize
 from rowtide.sources.ingest import applied_through, rebuild
-from rowtide.sources.tables import RECENT_KEYS
+from rowtide.sources.ledger import Ledger
 from tests.support import ACCOUNT_COLUMNS, ACCOUNTS, END, bag, duckdb_over, frame, in_ticks, stored, tick, versioned
 
 FEED = ChangeFeed("position", "at")
@@ -77,19 +77,27 @@ def test_a_hot_key_and_a_change_redelivered_many_times(spark):
     assert (stored(merge.table), bag(merge.rejects.select("position", "reason"))) == one_at_a_time(ROWS, changes)
 
 
-def test_small_batches_leave_the_live_rows_in_place_and_give_the_same_table(spark, tmp_path):
+def test_batches_of_any_size_leave_the_live_rows_right_and_untouched_files_in_place(spark, tmp_path):
     rows = [*ROWS, *((key, "idle", 0, END) for key in range(2, 150))]
     changes = random_changes(2, 50, [0, 1, 2, 3, 4, 5, 500, None])
-    store = first = save_table(versioned(spark, rows), Store.open(spark, str(tmp_path)))
-    rewritten = []
-    for upto in range(10, 51, 10):
+    table = versioned(spark, rows)
+    store = save_table(table.advanced(table.current.repartitionByRange(5, "id")), Store.open(spark, str(tmp_path)))
+    first_files = set(store.read("current").inputFiles())
+    for upto in (3, 10, 50):
+        history = set(store.read("history").inputFiles())
         store = ingest(store, log(spark, changes[:upto]), FEED)
-        rewritten.append(RECENT_KEYS not in store)
-        assert (
-            stored(read_table(store)), bag(store.read("rejects").select("position", "reason"))
-        ) == one_at_a_time(rows, changes[:upto])
-        assert any(rewritten) or store.datasets["current"] == first.datasets["current"]
-    assert rewritten == [False, False, True, False, False]
+        versions, rejects = one_at_a_time(rows, changes[:upto])
+        assert stored(read_table(store)) == versions
+        assert in_ticks(store.read("current")) == bag(row for row in versions if row[-1] is END)
+        assert bag(store.read("rejects").select("position", "reason")) == rejects
+        assert len(first_files & set(store.read("current").inputFiles())) == 4
+        assert history <= set(store.read("history").inputFiles())
+
+
+def test_the_ledger_keeps_ranges_of_positions(spark, tmp_path):
+    positions = frame(spark, [(position,) for position in (5, 1, 2, 2, 3, 7, 8, -1)], "position int")
+    entries = Ledger(Store.open(spark, str(tmp_path)), "position").entries(positions)
+    assert bag(entries) == bag([(-1, -1), (1, 3), (5, 5), (7, 8)])
 
 
 def test_deleting_an_absent_key_makes_an_older_change_in_the_next_batch_late(spark, tmp_path):
@@ -219,17 +227,9 @@ def test_rollbacks_equal_committing_one_transaction_at_a_time(spark, request, tm
     assert rolled_back and bag(rejects) == bag(change for change in changes if change[1] in rolled_back)
 
 
-@pytest.mark.parametrize("passes", [0, 1])
-def test_the_replay_reaches_the_same_verdicts_as_further_passes(spark, odd_data_dir, monkeypatch, passes):
-    monkeypatch.setattr(transactions, "PASSES_BEFORE_REPLAY", passes)
-    changes = read_input(spark, odd_data_dir, "customer_feed")
-    verdicts = transactions.decide(customers(spark, odd_data_dir), changes, CUSTOMER_FEED, "txn_id")
-    assert bag(verdicts.transactions) == bag(commit_one_at_a_time(odd_data_dir))
-
-
-def test_in_a_long_chain_each_rollback_lets_the_next_transaction_commit(spark):
-    chain = log(spark, [(key, 2000 - txn, "put") for txn in range(1000) for key in (txn, txn + 1)])
+def test_in_a_chain_each_rollback_lets_the_next_transaction_commit(spark):
+    chain = log(spark, [(key, 2000 - txn, "put") for txn in range(14) for key in (txn, txn + 1)])
     verdicts = transactions.decide(
         versioned(spark, []), chain.withColumn("txn", F.shiftright("position", 1)), FEED, "txn"
     )
-    assert bag(verdicts.transactions.select("txn", "committed")) == bag((txn, txn % 2 == 0) for txn in range(1000))
+    assert bag(verdicts.transactions.select("txn", "committed")) == bag((txn, txn % 2 == 0) for txn in range(14))

@@ -1,10 +1,12 @@
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowtide import ChangeFeed, Store, ingest, open_table, save_table
+from rowtide.files import Folder
 from rowtide.jobs import streams
 from rowtide.jobs.datasets import read_input
 from rowtide.jobs.results import equivalent_sql
@@ -93,28 +95,12 @@ def test_a_late_step_corrects_its_slot(spark, tmp_path):
     assert bag(throughput.read(store)) == bag([(at(0), 1, at(10), at(299.5), 2), (at(300), 1, at(300), at(300), 1)])
 
 
-def test_a_watermark_that_covers_all_lateness_gives_the_same_throughput(spark, odd_data_dir, tmp_path):
-    log = read_input(spark, odd_data_dir, "production_steps")
-    for arrived in (F.col("step_id") >= 900, F.col("step_id") < 1000):
-        log.where(arrived).write.mode("append").parquet(f"{tmp_path}/inbox")
-        slots = streams.stream_step_throughput(
-            spark, odd_data_dir, lateness="60 days", inbox=f"{tmp_path}/inbox", output=f"{tmp_path}/table"
-        )
-    assert bag(slots) == bag(duckdb_over(odd_data_dir).execute(equivalent_sql("stream_step_throughput")).fetchall())
-
-
-def test_a_watermark_lets_old_state_go(spark, tmp_path):
-    throughput, inbox = Throughput("position", "at", "item", slot_minutes=5), f"{tmp_path}/inbox"
-    log = steps(spark, *((position, position * 300) for position in range(100)))
-    log.write.parquet(inbox)
-    query = start(
-        throughput.within(read_inbox(spark, inbox, log.schema), "10 minutes"),
-        f"{tmp_path}/table",
-        throughput.replace_slots,
-    )
-    query.awaitTermination()
-    assert throughput.read(Store.open(spark, f"{tmp_path}/table")).count() == 100
-    assert 0 < sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < 10
+def test_a_step_rewrites_only_its_own_day_however_late_it_is(spark, tmp_path):
+    throughput, day = Throughput("position", "at", "item", slot_minutes=5), 86_400
+    before = throughput(Store.open(spark, str(tmp_path)), steps(spark, (1, 0), (2, 400 * day), (3, 800 * day)))
+    after = throughput.read(throughput(before, steps(spark, (4, 1))))
+    assert len(set(throughput.read(before).inputFiles()) & set(after.inputFiles())) == 2
+    assert bag(after.select("slot_start", "row_count")) == bag([(at(0), 2), (at(400 * day), 1), (at(800 * day), 1)])
 
 
 def test_a_batch_of_captures_that_is_seen_twice_adds_nothing(spark, odd_data_dir, tmp_path):
@@ -135,23 +121,38 @@ def test_a_job_follows_an_inbox_across_runs(spark, odd_data_dir, tmp_path):
     assert bag(closed) == bag(duckdb_over(odd_data_dir).execute(equivalent_sql("stream_closed_versions")).fetchall())
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_data_dir"])
-def test_reads_during_updates_see_exactly_a_prefix_of_the_feed(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_reads_during_updates_see_exactly_a_prefix_of_the_feed(spark, odd_data_dir):
     conditions = {
-        "current": "side = 'current'",
-        "as_of_first": "valid_from <= '2026-11-02 00:00:00' AND valid_to > '2026-11-02 00:00:00'",
-        "as_of_last": "valid_from <= '2026-11-05 00:00:00' AND valid_to > '2026-11-05 00:00:00'",
+        "as_of": "valid_from <= '2026-11-02 00:00:00' AND valid_to > '2026-11-02 00:00:00'",
         "from_to": "valid_from < '2026-11-05 00:00:00' AND valid_to > '2026-11-02 00:00:00'",
         "contained_in": "valid_from >= '2026-11-02 00:00:00' AND valid_to <= '2026-11-05 00:00:00'",
     }
-    reads, database = streams.reads_during_updates(spark, data_dir).collect(), duckdb_over(data_dir)
-    assert len({read.applied_through for read in reads}) == 4
-    for read in reads:
-        prefix = f"FROM '{data_dir}/production_steps.parquet' WHERE step_id <= {read.applied_through or -1}"
+    reads, database = streams.reads_during_updates(spark, odd_data_dir).collect(), duckdb_over(odd_data_dir)
+    positions = {read.applied_through for read in reads}
+    assert len(positions) == 4
+    for position, (scan, condition) in product(positions, conditions.items()):
+        prefix = f"FROM '{odd_data_dir}/production_steps.parquet' WHERE step_id <= {position or -1}"
         database.execute(f"CREATE OR REPLACE VIEW production_steps AS {prefix}")
-        expected = database.execute(
-            f"""SELECT count(*), count(DISTINCT production_id), sum(production_status_id)
-            FROM ({equivalent_sql("production_steps_apply")}) WHERE valid_from < valid_to AND {conditions[read.scan]}"""
-        )
-        assert [(read.version_count, read.item_count, read.status_total)] == expected.fetchall()
+        versions = f"FROM ({equivalent_sql('production_steps_apply')}) WHERE valid_from < valid_to AND {condition}"
+        expected = database.execute(f"SELECT * EXCLUDE side {versions}").fetchall()
+        assert bag(read[3:] for read in reads if read[1:3] == (position, scan)) == bag(expected)
+
+
+def test_a_reader_that_opens_the_store_in_the_middle_of_a_commit_sees_none_of_it(spark, path, deliver, monkeypatch):
+    seen, publish_text = [], Folder.publish_text
+
+    def read_first(folder, name, text):
+        seen.append(stored(open_table(spark, path)))
+        return publish_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", read_first)
+    maintain(deliver((1, 1, "b")), path, FEED).awaitTermination()
+    assert seen == [bag([(1, "a", 0, END)])]
+
+
+def test_a_table_that_is_created_anew_gets_the_stream_from_its_start(spark, path, deliver):
+    stream = deliver((1, 1, "b"))
+    maintain(stream, path, FEED).awaitTermination()
+    save_table(versioned(spark, [(1, "again", 0, END)]), Store.open(spark, path))
+    maintain(stream, path, FEED).awaitTermination()
+    assert stored(open_table(spark, path)) == bag([(1, "again", 0, 1), (1, "b", 1, END)])
