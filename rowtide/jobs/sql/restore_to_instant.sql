@@ -1,6 +1,11 @@
 WITH target AS (
     SELECT * EXCLUDE (c_valid_from, c_valid_to) FROM (FROM customer_current UNION ALL FROM customer_history)
     WHERE c_valid_from <= TIMESTAMP '2026-07-01' AND c_valid_to > TIMESTAMP '2026-07-01'
+    QUALIFY row_number() OVER (
+        PARTITION BY c_custkey
+        ORDER BY c_valid_from DESC, c_valid_to DESC, c_mktsegment DESC, c_nationkey DESC, c_name DESC, c_address DESC,
+            c_phone DESC, c_email DESC, c_acctbal DESC, c_comment DESC, c_role DESC
+    ) = 1
 ), live AS (
     SELECT * EXCLUDE (c_valid_from, c_valid_to) FROM customer_current
 ), untouched AS (

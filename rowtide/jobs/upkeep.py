@@ -30,8 +30,12 @@ def restore_to_instant(
     at: str = WRITE_TIME,
     output: str | None = None,
 ) -> DataFrame:
-    """Undoes all customer changes since an instant, by versioned inserts, updates and deletes."""
-    return listing(publish(maintenance.restore(customers(spark, data_dir), instant, at=at), output))
+    """Undoes all customer changes since an instant, by versioned inserts, updates and deletes.
+
+    Where versions overlap at that instant, the latest is restored and the others go to 'passed_over'.
+    """
+    table, passed_over = maintenance.restore(customers(spark, data_dir), instant, at=at)
+    return listing(publish(table, output, passed_over=passed_over))
 
 
 def history_retention_purge(

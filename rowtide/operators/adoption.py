@@ -13,7 +13,7 @@ from pyspark.sql.types import TimestampNTZType
 from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.instants import EPOCH, Instant, literal, open_end
 from rowtide.operators.consistency import DATA_RULES, differing_columns, link_report, require_valid_key
-from rowtide.table import TableSpec, VersionedTable
+from rowtide.table import HISTORY, TableSpec, VersionedTable
 
 
 class PlainTables(NamedTuple):
@@ -60,8 +60,32 @@ def disable(table: VersionedTable) -> VersionedTable:
 
 
 def with_versioning_off(table: VersionedTable, edit: Callable[[VersionedTable], VersionedTable]) -> VersionedTable:
-    """Switches versioning off for an edit and back on. The edit must leave keys and periods alone."""
-    return enable(edit(disable(table)), rules=())
+    """Switches versioning off for an edit, and back on if it was on. The edit must leave keys and periods alone."""
+    edited = edit(disable(table))
+    return enable(edited, rules=()) if table.spec.versioning else edited
+
+
+def align_history(table: VersionedTable) -> VersionedTable:
+    """Gives history the columns that it lacks, as nulls, and the order of the live rows. It needs versioning off.
+
+    A key, period or non-null column is added only to an empty history. Surplus columns and other types are
+    left for `enable` to refuse, because mending them would lose values.
+    """
+    table.require_versioning(False, "alter history alone")
+    spec, history = table.spec, table.history
+    present = set(map(str.lower, history.columns))
+    missing = {field.name: field.dataType for field in table.current.schema if field.name.lower() not in present}
+    mandatory = [name for name in missing if name in (*spec.keys, *spec.period, *spec.required)]
+    if mandatory and not history.isEmpty():
+        raise ConstraintError(f"history has rows, so non-null column {mandatory[0]} cannot be added to it")
+    if history.columns == table.columns:
+        return table
+
+    def aligned(rows: DataFrame) -> DataFrame:
+        filled = rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in missing.items()})
+        return filled.select(*table.columns, *filled.drop(*table.columns).columns)
+
+    return table.rewritten(aligned, HISTORY)
 
 
 def detach(table: VersionedTable, *, keep_period: bool = False) -> PlainTables:
@@ -89,10 +113,10 @@ def replace_key(table: VersionedTable, name: str, value: Column, *, discard_hist
     columns = [value.alias(name), *(column for column in table.columns if column not in table.spec.keys)]
     current = table.current.select(columns)
     if not discard_history:
-        rekeyed = VersionedTable.of(spec, current, table.history.select(columns))
+        rekeyed = table.with_spec(spec).refilled(current, table.history.select(columns))
         return enable(rekeyed, rules=("key", "history_key", "overlap"))
     require_valid_key(current, spec.keys, "the new key")
-    return VersionedTable.of(spec, current)
+    return table.with_spec(spec).refilled(current)
 
 
 def _require_linkable_columns(table: VersionedTable) -> None:

@@ -8,13 +8,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.errors import ConstraintError
+from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import all_labels, holds
 from rowtide.functions.instants import Instant, literal, open_end
 from rowtide.operators.constraints import NULL_KEY, any_null
 from rowtide.operators.scans import is_visible
 from rowtide.plans.ordered import OrderedGroups, max_before
-from rowtide.table import VersionedTable, union_labelled
+from rowtide.table import CURRENT, HISTORY, VersionedTable, union_all, union_labelled
 
 DATA_RULES = ("key", "history_key", "live_period", "period", "overlap")
 
@@ -46,6 +46,24 @@ def differing_columns(table: VersionedTable) -> list[str]:
     return sorted({name for name, _ in current ^ history})
 
 
+def difference(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that `others` lacks. Columns match by name, in any order, and null equals null."""
+    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, others.columns)):
+        raise SchemaError("only tables with the same columns can be compared")
+    return rows.subtract(others.select(rows.columns))
+
+
+def column_difference(table: VersionedTable) -> DataFrame:
+    """The `column_name` and `data_type` of each column that only one side has; `only_in` says which."""
+
+    def listed(rows: DataFrame) -> DataFrame:
+        columns = F.create_map(*(F.lit(text) for name, kind in rows.dtypes for text in (name.lower(), kind)))
+        return table.spark.range(1, numPartitions=1).select(F.explode(columns).alias("column_name", "data_type"))
+
+    current, history = listed(table.current), listed(table.history)
+    return union_labelled("only_in", {CURRENT: difference(current, history), HISTORY: difference(history, current)})
+
+
 def link_report(
     table: VersionedTable, now: Instant | None, rules: Sequence[str] = ("columns", *DATA_RULES)
 ) -> DataFrame:
@@ -61,8 +79,9 @@ def link_report(
     `now` defaults to the clock.
     """
     limit = literal(datetime.now(timezone.utc) if now is None else now)
-    report = union_labelled("rule", {rule: _RULES[rule](table, limit).toDF("violations") for rule in rules})
-    return report.withColumn("passed", F.col("violations") == 0)
+    counts = (check(table, limit) for check in dict.fromkeys(_CHECKS[rule] for rule in rules))
+    report = union_all(counted.unpivot([], counted.columns, "rule", "violations") for counted in counts)
+    return report.where(F.col("rule").isin(*rules)).withColumn("passed", F.col("violations") == 0)
 
 
 def history_problems(table: VersionedTable, now: Instant, tiebreak: str) -> DataFrame:
@@ -96,25 +115,25 @@ def history_problems(table: VersionedTable, now: Instant, tiebreak: str) -> Data
 
 
 def _column_violations(table: VersionedTable, _now: Column) -> DataFrame:
-    return table.spark.range(1, numPartitions=1).select(F.lit(len(differing_columns(table))).cast("bigint"))
+    count = F.lit(len(differing_columns(table))).cast("bigint")
+    return table.spark.range(1, numPartitions=1).select(count.alias("columns"))
 
 
 def _key_violations(table: VersionedTable, _now: Column) -> DataFrame:
-    return invalid_keys(table.current, table.spec.keys).agg(F.coalesce(F.sum("row_count"), F.lit(0)))
-
-
-def _history_key_violations(table: VersionedTable, _now: Column) -> DataFrame:
-    return table.history.where(any_null(*table.spec.keys)).agg(F.count("*"))
+    return invalid_keys(table.current, table.spec.keys).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("key"))
 
 
 def _live_period_violations(table: VersionedTable, _now: Column) -> DataFrame:
-    spec = table.spec
-    return table.current.agg(F.count_if(~holds(is_visible(spec) & (F.col(spec.end) == open_end()))))
+    is_open = is_visible(table.spec) & (F.col(table.spec.end) == open_end())
+    return table.current.agg(F.count_if(~holds(is_open)).alias("live_period"))
 
 
-def _period_violations(table: VersionedTable, now: Column) -> DataFrame:
+def _history_row_violations(table: VersionedTable, now: Column) -> DataFrame:
     start, end = map(F.col, table.spec.period)
-    return table.history.agg(F.count_if(~holds((start <= end) & (end <= now))))
+    return table.history.agg(
+        F.count_if(any_null(*table.spec.keys)).alias("history_key"),
+        F.count_if(~holds((start <= end) & (end <= now))).alias("period"),
+    )
 
 
 def _overlap_violations(table: VersionedTable, _now: Column) -> DataFrame:
@@ -126,14 +145,15 @@ def _overlap_violations(table: VersionedTable, _now: Column) -> DataFrame:
     overlapping = groups.scan(_reach=max_before(spec.end)).rows.where(
         (F.col("_copies") > 1) | (F.col("_reach") > F.col(spec.start))
     )
-    return overlapping.agg(F.count_distinct(*spec.keys))
+    return overlapping.agg(F.count_distinct(*spec.keys).alias("overlap"))
 
 
-_RULES: Mapping[str, Callable[[VersionedTable, Column], DataFrame]] = {
+# Each check returns one row with a column for every rule that it counts.
+_CHECKS: Mapping[str, Callable[[VersionedTable, Column], DataFrame]] = {
     "columns": _column_violations,
     "key": _key_violations,
-    "history_key": _history_key_violations,
+    "history_key": _history_row_violations,
     "live_period": _live_period_violations,
-    "period": _period_violations,
+    "period": _history_row_violations,
     "overlap": _overlap_violations,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import chain
 from typing import NamedTuple
@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.errors import SchemaError
-from rowtide.functions.columns import holds
 from rowtide.functions.instants import Instant, open_end, to_datetime
-from rowtide.operators.constraints import any_null
+from rowtide.operators.constraints import REASON, any_null
 from rowtide.operators.scans import all_versions, as_of
-from rowtide.operators.writes import replace_all
+from rowtide.operators.writes import Outcome, replace_all
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.intervals import Timed, merged_periods
 from rowtide.plans.joins import join_lookup
-from rowtide.plans.layout import split_at_end
-from rowtide.plans.ordered import OrderedGroups, following, max_before, max_overall
+from rowtide.plans.layout import arranged, split_at_end
 from rowtide.table import HISTORY, Part, VersionedTable
 
+PASSED_OVER = "passed_over"
+
 
 class Purge(NamedTuple):
     """A table without its expired history, and that history, ready to be appended to a dataset of a store."""
@@ -34,44 +35,51 @@ def compact(table: VersionedTable) -> VersionedTable:
     """Drops zero-length rows and merges versions that have equal values and touch. No snapshot changes."""
     table.require_writable()
     spec = table.spec
-    versions = all_versions(table, *table.columns)
-    # A run begins where no earlier version reaches; it ends as far as they reach when the next run begins.
-    runs = (
-        OrderedGroups.of(versions, table.data_columns, spec.period)
-        .thinned()
-        .scan(_reach=max_before(spec.end), _last_end=max_overall(spec.end))
-        .where(~holds(F.col("_reach") >= F.col(spec.start)))
-        .scan(_run_end=following("_reach"))
-        .rows.withColumn(spec.end, F.coalesce("_run_end", "_last_end"))
-    )
+    runs = merged_periods(Timed(all_versions(table, *table.columns), table.data_columns, *spec.period))
     runs = materialize(runs.select(table.columns))
     is_live = F.col(spec.end) == open_end()
-    return VersionedTable.of(spec, runs.where(is_live), runs.where(~is_live))
+    return table.refilled(runs.where(is_live), runs.where(~is_live))
+
 
+def restore(table: VersionedTable, instant: Instant, *, at: Instant) -> Outcome:
+    """Makes the live rows equal the snapshot at `instant`. The undone versions stay readable in history.
 
-def restore(table: VersionedTable, instant: Instant, *, at: Instant) -> VersionedTable:
-    """Makes the live rows equal the snapshot at `instant`. The undone versions stay readable in history."""
-    return replace_all(table, as_of(table, instant, *table.data_columns), at=at)
+    Where a key's versions overlap then, the one with the latest start, then the latest end, then the greatest
+    values is restored. The others are reported as 'passed_over'.
+    """
+    keys, snapshot = table.spec.keys, as_of(table, instant, *table.columns)
+    version = F.struct(*table.spec.period, *table.value_columns)
+    chosen = snapshot.groupBy(*keys).agg(F.max(version).alias("_version"), (F.count("*") > 1).alias("_contested"))
+    chosen = materialize(chosen)
+    rivals = join_lookup(snapshot, chosen.where("_contested"), keys, "inner").where(version != F.col("_version"))
+    restored = replace_all(table, chosen.select(*keys, "_version.*"), at=at)
+    return Outcome(restored, rivals.select(*table.columns, F.lit(PASSED_OVER).alias(REASON)))
 
 
 def purge(table: VersionedTable, cutoff: Instant) -> Purge:
     """Takes out the history rows that ended at or before `cutoff`. No snapshot from then on changes."""
     table.require_writable()
     expired, kept = zip(*(split_at_end(part, table.spec, to_datetime(cutoff)) for part in table.past), strict=True)
-    return Purge(replace(table, past=tuple(chain(*kept))), tuple(chain(*expired)))
+    return Purge(replace(table, past=tuple(chain(*kept))), arranged(chain(*expired), table.spec))
 
 
 def erase_deleted(table: VersionedTable, columns: Sequence[str]) -> VersionedTable:
     """Sets the columns to null in all past versions of the keys that have no live row."""
     table.require_versioning(False, "erase past values")
+    return table.rewritten(eraser(table, columns), HISTORY)
+
+
+def eraser(table: VersionedTable, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that erases those columns of the table's deleted keys from any rows that have its key."""
     columns, keys = [table.column(name) for name in columns], list(table.spec.keys)
     if protected := [name for name in columns if name not in table.value_columns or name in table.spec.required]:
         raise SchemaError(f"column {protected[0]} cannot be null")
     gone = table.history.select(keys).distinct().join(table.current, keys, "left_anti")
     deleted = materialize(gone.withColumn("_deleted", F.lit(True)))
-    kept = {name: F.when(F.col("_deleted").isNull() & ~any_null(*keys), F.col(name)) for name in columns}
+    stays = F.col("_deleted").isNull() & ~any_null(*keys)
 
-    def erase(history: DataFrame) -> DataFrame:
-        return join_lookup(history, deleted, keys).withColumns(kept).select(history.columns)
+    def erase(rows: DataFrame) -> DataFrame:
+        kept = {name: F.when(stays, F.col(name)) for name in columns if name in rows.columns}
+        return join_lookup(rows, deleted, keys).withColumns(kept).select(rows.columns)
 
-    return table.rewritten(erase, HISTORY)
+    return erase

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import first_label
 from rowtide.functions.instants import Instant, literal, open_end
 from rowtide.operators.consistency import invalid_keys
-from rowtide.operators.constraints import NULL_KEY, REASON, REPEATED_KEY, any_null
+from rowtide.operators.constraints import NULL_KEY, REASON, REPEATED_KEY, any_null, broken_rule
 from rowtide.operators.profile import LAST_CHANGE, last_change
 from rowtide.operators.writes import Outcome
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.joins import join_summary
 from rowtide.plans.ordered import OrderedGroups, following
+from rowtide.plans.parallel import side_by_side
 from rowtide.table import CURRENT, HISTORY, SIDE, Part, TableSpec, VersionedTable
 
 NEW_END = "new_end"
@@ -28,13 +30,13 @@ TIED_START = "tied_start"
 
 
 def import_history(table: VersionedTable, rows: DataFrame, flaw: Column | None = None) -> Outcome:
-    """Appends past versions that bring their own periods, refusing only those with a null key or bound.
+    """Appends past versions that bring their own periods, refusing those that lack a bound or break a rule.
 
     The periods are not checked, so versioning must be off; switching it on again checks them.
     `flaw` may give the source's own reason to refuse a row.
     """
     table.require_versioning(False, "import history")
-    judged = rows.withColumn(REASON, F.coalesce(F.lit(flaw), _incomplete(table.spec)))
+    judged = rows.withColumn(REASON, F.coalesce(F.lit(flaw), _incomplete(table.spec), broken_rule(table.spec)))
     accepted = judged.where(F.col(REASON).isNull()).select(table.history.columns)
     return Outcome(replace(table, past=(*table.past, Part(accepted))), judged.where(F.col(REASON).isNotNull()))
 
@@ -72,6 +74,11 @@ def stitch(history: DataFrame, spec: TableSpec, tiebreak: str) -> DataFrame:
     return chained.where(F.col(NEW_END) > F.col(spec.start)).withColumn(spec.end, F.col(NEW_END)).drop(NEW_END)
 
 
+def mended_history(history: DataFrame, spec: TableSpec, now: Instant, tiebreak: str) -> DataFrame:
+    """The history that `repair` keeps: stitched, without invalid rows and those that end after `now`."""
+    return _survivors(_judged(history, spec, now, tiebreak), spec).select(history.columns)
+
+
 def align_current(table: VersionedTable) -> VersionedTable:
     """Makes each live row run from its key's last history end, if it has one, to the open end."""
     table.require_versioning(False, "move the start of live rows")
@@ -91,17 +98,13 @@ def repair(table: VersionedTable, now: Instant, tiebreak: str) -> Outcome:
     table.require_versioning(False, "repair history")
     spec, kept = table.spec, F.col(REASON).isNull()
 
-    flaw = F.coalesce(_contradiction(spec), F.when(F.col(spec.end) > literal(now), FUTURE_END))
-    past = _with_new_ends(table.history.withColumn(REASON, flaw), spec, tiebreak, kept)
-    superseded = F.when(F.col(NEW_END) == F.col(spec.start), TIED_START)
-    past = materialize(past.withColumn(REASON, F.coalesce(REASON, superseded)))
-
-    live = table.current.distinct()
+    sides = {HISTORY: _judged(table.history, spec, now, tiebreak), CURRENT: table.current.distinct()}
+    past, live = side_by_side(table.spark, {side: partial(materialize, rows) for side, rows in sides.items()}).values()
     bad_key = first_label([(any_null(*spec.keys), NULL_KEY), (F.col("row_count") > 1, REPEATED_KEY)])
     live = join_summary(live, invalid_keys(live, spec.keys), spec.keys).withColumn(REASON, bad_key)
 
-    history = past.where(kept).withColumn(spec.end, F.col(NEW_END)).select(table.columns)
-    repaired = align_current(VersionedTable.of(spec, live.where(kept).select(table.columns), history))
+    history = _survivors(past, spec).select(table.columns)
+    repaired = align_current(table.refilled(live.where(kept).select(table.columns), history))
     set_aside = (
         past.where(~kept)
         .select(F.lit(HISTORY).alias(SIDE), *table.history.columns, REASON)
@@ -110,6 +113,17 @@ def repair(table: VersionedTable, now: Instant, tiebreak: str) -> Outcome:
     return Outcome(repaired, set_aside)
 
 
+def _judged(history: DataFrame, spec: TableSpec, now: Instant, tiebreak: str) -> DataFrame:
+    """Every row with its `new_end`, or else the `reason` for which it is set aside."""
+    flaw = F.coalesce(_contradiction(spec), F.when(F.col(spec.end) > literal(now), FUTURE_END))
+    chained = _with_new_ends(history.withColumn(REASON, flaw), spec, tiebreak, F.col(REASON).isNull())
+    return chained.withColumn(REASON, F.coalesce(REASON, F.when(F.col(NEW_END) == F.col(spec.start), TIED_START)))
+
+
+def _survivors(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    return judged.where(F.col(REASON).isNull()).withColumn(spec.end, F.col(NEW_END))
+
+
 def _incomplete(spec: TableSpec) -> Column:
     return first_label([(any_null(*spec.keys), NULL_KEY), (any_null(*spec.period), NULL_BOUND)])
 

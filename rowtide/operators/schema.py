@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import holds
 from rowtide.functions.text import unpadded_length
+from rowtide.operators.constraints import enforced
 from rowtide.operators.scans import stored_rows
 from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Part, Sides, VersionedTable, union_all
 
@@ -127,17 +128,16 @@ def convert_column(table: VersionedTable, name: str, converted: Column) -> Conve
 def backfill(
     table: VersionedTable, assignments: Mapping[str, Any], where: Column | None = None, sides: Sides = CURRENT
 ) -> VersionedTable:
-    """Changes stored values in place. That rewrites the past, so it needs versioning off."""
+    """Changes stored values in place. That rewrites the past, so it needs versioning off.
+
+    The new values must meet the table's rules, as those of an update must.
+    """
     table.require_versioning(False, "change stored rows in place")
     values = {table.column(name): F.lit(value) for name, value in assignments.items()}
 
     def fill(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: F.when(holds(where), value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
-                for name, value in values.items()
-            }
-        )
+        checked = {name: enforced(table.spec, name, values[name].cast(rows.schema[name].dataType)) for name in values}
+        return rows.withColumns({name: F.when(holds(where), checked[name]).otherwise(F.col(name)) for name in values})
 
     if sides != CURRENT and not values.keys().isdisjoint(table.spec.period):
         # Folders that divide history by time would no longer hold the periods that they are named for.

@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.errors import SchemaError
+from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import first_label, holds
 from rowtide.functions.instants import Instant, literal, open_end, to_datetime
 from rowtide.operators.consistency import require_valid_key
@@ -87,6 +87,15 @@ def update(
     return _replace_rows(table, assignments, where, at)
 
 
+def require_fitting(table: VersionedTable, assignments: Assignments, where: Column | None = None) -> None:
+    """Refuses at once an update whose values would break a rule, which `update` does only when it runs."""
+    values = {table.column(name): F.lit(value) for name, value in assignments.items()}
+    reason = broken_rule(table.spec, lambda name: values.get(name, F.col(name)))
+    count, example = table.live.rows.where(holds(where)).agg(F.count(reason), F.min(reason)).first()
+    if count:
+        raise ConstraintError(f"the update does not fit {count} rows: {example}")
+
+
 def update_from(table: VersionedTable, source: DataFrame, assignments: Assignments, *, at: Instant) -> VersionedTable:
     """Updates the live rows whose key is in `source`. Assignments read the source through `source_column`.
 

@@ -7,6 +7,7 @@ import pytest
 
 from rowtide import Store
 from rowtide.jobs import event_reports, streams
+from rowtide.operators import page_splits
 from rowtide.operators.events import ParsedCaptures
 from rowtide.operators.locks import LOCK_COLUMNS
 from rowtide.streaming.lock_events import COLUMNS
@@ -172,7 +173,8 @@ def test_far_splits(spark, folder, splits):
 
 
 def test_split_rates(spark, folder, splits):
-    timed, expected = [event for event in once_each(splits) if event.event_time], []
+    identity = attrgetter("event_time", *page_splits.SPLIT_FIELDS)
+    timed, expected = {identity(event): event for event in splits if event.event_time}.values(), []
     for group, events in grouped(timed, lambda event: (event.event_time.date(), event.database_id, event.file_id)):
         jumps = [length for length in map(jump, events) if length is not None]
         far = sum(length > 1 for length in jumps)

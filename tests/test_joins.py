@@ -4,10 +4,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide import TableSpec
+from rowtide import TableSpec, VersionedTable
 from rowtide.errors import SchemaError
 from rowtide.functions.instants import OPEN_END, literal
-from rowtide.operators.temporal_joins import join_timelines, lookup_at
+from rowtide.operators.temporal_joins import join_timelines, lookup_at, orphan_periods
 from rowtide.plans import intervals
 from rowtide.plans.intervals import Timed
 from rowtide.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_lookup, null_safe_join
@@ -64,13 +64,42 @@ def test_long_overlapping_versions_are_not_repeated_in_thousands_of_cells(spark)
 
 
 @pytest.mark.usefixtures("split_groups")
-def test_many_facts_for_one_version_or_for_no_key_are_salted(spark):
+def test_many_facts_for_one_version_or_for_no_key_are_cut_apart(spark):
     table = versioned(spark, [(1, "a", 0, 2), (1, "b", 2, END)])
     account, time = F.when(F.col("id") % 2 == 0, 1), F.timestamp_add("HOUR", F.col("id") % 3, literal(tick(0)))
     facts = spark.range(600, numPartitions=6).select(account.alias("account"), time.alias("at"))
     found = lookup_at(facts, ["account"], "at", table, ["name"])
     assert bag(found.select("name")) == bag([("a",)] * 200 + [("b",)] * 100 + [(None,)] * 300)
-    assert "_salt" in final_plan(found)
+    assert "_slice" in final_plan(found)
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_a_lookup_among_overlapping_versions_takes_the_latest_that_covers_the_fact(spark, sides):
+    left, right, probes, versions = sides
+    table = VersionedTable.of(TableSpec(("v_key",), "v_opens", "v_closes"), versions.rows)
+
+    def latest(key, time):
+        covering = [(start, end, number) for other, number, start, end in right if other == key and start <= time < end]
+        return max(covering)[2] if covering and key is not None else None
+
+    found = lookup_at(probes.rows, ["key"], "opens", table, ["v_id"])
+    assert bag(found) == bag((*fact, latest(fact[0], fact[2])) for fact in left)
+
+
+def test_a_version_that_has_ended_does_not_hide_an_older_one(spark):
+    table = versioned(spark, [(1, "long", 0, 9), (1, "short", 2, 4)])
+    facts = frame(spark, [(1, tick(hour)) for hour in (1, 2, 4, 9)], "account bigint, at timestamp_ntz")
+    found = lookup_at(facts, ["account"], "at", table, ["name"])
+    assert in_ticks(found) == bag([(1, 1, "long"), (1, 2, "short"), (1, 4, "long"), (1, 9, None)])
+
+
+def test_a_reference_is_orphaned_before_between_and_after_the_versions_that_it_names(spark):
+    accounts = versioned(spark, [(1, "a", 1, 3), (1, "b", 2, 4), (1, "c", 6, 8), (2, "never", 5, 5)])
+    rows = [(7, 1, 0, 5), (7, 1, 5, END), (8, 2, 2, 3), (9, None, 0, END)]
+    orders = versioned(spark, rows, "order_id int, account bigint", TableSpec(("order_id",)))
+    assert in_ticks(orphan_periods(orders, ["account"], accounts)) == bag(
+        [(7, 1, 0, 1, "not_yet_inserted"), (7, 1, 4, 6, "deleted"), (7, 1, 8, END, "deleted"), (8, 2, 2, 3, "unknown")]
+    )
 
 
 def test_a_lookup_finds_the_version_that_starts_then_and_nothing_in_a_gap(spark):

@@ -31,13 +31,20 @@ def test_compaction_merges_equal_neighbours_but_not_across_a_gap_or_a_change(spa
 def test_a_restore_touches_only_what_differs_and_is_idempotent(spark):
     past = [(1, None, 0, 2), (2, "old", 0, 2), (3, "deleted", 0, 2)]
     table = versioned(spark, [*past, (1, None, 2, END), (2, "new", 2, END), (4, "added", 2, END)])
-    restored = maintenance.restore(table, tick(1), at=tick(5))
+    restored = maintenance.restore(table, tick(1), at=tick(5)).table
     undone = [(2, "new", 2, 5), (4, "added", 2, 5)]
     assert stored(restored) == bag([*past, *undone, (1, None, 2, END), (2, "old", 5, END), (3, "deleted", 5, END)])
-    assert stored(maintenance.restore(restored, tick(1), at=tick(6))) == stored(restored)
+    assert stored(maintenance.restore(restored, tick(1), at=tick(6)).table) == stored(restored)
     assert timelines.snapshot_difference(restored, tick(5), tick(1)).isEmpty()
 
 
+def test_a_restore_takes_one_of_overlapping_versions_and_reports_the_others(spark):
+    past = [(1, "older", 0, 9), (1, "shorter", 1, 3), (1, None, 1, 4), (1, "chosen", 1, 4), (1, "chosen", 1, 4)]
+    restored, passed_over = maintenance.restore(versioned(spark, past), tick(2), at=tick(10))
+    assert stored(restored) == bag([*past, (1, "chosen", 10, END)])
+    assert in_ticks(passed_over.drop("reason")) == bag(past[:3])
+
+
 def test_repeated_purges_archive_each_row_once_and_keep_later_snapshots(spark, odd_data_dir, tmp_path):
     original = production(spark, odd_data_dir)
     history_retention_purge(spark, odd_data_dir, keep_months=12, output=str(tmp_path))
