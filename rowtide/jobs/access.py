@@ -18,9 +18,10 @@ from rowtide.jobs.datasets import (
     overdrawn,
     role_policy,
 )
-from rowtide.jobs.results import listing, output_path, publish, with_text_times
+from rowtide.jobs.results import listing, output_path, output_store, publish, with_text_times
 from rowtide.operators import adoption, maintenance, scans, security, writes
 from rowtide.sources.exports import export, export_all
+from rowtide.sources.tables import descends_from, read_table, save_table
 from rowtide.table import BOTH, CURRENT, SIDE, Sides, VersionedTable, union_labelled
 
 MID_YEAR = "2026-07-01 00:00:00"
@@ -57,6 +58,20 @@ def masked_history_export(
     return with_text_times(export(scans.all_versions(security.masked(table), *columns), f"{folder}/masked"))
 
 
+def mask_removal(spark: SparkSession, data_dir: str, *, at: str = WRITE_TIME, output: str | None = None) -> DataFrame:
+    """Masks the phone, puts overdrawn customers under review, and removes the mask, which rewrites no row.
+
+    Lists all versions as a restricted reader sees them in the phases 'masked' and 'clear'.
+    """
+    folder = output_path(spark, output)
+    table = security.add_mask(customers(spark, data_dir), "c_phone", PHONE_MASK)
+    table = publish(writes.update(table, {"c_name": "under review"}, overdrawn(), at=at), folder)
+    phases = {"masked": table, "clear": publish(security.drop_mask(table, "c_phone"), folder)}
+    columns = ("c_custkey", "c_name", "c_phone", "c_email", *table.spec.period)
+    seen = {phase: scans.all_versions(security.masked(saved), *columns) for phase, saved in phases.items()}
+    return with_text_times(union_labelled("phase", seen))
+
+
 def role_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Gives live customers without a role the one for their name's range, without creating history."""
     table = publish(_with_roles(customers(spark, data_dir)), output)
@@ -128,10 +143,23 @@ def audience_exports(
     return export(shown, output_path(spark, output), [security.AUDIENCE]).fillna({security.AUDIENCE: ""})
 
 
-def erase_deleted_customers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Removes the contact data and comments of deleted customers from all their past versions."""
-    erase = partial(maintenance.erase_deleted, columns=[*CONTACT_COLUMNS, "c_comment"])
-    return with_text_times(publish(adoption.with_versioning_off(customers(spark, data_dir), erase), output).history)
+def erase_deleted_customers(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clean_copy: str | None = None
+) -> DataFrame:
+    """Removes the contact data and comments of deleted customers from all their past versions.
+
+    Rejects and reports that are stored with the table lose them too. Earlier commits still hold the values,
+    so `clean_copy` may name a new folder for a copy without those, which can take the old folder's place.
+    """
+    table, store, columns = customers(spark, data_dir), output_store(spark, output), [*CONTACT_COLUMNS, "c_comment"]
+    erased = adoption.with_versioning_off(table, partial(maintenance.erase_deleted, columns=columns))
+    reports = {}
+    for name in store.datasets.keys() - {CURRENT, table.spec.history_name} if descends_from(table, store) else ():
+        rows = store.read(name)
+        if set(table.spec.keys) <= set(rows.columns) and set(columns) & set(rows.columns):
+            reports[name] = maintenance.eraser(table, columns)(rows)
+    store = save_table(erased, store, overwrite=reports)
+    return with_text_times(read_table(store.copy_to(clean_copy) if clean_copy else store).history)
 
 
 def _with_roles(table: VersionedTable) -> VersionedTable:

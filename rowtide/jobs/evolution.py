@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.numbers import parse_integer
-from rowtide.jobs.datasets import CUSTOMER_TEXT_LENGTHS, WRITE_TIME, customers, legacy, overdrawn
-from rowtide.jobs.results import listing, publish, with_text_times
+from rowtide.jobs.datasets import CUSTOMER_TEXT_LENGTHS, CUSTOMERS, WRITE_TIME, customers, legacy, overdrawn, read_input
+from rowtide.jobs.results import attempt, listing, publish, with_text_times
 from rowtide.operators import adoption, scans, schema, writes
 from rowtide.operators.schema import ColumnChange
+from rowtide.table import SIDE
 
 PROPOSALS = {
     "name_20": ColumnChange("c_name", max_length=20),
@@ -32,13 +34,19 @@ def add_columns_with_history(
     fax_at: str = WRITE_TIME,
     mobile: str = "0170-12312390",
     mobile_at: str = "2026-11-01 07:00:00",
+    without_default: str = "c_pager",
     output: str | None = None,
 ) -> DataFrame:
-    """Adds a nullable fax and a defaulted mobile number to the customers, and sets each on all live rows."""
+    """Adds a nullable fax and a defaulted mobile number to the customers, and sets each on all live rows.
+
+    It also tries the non-null column `without_default`, which is refused while rows exist; see 'attempts'.
+    """
     table = schema.add_column(customers(spark, data_dir), "c_fax", "string")
     table = writes.update(table, {"c_fax": fax}, at=fax_at)
     table = schema.add_column(table, "c_mobile", "string", nullable=False, default="not given")
-    return listing(publish(writes.update(table, {"c_mobile": mobile}, at=mobile_at), output))
+    table = writes.update(table, {"c_mobile": mobile}, at=mobile_at)
+    add_last = partial(schema.add_column, table, without_default, "string", nullable=False)
+    return listing(publish(table, output, attempts=attempt(spark, {f"add {without_default}": add_last})))
 
 
 def drop_column_with_history(
@@ -92,6 +100,43 @@ def widen_columns_with_history(
     return listing(publish(writes.update(table, charged, overdrawn(), at=at), output))
 
 
+def widen_text_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    narrow: int = 20,
+    wide: int = 100,
+    long_name: str = "A" * 60,
+    long_at: str = WRITE_TIME,
+    short_name: str = "B" * 20,
+    short_at: str = "2026-11-01 07:00:00",
+    loaded_at: str = "2026-11-01 00:00:00",
+    output: str | None = None,
+) -> DataFrame:
+    """Widens the name, gives overdrawn customers a long and then a short one, and tries to narrow it again.
+
+    History still holds the long names, so it alone blocks that. Rows that cannot be loaded go to
+    'quarantine', and 'attempts' says what was refused and why.
+    """
+    spec = replace(CUSTOMERS, required=("c_name",), max_lengths={"c_name": narrow})
+    empty = adoption.create(spark, "c_custkey bigint, c_name string, c_acctbal double", spec)
+    loaded, refused = writes.insert(empty, read_input(spark, data_dir, "customer"), at=loaded_at)
+    table = schema.alter_columns(loaded, ColumnChange("c_name", max_length=wide, nullable=False))
+    for name, at in ((long_name, long_at), (short_name, short_at)):
+        table = writes.update(table, {"c_name": name}, overdrawn(), at=at)
+
+    def narrow_again() -> None:
+        nonlocal table
+        table = schema.alter_columns(table, ColumnChange("c_name", max_length=narrow, nullable=False))
+
+    too_early = partial(writes.require_fitting, loaded, {"c_name": long_name}, overdrawn())
+    attempts = attempt(spark, {"long name before widening": too_early, "narrowing": narrow_again})
+    table = publish(table, output, quarantine=refused, attempts=attempts)
+    blocks = (F.length("c_name") > narrow).alias("blocks_narrowing")
+    declared = F.lit(table.spec.max_lengths["c_name"]).alias("declared_length")
+    return listing(table).select(SIDE, "c_custkey", "c_name", blocks, declared, *spec.period)
+
+
 def retype_column_with_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turns the legacy zip code into a number in live and past rows. Values that are none go to 'lost_values'."""
     table, report = schema.convert_column(legacy(spark, data_dir), "zip", parse_integer("zip"))

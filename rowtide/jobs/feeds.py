@@ -12,9 +12,9 @@ from rowtide.functions.instants import seconds_between
 from rowtide.functions.numbers import MONEY, to_money
 from rowtide.jobs.datasets import (
     ACTOR_COLUMN,
+    CUSTOMER_COLUMNS,
     CUSTOMER_FEED,
     CUSTOMERS,
-    NEW_CUSTOMER_COLUMNS,
     STEP_FEED,
     customers,
     production,
@@ -24,7 +24,7 @@ from rowtide.jobs.results import listing, output_store, resume, with_text_times
 from rowtide.operators import adoption, lineage, scans, stamps, transactions
 from rowtide.operators.constraints import LATE, REASON
 from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, ChangeFeed, require_none_rejected
-from rowtide.sources.ingest import ingest, rebuild
+from rowtide.sources.ingest import ingest, rebuild, stretches
 from rowtide.sources.tables import read_table, save_table
 from rowtide.table import TableSpec
 
@@ -49,6 +49,19 @@ def customer_feed_merge(
     return listing(read_table(ingest(store, read_input(spark, data_dir, "customer_feed", feed), CUSTOMER_FEED)))
 
 
+def small_batch_merge(
+    spark: SparkSession, data_dir: str, *, batches: int = 50, feed: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Merges the customers' feed as many small batches, each committed on its own and noted in 'batch_report'.
+
+    A further run on the same `output` goes on where the last one stopped.
+    """
+    store = resume(spark, output, lambda: customers(spark, data_dir))
+    for batch in stretches(read_input(spark, data_dir, "customer_feed", feed), CUSTOMER_FEED.position, batches):
+        store = ingest(store, batch, CUSTOMER_FEED, report=True)
+    return listing(read_table(store))
+
+
 def feed_merge_with_actor(
     spark: SparkSession, data_dir: str, *, feed: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -76,7 +89,7 @@ def history_rebuild_from_feed(
     spark: SparkSession, data_dir: str, *, precision: str = "day", feed: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Builds versioned customers from the feed alone, placing late changes where their time belongs."""
-    empty = adoption.create(spark, f"{NEW_CUSTOMER_COLUMNS}, c_role string", replace(CUSTOMERS, precision=precision))
+    empty = adoption.create(spark, CUSTOMER_COLUMNS, replace(CUSTOMERS, precision=precision))
     changes = read_input(spark, data_dir, "customer_feed", feed)
     return listing(read_table(rebuild(output_store(spark, output), empty, changes, CUSTOMER_FEED)))
 

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.datasets import EXPORT_TIME, customers, legacy, production
-from rowtide.jobs.results import listing, output_path, output_store, publish, with_text_times
-from rowtide.operators import adoption, consistency, repair
+from rowtide.jobs.datasets import EXPORT_TIME, WRITE_TIME, customers, input_part, legacy, overdrawn, production
+from rowtide.jobs.results import attempt, listing, output_path, output_store, publish, with_text_times
+from rowtide.operators import adoption, consistency, repair, writes
 from rowtide.plans.parallel import side_by_side
 from rowtide.sources.tables import read_table, save_table, staged
 from rowtide.table import union_labelled
@@ -63,12 +63,30 @@ def history_stitch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_times(preview.withColumnRenamed(repair.NEW_END, "new_valid_to"))
 
 
-def live_start_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows where each legacy live row would start if it followed on from its id's last valid history row."""
+def live_start_alignment(spark: SparkSession, data_dir: str, *, now: str = EXPORT_TIME) -> DataFrame:
+    """Shows where each legacy live row would start if it followed on from the history that a migration keeps."""
     table = legacy(spark, data_dir)
     live = table.current.select(*table.spec.keys, F.col("valid_from").alias("old_valid_from"), *table.spec.period)
-    sound = table.advanced(live).rewritten(lambda history: repair.drop_invalid(history, table.spec), "history")
-    return with_text_times(repair.align_current(sound).current.drop("valid_to"))
+    mended = table.refilled(live, repair.mended_history(table.history, table.spec, now, LOAD_NUMBER))
+    return with_text_times(repair.align_current(mended).current.drop("valid_to"))
+
+
+def link_mismatched_history(
+    spark: SparkSession, data_dir: str, *, history: str | None = None, at: str = WRITE_TIME, output: str | None = None
+) -> DataFrame:
+    """Brings the Parquet table `history` into line with the customers, links the two, and writes off overdrafts.
+
+    Periods are taken as they are. 'attempts' says why the pair could not be linked as it was, and
+    'column_difference' lists the differing columns before and after.
+    """
+    past = spark.read.parquet(history) if history else input_part(spark, data_dir, "customer_history")
+    table = adoption.disable(customers(spark, data_dir))
+    pair = table.refilled(table.live, past)
+    aligned = adoption.align_history(pair)
+    differences = {"before": consistency.column_difference(pair), "after": consistency.column_difference(aligned)}
+    attempts = attempt(spark, {"link before aligning": partial(adoption.enable, pair, rules=())})
+    table = writes.update(adoption.enable(aligned, rules=()), {"c_acctbal": 0}, overdrawn(), at=at)
+    return listing(publish(table, output, attempts=attempts, column_difference=union_labelled("stage", differences)))
 
 
 def legacy_history_migration(

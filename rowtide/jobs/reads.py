@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_labels
 from rowtide.functions.instants import label_zone, to_datetime, to_local
-from rowtide.jobs.datasets import EXPORT_TIME, PENDING, STATUS, customers, production
+from rowtide.jobs.datasets import EXPORT_TIME, PENDING, STATUS, customers, production, read_input
 from rowtide.jobs.results import publish, with_text_times
 from rowtide.operators import profile, scans, timelines, views
 from rowtide.plans.checkpoints import materialize
+from rowtide.plans.joins import join_summary
 from rowtide.plans.layout import clustered
 
 CENTRAL_EUROPE = "Europe/Warsaw"
@@ -78,6 +79,29 @@ def production_timeline_report(
     return with_text_times(report.orderBy("scan", "production_id", F.desc("valid_from")))
 
 
+def chosen_key_timelines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys: str | None = None,
+    time_scans: str = ",".join(scans.SCANS),
+    first: str = "2026-01-01 00:00:00",
+    last: str = "2026-07-01 00:00:00",
+) -> DataFrame:
+    """The timelines of chosen customers under each of the named time scans, newest first.
+
+    `keys` is a Parquet table with `c_custkey`. By default it is the customers whom the feed changes under
+    a login that is null or holds no role.
+    """
+    if keys is None:
+        changes, members = (read_input(spark, data_dir, name) for name in ("customer_feed", "role_members"))
+        chosen = join_summary(changes, members.select("login_name").distinct(), ["login_name"], "left_anti")
+    else:
+        chosen = spark.read.parquet(keys)
+    found = scans.labelled(scans.of_keys(customers(spark, data_dir), chosen), first, last, time_scans.split(","))
+    return with_text_times(found.orderBy("scan", "c_custkey", F.desc("c_valid_from"), F.desc("c_valid_to")))
+
+
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored production rows, labelled by side and numbered newest first for each item."""
     return with_text_times(timelines.audit_trail(production(spark, data_dir)))

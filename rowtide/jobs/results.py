@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowtide.errors import RowtideError
 from rowtide.functions.instants import as_text
 from rowtide.operators.scans import stored_rows
 from rowtide.plans.checkpoints import scratch_path
@@ -14,6 +17,8 @@ from rowtide.sources.store import Store
 from rowtide.sources.tables import holds_table, read_table, save_table
 from rowtide.table import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def output_path(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose, or else a new one in the cluster's shared folder."""
@@ -35,6 +40,20 @@ def resume(spark: SparkSession, output: str | None, initial: Callable[[], Versio
     return store if holds_table(store) else save_table(initial(), store)
 
 
+def attempt(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> DataFrame:
+    """Runs steps that may be refused. Returns each `step` with its `refusal`, which is null if it was allowed."""
+    outcomes = []
+    for name, step in steps.items():
+        refusal = None
+        try:
+            step()
+        except RowtideError as error:
+            refusal = str(error)
+            log.info("%s was refused: %s", name, refusal)
+        outcomes += [F.lit(name), F.lit(refusal).cast("string")]
+    return spark.range(1, numPartitions=1).select(F.explode(F.create_map(*outcomes)).alias("step", "refusal"))
+
+
 def with_text_times(rows: DataFrame) -> DataFrame:
     """The rows with every time as UTC text, which any client can hold, the open end included."""
     return rows.withColumns({name: as_text(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})

@@ -1,13 +1,18 @@
 """What jobs write beside the result that they return."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rowtide import Store, open_table
-from rowtide.jobs import access, evolution, feeds, setup, statements, streams, upkeep
-from rowtide.jobs.datasets import read_input
-from rowtide.jobs.results import equivalent_sql
+from rowtide import Store, ingest, open_table, save_table
+from rowtide.errors import CommitConflictError
+from rowtide.jobs import access, evolution, feeds, migration, setup, statements, streams, upkeep
+from rowtide.jobs.datasets import CUSTOMER_FEED, customers, read_input
+from rowtide.jobs.results import equivalent_sql, publish
 from rowtide.operators import scans
 from tests.support import bag, duckdb_over
 
@@ -81,3 +86,71 @@ def test_a_strict_stream_of_steps_stops_before_its_first_reject(spark, odd_data_
     with pytest.raises(StreamingQueryException, match="not applied"):
         streams.stream_late_rejects(spark, odd_data_dir, strict=True, output=output)
     assert "rejects" not in Store.open(spark, output)
+
+
+def test_small_batches_give_one_merge_and_report_what_each_did(spark, odd_data_dir, output, query):
+    merged = feeds.small_batch_merge(spark, odd_data_dir, batches=4, output=output)
+    assert bag(merged) == query(equivalent_sql("customer_feed_merge"))
+    store = Store.open(spark, output)
+    totals = store.read("batch_report").agg(F.count("*"), F.sum("changes_applied"), F.sum("changes_skipped")).first()
+    skipped = store.read("rejects").count()
+    assert totals == (4, query("SELECT DISTINCT change_id FROM customer_feed").total() - skipped, skipped)
+
+
+def test_a_table_that_is_created_again_takes_the_feed_like_a_new_one(spark, odd_data_dir, output):
+    results = []
+    for _ in range(2):
+        setup.workbench_customer_load(spark, odd_data_dir, output=output)
+        merged = bag(feeds.customer_feed_merge(spark, odd_data_dir, output=output))
+        results.append((merged, bag(Store.open(spark, output).read("rejects"))))
+    assert results[0] == results[1]
+
+
+def test_a_read_from_before_a_merge_cannot_be_published_over_it(spark, odd_data_dir, tmp_path):
+    data = str(shutil.copytree(odd_data_dir, tmp_path / "data"))
+    stale = customers(spark, data)
+    feeds.customer_feed_merge(spark, data, output=f"{data}/customers")
+    with pytest.raises(CommitConflictError):
+        publish(stale, f"{data}/customers")
+
+
+def test_no_erased_value_is_left_in_any_file_of_the_clean_copy(spark, odd_data_dir, tmp_path):
+    data = str(shutil.copytree(odd_data_dir, tmp_path / "data"))
+    # A made-up customer is inserted, changed too late, and deleted.
+    changes = spark.sql(
+        """SELECT change_id, CAST(day AS TIMESTAMP_NTZ) AS txn_begin, op, 4242L AS c_custkey, 1 AS c_nationkey,
+            'Forget Me' AS c_name
+        FROM VALUES (1, '2027-01-02', 'insert'), (2, '2027-01-01', 'update'), (3, '2027-01-03', 'delete')
+            AS changes (change_id, day, op)"""
+    )
+    ingest(save_table(customers(spark, data), Store.open(spark, f"{data}/customers")), changes, CUSTOMER_FEED)
+    access.erase_deleted_customers(spark, data, output=f"{data}/customers", clean_copy=f"{data}/clean")
+
+    def mentions(folder):
+        files = Path(data, folder).rglob("*.parquet")
+        return sum(row.get("c_name") == "Forget Me" for file in files for row in pq.read_table(file).to_pylist())
+
+    assert (mentions("customers"), mentions("clean")) == (2, 0)
+    assert Store.open(spark, f"{data}/clean").read("rejects").count() == 1
+
+
+def test_refused_schema_changes_are_reported(spark, odd_data_dir, output):
+    evolution.add_columns_with_history(spark, odd_data_dir, output=output)
+    assert "c_pager needs a default" in Store.open(spark, output).read("attempts").first().refusal
+    evolution.widen_text_round_trip(spark, odd_data_dir, output=output)
+    refusals = dict(Store.open(spark, output).read("attempts").collect())
+    assert "too_long" in refusals["long name before widening"] and "(0 live, " in refusals["narrowing"]
+
+
+def test_removing_a_mask_rewrites_no_row(spark, odd_data_dir, output):
+    access.mask_removal(spark, odd_data_dir, output=output)
+    assert Store.open(spark, output).datasets == Store.open(spark, output, version=1).datasets
+    assert not open_table(spark, output).spec.masks
+
+
+def test_a_mismatched_history_is_linked_only_after_it_is_aligned(spark, odd_data_dir, output):
+    read_input(spark, odd_data_dir, "customer_history").drop("c_role").write.parquet(f"{output}-history")
+    migration.link_mismatched_history(spark, odd_data_dir, history=f"{output}-history", output=output)
+    store = Store.open(spark, output)
+    assert "differ in columns: c_role" in store.read("attempts").first().refusal
+    assert bag(store.read("column_difference")) == bag([("before", "current", "c_role", "string")])
