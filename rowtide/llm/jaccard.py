@@ -41,7 +41,9 @@ _NARROW_COLUMN = 8
 _CENTRES_PER_ROW = 2
 # The prefix is longer than the shortest possible by this part of the overlap, which must then show inside it.
 _PREFIX_SLACK = 32
-_DOCUMENTS = "doc_id bigint, text_hash bigint, n_shingles bigint, signature string, columns array<bigint>"
+# No prefix is lengthened into the columns that this many documents have, because those cost the most.
+_COMMON_COLUMN = 32
+_DOCUMENTS = "doc_id bigint, text_hash bigint, n_shingles bigint, signature string, n_common int, columns array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Incidence:
     Attributes:
         documents: `doc_id`, `text_hash` and `n_shingles` of every input row. Rows with equal sets have the same
             `signature`, and it is null for those that share too few shingles to link with anything.
-        rows: For each signature: a number `node`, `n_shingles`, and its shared `columns` from rare to common.
+        rows: For each signature: a number `node`, `n_shingles`, and its shared `columns` from rare to common,
+            of which the last `n_common` are in many documents.
     """
 
     documents: DataFrame
@@ -72,14 +75,14 @@ def incidence(
         raise ValueError(f"cannot join on {width} words at {percent} per cent")
     blocks = Blocks.deal(docs, block_bytes)
     questions = blocks.count_together(lambda texts: tally(_shingle_sets(texts, width)[0]))
-    commonness = answer(questions, lambda _, counts: np.rint(8 * np.log2(counts)).astype(np.int16), "smallint")
+    commonness = answer(questions, lambda _, counts: _commonness(counts), "smallint")
     documents = blocks.finish(commonness, partial(_matrix_rows, width=width, percent=percent), _DOCUMENTS)
     documents = materialize(documents.withColumn("node", F.monotonically_increasing_id()))
 
     firsts = documents.where(F.col("signature").isNotNull()).groupBy("signature").agg(F.min("node").alias("node"))
     rows = documents.join(broadcast_if_small(*materialize_counted(firsts.select("node"))), "node", "left_semi")
-    rows = materialize(rows.select("node", "signature", "n_shingles", "columns"))
-    return Incidence(documents.drop("node", "columns"), rows, percent, block_rows)
+    rows = materialize(rows.select("node", "signature", "n_shingles", "n_common", "columns"))
+    return Incidence(documents.drop("node", "n_common", "columns"), rows, percent, block_rows)
 
 
 def links(matrix: Incidence) -> DataFrame:
@@ -145,6 +148,11 @@ def _shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     return distinct_in_groups(mix(window_hashes(spaced, width)[ranges(offsets[:-1], sizes)]).view(np.int64), sizes)
 
 
+def _commonness(documents: np.ndarray | int) -> np.ndarray:
+    """A small number that rises with the documents that have a shingle, and is 0 for one."""
+    return np.rint(8 * np.log2(documents)).astype(np.int16)
+
+
 def _matrix_rows(block: pa.Table, told: pa.Table, width: int, percent: int) -> list:
     shingles, sizes = _shingle_sets(block["text"].to_pylist(), width)
     commonness, owners, offsets = Answers.of(told)[shingles], owners_of(sizes), offsets_of(sizes)
@@ -156,28 +164,28 @@ def _matrix_rows(block: pa.Table, told: pa.Table, width: int, percent: int) -> l
     ]
     kept = np.flatnonzero((commonness > 0) & can_link[owners])
     columns = as_lists(shingles[kept[np.lexsort((commonness[kept], owners[kept]))]], shared * can_link)
-    return [block["doc_id"].combine_chunks(), block["text_hash"].combine_chunks(), sizes, signatures, columns]
+    common = group_sums(commonness >= _commonness(_COMMON_COLUMN), sizes)
+    return [block["doc_id"].combine_chunks(), block["text_hash"].combine_chunks(), sizes, signatures, common, columns]
 
 
 def _needed_overlap(first_size: Column, second_size: Column, percent: int) -> Column:
     return F.ceil(percent * (first_size + second_size) / (100 + percent))
 
 
-def _slack(overlap: Column) -> Column:
-    return F.floor(overlap / _PREFIX_SLACK)
+def _slack(overlap: Column, common_columns: Column) -> Column:
+    """How far a prefix is lengthened. Any value s gives the same links.
 
-
-def _is_early(remaining: Column, overlap: Column) -> Column:
-    """Two rows with this overlap have more than `_slack` common columns that are early in both."""
-    return remaining >= overlap - _slack(overlap)
+    Two rows with this overlap share more than s columns from which at least overlap - s remain in both.
+    """
+    return F.greatest(F.lit(0), F.least(F.floor(overlap / _PREFIX_SLACK), overlap - common_columns - 1))
 
 
 def _prefix_entries(matrix: Incidence) -> DataFrame:
-    """The entries that are early for a row's smallest possible partner. `remaining` counts the columns from each on."""
+    """Each row's prefix for its smallest possible partner. `remaining` counts the columns from an entry on."""
     overlap, shared = F.ceil(matrix.percent * F.col("n_shingles") / 100), F.size("columns")
-    prefix = F.slice("columns", 1, (shared - overlap + _slack(overlap) + 1).cast("int"))
-    entries = matrix.rows.select("node", "n_shingles", shared.alias("shared"), F.posexplode(prefix))
-    return entries.selectExpr("col AS column", "node", "n_shingles", "shared - pos AS remaining")
+    prefix = F.slice("columns", 1, (shared - overlap + _slack(overlap, F.col("n_common")) + 1).cast("int"))
+    entries = matrix.rows.select("node", "n_shingles", "n_common", shared.alias("shared"), F.posexplode(prefix))
+    return entries.selectExpr("col AS column", "node", "n_shingles", "n_common", "shared - pos AS remaining")
 
 
 def _pairs_with_centres(entries: DataFrame) -> DataFrame:
@@ -197,8 +205,8 @@ def _with_groups(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _candidates(matrix: Incidence, entries: DataFrame) -> DataFrame:
-    """The pairs of nodes `a` and `b`, from different groups, whose early entries overlap enough for a link."""
-    size, remaining = F.col("n_shingles"), F.col("remaining")
+    """The pairs of nodes `a` and `b`, from different groups, whose prefixes overlap enough for a link."""
+    size = F.col("n_shingles")
     by_group = entries.groupBy("column", "group").agg(F.count("*").alias("members"), F.min(size).alias("smallest"))
     columns = by_group.groupBy("column").agg(
         F.max(F.struct("members", "group"))["group"].alias("main_group"),
@@ -207,7 +215,8 @@ def _candidates(matrix: Incidence, entries: DataFrame) -> DataFrame:
         F.ceil(F.sum("members") / matrix.block_rows).alias("blocks_across"),
     )
     entries = join_summary(entries, columns.where(F.col("blocks_down") > 0), ["column"], "inner")
-    entries = materialize(entries.where(_is_early(remaining, _needed_overlap(size, F.col("smallest"), matrix.percent))))
+    least = _needed_overlap(size, F.col("smallest"), matrix.percent)
+    entries = materialize(entries.where(F.col("remaining") >= least - _slack(least, F.col("n_common"))))
 
     def operand(rows: DataFrame, own: str, other: str) -> DataFrame:
         band = F.pmod(F.xxhash64("node"), F.col(f"blocks_{own}"))
@@ -217,13 +226,14 @@ def _candidates(matrix: Incidence, entries: DataFrame) -> DataFrame:
     left = operand(entries.where(F.col("group") != F.col("main_group")), "down", "across").alias("left")
     right = operand(entries, "across", "down").alias("right")
     overlap = _needed_overlap(F.col("left.n_shingles"), F.col("right.n_shingles"), matrix.percent)
+    slack = _slack(overlap, F.greatest("left.n_common", "right.n_common"))
     terms = left.join(right, ["column", "down", "across"]).where(
         ((F.col("left.group") < F.col("right.group")) | (F.col("right.group") == F.col("right.main_group")))
         & (F.least("left.n_shingles", "right.n_shingles") >= overlap)
-        & _is_early(F.least("left.remaining", "right.remaining"), overlap)
+        & (F.least("left.remaining", "right.remaining") >= overlap - slack)
     )
     nodes = ("left.node", "right.node")
-    sums = terms.groupBy(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"), _slack(overlap).alias("slack"))
+    sums = terms.groupBy(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"), slack.alias("slack"))
     return sums.count().where(F.col("count") > F.col("slack")).select("a", "b")
 
 
