@@ -107,7 +107,7 @@ def components(matrix: Incidence) -> DataFrame:
     """
     entries = _prefix_entries(matrix)
     spokes = materialize(_confirmed(matrix, _pairs_with_centres(entries)).select("a", "b"))
-    candidates = _candidates(matrix, _with_groups(entries, spokes))
+    candidates = _candidates(matrix, materialize(_with_groups(entries, spokes)))
     edges = spokes.union(_confirmed(matrix, candidates).select("a", "b"))
     groups = materialize(_with_groups(matrix.rows.select("node", "signature"), edges).drop("node"))
 
