@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads neighbouring values far apart.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Keeps the first n of eight bytes.
+LEADING_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -113,6 +115,12 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def as_binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of a contiguous array as consecutive values of the given sizes."""
+    offsets = pa.array(offsets_of(sizes), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(data)])
+
+
 def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 

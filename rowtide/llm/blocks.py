@@ -4,7 +4,7 @@ Such a table grows with the corpus, so it cannot be broadcast, and joining it to
 would shuffle one row per word, with the commonest words as hot keys. Instead, documents are dealt into
 blocks of a few megabytes. A block asks once about each of its distinct keys, the keys meet in shards,
 and the answers return to the block. However common a key is, its shard hears of it once per block.
-Keys travel as arrays, one row for each block and shard.
+Keys travel packed together, in one row for each block and shard.
 """
 
 from __future__ import annotations
@@ -12,15 +12,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
+    LEADING_BYTES,
+    as_binaries,
     as_lists,
+    eight_bytes,
     factorise,
     flattened,
     group_sums,
@@ -29,16 +33,15 @@ from rowtide.llm.arrays import (
     positions_in,
     runs,
     stable_order,
-    tally,
 )
-from rowtide.llm.documents import KeyCounter, arrow_schema, count_in, identity, record_batch, text_bytes
+from rowtide.llm.documents import KeyFinder, arrow_schema, count_in, identity, record_batch, text_bytes
 
 # A small corpus is still divided among the cores, as long as its blocks are at least this large.
 _SMALLEST_BLOCK_BYTES = 2**17
 _TABLE_ROWS_PER_SHARD = 500_000
 # The sender of counts that come from a table and expect no answer.
 _NOBODY = -1
-_COUNTS = "block int, shard int, keys array<bigint>, counts array<bigint>"
+_COUNTS = "block int, shard int, keys binary, counts array<bigint>"
 
 # Maps keys to values that are equal for keys which must meet in one shard.
 Affinity = Callable[[np.ndarray], np.ndarray]
@@ -55,7 +58,8 @@ class Answers:
 
     @classmethod
     def of(cls, rows: pa.Table) -> Answers:
-        return cls(flattened(rows["keys"]), np.append(flattened(rows["answers"]), 0))
+        values = flattened(rows["answers"])
+        return cls(_keys_from(rows["keys"], len(values)), np.append(values, 0))
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         """An answer of zero is never sent, so a key without an answer has that one."""
@@ -64,10 +68,11 @@ class Answers:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as rows of `block`, `doc_id`, `text_hash` and binary `text`."""
+    """Documents as rows of `block`, `doc_id`, `text_hash` and binary `text`: `count` blocks, `size` bytes."""
 
     rows: DataFrame
     count: int
+    size: int
 
     @classmethod
     def deal(cls, docs: DataFrame, block_bytes: int) -> Blocks:
@@ -77,23 +82,23 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / block_bytes), min(4 * cores, size // _SMALLEST_BLOCK_BYTES))
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block), count)
+        return cls(rows.withColumn("block", block), count, size)
 
-    def count_together(self, counter: KeyCounter) -> DataFrame:
-        """Questions whose totals will be the counts of the keys in all these documents."""
-        return self._questions(counter, self.count, None)
+    @property
+    def short_key_bytes(self) -> int:
+        """A length of hashes at which few would collide even if there were one for every byte of the corpus."""
+        return max(5, math.ceil((self.size.bit_length() + 2) / 8))
+
+    def count_together(self, keys_of: KeyFinder, key_bytes: int = 8) -> DataFrame:
+        """Questions whose totals will be the counts of the keys, which fit in `key_bytes`, in all these documents."""
+        return self._questions(keys_of, _Address(self.count, key_bytes), weight=1)
 
     def look_up(
-        self, counts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], affinity: Affinity | None = None
+        self, counts: DataFrame, keys_of: KeyFinder, key_bytes: int = 8, affinity: Affinity | None = None
     ) -> DataFrame:
         """Questions whose totals will be those of a saved table of `key` and `count`."""
-
-        def uncounted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            keys = tally(keys_of(texts))[0]
-            return keys, np.zeros_like(keys)
-
-        shards = self.count + counts.count() // _TABLE_ROWS_PER_SHARD
-        return self._questions(uncounted, shards, affinity).unionByName(sharded(counts, shards, affinity))
+        address = _Address(self.count + counts.count() // _TABLE_ROWS_PER_SHARD, key_bytes, affinity)
+        return self._questions(keys_of, address, weight=0).unionByName(_sharded(counts, address))
 
     def finish(self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], Sequence], schema: str) -> DataFrame:
         """The rows that `kernel` makes from each block's documents and answers. Spark shuffles the texts once."""
@@ -104,41 +109,44 @@ class Blocks:
 
         return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compute, schema)
 
-    def _questions(self, counter: KeyCounter, shards: int, affinity: Affinity | None) -> DataFrame:
+    def _questions(self, keys_of: KeyFinder, address: _Address, weight: int) -> DataFrame:
         types = arrow_schema(_COUNTS)
 
         def compute(block: pa.Table) -> pa.Table:
-            keys, counts = count_in(block["text"], counter)
-            return pa.table(record_batch(_addressed(block["block"][0].as_py(), keys, counts, shards, affinity), types))
+            keys, counts = count_in(block["text"], keys_of)
+            return pa.table(record_batch(address.rows(block["block"][0].as_py(), keys, weight * counts), types))
 
         return self.rows.groupBy("block").applyInArrow(compute, _COUNTS)
 
 
-def sharded(counts: DataFrame, shards: int, affinity: Affinity | None = None) -> DataFrame:
-    """A table of `key` and `count` as lists of `keys` and `counts`, each row addressed to its `shard`."""
-    types = arrow_schema(_COUNTS)
+def summarise(
+    counts: DataFrame, shards: int, affinity: Affinity, kernel: Callable[[np.ndarray, np.ndarray], list], schema: str
+) -> DataFrame:
+    """The rows that `kernel` makes from the keys and counts of each shard of a table of `key` and `count`."""
+    types = arrow_schema(schema)
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, totals = (column.to_numpy() for column in batch.columns)
-            yield record_batch(_addressed(_NOBODY, keys, totals, shards, affinity), types)
+    def compute(shard: pa.Table) -> pa.Table:
+        totals = flattened(shard["counts"])
+        return pa.table(record_batch(kernel(_keys_from(shard["keys"], len(totals)), totals), types))
 
-    return counts.select("key", "count").mapInArrow(compute, _COUNTS)
+    return _sharded(counts, _Address(shards, 8, affinity)).groupBy("shard").applyInArrow(compute, schema)
 
 
 def answer(questions: DataFrame, resolve: Resolver, answer_type: str) -> DataFrame:
     """Totals the counts of each key in its shard, and tells each block what `resolve` makes of its keys."""
-    schema = f"block int, keys array<bigint>, answers array<{answer_type}>"
+    schema = f"block int, keys binary, answers array<{answer_type}>"
     types = arrow_schema(schema)
 
     def compute(shard: pa.Table) -> pa.Table:
-        blocks, keys, sizes = shard["block"].to_numpy(), flattened(shard["keys"]), list_sizes(shard["keys"])
+        blocks, counts, sizes = shard["block"].to_numpy(), flattened(shard["counts"]), list_sizes(shard["counts"])
+        keys = _keys_from(shard["keys"], len(counts))
+        key_bytes = pc.sum(pc.binary_length(shard["keys"])).as_py() // len(keys)
         distinct, codes = factorise(keys)
-        answers = resolve(distinct, np.bincount(codes, flattened(shard["counts"])).astype(np.int64))[codes]
+        answers = resolve(distinct, np.bincount(codes, counts).astype(np.int64))[codes]
         sent = (answers != 0) & np.repeat(blocks != _NOBODY, sizes)
         sizes = group_sums(sent, sizes)
-        rows = record_batch([blocks, as_lists(keys[sent], sizes), as_lists(answers[sent], sizes)], types)
-        return pa.table(rows.filter(sizes > 0))
+        columns = [blocks, _keys_as_bytes(keys[sent], sizes, key_bytes), as_lists(answers[sent], sizes)]
+        return pa.table(record_batch(columns, types).filter(sizes > 0))
 
     return questions.groupBy("shard").applyInArrow(compute, schema)
 
@@ -154,6 +162,39 @@ def packed(shards: np.ndarray, *columns: np.ndarray | pa.Array) -> list[Any]:
     return [numbers, *(as_lists(column.take(order), sizes) for column in columns)]
 
 
-def _addressed(block: int, keys: np.ndarray, counts: np.ndarray, shards: int, affinity: Affinity | None) -> list[Any]:
-    numbers, *lists = packed(shard_of(affinity(keys) if affinity else keys, shards), keys, counts)
-    return [np.full(len(numbers), block), numbers, *lists]
+def shortened(keys: np.ndarray, key_bytes: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> 64 - 8 * key_bytes).view(np.int64)
+
+
+class _Address(NamedTuple):
+    """How keys find their shard, and how many bytes each takes on the way."""
+
+    shards: int
+    key_bytes: int
+    affinity: Affinity | None = None
+
+    def rows(self, block: int, keys: np.ndarray, counts: np.ndarray) -> list[Any]:
+        shards = shard_of(self.affinity(keys) if self.affinity else keys, self.shards)
+        numbers, keys, counts = packed(shards, keys, counts)
+        spelled = _keys_as_bytes(flattened(keys), list_sizes(keys), self.key_bytes)
+        return [np.full(len(numbers), block), numbers, spelled, counts]
+
+
+def _sharded(counts: DataFrame, address: _Address) -> DataFrame:
+    types = arrow_schema(_COUNTS)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield record_batch(address.rows(_NOBODY, *(column.to_numpy() for column in batch.columns)), types)
+
+    return counts.select("key", "count").mapInArrow(compute, _COUNTS)
+
+
+def _keys_as_bytes(keys: np.ndarray, sizes: np.ndarray, key_bytes: int) -> pa.Array:
+    return as_binaries(keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel(), sizes * key_bytes)
+
+
+def _keys_from(column: pa.ChunkedArray, count: int) -> np.ndarray:
+    data = b"".join(column.to_pylist())
+    key_bytes = len(data) // count if count else 8
+    return (eight_bytes(data)[: len(data) : key_bytes] & LEADING_BYTES[key_bytes]).view(np.int64)

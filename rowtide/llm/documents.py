@@ -21,8 +21,8 @@ CHUNK_BYTES = 2**20
 
 # Takes UTF-8 texts, and any further columns as Arrow arrays, and returns the values of each result column.
 Kernel = Callable[..., Sequence[Any]]
-# Takes UTF-8 texts and returns integer keys with a count for each.
-KeyCounter = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+# Takes UTF-8 texts and returns integer keys, each as often as it is to be counted.
+KeyFinder = Callable[[list[bytes]], np.ndarray]
 
 
 def text_bytes() -> Column:
@@ -97,20 +97,20 @@ def derive(docs: DataFrame, kernel: Kernel, schema: str, *more: Column, chunk_by
     return docs.select(inputs).mapInArrow(compute, schema)
 
 
-def count_in(texts: pa.Array | pa.ChunkedArray, counter: KeyCounter) -> tuple[np.ndarray, np.ndarray]:
+def count_in(texts: pa.Array | pa.ChunkedArray, keys_of: KeyFinder) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some texts, and the total count of each."""
-    keys, counts = zip(*(counter(texts[part].to_pylist()) for part in chunks(texts)))
+    keys, counts = zip(*(pc.value_counts(keys_of(texts[part].to_pylist())).flatten() for part in chunks(texts)))
     return sum_by_key(np.concatenate(keys), np.concatenate(counts))
 
 
-def count_keys(docs: DataFrame, counter: KeyCounter) -> DataFrame:
+def count_keys(docs: DataFrame, keys_of: KeyFinder) -> DataFrame:
     """Each `key` of all texts with its total `count`. Counts are summed in each task first, so no key is hot."""
     schema = "key bigint, count bigint"
     types = arrow_schema(schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch(count_in(batch["text"], counter), types)
+            yield record_batch(count_in(batch["text"], keys_of), types)
 
     counted = docs.select(text_bytes().alias("text")).mapInArrow(compute, schema)
     return counted.groupBy("key").agg(F.sum("count").alias("count"))

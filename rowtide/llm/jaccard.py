@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, mix, offsets_of, owners_of, ranges, tally
-from rowtide.llm.blocks import Answers, Blocks, answer
+from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, mix, offsets_of, owners_of, ranges
+from rowtide.llm.blocks import Answers, Blocks, answer, shortened
 from rowtide.llm.documents import row_key, working_name
 from rowtide.llm.words import Words, window_hashes
 from rowtide.plans.checkpoints import materialize, materialize_counted
@@ -74,9 +74,12 @@ def incidence(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError(f"cannot join on {width} words at {percent} per cent")
     blocks = Blocks.deal(docs, block_bytes)
-    questions = blocks.count_together(lambda texts: tally(_shingle_sets(texts, width)[0]))
+    # Shingles whose short keys collide only seem more common than they are, which loses no link.
+    key_bytes = blocks.short_key_bytes
+    questions = blocks.count_together(lambda texts: shortened(_shingle_sets(texts, width)[0], key_bytes), key_bytes)
     commonness = answer(questions, lambda _, counts: _commonness(counts), "smallint")
-    documents = blocks.finish(commonness, partial(_matrix_rows, width=width, percent=percent), _DOCUMENTS)
+    matrix_rows = partial(_matrix_rows, width=width, percent=percent, key_bytes=key_bytes)
+    documents = blocks.finish(commonness, matrix_rows, _DOCUMENTS)
     documents = materialize(documents.withColumn("node", F.monotonically_increasing_id()))
 
     firsts = documents.where(F.col("signature").isNotNull()).groupBy("signature").agg(F.min("node").alias("node"))
@@ -153,9 +156,9 @@ def _commonness(documents: np.ndarray | int) -> np.ndarray:
     return np.rint(8 * np.log2(documents)).astype(np.int16)
 
 
-def _matrix_rows(block: pa.Table, told: pa.Table, width: int, percent: int) -> list:
+def _matrix_rows(block: pa.Table, told: pa.Table, width: int, percent: int, key_bytes: int) -> list:
     shingles, sizes = _shingle_sets(block["text"].to_pylist(), width)
-    commonness, owners, offsets = Answers.of(told)[shingles], owners_of(sizes), offsets_of(sizes)
+    commonness, owners, offsets = Answers.of(told)[shortened(shingles, key_bytes)], owners_of(sizes), offsets_of(sizes)
     shared = group_sums(commonness > 0, sizes)
     can_link = (sizes > 0) & (100 * shared >= percent * sizes)
     signatures = [

@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import eight_bytes, flattened, group_sums, offsets_of, ranges, sizes_of, sum_by_key, tally
-from rowtide.llm.blocks import Answers, Blocks, answer, sharded
+from rowtide.llm.arrays import LEADING_BYTES, eight_bytes, group_sums, offsets_of, ranges, sizes_of
+from rowtide.llm.blocks import Answers, Blocks, answer, summarise
 from rowtide.llm.context_tree import Level, decisions, grow, predict
-from rowtide.llm.documents import arrow_schema, chunks, columns_of, count_keys, record_batch
-from rowtide.llm.words import LEADING_BYTES, Words
+from rowtide.llm.documents import chunks, columns_of, count_keys
+from rowtide.llm.words import Words
 from rowtide.plans.checkpoints import materialize, materialize_counted
 from rowtide.table import union_labelled
 
@@ -62,8 +62,8 @@ def train(docs: DataFrame, depth: int = 4) -> LanguageModel:
     """
     if not 2 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 2 to {MAX_DEPTH}, not {depth}")
-    grams, gram_count = materialize_counted(count_keys(docs, lambda texts: tally(_grams(texts, depth)[0])))
-    tokens = materialize(count_keys(docs, lambda texts: tally(_tokens(texts)[0])))
+    grams, gram_count = materialize_counted(count_keys(docs, lambda texts: _grams(texts, depth)[0]))
+    tokens = materialize(count_keys(docs, lambda texts: _tokens(texts)[0]))
     token_count, vocabulary_size = tokens.agg(F.sum("count"), F.count("*")).first()
     top = _top_levels(grams, depth, shards=1 + gram_count // _GRAMS_PER_SHARD)
     return LanguageModel(depth, grams, top, tokens, token_count or 0, vocabulary_size)
@@ -101,7 +101,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
         return [block["doc_id"].combine_chunks(), *map(np.concatenate, zip(*parts))]
 
     subtree = partial(_subtree, depth=depth)
-    about_grams = blocks.look_up(model.grams, lambda texts: _grams(texts, depth)[0], subtree)
+    about_grams = blocks.look_up(model.grams, lambda texts: _grams(texts, depth)[0], depth + 1, subtree)
     about_tokens = blocks.look_up(model.tokens, lambda texts: _tokens(texts)[0])
     answers = {
         "grams": answer(about_grams, log_probabilities, "double"),
@@ -111,15 +111,12 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
 
 
 def _top_levels(grams: DataFrame, depth: int, shards: int) -> tuple[Level, Level]:
-    schema = "key bigint, zeros double, ones double, log_children double"
-    types = arrow_schema(schema)
-
-    def summarise(shard: pa.Table) -> pa.Table:
-        keys, counts = sum_by_key(flattened(shard["keys"]), flattened(shard["counts"]))
+    def sums_by_parent(keys: np.ndarray, counts: np.ndarray) -> list:
         subtrees = (grow(*decisions(keys, depth, bit), counts, depth - 1)[-1] for bit in range(8))
-        return pa.Table.from_batches([record_batch(level.sums_by_parent(), types) for level in subtrees])
+        return list(map(np.concatenate, zip(*(level.sums_by_parent() for level in subtrees))))
 
-    sums = sharded(grams, shards, partial(_subtree, depth=depth)).groupBy("shard").applyInArrow(summarise, schema)
+    schema = "key bigint, zeros double, ones double, log_children double"
+    sums = summarise(grams, shards, partial(_subtree, depth=depth), sums_by_parent, schema)
     level = Level.of(*columns_of(sums.groupBy("key").sum("zeros", "ones", "log_children")))
     return level, level.parents()
 

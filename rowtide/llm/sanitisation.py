@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets_of, positions_in, tally
+from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets_of, positions_in
 from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, working_name
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.spans import SPANS, Span, detect, in_order
@@ -77,7 +77,7 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     pairs = materialize(supported(near, "together", "entity", "with_entity", "term"))
 
     candidates = _Bitmap.of(pairs)
-    frequencies = count_keys(docs, lambda texts: tally(candidates.terms_in(texts)[0]))
+    frequencies = count_keys(docs, lambda texts: candidates.terms_in(texts)[0])
     pairs = join_summary(pairs, frequencies.toDF("term", "with_term"), ["term"], "inner")
     information = F.log(docs.count() / F.col("with_entity"))
     revealed = F.log(F.col("together") / F.col("with_term")) + information

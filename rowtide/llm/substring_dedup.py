@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
     GOLDEN,
+    LEADING_BYTES,
     as_lists,
     eight_bytes,
     is_run_start,
@@ -37,12 +38,10 @@ from rowtide.llm.arrays import (
     owners_of,
     ranges,
     sizes_of,
-    tally,
 )
 from rowtide.llm.blocks import Answers, Blocks, answer, packed, shard_of
 from rowtide.llm.documents import arrow_schema, chunks, record_batch
 from rowtide.llm.suffix_array import SuffixSorter
-from rowtide.llm.words import LEADING_BYTES
 
 BLOCK_BYTES = 2**22
 HOT_ANCHOR = 100_000
@@ -75,7 +74,7 @@ def remove_repeats(
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
     blocks = Blocks.deal(docs, block_bytes)
-    questions = blocks.count_together(lambda texts: tally(_segments(texts, length)[0]))
+    questions = blocks.count_together(lambda texts: _segments(texts, length)[0])
     anchors = answer(questions, lambda _, n: (n > 1) * np.where(n >= hot_anchor, _HOT, _REPEATED), "tinyint")
     segments = blocks.finish(anchors, partial(_suspect_segments, length=length, shards=blocks.count), _SEGMENTS)
     types = arrow_schema(_REPEATS)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import offsets_of
+from rowtide.llm.arrays import as_binaries, offsets_of
 from rowtide.llm.documents import arrow_schema, chunks, identity, record_batch, text_bytes
 from rowtide.llm.range_coder import compress, decompress
 from rowtide.plans.joins import join_lookup
@@ -78,8 +78,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids, offsets = decompress(block["ids"]), offsets_of(np.array(block["lengths"]))
                 if offsets[-1] != len(ids):
                     raise ValueError("a token block does not hold the documents that are listed for it")
-                buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
-                documents = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+                documents = as_binaries(ids, ids.itemsize * np.diff(offsets))
                 starts = block["part_start"] + block["offset"] + offsets[:-1]
                 yield record_batch([block["doc_ids"], starts, block["lengths"], documents], types)
 

@@ -8,10 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rowtide.llm.arrays import GOLDEN, eight_bytes, mix, offsets_of, ranges, sizes_of
-
-# Keeps the first n of eight bytes.
-LEADING_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+from rowtide.llm.arrays import GOLDEN, LEADING_BYTES, eight_bytes, mix, offsets_of, ranges, sizes_of
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -57,7 +54,8 @@ class Words:
 
     def cut(self, positions: np.ndarray) -> Words:
         """Divides words before each of the positions, which lie inside them."""
-        starts, ends = (np.sort(np.concatenate([old, positions])) for old in (self.starts, self.starts + self.lengths))
+        edges = self.starts, self.starts + self.lengths
+        starts, ends = (np.sort(np.concatenate([old, positions]), kind="mergesort") for old in edges)
         counts = np.diff(np.searchsorted(starts, self.text_starts))
         return Words(self.data, starts, ends - starts, self.text_starts, counts)
 

@@ -12,8 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from rowtide.llm.arrays import GOLDEN, bounded_slices, eight_bytes, ranges, sizes_of
-from rowtide.llm.words import LEADING_BYTES
+from rowtide.llm.arrays import GOLDEN, LEADING_BYTES, bounded_slices, eight_bytes, ranges, sizes_of
 
 # Patterns shorter than these get tables of their own, so that they do not shorten the jumps of all others.
 _LENGTH_CLASSES = (8, 20)
