@@ -29,7 +29,7 @@ _LANE_IDS = 512
 # A coder's range stays between these powers of two, and leaves them by a code word of 32 bits.
 _LOW_BITS, _HIGH_BITS = 30, 62
 _WEIGHT_BITS = 8
-_ORDER_2_BITS = 18
+_ORDER_2_BITS = 16
 _CONFIDENCE_BITS = 4
 _MAX_CONFIDENCE = 2**_CONFIDENCE_BITS - 1
 # A right prediction gains this much confidence. A wrong one loses one, and is replaced if it has none.
@@ -47,7 +47,7 @@ def compress(ids: np.ndarray) -> bytes:
     symbols[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
 
     model, coder = _Mixer(int(occurs.sum()), lanes), _Encoder(lanes, steps)
-    for column in symbols.reshape(lanes, steps).T.copy():
+    for column in _transposed(symbols.reshape(lanes, steps)):
         model.predict()
         coder.write(*model.learn(column), model.total_bits)
     counts, words = coder.finish()
@@ -75,7 +75,7 @@ def decompress(block: bytes) -> np.ndarray:
         column[:] = model.symbols_at(coder.read(model.total_bits))
         coder.consume(*model.learn(column))
 
-    ids = alphabet.astype("<u4").take(symbols.T.ravel()[:size])
+    ids = alphabet.astype("<u4").take(_transposed(symbols).ravel()[:size])
     if crc32(ids) != checksum:
         raise ValueError("a token block does not decode to the ids that were written")
     return ids
@@ -87,6 +87,14 @@ def _shape(size: int) -> tuple[int, int]:
     return lanes, -(-size // lanes)
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A few rows at a time, which stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row in range(0, len(matrix), 64):
+        result[:, row : row + 64] = matrix[row : row + 64].T
+    return result
+
+
 class _Mixer:
     """Divides the numbers below 2**`total_bits` among the symbols, for each lane in its own way.
 
@@ -131,8 +139,8 @@ class _Mixer:
         sizes = from_order_0 + earned[0] + earned[1]
 
         confidence = np.minimum(self._confidence + is_right * np.int32(_REWARD + 1) - 1, _MAX_CONFIDENCE)
-        kept = self._entries - self._confidence + confidence
-        self._table.put(self._contexts, np.where(confidence < 0, symbols << _CONFIDENCE_BITS, kept))
+        kept, is_spent = self._entries - self._confidence + confidence, confidence >> 31
+        self._table[self._contexts.ravel()] = (kept ^ (kept ^ symbols << _CONFIDENCE_BITS) & is_spent).ravel()
         recent = symbols.view(np.uint32)
         self._contexts[0] = places + 2**_ORDER_2_BITS
         self._contexts[1] = (self._last + recent) * np.uint32(0x9E3779B1) >> 32 - _ORDER_2_BITS

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
 from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from rowtide.llm.arrays import group_sums, offsets_of, ranges, sizes_of
 from rowtide.llm.token_files import Encoder
@@ -26,7 +29,8 @@ _PROBE = ' It\'s  "one"\tshort\r\nline,\x0b2\x0cwords (or so): Très bien?! '
 def word_encoder(spark: SparkSession, path: str) -> Encoder:
     """An encoder for the tokenizer in a local file. It adds no special tokens.
 
-    The tokenizer must mark word ends, drop white space and divide words from punctuation, or `ValueError` is raised.
+    The tokenizer must lower the case, mark word ends, drop white space and divide words from punctuation,
+    or `ValueError` is raised.
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
@@ -55,6 +59,8 @@ class WordCache:
         if not word_end:
             raise ValueError("the tokenizer does not mark the ends of words")
         self._tokenizer, self._slot_mask, self._capacity = tokenizer, 2**slot_bits - 1, capacity
+        self._model_only = Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
         self._clear()
@@ -63,8 +69,7 @@ class WordCache:
         """The ids of all texts, and how many each text has."""
         if self._used > self._capacity:
             self._clear()
-        words = Words.split(texts)
-        words = words.cut(np.flatnonzero(in_class(words.data, _LETTER)[:-1] & in_class(words.data, _MARK)[1:]) + 1)
+        words = _cacheable_words(texts)
         places = self._places(words)
         sizes = places & 0xFFFFFFFF
         return self._ids.take(ranges(places >> 32, sizes)), group_sums(sizes, words.counts)
@@ -84,23 +89,25 @@ class WordCache:
         return places
 
     def _tokenise(self, words: list[str]) -> np.ndarray:
-        """Words of letters only go to the library many in one string, which takes half the time."""
-        is_plain, places = np.fromiter(map(str.isalpha, words), bool, len(words)), np.empty(len(words), np.int64)
-        for chosen, encode in ((is_plain, self._encode_joined), (~is_plain, self._encode_each)):
+        """Words of letters go to the library many in one string. ASCII ones need only its model, which is faster."""
+        is_plain, is_ascii = (np.fromiter(map(test, words), bool, len(words)) for test in (str.isalpha, str.isascii))
+        ways = [
+            (is_plain & is_ascii, lambda some: self._encode_joined(self._model_only, tuple(map(str.lower, some)))),
+            (is_plain & ~is_ascii, partial(self._encode_joined, self._tokenizer)),
+            (~is_plain, partial(_encode_each, self._tokenizer)),
+        ]
+        places = np.empty(len(words), np.int64)
+        for chosen, encode in ways:
             if chosen.any():
                 ids, sizes = zip(*map(encode, batched(compress(words, chosen.tolist()), _WORDS_PER_CALL)))
                 places[chosen] = self._store(np.concatenate(ids), np.concatenate(sizes))
         return places
 
-    def _encode_each(self, texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), np.int32), sizes_of(encoded)
-
-    def _encode_joined(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_joined(self, tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Each of the words has at least one word end, so as many ends as words divide the ids correctly."""
-        ids, _ = self._encode_each((" ".join(words),))
+        ids, _ = _encode_each(tokenizer, (" ".join(words),))
         ends = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_each(words)
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else _encode_each(tokenizer, words)
 
     def _store(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         offsets = self._used + offsets_of(sizes)
@@ -112,3 +119,17 @@ class WordCache:
     def _clear(self) -> None:
         self._slots = np.zeros((self._slot_mask + 1, 2), np.int64)
         self._ids, self._used = np.zeros(self._capacity, np.int32), 0
+
+
+def _encode_each(tokenizer: Tokenizer, texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(encoded), np.int32), sizes_of(encoded)
+
+
+def _cacheable_words(texts: list[bytes]) -> Words:
+    """Words apart from their punctuation, and without an initial capital unless an accent may follow it."""
+    words = Words.split(texts)
+    is_letter, data = in_class(words.data, _LETTER), np.frombuffer(words.data, np.uint8).copy()
+    data[words.starts[is_letter[words.starts] & (data[words.starts + 1] < 128)]] |= ord("a") - ord("A")
+    cuts = np.flatnonzero(is_letter[:-1] & in_class(words.data, _MARK)[1:]) + 1
+    return replace(words, data=data.tobytes()).cut(cuts)
