@@ -26,7 +26,7 @@ from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets
 from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, working_name
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.spans import SPANS, Span, detect, in_order
-from rowtide.llm.words import ALPHANUMERIC, Words
+from rowtide.llm.words import ALPHANUMERIC, Words, window_hashes
 from rowtide.plans.checkpoints import materialize, materialize_counted
 from rowtide.plans.joins import join_lookup, join_salted, join_summary
 
@@ -44,8 +44,9 @@ class Policy:
     Attributes:
         protected_words: Single terms to protect beside the patterns, such as diagnoses.
         window: A term is near an entity if it is among this many words before or after it.
-        min_contexts: A term must be near an entity in this many different contexts. Copies of a text are one
-            context, and without this rule every rare word would seem to identify whatever stands beside it.
+        min_phrases: A term must be near an entity in this many different phrases, a phrase being the term with its
+            two neighbours, and no phrase may make up more than half. Otherwise every rare word would seem to
+            identify whatever stands beside it, all the more so in copies and near copies of a text.
         generalise_from, remove_from: The disclosures from which a term is generalised, and removed.
         broader: For a term, a more general one. The chain is followed until it reaches a safe term; a term
             without one becomes [name], [number] or [word].
@@ -53,7 +54,7 @@ class Policy:
 
     protected_words: Collection[str] = ()
     window: int = 20
-    min_contexts: int = 4
+    min_phrases: int = 4
     generalise_from: float = 0.85
     remove_from: float = 0.98
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -65,16 +66,18 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Null and empty texts count as documents without terms, and a repeated row as often as it occurs.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
-    mentions = derive(docs, lambda texts: _mentions(texts, policy), "entity bigint, terms array<bigint>")
-    contexts = materialize(mentions.groupBy("entity", "terms").count())
+    schema = "entity bigint, term array<bigint>, phrase array<bigint>"
+    mentions = derive(docs, lambda texts: _mentions(texts, policy), schema)
+    contexts = materialize(mentions.groupBy(mentions.columns).count())
 
-    def supported(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("count").alias(name), F.count("*").alias("contexts"))
-        return counted.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
+    def varied(rows: DataFrame, total: str, *keys: str) -> DataFrame:
+        is_varied = (F.count("*") >= policy.min_phrases) & (2 * F.max("count") <= F.sum("count"))
+        return rows.groupBy(*keys).agg(F.when(is_varied, F.sum("count")).alias(total)).dropna()
 
-    contexts = join_summary(contexts, supported(contexts, "with_entity", "entity"), ["entity"], "inner")
-    near = contexts.withColumn("term", F.explode("terms"))
-    pairs = materialize(supported(near, "together", "entity", "with_entity", "term"))
+    contexts = join_summary(contexts, varied(contexts, "with_entity", "entity"), ["entity"], "inner")
+    near = contexts.select("entity", "with_entity", "count", F.inline(F.arrays_zip("term", "phrase")))
+    phrases = near.groupBy("entity", "with_entity", "term", "phrase").agg(F.sum("count").alias("count"))
+    pairs = materialize(varied(phrases, "together", "entity", "with_entity", "term"))
 
     candidates = _Bitmap.of(pairs)
     frequencies = count_keys(docs, lambda texts: candidates.terms_in(texts)[0])
@@ -161,22 +164,27 @@ def _entities(texts: list[bytes], policy: Policy) -> list[list[Span]]:
 
 
 def _mentions(texts: list[bytes], policy: Policy) -> list:
-    """For each entity of each text: its hash, and the distinct terms near it that are part of no entity."""
+    """For each entity of each text: its hash, the distinct terms near it outside any entity, and a phrase of each."""
     mentioning = [(text, spans) for text, spans in zip(texts, _entities(texts, policy)) if spans]
     words, terms = _terms([text for text, _ in mentioning])
     _, starts, ends = words.in_code_points(np.arange(len(terms)))
-    offsets, is_free, entities, nearby = offsets_of(words.counts), np.ones(len(terms), bool), [], []
+    offsets, is_free, entities, nearby, phrases = offsets_of(words.counts), np.ones(len(terms), bool), [], [], []
     for (data, spans), first, last in zip(mentioning, offsets, offsets[1:]):
         text, windows = data.decode(errors="replace"), defaultdict(list)
         for span in spans:
             before = first + np.searchsorted(ends[first:last], span.start, "right")
             after = first + np.searchsorted(starts[first:last], span.end)
             is_free[before:after] = False
-            window = slice(max(first, before - policy.window), min(last, after + policy.window))
+            window = np.arange(max(first, before - policy.window), min(last, after + policy.window))
             windows[_entity_hash(span.kind, text[span.start : span.end])].append(window)
-        entities.extend(windows)
-        nearby.extend(np.unique(np.concatenate([terms[w][is_free[w]] for w in own])) for own in windows.values())
-    return [entities, nearby]
+        phrase_at = window_hashes(np.append(0, terms[first:last]).view(np.uint64), 3).view(np.int64)
+        for entity, places in zip(windows, map(np.concatenate, windows.values())):
+            free = places[is_free[places]]
+            distinct, chosen = np.unique(terms[free], return_index=True)
+            entities.append(entity)
+            nearby.append(distinct)
+            phrases.append(phrase_at[free[chosen] - first])
+    return [entities, nearby, phrases]
 
 
 def _entity_hash(kind: str, value: str) -> int:

@@ -8,7 +8,7 @@ from rowtide.llm import queries
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.sanitisation import KINDS, Policy, measure_disclosure, sanitise
 from rowtide.llm.spans import detect, in_order
-from tests.llm.corpus import AWKWARD, documents, prose, rows_of
+from tests.llm.corpus import AWKWARD, documents, edited, prose, rows_of
 from tests.llm.patterns import PERSONAL_DATA, plain_report, plain_spans
 from tests.support import bag
 
@@ -45,8 +45,8 @@ def test_entities_are_masked_and_other_texts_stay_as_they_are(spark):
 
 def test_revealing_terms_are_removed_or_generalised_everywhere(spark):
     rows = [
-        *((100 + n, f"the u{n} Quillon Velmar oboist ann@example.com") for n in range(8)),
-        *((110 + n, f"the v{n} glimmerpox needs zorvex") for n in range(4)),
+        *((100 + n, f"the Quillon u{n} Velmar w{n} oboist ann@example.com") for n in range(8)),
+        *((110 + n, f"the glimmerpox needs v{n} zorvex") for n in range(4)),
         *((120 + n, "the copied words beside bob@example.com") for n in range(8)),
         (130, "the oboist from Velmar"),
         *((200 + n, f"the {prose(n, 5)} needs") for n in range(200)),
@@ -63,13 +63,18 @@ def test_revealing_terms_are_removed_or_generalised_everywhere(spark):
     texts = {row.doc_id: row.sanitised for row in found}
     assert len(found) == len(rows) and set(result.columns) == {*docs.columns, "sanitised"}
     assert {row.term for row in found} == {"term"}
-    assert texts[100] == "the u0 [REMOVED] [name] musician [EMAIL]"
-    assert texts[110] == "the v0 [PROTECTED] needs [REMOVED]"
+    assert texts[100] == "the [REMOVED] u0 [name] w0 musician [EMAIL]"
+    assert texts[110] == "the [PROTECTED] needs v0 [REMOVED]"
     assert texts[120] == "the copied words beside [EMAIL]"
     assert texts[130] == "the musician from [name]"
     assert all(row.sanitised == row.text for row in found if not 100 <= (row.doc_id or 0) < 200)
 
 
+def test_near_copies_are_no_evidence_however_many_they_are(spark):
+    copies = [(copy, f"{edited(prose(7, 30), copy, 1)} ann@example.com") for copy in range(500)]
+    assert not measure_disclosure(documents(spark, copies + AWKWARD)).collect()
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert not sanitise(docs, measure_disclosure(docs)).collect()
