@@ -21,6 +21,7 @@ from rowtide.jobs.datasets import (
 from rowtide.jobs.results import listing, output_path, output_store, publish, with_text_times
 from rowtide.operators import adoption, maintenance, scans, security, writes
 from rowtide.sources.exports import export, export_all
+from rowtide.sources.store import Store
 from rowtide.sources.tables import descends_from, read_table, save_table
 from rowtide.table import BOTH, CURRENT, SIDE, Sides, VersionedTable, union_labelled
 
@@ -153,15 +154,19 @@ def erase_deleted_customers(
     """
     table, store, columns = customers(spark, data_dir), output_store(spark, output), [*CONTACT_COLUMNS, "c_comment"]
     erased = adoption.with_versioning_off(table, partial(maintenance.erase_deleted, columns=columns))
-    reports = {}
-    for name in store.datasets.keys() - {CURRENT, table.spec.history_name} if descends_from(table, store) else ():
-        rows = store.read(name)
-        if set(table.spec.keys) <= set(rows.columns) and set(columns) & set(rows.columns):
-            reports[name] = maintenance.eraser(table, columns)(rows)
-    store = save_table(erased, store, overwrite=reports)
+    reports = _reports_with(store, table, columns) if descends_from(table, store) else {}
+    erase = maintenance.eraser(table, columns) if reports else None
+    store = save_table(erased, store, overwrite={name: erase(rows) for name, rows in reports.items()})
     return with_text_times(read_table(store.copy_to(clean_copy) if clean_copy else store).history)
 
 
+def _reports_with(store: Store, table: VersionedTable, columns: list[str]) -> dict[str, DataFrame]:
+    """The datasets stored beside the table that have its key and any of the columns."""
+    others = {name: store.read(name) for name in store.datasets if name not in (CURRENT, table.spec.history_name)}
+    keyed = {name: rows for name, rows in others.items() if set(table.spec.keys) <= set(rows.columns)}
+    return {name: rows for name, rows in keyed.items() if set(columns) & set(rows.columns)}
+
+
 def _with_roles(table: VersionedTable) -> VersionedTable:
     return adoption.with_versioning_off(
         table, lambda unversioned: security.assign_roles(unversioned, "c_role", "c_name", ROLE_BOUNDS, LAST_ROLE)

@@ -80,6 +80,8 @@ class Store:
             files = {file for file in map(location_of, part.rows.inputFiles()) if opened & enclosing_paths(file)}
             for side, paths in ((found, files & touched), (others, files.union(part.paths) - affected)):
                 side.append(Part.read(self.spark, part.rows.schema, sorted(paths), part.partition_by))
+        if stray := touched.difference(*(part.paths for part in found)):
+            raise RowtideError(f"{min(stray)} is read as part of {name}, but lies under none of its paths")
         return found, others
 
     def stage(self, datasets: Mapping[str, Rows]) -> dict[str, tuple[Part, ...]]:
