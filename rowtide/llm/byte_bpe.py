@@ -23,7 +23,17 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import as_lists, bounded_slices, flattened, group_sums, list_sizes, offsets_of, ranges, sizes_of
+from rowtide.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounded_slices,
+    flattened,
+    group_sums,
+    list_sizes,
+    offsets_of,
+    ranges,
+    sizes_of,
+)
 from rowtide.llm.documents import CHUNK_BYTES, annotate, chunks
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -36,7 +46,7 @@ _GONE = -1
 _LONGEST_SHORT_PIECE = 128
 _LEAVES_AT_ONCE = 2**17
 # Equal pieces within this much text are merged once.
-_SHARED_BYTES = 2**23
+_SHARED_BYTES = 2**22
 
 
 class Vocabulary:
@@ -74,8 +84,8 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list."""
-        tokens = as_lists(self._tokens.take(ids.flatten()), list_sizes(ids))
-        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+        tokens = (as_lists(self._tokens.take(ids[part].flatten()), list_sizes(ids[part])) for part in chunks(ids))
+        return pc.if_else(ids.is_valid(), pa.concat_arrays([pc.binary_join(some, b"") for some in tokens]), None)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token is that token, whether or not merges would reach it."""
@@ -158,17 +168,26 @@ class Vocabulary:
         return ids
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Adds `token_ids`, which are none for a null or empty text. Nothing in a text is taken for a special token."""
-    return annotate(
-        docs, lambda texts: [as_lists(*vocabulary.encode(texts))], "token_ids array<int>", chunk_bytes=_SHARED_BYTES
-    )
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, round_trip: bool = False) -> DataFrame:
+    """Adds `token_ids` and `n_tokens`. A null or empty text has none, and nothing is taken for a special token.
+
+    The ids are an array, or if `packed`, bytes of little-endian unsigned 32-bit integers. `round_trip` also adds
+    the bytes that they are `decoded` to, which takes half the memory of a separate `decode` in the same stage.
+    """
+
+    def compute(texts: list[bytes]) -> list:
+        ids, counts = vocabulary.encode(texts)
+        columns = [as_binaries(ids.astype("<u4"), 4 * counts) if packed else as_lists(ids, counts), counts]
+        return [*columns, vocabulary.decode(as_lists(ids, counts))] if round_trip else columns
+
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    return annotate(docs, compute, f"{schema}, decoded binary" if round_trip else schema, chunk_bytes=_SHARED_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null for null. An id beyond the vocabulary fails the job."""
 
     def compute(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.decode(lists[part]) for part in chunks(lists)])
+        return vocabulary.decode(lists)
 
     return F.arrow_udf(compute, "binary")(ids)

@@ -68,18 +68,14 @@ def annotate(docs: DataFrame, kernel: Kernel, schema: str, *more: Column, chunk_
     """Adds the columns of `schema`, which `kernel` computes from each row's text and `more`. It needs no shuffle."""
     types = arrow_schema(schema)
 
-    def compute(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
-        parts = [
-            record_batch(kernel(texts[part].to_pylist(), *(other[part] for other in others)), types)
-            for part in chunks(texts, chunk_bytes)
-        ]
-        return pa.concat_batches(parts).to_struct_array()
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (rows.to_struct_array() for rows in _applied(kernel, batch.flatten(), types, chunk_bytes))
 
     # Spark would otherwise compute the function a second time for a filter on its result.
     function = F.arrow_udf(compute, StructType.fromDDL(schema)).asNondeterministic()
     result = working_name()
-    computed = docs.withColumn(result, function(text_bytes(), *more))
+    computed = docs.withColumn(result, function(F.struct(_inputs(more))))
     return computed.withColumns({name: F.col(result)[name] for name in types.names}).drop(result)
 
 
@@ -89,12 +85,9 @@ def derive(docs: DataFrame, kernel: Kernel, schema: str, *more: Column, chunk_by
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, *others = batch.columns
-            for part in chunks(texts, chunk_bytes):
-                yield record_batch(kernel(texts[part].to_pylist(), *(other[part] for other in others)), types)
+            yield from _applied(kernel, batch.columns, types, chunk_bytes)
 
-    inputs = [column.alias(f"input_{number}") for number, column in enumerate([text_bytes(), *more])]
-    return docs.select(inputs).mapInArrow(compute, schema)
+    return docs.select(_inputs(more)).mapInArrow(compute, schema)
 
 
 def count_in(texts: pa.Array | pa.ChunkedArray, keys_of: KeyFinder) -> tuple[np.ndarray, np.ndarray]:
@@ -119,3 +112,13 @@ def count_keys(docs: DataFrame, keys_of: KeyFinder) -> DataFrame:
 def columns_of(rows: DataFrame) -> list[np.ndarray]:
     """Collects numeric rows, whose number the caller has bounded, as one array for each column."""
     return [column.to_numpy() for column in rows.toArrow().columns]
+
+
+def _inputs(more: Sequence[Column]) -> list[Column]:
+    return [column.alias(f"input_{number}") for number, column in enumerate([text_bytes(), *more])]
+
+
+def _applied(kernel: Kernel, inputs: list[pa.Array], types: pa.Schema, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    texts, *others = inputs
+    for part in chunks(texts, chunk_bytes):
+        yield record_batch(kernel(texts[part].to_pylist(), *(other[part] for other in others)), types)

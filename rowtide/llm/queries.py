@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,12 +95,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes each text to byte-level tokens, and decodes them again."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        _count("token_ids").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True, round_trip=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def token_stream_round_trip(
@@ -140,10 +136,6 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
 
-def _little_endian(ids: pa.Array) -> pa.Array:
-    return pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
-
-
 def _span_report(found: DataFrame, patterns: Collection[str]) -> DataFrame:
     """The number of each pattern's spans, a digest of them all, and a list that has the model's spans too."""
 
