@@ -8,7 +8,7 @@ copies, and no documents give no documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import byte_bpe, decontamination, jaccard, sanitisation, toxicity
@@ -20,7 +20,7 @@ from rowtide.plans.checkpoints import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a model, fitted to the labelled ones among them, rates as toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.rate(_set_aside(docs), model).where(~F.col("toxic")).select("given.*")
+    return _restored(toxicity.rate(_set_aside(docs), model).where(~F.col("toxic")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,24 +31,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold a passage of a benchmark item."""
     found = decontamination.find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select("given.*")
+    return _restored(found.where(~F.col("contaminated")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data and the terms that reveal it, and brings `n_chars` up to date where it does."""
     found = sanitisation.sanitise(_set_aside(docs), sanitisation.measure_disclosure(docs))
-    masked = F.col("given").withField("text", F.col("sanitised"))
+    changed = {"text": F.col("sanitised")}
     if "n_chars" in docs.columns:
-        masked = masked.withField("n_chars", F.length("sanitised").cast(docs.schema["n_chars"].dataType))
-    return found.withColumn("given", F.when(F.size("spans") > 0, masked).otherwise(F.col("given"))).select("given.*")
+        length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("spans") > 0, length).otherwise(F.col("given.n_chars"))
+    return _restored(found, **changed)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds `token_ids`, `n_tokens`, and `round_trip`, which says that the ids decode to the text."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
-    round_trip = byte_bpe.decode("token_ids", vocabulary) == text_bytes()
-    encoded = byte_bpe.encode(docs, vocabulary)
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": round_trip})
+    encoded = byte_bpe.encode(_set_aside(docs), vocabulary, round_trip=True)
+    added = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
+    return _restored(encoded, **added, round_trip=F.col("decoded") == text_bytes())
 
 
 STAGES = [
@@ -71,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keeps the whole row in the struct `given`, where no result of an operator can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
+
+
+def _restored(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The rows that were set aside, with some columns replaced or added."""
+    given = F.col("given")
+    for name, value in changes.items():
+        given = given.withField(name, value)
+    return rows.select(given.alias("given")).select("given.*")
