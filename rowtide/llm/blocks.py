@@ -16,7 +16,6 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +44,8 @@ _COUNTS = "block int, shard int, keys binary, counts array<bigint>"
 
 # Maps keys to values that are equal for keys which must meet in one shard.
 Affinity = Callable[[np.ndarray], np.ndarray]
-# Takes the distinct keys of a shard and their total counts, and returns the answer for each.
-Resolver = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Turns total counts into answers.
+Grader = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -89,16 +88,16 @@ class Blocks:
         """A length of hashes at which few would collide even if there were one for every byte of the corpus."""
         return max(5, math.ceil((self.size.bit_length() + 2) / 8))
 
-    def count_together(self, keys_of: KeyFinder, key_bytes: int = 8) -> DataFrame:
-        """Questions whose totals will be the counts of the keys, which fit in `key_bytes`, in all these documents."""
-        return self._questions(keys_of, _Address(self.count, key_bytes), weight=1)
+    def count_together(self, keys_of: KeyFinder, grade: Grader, key_bytes: int = 8) -> DataFrame:
+        """Answers each key, which fits in `key_bytes`, with a small `grade` of its count in all these documents."""
+        address = _Address(self.count, key_bytes)
+        return _answers(self._questions(keys_of, address, weight=1), address, grade, "smallint")
 
-    def look_up(
-        self, counts: DataFrame, keys_of: KeyFinder, key_bytes: int = 8, affinity: Affinity | None = None
-    ) -> DataFrame:
-        """Questions whose totals will be those of a saved table of `key` and `count`."""
-        address = _Address(self.count + counts.count() // _TABLE_ROWS_PER_SHARD, key_bytes, affinity)
-        return self._questions(keys_of, address, weight=0).unionByName(_sharded(counts, address))
+    def look_up(self, table: DataFrame, keys_of: KeyFinder, key_bytes: int = 8) -> DataFrame:
+        """Answers each key with its value in a saved table of two integer columns, a key and a value."""
+        address = _Address(self.count + table.count() // _TABLE_ROWS_PER_SHARD, key_bytes)
+        questions = self._questions(keys_of, address, weight=0).unionByName(_sharded(table, address))
+        return _answers(questions, address, lambda values: values, "bigint")
 
     def finish(self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], Sequence], schema: str) -> DataFrame:
         """The rows that `kernel` makes from each block's documents and answers. Spark shuffles the texts once."""
@@ -132,25 +131,6 @@ def summarise(
     return _sharded(counts, _Address(shards, 8, affinity)).groupBy("shard").applyInArrow(compute, schema)
 
 
-def answer(questions: DataFrame, resolve: Resolver, answer_type: str) -> DataFrame:
-    """Totals the counts of each key in its shard, and tells each block what `resolve` makes of its keys."""
-    schema = f"block int, keys binary, answers array<{answer_type}>"
-    types = arrow_schema(schema)
-
-    def compute(shard: pa.Table) -> pa.Table:
-        blocks, counts, sizes = shard["block"].to_numpy(), flattened(shard["counts"]), list_sizes(shard["counts"])
-        keys = _keys_from(shard["keys"], len(counts))
-        key_bytes = pc.sum(pc.binary_length(shard["keys"])).as_py() // len(keys)
-        distinct, codes = factorise(keys)
-        answers = resolve(distinct, np.bincount(codes, counts).astype(np.int64))[codes]
-        sent = (answers != 0) & np.repeat(blocks != _NOBODY, sizes)
-        sizes = group_sums(sent, sizes)
-        columns = [blocks, _keys_as_bytes(keys[sent], sizes, key_bytes), as_lists(answers[sent], sizes)]
-        return pa.table(record_batch(columns, types).filter(sizes > 0))
-
-    return questions.groupBy("shard").applyInArrow(compute, schema)
-
-
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((mix(keys.astype(np.uint64)) >> 32) * np.uint64(shards) >> 32).astype(np.int32)
 
@@ -180,14 +160,32 @@ class _Address(NamedTuple):
         return [np.full(len(numbers), block), numbers, spelled, counts]
 
 
-def _sharded(counts: DataFrame, address: _Address) -> DataFrame:
+def _sharded(table: DataFrame, address: _Address) -> DataFrame:
     types = arrow_schema(_COUNTS)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield record_batch(address.rows(_NOBODY, *(column.to_numpy() for column in batch.columns)), types)
 
-    return counts.select("key", "count").mapInArrow(compute, _COUNTS)
+    return table.mapInArrow(compute, _COUNTS)
+
+
+def _answers(questions: DataFrame, address: _Address, grade: Grader, answer_type: str) -> DataFrame:
+    """Totals the counts of each key in its shard, and tells each block the grades of its keys."""
+    schema = f"block int, keys binary, answers array<{answer_type}>"
+    types = arrow_schema(schema)
+
+    def compute(shard: pa.Table) -> pa.Table:
+        blocks, counts, sizes = shard["block"].to_numpy(), flattened(shard["counts"]), list_sizes(shard["counts"])
+        keys = _keys_from(shard["keys"], len(counts))
+        _, codes = factorise(keys)
+        answers = grade(np.bincount(codes, counts).astype(np.int64))[codes]
+        sent = (answers != 0) & np.repeat(blocks != _NOBODY, sizes)
+        sizes = group_sums(sent, sizes)
+        columns = [blocks, _keys_as_bytes(keys[sent], sizes, address.key_bytes), as_lists(answers[sent], sizes)]
+        return pa.table(record_batch(columns, types).filter(sizes > 0))
+
+    return questions.groupBy("shard").applyInArrow(compute, schema)
 
 
 def _keys_as_bytes(keys: np.ndarray, sizes: np.ndarray, key_bytes: int) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, mix, offsets_of, owners_of, ranges
-from rowtide.llm.blocks import Answers, Blocks, answer, shortened
+from rowtide.llm.blocks import Answers, Blocks, shortened
 from rowtide.llm.documents import row_key, working_name
 from rowtide.llm.words import Words, window_hashes
 from rowtide.plans.checkpoints import materialize, materialize_counted
@@ -43,7 +43,8 @@ _CENTRES_PER_ROW = 2
 _PREFIX_SLACK = 32
 # No prefix is lengthened into the columns that this many documents have, because those cost the most.
 _COMMON_COLUMN = 32
-_DOCUMENTS = "doc_id bigint, text_hash bigint, n_shingles bigint, signature string, n_common int, columns array<bigint>"
+_DOCUMENTS = """doc_id bigint, text_hash bigint, n_shingles bigint, signature string, n_common int,
+    columns array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,9 @@ def incidence(
     blocks = Blocks.deal(docs, block_bytes)
     # Shingles whose short keys collide only seem more common than they are, which loses no link.
     key_bytes = blocks.short_key_bytes
-    questions = blocks.count_together(lambda texts: shortened(_shingle_sets(texts, width)[0], key_bytes), key_bytes)
-    commonness = answer(questions, lambda _, counts: _commonness(counts), "smallint")
+    commonness = blocks.count_together(
+        lambda texts: shortened(_shingle_sets(texts, width)[0], key_bytes), _commonness, key_bytes
+    )
     matrix_rows = partial(_matrix_rows, width=width, percent=percent, key_bytes=key_bytes)
     documents = blocks.finish(commonness, matrix_rows, _DOCUMENTS)
     documents = materialize(documents.withColumn("node", F.monotonically_increasing_id()))

@@ -1,8 +1,8 @@
 """Scoring texts with a context-tree weighting model of their bytes, beside a word-frequency baseline.
 
-Both models lower-case A to Z, count all training texts and prune nothing. They stay in tables. A subtree
-is built in the task that holds its counts, and only the two top levels, of at most 65,535 nodes, are
-collected and sent to all tasks.
+Both models lower-case A to Z, count all training texts and prune nothing. They stay in tables. The subtree
+under two bytes of context is built in one task; its size is bounded by the depth, whatever the corpus.
+Only the two levels above, of at most 65,535 nodes, are collected and sent to all tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import LEADING_BYTES, eight_bytes, group_sums, offsets_of, ranges, sizes_of
-from rowtide.llm.blocks import Answers, Blocks, answer, summarise
+from rowtide.llm.blocks import Answers, Blocks, summarise
 from rowtide.llm.context_tree import Level, decisions, grow, predict
 from rowtide.llm.documents import chunks, columns_of, count_keys
 from rowtide.llm.words import Words
@@ -26,12 +26,14 @@ from rowtide.plans.checkpoints import materialize, materialize_counted
 from rowtide.table import union_labelled
 
 MAX_DEPTH = 6
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 # Ends each text and fills the context before its start. UTF-8 never uses this byte.
 _BOUNDARY = b"\xff"
 # Stands for the token that ends each text, among the hashes of words.
 _END_TOKEN = 0
+# Log probabilities are looked up as whole multiples of one over this.
+_LOG_SCALE = 2**40
 _GRAMS_PER_SHARD = 50_000
 _SCORED_BYTES = 2**21
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
@@ -79,37 +81,44 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
 
     A null or empty text is scored for its end alone. Equal texts get equal scores.
     """
-    blocks, depth, top = Blocks.deal(docs, block_bytes), model.depth, model.top
+    blocks, depth = Blocks.deal(docs, block_bytes), model.depth
     log_total = math.log10(model.token_count + model.vocabulary_size + 1)
 
-    def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            leaves, bits = decisions(grams, depth, bit)
-            total += np.log10(predict([*grow(leaves, bits, counts, depth - 1), *top], leaves, bits))
-        return total
-
     def scores(block: pa.Table, told: pa.Table) -> list:
         by_gram, by_token = (Answers.of(told.filter(pc.field("about") == about)) for about in ("grams", "tokens"))
         parts = []
         for part in chunks(block["text"], _SCORED_BYTES):
             texts = block["text"][part].to_pylist()
             (grams, n_bytes), (tokens, n_tokens) = _grams(texts, depth), _tokens(texts)
-            counts, total = by_token[tokens], group_sums(by_gram[grams], n_bytes)
+            counts, total = by_token[tokens], group_sums(by_gram[grams] / _LOG_SCALE, n_bytes)
             base = group_sums(np.log10(counts + 1.0) - log_total, n_tokens)
             parts.append([n_tokens, group_sums(counts > 0, n_tokens), base, total, -total * math.log2(10) / n_bytes])
         return [block["doc_id"].combine_chunks(), *map(np.concatenate, zip(*parts))]
 
-    subtree = partial(_subtree, depth=depth)
-    about_grams = blocks.look_up(model.grams, lambda texts: _grams(texts, depth)[0], depth + 1, subtree)
-    about_tokens = blocks.look_up(model.tokens, lambda texts: _tokens(texts)[0])
     answers = {
-        "grams": answer(about_grams, log_probabilities, "double"),
-        "tokens": answer(about_tokens, lambda _, counts: counts, "double"),
+        "grams": blocks.look_up(_log_probabilities(docs, model), lambda texts: _grams(texts, depth)[0], depth + 1),
+        "tokens": blocks.look_up(model.tokens, lambda texts: _tokens(texts)[0]),
     }
     return blocks.finish(union_labelled("about", answers), scores, _SCORES)
 
 
+def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """A table with each distinct gram of the texts, so that a subtree hears of a gram once, however common it is."""
+    depth, top = model.depth, model.top
+    wanted = count_keys(docs, lambda texts: _grams(texts, depth)[0]).withColumn("count", F.lit(0))
+
+    def evaluate(keys: np.ndarray, counts: np.ndarray) -> list:
+        grams, total = keys[counts == 0], 0.0
+        for bit in range(8):
+            levels = [*grow(*decisions(keys, depth, bit), counts, depth - 1), *top]
+            total += np.log10(predict(levels, *decisions(grams, depth, bit)))
+        return [grams, np.rint(total * _LOG_SCALE).astype(np.int64)]
+
+    wanted, count = materialize_counted(wanted)
+    shards, subtree = 1 + (count + model.grams.count()) // _GRAMS_PER_SHARD, partial(_subtree, depth=depth)
+    return materialize(summarise(wanted.union(model.grams), shards, subtree, evaluate, "key bigint, scaled bigint"))
+
+
 def _top_levels(grams: DataFrame, depth: int, shards: int) -> tuple[Level, Level]:
     def sums_by_parent(keys: np.ndarray, counts: np.ndarray) -> list:
         subtrees = (grow(*decisions(keys, depth, bit), counts, depth - 1)[-1] for bit in range(8))

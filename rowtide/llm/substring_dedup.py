@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
     GOLDEN,
@@ -39,7 +38,7 @@ from rowtide.llm.arrays import (
     ranges,
     sizes_of,
 )
-from rowtide.llm.blocks import Answers, Blocks, answer, packed, shard_of
+from rowtide.llm.blocks import Answers, Blocks, packed, shard_of
 from rowtide.llm.documents import arrow_schema, chunks, record_batch
 from rowtide.llm.suffix_array import SuffixSorter
 
@@ -74,8 +73,10 @@ def remove_repeats(
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
     blocks = Blocks.deal(docs, block_bytes)
-    questions = blocks.count_together(lambda texts: _segments(texts, length)[0])
-    anchors = answer(questions, lambda _, n: (n > 1) * np.where(n >= hot_anchor, _HOT, _REPEATED), "tinyint")
+    anchors = blocks.count_together(
+        lambda texts: _segments(texts, length)[0],
+        lambda counts: (counts > 1) * np.where(counts >= hot_anchor, _HOT, _REPEATED),
+    )
     segments = blocks.finish(anchors, partial(_suspect_segments, length=length, shards=blocks.count), _SEGMENTS)
     types = arrow_schema(_REPEATS)
 
