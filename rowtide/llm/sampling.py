@@ -20,8 +20,8 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_texts(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows of binary `text` and the other columns of `ids`, saved.
 
-    `ids` has one row for each `doc_id`. A hash of the id picks the rows, so the sample is the same in every run.
+    A hash of `doc_id` picks the rows of `ids`, so the sample is the same in every run. An id gives one text.
     """
-    chosen = broadcast_if_small(*materialize_counted(ids.orderBy(F.xxhash64("doc_id")).limit(limit)))
+    chosen = broadcast_if_small(*materialize_counted(ids.orderBy(F.xxhash64("doc_id")).limit(limit).distinct()))
     rows = docs.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
     return materialize(rows.groupBy(ids.columns).agg(F.min("text").alias("text")).drop("doc_id").distinct())

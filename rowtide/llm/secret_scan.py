@@ -101,7 +101,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLED_DOCUMENTS) -
         ordinary = [_ordinary_tokens(text, spans) for text, spans in zip(texts, detect(texts, PATTERNS))]
         return [[*ordinary, *map(_random_tokens, texts)], np.repeat([False, True], len(texts))]
 
-    sample = sample_texts(docs, docs.select("doc_id").distinct(), max_documents)
+    sample = sample_texts(docs, docs.select("doc_id"), max_documents)
     return derive(sample, label, "text string, is_secret boolean")
 
 

@@ -1,9 +1,12 @@
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rowtide.llm.queries import BYTE_VOCABULARY, tokenizer_file
+from rowtide.llm.token_files import read_tokens
 from rowtide.plans.checkpoints import materialize
 from tests.llm.corpus import AWKWARD, CLASHING, documents, edited, prose
 from tests.support import frame
@@ -60,3 +63,15 @@ def test_no_documents(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and not result.collect()
+
+
+def test_the_example_in_the_readme_writes_the_clean_documents(spark, tmp_path):
+    names = {
+        "docs": documents(spark, [*CLEAN[:5], *COPIES, LEAK, CONTACT]).withColumn("lang", F.lit("xx")),
+        "labels": frame(spark, [], "doc_id bigint, quality int"),
+        "benchmark": frame(spark, [(1, prose(900, 20))], "item_id bigint, text string"),
+        "rank_file": tokenizer_file(BYTE_VOCABULARY),
+        "output": str(tmp_path),
+    }
+    exec((files("rowtide.llm") / "README.md").read_text().split("```python")[1].split("```")[0], names)
+    assert [row.doc_id for row in read_tokens(spark, str(tmp_path)).orderBy("start").collect()] == [*range(100, 105)]
