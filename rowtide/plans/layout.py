@@ -45,7 +45,7 @@ def arranged(history: Iterable[Part], spec: TableSpec) -> tuple[Part, ...]:
 
 def in_time_order(rows: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
     """The rows with their period in minutes, and each task's rows in the order of an append."""
-    return _with_minutes(rows, spec).sortWithinPartitions(*leading, *_days(spec), *spec.keys, spec.end, spec.start)
+    return _with_minutes(rows, spec).sortWithinPartitions(*leading, _day_rank(), *spec.keys, spec.end, spec.start)
 
 
 def clustered(table: VersionedTable) -> VersionedTable:
@@ -59,7 +59,7 @@ def clustered(table: VersionedTable) -> VersionedTable:
     history = (
         _with_minutes(table.history, spec)
         .withColumns(folders)
-        .repartitionByRange(*FOLDER_COLUMNS, *_days(spec), *order)
+        .repartitionByRange(*FOLDER_COLUMNS, _day_rank(), *order)
         .sortWithinPartitions(*FOLDER_COLUMNS, *order)
     )
     current = table.current.repartitionByRange(*spec.keys).sortWithinPartitions(*spec.keys)
@@ -121,10 +121,10 @@ def _month_folders(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[
                 yield folder, int(month) if month.isdigit() else math.inf
 
 
-def _days(spec: TableSpec) -> tuple[Column, Column]:
-    """Whether a version began on an earlier day than it ended, and the day on which it ended."""
-    start_day, end_day = (F.col(bound).cast("date") for bound in spec.period)
-    return start_day < end_day, end_day
+def _day_rank() -> Column:
+    """The day on which a version ended. Versions that began on an earlier day rank after all others."""
+    start_day, end_day = (F.expr(f"{minute} DIV 1440") for minute in MINUTE_COLUMNS)
+    return F.when(start_day < end_day, end_day + 2**32).otherwise(end_day)
 
 
 def _with_minutes(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -65,7 +65,8 @@ class HotGroups:
             return cls(tuple(keys))
 
         places, fraction = rows.select(*keys, *order), _SAMPLED_PER_GROUP / whole_group_rows
-        stride = min(_SAMPLED_PER_GROUP, 1 + int(row_count * fraction) // max(_ENOUGH_CUTS, 2 * partitions))
+        enough_cuts = max(_ENOUGH_CUTS, 2 * partitions)
+        stride = min(_SAMPLED_PER_GROUP, 1 + int(row_count * fraction) // enough_cuts)
         in_group = Window.partitionBy("group").orderBy("place")
         everywhere = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         cuts = (
@@ -79,9 +80,9 @@ class HotGroups:
                 }
             )
             .where((F.col("size") >= _SAMPLED_PER_GROUP) & (F.col("number") % stride == 0))
-            .agg(F.sort_array(F.collect_list(F.struct("place", "group", "ties"))).alias("cuts"))
-            .select(F.inline("cuts"))
-            .withColumn("place", F.to_json("place", _EXACT_JSON))
+            .orderBy("place")
+            .select(F.to_json("place", _EXACT_JSON).alias("place"), "group", "ties")
+            .limit(2 * enough_cuts)
             .collect()
         )
         hashes, distinct = {cut.group for cut in cuts}, dict.fromkeys(cut.place for cut in cuts)
