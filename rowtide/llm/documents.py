@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.llm.arrays import bounded_slices, list_sizes, sum_by_key
+from rowtide.llm.arrays import bounded_slices, list_sizes, sum_by_key, tally
 
 # Array code works on this much text at a time, so that its intermediate arrays stay in the processor's cache.
 CHUNK_BYTES = 2**20
@@ -92,7 +92,7 @@ def derive(docs: DataFrame, kernel: Kernel, schema: str, *more: Column, chunk_by
 
 def count_in(texts: pa.Array | pa.ChunkedArray, keys_of: KeyFinder) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some texts, and the total count of each."""
-    keys, counts = zip(*(pc.value_counts(keys_of(texts[part].to_pylist())).flatten() for part in chunks(texts)))
+    keys, counts = zip(*(tally(keys_of(texts[part].to_pylist())) for part in chunks(texts)))
     return sum_by_key(np.concatenate(keys), np.concatenate(counts))
 
 
