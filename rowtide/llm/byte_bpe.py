@@ -108,7 +108,7 @@ class Vocabulary:
         return as_lists(ids[ids != _GONE], group_sums(ids != _GONE, lengths))
 
     def _merge_together(self, data: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-        """Takes one merge from the tree of every unfinished piece in each round."""
+        """Takes one merge from the tree of every unfinished piece at a time."""
         # A piece has `width` cells and one empty cell, which is the neighbour of its first and last token.
         origins = np.arange(len(lengths)) * (width + 1)
         cells, ids = ranges(origins, lengths), np.full(len(lengths) * (width + 1), _GONE)

@@ -33,7 +33,7 @@ MAX_FEATURES = 4_096
 _STEM_BYTES = (4, 6)
 # A feature is fitted only if the mean grade of its texts is this many standard errors from that of all.
 _MIN_EVIDENCE = 5
-_ROUNDS = 400
+_STEPS = 400
 _LEARNING_RATE = 0.25
 
 
@@ -146,7 +146,7 @@ def _fit(
     parameters = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
     weights, spacing = parameters[:width], parameters[width:]
     velocity, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _ROUNDS + 1):
+    for step in range(1, _STEPS + 1):
         passing = _exceedance(group_sums(weights[present], sizes), thresholds)
         lower, upper = passing[rows, classes], passing[rows, classes + 1]
         # The slope of the loss by the threshold below a row's class, and by the one above.
@@ -159,7 +159,7 @@ def _fit(
         gradient = np.concatenate([by_weight, by_spacing])
         velocity += 0.1 * (gradient - velocity)
         scale += 0.05 * (gradient**2 - scale)
-        stride = _LEARNING_RATE * (1 - step / (_ROUNDS + 1)) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
+        stride = _LEARNING_RATE * (1 - step / (_STEPS + 1)) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
         parameters -= stride * velocity / (1 - 0.9**step)
         thresholds = np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
     return weights, thresholds
