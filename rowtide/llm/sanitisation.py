@@ -69,15 +69,14 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     schema = "entity bigint, term array<bigint>, phrase array<bigint>"
     mentions = derive(docs, lambda texts: _mentions(texts, policy), schema)
     contexts = materialize(mentions.groupBy(mentions.columns).count())
+    entities = contexts.groupBy("entity").agg(F.sum("count").alias("with_entity"), F.count("*").alias("contexts"))
+    contexts = join_summary(contexts, entities.where(F.col("contexts") >= policy.min_phrases), ["entity"], "inner")
 
-    def varied(rows: DataFrame, total: str, *keys: str) -> DataFrame:
-        is_varied = (F.count("*") >= policy.min_phrases) & (2 * F.max("count") <= F.sum("count"))
-        return rows.groupBy(*keys).agg(F.when(is_varied, F.sum("count")).alias(total)).dropna()
-
-    contexts = join_summary(contexts, varied(contexts, "with_entity", "entity"), ["entity"], "inner")
+    pair = ("entity", "with_entity", "term")
     near = contexts.select("entity", "with_entity", "count", F.inline(F.arrays_zip("term", "phrase")))
-    phrases = near.groupBy("entity", "with_entity", "term", "phrase").agg(F.sum("count").alias("count"))
-    pairs = materialize(varied(phrases, "together", "entity", "with_entity", "term"))
+    phrases = near.groupBy(*pair, "phrase").agg(F.sum("count").alias("count"))
+    is_varied = (F.count("*") >= policy.min_phrases) & (2 * F.max("count") <= F.sum("count"))
+    pairs = materialize(phrases.groupBy(*pair).agg(F.when(is_varied, F.sum("count")).alias("together")).dropna())
 
     candidates = _Bitmap.of(pairs)
     frequencies = count_keys(docs, lambda texts: candidates.terms_in(texts)[0])
@@ -107,12 +106,16 @@ def sanitise(docs: DataFrame, disclosures: DataFrame, policy: Policy = Policy())
         result = annotate(docs, rewrite, _RESULT)
     else:
         bitmap, key, terms, known = _Bitmap.of(revealing), working_name(), working_name(), working_name()
-        screened = annotate(docs, lambda texts: [as_lists(*bitmap.terms_in(texts))], f"{terms} array<bigint>")
+
+        def screen(texts: list[bytes]) -> list:
+            return [*rewrite(texts), as_lists(*bitmap.terms_in(texts))]
+
+        screened = annotate(docs, screen, f"{_RESULT}, {terms} array<bigint>")
         suspects = materialize(screened.where(F.size(terms) > 0).withColumn(key, row_key()))
         found = join_lookup(suspects.select(key, F.explode(terms).alias("term")), revealing, ["term"], "inner")
         found = found.groupBy(key).agg(F.collect_set(F.struct("term", "disclosure")).alias(known))
         changed = annotate(join_salted(suspects, found, [key]), rewrite, _RESULT, F.col(known)).drop(key, known)
-        result = annotate(screened.where(F.size(terms) == 0), rewrite, _RESULT).union(changed).drop(terms)
+        result = screened.where(F.size(terms) == 0).union(changed).drop(terms)
     return result.withColumn("sanitised", F.coalesce("sanitised", F.col("text").cast("string")))
 
 
