@@ -42,6 +42,7 @@ class Ledger:
             return rows
         nearby = self.store.read(self.dataset).where((F.col("last") >= first) & (F.col("first") <= last))
         seen = nearby.select(F.explode(F.sequence("first", "last")).alias(self.position))
+        # Spark would judge the size of the positions by that of their ranges, and broadcast them.
         return rows.join(seen.hint("merge"), self.position, "left_anti").select(rows.columns)
 
     def entries(self, rows: DataFrame) -> DataFrame:
