@@ -43,7 +43,8 @@ from rowtide.llm.documents import arrow_schema, chunks, record_batch
 from rowtide.llm.suffix_array import SuffixSorter
 
 BLOCK_BYTES = 2**22
-HOT_ANCHOR = 100_000
+# This many segments, about 30 MB, are the most that one task should sort.
+HOT_ANCHOR = 200_000
 
 _REPEATED, _HOT = 1, 2
 _LAST_ID = 2**63 - 1

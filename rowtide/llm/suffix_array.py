@@ -23,6 +23,7 @@ BUCKET_SUFFIXES = 2**15
 _MEETING_POINT = np.array([COVER[np.isin((COVER + gap) % PERIOD, COVER)][0] for gap in range(PERIOD)])
 _PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
 _SAMPLES_PER_SPLITTER = 32
+_BUCKETS_DEALT_AT_ONCE = 8
 
 
 class SuffixSorter:
@@ -38,9 +39,15 @@ class SuffixSorter:
         """The suffix array of the given start positions, in consecutive pieces of about `size`."""
         drawn = min(len(suffixes), len(suffixes) // size * _SAMPLES_PER_SPLITTER)
         sample = self._sorted(self._random.choice(suffixes, drawn, replace=False))
-        numbers = self._bucket_numbers(suffixes, sample[_SAMPLES_PER_SPLITTER - 1 :: _SAMPLES_PER_SPLITTER])
-        members = np.split(suffixes[stable_order(numbers)], offsets_of(np.bincount(numbers))[1:-1])
-        return (self._sorted(bucket) for bucket in members if len(bucket))
+        splitters = sample[_SAMPLES_PER_SPLITTER - 1 :: _SAMPLES_PER_SPLITTER]
+
+        def by_bucket(some: np.ndarray) -> list[np.ndarray]:
+            numbers = self._bucket_numbers(some, splitters)
+            sizes = np.bincount(numbers, minlength=len(splitters) + 1)
+            return np.split(some[stable_order(numbers)], offsets_of(sizes)[1:-1])
+
+        shares = map(by_bucket, np.array_split(suffixes, 1 + len(suffixes) // (_BUCKETS_DEALT_AT_ONCE * size)))
+        return (self._sorted(bucket) for bucket in map(np.concatenate, zip(*shares)) if len(bucket))
 
     def agree(self, first: np.ndarray, second: np.ndarray, length: int) -> np.ndarray:
         """Whether each pair of suffixes, which are at least that long, has its first `length` bytes in common."""
