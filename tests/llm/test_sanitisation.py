@@ -43,7 +43,9 @@ def test_entities_are_masked_and_other_texts_stay_as_they_are(spark):
     assert bag(found.select("doc_id", "sanitised")) == bag(AWKWARD + masked)
 
 
-def test_revealing_terms_are_removed_or_generalised_everywhere(spark):
+@pytest.mark.parametrize("bitmap_bits", [2**26, 64], ids=["sparse bitmap", "crowded bitmap"])
+def test_revealing_terms_are_removed_or_generalised_everywhere(spark, monkeypatch, bitmap_bits):
+    monkeypatch.setattr("rowtide.llm.sanitisation._BITMAP_BITS", bitmap_bits)
     rows = [
         *((100 + n, f"the Quillon u{n} Velmar w{n} oboist ann@example.com") for n in range(8)),
         *((110 + n, f"the glimmerpox needs v{n} zorvex") for n in range(4)),
