@@ -11,6 +11,7 @@ companions for that to pay, and is merged on its own.
 
 from __future__ import annotations
 
+import sys
 from base64 import b64decode
 from collections.abc import Mapping
 from itertools import chain
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,35 @@ _LONGEST_SHORT_PIECE = 128
 _LEAVES_AT_ONCE = 2**17
 # Equal pieces within this much text are merged once.
 _SHARED_BYTES = 2**22
+_SURROGATES = range(0xD800, 0xE000)
+_NEVER_ASSIGNED = "\uffff"
+
+
+class _Splitter:
+    """Cuts texts into the matches of a pattern, by the Unicode tables of the tokenizer libraries.
+
+    `regex` follows new Unicode versions sooner than they do. A letter that only it knows would move the ends of
+    pieces and change the ids that a model expects, so such characters are matched as unassigned ones.
+    """
+
+    def __init__(self, pattern: str) -> None:
+        codes = chain(range(_SURROGATES.start), range(_SURROGATES.stop, sys.maxunicode + 1))
+        assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", "".join(map(chr, codes)))
+        newer = tokenizers.normalizers.Replace(tokenizers.Regex(r"\P{Cn}+"), "").normalize_str(assigned)
+        self._pattern, self._newer = regex.compile(pattern), frozenset(newer)
+
+    def pieces(self, text: str) -> list[str]:
+        if text.isascii() or self._newer.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if character in self._newer else character for character in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
 
 class Vocabulary:
     """Tokens and their ranks, which are also their ids. Every single byte must be a token."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._splitter = dict(ranks), _Splitter(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
@@ -75,7 +99,7 @@ class Vocabulary:
         """The ids of all texts, and how many each text has."""
         pieces, counts = [], []
         for part in bounded_slices(sizes_of(texts) + 1, CHUNK_BYTES):
-            found = [self._pattern.findall(text.decode(errors="replace")) for text in texts[part]]
+            found = [self._splitter.pieces(text.decode(errors="replace")) for text in texts[part]]
             pieces.append(pa.array(list(chain.from_iterable(found)), pa.string()))
             counts.extend(map(len, found))
         encoded = pa.chunked_array(pieces, pa.string()).combine_chunks().cast(pa.binary()).dictionary_encode()

@@ -3,6 +3,7 @@ from base64 import b64decode
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -26,18 +27,24 @@ def expected_ids():
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-ASSIGNED = st.text(st.characters(exclude_categories=("Cs", "Cn")))
 REPETITIVE = st.builds(str.__mul__, st.text("abe .'s\n0é", max_size=6), st.integers(1, 90))
 
 
 @settings(deadline=None)
-@given(st.lists(ASSIGNED | REPETITIVE, min_size=1, max_size=6))
+@given(st.lists(st.text() | REPETITIVE, min_size=1, max_size=6))
 def test_ids_equal_those_of_tiktoken(vocabulary, expected_ids, texts):
     ids, counts = vocabulary.encode([text.encode() for text in texts])
     assert ids.tolist() == [token for text in texts for token in expected_ids(text)]
     assert counts.tolist() == [len(expected_ids(text)) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_as_by_tiktoken(vocabulary, expected_ids, plane):
+    codes = (code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(vocabulary.encode([text.encode()])[0], expected_ids(text))
+
+
 @pytest.mark.parametrize("pairs", [2, 200])
 def test_the_leftmost_of_equal_pairs_merges_first(pairs):
     vocabulary = byte_bpe.Vocabulary({bytes([value]): value for value in range(256)} | {b"aa": 256})
