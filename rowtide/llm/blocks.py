@@ -34,9 +34,12 @@ from rowtide.llm.arrays import (
     stable_order,
 )
 from rowtide.llm.documents import KeyFinder, arrow_schema, count_in, identity, record_batch, text_bytes
+from rowtide.llm.repeated_rows import fold, unfold
 
 # A small corpus is still divided among the cores, as long as its blocks are at least this large.
 _SMALLEST_BLOCK_BYTES = 2**17
+# The repeats of a row are folded if they would fill more than this share of a block.
+_LARGEST_REPEATED_SHARE = 0.25
 _TABLE_ROWS_PER_SHARD = 500_000
 # The sender of counts that come from a table and expect no answer.
 _NOBODY = -1
@@ -46,6 +49,8 @@ _COUNTS = "block int, shard int, keys binary, counts array<bigint>"
 Affinity = Callable[[np.ndarray], np.ndarray]
 # Turns total counts into answers.
 Grader = Callable[[np.ndarray], np.ndarray]
+# Takes a block's documents and its answers, and returns the values of each result column.
+BlockKernel = Callable[[pa.Table, pa.Table], Sequence[Any]]
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,10 @@ class Answers:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as rows of `block`, `doc_id`, `text_hash` and binary `text`: `count` blocks, `size` bytes."""
+    """Documents as rows of `block`, `doc_id`, `text_hash` and binary `text`: `count` blocks, `size` bytes.
+
+    If the input repeats some row very often, the rows also say how many `copies` each stands for.
+    """
 
     rows: DataFrame
     count: int
@@ -77,7 +85,12 @@ class Blocks:
     def deal(cls, docs: DataFrame, block_bytes: int) -> Blocks:
         """A hash of id and text picks the block, which spreads copies and is the same when a task is run again."""
         rows = docs.select(*identity(), text_bytes().alias("text"))
-        size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+        totals = F.count("*").alias("copies"), F.sum(F.octet_length("text") + 16).alias("bytes")
+        distinct = rows.groupBy("doc_id", "text_hash").agg(*totals)
+        is_hot = (F.col("copies") > 2) & (F.col("bytes") > _LARGEST_REPEATED_SHARE * block_bytes)
+        size, has_hot_row = distinct.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.bool_or(is_hot)).first()
+        if has_hot_row:
+            rows = fold(rows, distinct.where(is_hot))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / block_bytes), min(4 * cores, size // _SMALLEST_BLOCK_BYTES))
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
@@ -99,7 +112,7 @@ class Blocks:
         questions = self._questions(keys_of, address, weight=0).unionByName(_sharded(table, address))
         return _answers(questions, address, lambda values: values, "bigint")
 
-    def finish(self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], Sequence], schema: str) -> DataFrame:
+    def finish(self, answers: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
         """The rows that `kernel` makes from each block's documents and answers. Spark shuffles the texts once."""
         types = arrow_schema(schema)
 
@@ -108,6 +121,16 @@ class Blocks:
 
         return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compute, schema)
 
+    def finish_documents(self, answers: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
+        """One row for each input row, from a `kernel` that makes one for each of a block's documents in turn."""
+        if "copies" not in self.rows.columns:
+            return self.finish(answers, kernel, schema)
+
+        def with_copies(block: pa.Table, told: pa.Table) -> list:
+            return [*kernel(block, told), block["copies"].combine_chunks()]
+
+        return unfold(self.finish(answers, with_copies, f"{schema}, copies bigint"))
+
     def _questions(self, keys_of: KeyFinder, address: _Address, weight: int) -> DataFrame:
         types = arrow_schema(_COUNTS)
 

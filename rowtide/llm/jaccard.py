@@ -81,7 +81,7 @@ def incidence(
         lambda texts: shortened(_shingle_sets(texts, width)[0], key_bytes), _commonness, key_bytes
     )
     matrix_rows = partial(_matrix_rows, width=width, percent=percent, key_bytes=key_bytes)
-    documents = blocks.finish(commonness, matrix_rows, _DOCUMENTS)
+    documents = blocks.finish_documents(commonness, matrix_rows, _DOCUMENTS)
     documents = materialize(documents.withColumn("node", F.monotonically_increasing_id()))
 
     firsts = documents.where(F.col("signature").isNotNull()).groupBy("signature").agg(F.min("node").alias("node"))
@@ -131,14 +131,14 @@ def components(matrix: Incidence) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keeps, with all its columns, exactly one row of each component: the first. Rows without words all stay."""
-    grouped = components(incidence(docs, width, percent)).where(F.col("component_size") > 1)
-    key = working_name()
-    verdicts = grouped.groupBy(F.struct("doc_id", "text_hash").alias(key), "is_first").count()
-    affected, count = materialize_counted(verdicts.where(~F.col("is_first") | (F.col("count") > 1)))
-
-    keyed = docs.withColumn(key, row_key())
-    untouched = keyed.join(broadcast_if_small(affected.select(key), count), key, "left_anti")
-    repeated = keyed.join(broadcast_if_small(affected.where("is_first").select(key), count), key, "left_semi")
+    matrix, key = incidence(docs, width, percent), working_name()
+    identity = F.struct("doc_id", "text_hash").alias(key)
+    verdicts = components(matrix).where(F.col("component_size") > 1).groupBy(identity, "is_first").count()
+    affected = materialize(verdicts.where(~F.col("is_first") | (F.col("count") > 1)))
+
+    keyed, keys = docs.withColumn(key, row_key()), matrix.documents.select(identity)
+    untouched = join_lookup(keyed, affected.select(key), [key], "left_anti", like=keys)
+    repeated = join_lookup(keyed, affected.where("is_first").select(key), [key], "left_semi", like=keys)
     return untouched.union(repeated.dropDuplicates([key])).drop(key)
 
 

@@ -99,7 +99,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
         "grams": blocks.look_up(_log_probabilities(docs, model), lambda texts: _grams(texts, depth)[0], depth + 1),
         "tokens": blocks.look_up(model.tokens, lambda texts: _tokens(texts)[0]),
     }
-    return blocks.finish(union_labelled("about", answers), scores, _SCORES)
+    return blocks.finish_documents(union_labelled("about", answers), scores, _SCORES)
 
 
 def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -85,7 +85,7 @@ def remove_repeats(
         for places in _repeats_in_shard(batches, length, 4 * block_bytes):
             yield record_batch(_packed_table(places["home"].to_numpy(), places.select(list(_PLACE))), types)
 
-    return blocks.finish(segments.groupBy("shard").applyInArrow(find_repeats, _REPEATS), _cut, _RESULT)
+    return blocks.finish_documents(segments.groupBy("shard").applyInArrow(find_repeats, _REPEATS), _cut, _RESULT)
 
 
 def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -54,8 +54,10 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, *, b
             yield record_batch([[value] for value in row], types)
             offset += len(ids)
 
-    order = (F.col("doc_id").asc_nulls_last(), "text_hash")
-    rows = docs.select(*identity(), text_bytes().alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition orders only rows that are equal anyway, and lets a range end among them.
+    order = (F.col("doc_id").asc_nulls_last(), "text_hash", "origin")
+    rows = docs.select(*identity(), text_bytes().alias("text"), F.spark_partition_id().alias("origin"))
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows.mapInArrow(write_part, _BLOCKS).write.options(**_PLAIN_PAGES).parquet(f"{path}/blocks")
 
     # There is one row here for each task that wrote.
