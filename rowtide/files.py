@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
@@ -76,14 +77,22 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Creates a file that readers see whole or not at all. Returns False if the name is taken."""
-        draft = self._new_path(self._path, f".{name}.{uuid4().hex}")
+        """Creates a file that readers see whole or not at all. Returns False if the name is taken.
+
+        HDFS refuses to rename onto a file. A mounted file system would replace it, but refuses to link onto it,
+        so there a rename serves only if it has no hard links.
+        """
+        draft, target = (self._new_path(self._path, child) for child in (f".{name}.{uuid4().hex}", name))
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        published = not self.has(name) and self._files.rename(draft, self._new_path(self._path, name))
-        if not published:
+        try:
+            if self._files.getUri().getScheme() == "file":
+                with suppress(OSError):
+                    os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                    return True
+            return not self.has(name) and self._files.rename(draft, target)
+        finally:
             self._files.delete(draft, False)
-        return published

@@ -4,7 +4,7 @@ A commit writes its rows to new folders and then publishes one numbered JSON fil
 folders of every dataset. Readers follow the newest list, so they never see half a change and never
 wait for a writer, and a job that stops midway leaves only folders that nobody reads. Nothing is
 overwritten or deleted. Of two writers that start from the same commit, the second is refused;
-only where renaming onto a file succeeds can two commits in the very same instant both pass.
+only without atomic renames or links, as on object stores, can two in the very same instant both pass.
 """
 
 from __future__ import annotations
