@@ -6,8 +6,8 @@ n(c, t) hold near c, reveals log(N n(c, t) / (n(c) n(t))) of it: their pointwise
 term's disclosure is the largest share that it reveals of any entity, and is 1 if it occurs only near one.
 
 Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case. Tables
-hold their 64-bit hashes, and neither entities nor terms in the clear. No text is shuffled unless it holds a
-revealing term: tasks get a bitmap of fixed size, and only what it lets through is joined.
+hold their 64-bit hashes, and neither entities nor terms in the clear. Only texts that mention a recurring entity
+are compared for near copies. To find terms, tasks get a bitmap of fixed size, and only what it lets through is joined.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from rowtide.llm import jaccard
 from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets_of, positions_in
-from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, working_name
+from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, text_bytes, working_name
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.spans import SPANS, Span, detect, in_order
 from rowtide.llm.words import ALPHANUMERIC, Words, window_hashes
-from rowtide.plans.checkpoints import materialize, materialize_counted
+from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
 from rowtide.plans.joins import join_lookup, join_salted, join_summary
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 KINDS = (*PATTERNS, PROTECTED, GENERALISED, REMOVED)
 
 _BITMAP_BITS = 2**26
+# Near copies are told by pairs of words. One edit in a short text changes too many of its longer runs.
+_SHINGLE_WORDS = 2
 _RESULT = f"sanitised string, spans {SPANS}"
 
 
@@ -45,8 +49,8 @@ class Policy:
         protected_words: Single terms to protect beside the patterns, such as diagnoses.
         window: A term is near an entity if it is among this many words before or after it.
         min_phrases: A term must be near an entity in this many different phrases, a phrase being the term with its
-            two neighbours, and no phrase may make up more than half. Otherwise every rare word would seem to
-            identify whatever stands beside it, all the more so in copies and near copies of a text.
+            two neighbours, and in as many documents that are not copies or near copies of each other. Otherwise
+            every rare word would seem to identify whatever stands beside it.
         generalise_from, remove_from: The disclosures from which a term is generalised, and removed.
         broader: For a term, a more general one. The chain is followed until it reaches a safe term; a term
             without one becomes [name], [number] or [word].
@@ -63,25 +67,27 @@ class Policy:
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each hashed `term` that is often enough near an entity, counted over all documents.
 
-    Null and empty texts count as documents without terms, and a repeated row as often as it occurs.
+    An entity recurs if `min_phrases` different texts mention it. Among the documents that mention such an entity,
+    a group of copies and near copies is one document in every count, and holds whatever any of its members does.
+    Every other row counts as often as it occurs, a null or empty text as a document without terms.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
-    schema = "entity bigint, term array<bigint>, phrase array<bigint>"
-    mentions = derive(docs, lambda texts: _mentions(texts, policy), schema)
-    contexts = materialize(mentions.groupBy(mentions.columns).count())
-    entities = contexts.groupBy("entity").agg(F.sum("count").alias("with_entity"), F.count("*").alias("contexts"))
-    contexts = join_summary(contexts, entities.where(F.col("contexts") >= policy.min_phrases), ["entity"], "inner")
-
-    pair = ("entity", "with_entity", "term")
-    near = contexts.select("entity", "with_entity", "count", F.inline(F.arrays_zip("term", "phrase")))
-    phrases = near.groupBy(*pair, "phrase").agg(F.sum("count").alias("count"))
-    is_varied = (F.count("*") >= policy.min_phrases) & (2 * F.max("count") <= F.sum("count"))
-    pairs = materialize(phrases.groupBy(*pair).agg(F.when(is_varied, F.sum("count")).alias("together")).dropna())
-
-    candidates = _Bitmap.of(pairs)
-    frequencies = count_keys(docs, lambda texts: candidates.terms_in(texts)[0])
-    pairs = join_summary(pairs, frequencies.toDF("term", "with_term"), ["term"], "inner")
-    information = F.log(docs.count() / F.col("with_entity"))
+    mentions, count = _recurring_mentions(docs, policy)
+    if count == 0:
+        return docs.sparkSession.createDataFrame([], "term bigint, disclosure double")
+    grouped = _grouped_texts(docs, mentions)
+    mentions = materialize(join_lookup(mentions, grouped.select("text_hash", "group"), ["text_hash"], "inner"))
+    entities = mentions.groupBy("entity").agg(F.count_distinct("group").alias("with_entity"))
+    near = mentions.select("entity", "group", F.inline(F.arrays_zip("term", "phrase")))
+    pairs = near.groupBy("entity", "term").agg(
+        F.count_distinct("group").alias("together"), F.count_distinct("phrase").alias("phrases")
+    )
+    pairs = materialize(pairs.where(F.least("together", "phrases") >= policy.min_phrases))
+
+    pairs = join_summary(pairs, _frequencies(docs, grouped, _Bitmap.of(pairs)), ["term"], "inner")
+    pairs = join_summary(pairs, entities, ["entity"], "inner")
+    (surplus,) = grouped.agg(F.sum("copies") - F.count_distinct("group")).first()
+    information = F.log((docs.count() - surplus) / F.col("with_entity"))
     revealed = F.log(F.col("together") / F.col("with_term")) + information
     disclosures = pairs.groupBy("term").agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
     return materialize(disclosures.dropna())
@@ -140,6 +146,34 @@ class _Bitmap:
         return distinct_in_groups(terms[held], group_sums(held, words.counts))
 
 
+def _recurring_mentions(docs: DataFrame, policy: Policy) -> Counted:
+    """A row for each recurring entity and each distinct text that mentions it, with that text's exact `copies`."""
+    schema = "text_hash bigint, entity bigint, term array<bigint>, phrase array<bigint>"
+    mentions = derive(docs, partial(_mentions, policy=policy), schema, F.xxhash64(text_bytes()))
+    mentions = materialize(mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies")))
+    recurring = mentions.groupBy("entity").count().where(F.col("count") >= policy.min_phrases)
+    return materialize_counted(join_summary(mentions, recurring, ["entity"], "left_semi"))
+
+
+def _grouped_texts(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each distinct `text` of the mentions, with its `text_hash`, its exact `copies` and its `group` of near copies."""
+    texts = docs.select(F.xxhash64(text_bytes()).alias("text_hash"), "text")
+    texts = join_summary(texts, mentions.select("text_hash", "copies").distinct(), ["text_hash"], "inner")
+    texts = materialize(texts.distinct())
+    matrix = jaccard.incidence(texts.select(F.col("text_hash").alias("doc_id"), "text"), _SHINGLE_WORDS)
+    groups = jaccard.components(matrix).select("doc_id", "component_id").toDF("text_hash", "group")
+    return materialize(join_summary(texts, groups, ["text_hash"], "inner"))
+
+
+def _frequencies(docs: DataFrame, grouped: DataFrame, candidates: _Bitmap) -> DataFrame:
+    """For each candidate `term`, the documents `with_term`: all rows that hold it, less all but one of each group."""
+    totals = count_keys(docs, lambda texts: candidates.terms_in(texts)[0]).toDF("term", "count")
+    held = annotate(grouped, lambda texts: [as_lists(*candidates.terms_in(texts))], "terms array<bigint>")
+    held = held.select("group", "copies", F.explode("terms").alias("term"))
+    corrections = held.groupBy("term", "group").agg((1 - F.sum("copies")).alias("count")).drop("group")
+    return totals.union(corrections).groupBy("term").agg(F.sum("count").alias("with_term"))
+
+
 def _terms(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     words = Words.split(texts, ALPHANUMERIC, lower=True)
     return words, words.hashes().view(np.int64)
@@ -166,13 +200,15 @@ def _entities(texts: list[bytes], policy: Policy) -> list[list[Span]]:
     return found
 
 
-def _mentions(texts: list[bytes], policy: Policy) -> list:
-    """For each entity of each text: its hash, the distinct terms near it outside any entity, and a phrase of each."""
-    mentioning = [(text, spans) for text, spans in zip(texts, _entities(texts, policy)) if spans]
-    words, terms = _terms([text for text, _ in mentioning])
+def _mentions(texts: list[bytes], text_hashes: pa.Array, policy: Policy) -> list:
+    """For each entity of each text: both hashes, the distinct terms near it outside any entity, and their phrases."""
+    found = _entities(texts, policy)
+    mentioning = [(text, key, spans) for text, key, spans in zip(texts, text_hashes.to_pylist(), found) if spans]
+    words, terms = _terms([text for text, _, _ in mentioning])
     _, starts, ends = words.in_code_points(np.arange(len(terms)))
-    offsets, is_free, entities, nearby, phrases = offsets_of(words.counts), np.ones(len(terms), bool), [], [], []
-    for (data, spans), first, last in zip(mentioning, offsets, offsets[1:]):
+    offsets, is_free, owners, entities, nearby = offsets_of(words.counts), np.ones(len(terms), bool), [], [], []
+    phrases = []
+    for (data, key, spans), first, last in zip(mentioning, offsets, offsets[1:]):
         text, windows = data.decode(errors="replace"), defaultdict(list)
         for span in spans:
             before = first + np.searchsorted(ends[first:last], span.start, "right")
@@ -184,10 +220,11 @@ def _mentions(texts: list[bytes], policy: Policy) -> list:
         for entity, places in zip(windows, map(np.concatenate, windows.values())):
             free = places[is_free[places]]
             distinct, chosen = np.unique(terms[free], return_index=True)
+            owners.append(key)
             entities.append(entity)
             nearby.append(distinct)
             phrases.append(phrase_at[free[chosen] - first])
-    return [entities, nearby, phrases]
+    return [owners, entities, nearby, phrases]
 
 
 def _entity_hash(kind: str, value: str) -> int:

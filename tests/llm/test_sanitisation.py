@@ -77,6 +77,26 @@ def test_near_copies_are_no_evidence_however_many_they_are(spark):
     assert not measure_disclosure(documents(spark, copies + AWKWARD)).collect()
 
 
+def test_copies_of_a_supporting_document_leave_the_spans_of_the_others_unchanged(spark):
+    def sanitised(rows):
+        docs = documents(spark, rows)
+        disclosures = measure_disclosure(docs)
+        spans = {row.doc_id: row.spans for row in sanitise(docs, disclosures).where("doc_id < 1000").collect()}
+        return dict(disclosures.collect()), spans
+
+    # The names and the address are made up for the test.
+    rows = [
+        *((n, f"{prose(n, 60)} Quillon u{n} Velmar w{n} ann@example.com") for n in range(8)),
+        (8, "the oboist from Velmar"),
+        *((200 + n, prose(200 + n, 30)) for n in range(200)),
+    ]
+    copies = [(1_000 + n, rows[0][1]) for n in range(1_000)]
+    near_copies = [(2_000 + n, f"x{n} {rows[0][1]}") for n in range(100)]
+    disclosures, spans = sanitised(rows)
+    assert [span.kind for span in spans[1]] == ["removed", "generalised", "email"]
+    assert sanitised(rows + copies + near_copies) == (disclosures, spans)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert not sanitise(docs, measure_disclosure(docs)).collect()
