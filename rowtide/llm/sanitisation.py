@@ -28,7 +28,7 @@ from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets
 from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, text_bytes, working_name
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.spans import SPANS, Span, detect, in_order
-from rowtide.llm.words import ALPHANUMERIC, Words, window_hashes
+from rowtide.llm.words import ALPHANUMERIC, Words
 from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
 from rowtide.plans.joins import join_lookup, join_salted, join_summary
 
@@ -48,9 +48,8 @@ class Policy:
     Attributes:
         protected_words: Single terms to protect beside the patterns, such as diagnoses.
         window: A term is near an entity if it is among this many words before or after it.
-        min_phrases: A term must be near an entity in this many different phrases, a phrase being the term with its
-            two neighbours, and in as many documents that are not copies or near copies of each other. Otherwise
-            every rare word would seem to identify whatever stands beside it.
+        min_documents: A term must be near an entity in this many documents that are not copies or near copies of
+            each other, in whatever wording. Otherwise every rare word would seem to identify what stands beside it.
         generalise_from, remove_from: The disclosures from which a term is generalised, and removed.
         broader: For a term, a more general one. The chain is followed until it reaches a safe term; a term
             without one becomes [name], [number] or [word].
@@ -58,7 +57,7 @@ class Policy:
 
     protected_words: Collection[str] = ()
     window: int = 20
-    min_phrases: int = 4
+    min_documents: int = 4
     generalise_from: float = 0.85
     remove_from: float = 0.98
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -67,7 +66,7 @@ class Policy:
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each hashed `term` that is often enough near an entity, counted over all documents.
 
-    An entity recurs if `min_phrases` different texts mention it. Among the documents that mention such an entity,
+    An entity recurs if `min_documents` different texts mention it. Among the documents that mention such an entity,
     a group of copies and near copies is one document in every count, and holds whatever any of its members does.
     Every other row counts as often as it occurs, a null or empty text as a document without terms.
     An entity that every document mentions carries no information, so nothing reveals it.
@@ -78,11 +77,9 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     grouped = _grouped_texts(docs, mentions)
     mentions = materialize(join_lookup(mentions, grouped.select("text_hash", "group"), ["text_hash"], "inner"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("group").alias("with_entity"))
-    near = mentions.select("entity", "group", F.inline(F.arrays_zip("term", "phrase")))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("group").alias("together"), F.count_distinct("phrase").alias("phrases")
-    )
-    pairs = materialize(pairs.where(F.least("together", "phrases") >= policy.min_phrases))
+    near = mentions.select("entity", "group", F.explode("terms").alias("term"))
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("group").alias("together"))
+    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
 
     pairs = join_summary(pairs, _frequencies(docs, grouped, _Bitmap.of(pairs)), ["term"], "inner")
     pairs = join_summary(pairs, entities, ["entity"], "inner")
@@ -148,10 +145,10 @@ class _Bitmap:
 
 def _recurring_mentions(docs: DataFrame, policy: Policy) -> Counted:
     """A row for each recurring entity and each distinct text that mentions it, with that text's exact `copies`."""
-    schema = "text_hash bigint, entity bigint, term array<bigint>, phrase array<bigint>"
+    schema = "text_hash bigint, entity bigint, terms array<bigint>"
     mentions = derive(docs, partial(_mentions, policy=policy), schema, F.xxhash64(text_bytes()))
     mentions = materialize(mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies")))
-    recurring = mentions.groupBy("entity").count().where(F.col("count") >= policy.min_phrases)
+    recurring = mentions.groupBy("entity").count().where(F.col("count") >= policy.min_documents)
     return materialize_counted(join_summary(mentions, recurring, ["entity"], "left_semi"))
 
 
@@ -201,13 +198,12 @@ def _entities(texts: list[bytes], policy: Policy) -> list[list[Span]]:
 
 
 def _mentions(texts: list[bytes], text_hashes: pa.Array, policy: Policy) -> list:
-    """For each entity of each text: both hashes, the distinct terms near it outside any entity, and their phrases."""
+    """For each entity of each text: the text's hash, its own, and the distinct terms near it outside any entity."""
     found = _entities(texts, policy)
     mentioning = [(text, key, spans) for text, key, spans in zip(texts, text_hashes.to_pylist(), found) if spans]
     words, terms = _terms([text for text, _, _ in mentioning])
     _, starts, ends = words.in_code_points(np.arange(len(terms)))
     offsets, is_free, owners, entities, nearby = offsets_of(words.counts), np.ones(len(terms), bool), [], [], []
-    phrases = []
     for (data, key, spans), first, last in zip(mentioning, offsets, offsets[1:]):
         text, windows = data.decode(errors="replace"), defaultdict(list)
         for span in spans:
@@ -216,15 +212,11 @@ def _mentions(texts: list[bytes], text_hashes: pa.Array, policy: Policy) -> list
             is_free[before:after] = False
             window = np.arange(max(first, before - policy.window), min(last, after + policy.window))
             windows[_entity_hash(span.kind, text[span.start : span.end])].append(window)
-        phrase_at = window_hashes(np.append(0, terms[first:last]).view(np.uint64), 3).view(np.int64)
         for entity, places in zip(windows, map(np.concatenate, windows.values())):
-            free = places[is_free[places]]
-            distinct, chosen = np.unique(terms[free], return_index=True)
             owners.append(key)
             entities.append(entity)
-            nearby.append(distinct)
-            phrases.append(phrase_at[free[chosen] - first])
-    return [owners, entities, nearby, phrases]
+            nearby.append(np.unique(terms[places[is_free[places]]]))
+    return [owners, entities, nearby]
 
 
 def _entity_hash(kind: str, value: str) -> int:

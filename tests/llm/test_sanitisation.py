@@ -97,6 +97,16 @@ def test_copies_of_a_supporting_document_leave_the_spans_of_the_others_unchanged
     assert sanitised(rows + copies + near_copies) == (disclosures, spans)
 
 
+def test_a_name_in_a_fixed_signature_of_unrelated_documents_is_removed(spark):
+    # The signature is made up for the test.
+    signed = [(n, f"{prose(n, 40)} Regards, Ann Quillon, ann@example.com") for n in range(4)]
+    others = [(100 + n, f"{prose(100 + n, 40)} Regards, Ann") for n in range(100)]
+    docs = documents(spark, signed + others)
+    masked = [(n, f"{prose(n, 40)} Regards, Ann [REMOVED], [EMAIL]") for n in range(4)]
+    found = sanitise(docs, measure_disclosure(docs)).select("doc_id", "sanitised")
+    assert bag(found) == bag(masked + others)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert not sanitise(docs, measure_disclosure(docs)).collect()
