@@ -3,6 +3,9 @@
 A text's features are the words and the word stems that occur in it. With one weight for each feature and
 ascending thresholds, P(grade > k) = sigmoid(sum of weights - threshold k). Features count by presence
 and are not divided by length, so padding cannot hide an insult.
+
+The fit covers every feature of the examples. Beside a ridge, it has an adaptive lasso (Zou, 2006): the less a feature
+alone says about the grade, the more its weight costs. So a rare word gets a weight if it explains what others do not.
 """
 
 from __future__ import annotations
@@ -17,22 +20,23 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import (
     as_lists,
     distinct_in_groups,
+    factorise,
     flattened,
     group_sums,
     list_sizes,
     positions_in,
-    sum_by_key,
 )
 from rowtide.llm.documents import annotate, columns_of, derive
 from rowtide.llm.sampling import agreed_labels, sample_texts
 from rowtide.llm.words import ALPHANUMERIC, Words
 
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 4_096
 
 _STEM_BYTES = (4, 6)
-# A feature is fitted only if the mean grade of its texts is this many standard errors from that of all.
-_MIN_EVIDENCE = 5
+# A unit of weight costs this, divided by the standard errors between the mean grade of a feature's texts and of all.
+_LASSO = 5
+# This many features join the fit at a time. Passes go on until none is left that would improve it.
+_FEATURES_PER_PASS = 4_096
 _STEPS = 400
 _LEARNING_RATE = 0.25
 
@@ -58,30 +62,30 @@ def train(
     grade: str = "toxic",
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     penalty: float = 0.02,
 ) -> OrdinalModel:
     """Fits a model to the integer column `grade` of `labels`, in which higher is worse and 0 is harmless.
 
-    It uses at most `max_examples` labelled documents. The cluster picks the `max_features` features that
-    are most related to the grade, and only their occurrences in those documents are collected. `penalty`
-    is that of a ridge on the weights. Copies count once, and null or conflicting labels are left out. With one
+    It uses at most `max_examples` labelled documents. The cluster sums the slope of the likelihood for all their
+    features, and only the occurrences of those that can improve the fit are collected, until no other can. `penalty`
+    is that of the ridge on the weights. Copies count once, and null or conflicting labels are left out. With one
     grade in the labels the model always predicts that grade, and with none, 0.
     """
     examples = sample_texts(docs, agreed_labels(labels, grade), max_examples)
-    features = _related_features(examples, max_features)
-
-    def occurrences(texts: list[bytes], grades: pa.Array) -> list:
-        return [grades, as_lists(*_present(texts, features))]
-
-    rows = derive(examples, occurrences, "label int, present array<int>", F.col("label"))
-    rows = rows.groupBy("label", "present").count().orderBy("label", "present").toArrow()
-    grades, classes = np.unique(rows["label"], return_inverse=True)
+    grades, totals = columns_of(examples.groupBy("label").count().orderBy("label"))
+    features, weights, costs = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
     if len(grades) < 2:
-        return OrdinalModel(features[:0], np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
-    present, sizes, counts = flattened(rows["present"]), list_sizes(rows["present"]), rows["count"].to_numpy()
-    weights, thresholds = _fit(present, sizes, classes, counts, len(features), penalty)
-    return OrdinalModel(features[weights != 0], weights[weights != 0], grades, thresholds)
+        return OrdinalModel(features, weights, grades if len(grades) else np.zeros(1, int), np.zeros(0))
+
+    thresholds = _prior_thresholds(totals)
+    while True:
+        joining, new_costs = _improving_features(examples, OrdinalModel(features, weights, grades, thresholds), totals)
+        if len(joining) == 0:
+            return OrdinalModel(features[weights != 0], weights[weights != 0], grades, thresholds)
+        features, costs = np.append(features, joining), np.append(costs, new_costs)
+        rows = _occurrences(examples, features)
+        present, sizes, counts = flattened(rows["present"]), list_sizes(rows["present"]), rows["count"].to_numpy()
+        weights, thresholds = _fit(present, sizes, np.searchsorted(grades, rows["label"]), counts, costs, penalty)
 
 
 def rate(docs: DataFrame, model: OrdinalModel, *, toxic_from: int = 1, min_probability: float = 0.3) -> DataFrame:
@@ -114,19 +118,45 @@ def _present(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct_in_groups(found[found >= 0], group_sums(found >= 0, sizes))
 
 
-def _related_features(examples: DataFrame, limit: int) -> np.ndarray:
-    def summed(texts: list[bytes], grades: pa.Array) -> list:
-        features, sizes = distinct_in_groups(*_features(texts))
-        distinct, totals = sum_by_key(features, np.repeat(grades.to_numpy(), sizes))
-        return [distinct, sum_by_key(features, np.ones(len(features)))[1], totals]
+def _occurrences(examples: DataFrame, features: np.ndarray) -> pa.Table:
+    """The `count` of the examples with each `label` and each set of features `present`."""
 
-    mean, deviation = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
-    if not deviation:
-        return np.zeros(0, np.int64)
-    sums = derive(examples, summed, "feature bigint, texts bigint, total bigint", F.col("label"), chunk_bytes=2**22)
-    evidence = F.abs(F.sum("total") - mean * F.sum("texts")) / (deviation * F.sqrt(F.sum("texts")))
-    related = sums.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return np.sort(columns_of(related.orderBy(F.desc("evidence"), "feature").limit(limit))[0])
+    def found(texts: list[bytes], grades: pa.Array) -> list:
+        return [grades, as_lists(*_present(texts, features))]
+
+    rows = derive(examples, found, "label int, present array<int>", F.col("label"))
+    return rows.groupBy("label", "present").count().orderBy("label", "present").toArrow()
+
+
+def _improving_features(examples: DataFrame, model: OrdinalModel, totals: np.ndarray) -> list[np.ndarray]:
+    """The next features outside the model whose slope exceeds their cost, and that cost. `totals` counts each grade."""
+    mean = float(np.average(model.grades, weights=totals))
+    variance = float(np.average((model.grades - mean) ** 2, weights=totals))
+
+    def summed(texts: list[bytes], labels: pa.Array) -> list:
+        features, sizes = distinct_in_groups(*_features(texts))
+        distinct, codes = factorise(features)
+        known, grades = positions_in(distinct, model.features), labels.to_numpy()
+        passing = _exceedance(group_sums(np.append(model.weights, 0)[known][codes], sizes), model.thresholds)
+        rows, classes = np.arange(len(texts)), np.searchsorted(model.grades, grades)
+        slopes = 1 - passing[rows, classes] - passing[rows, classes + 1]
+        sums = (np.bincount(codes, np.repeat(values, sizes)) for values in (grades, slopes))
+        return [column[known < 0] for column in (distinct, np.bincount(codes), *sums)]
+
+    schema = "feature bigint, texts bigint, total double, slope double"
+    sums = derive(examples, summed, schema, F.col("label"), chunk_bytes=2**22)
+    texts, slope = F.sum("texts"), F.abs(F.sum("slope"))
+    cost = F.try_divide(_LASSO * F.sqrt(variance * texts), F.abs(F.sum("total") - mean * texts))
+    # Rounding keeps the order of the additions from deciding between equally strong features.
+    strength = F.when(slope > cost, F.round(slope / F.sqrt(texts), 9))
+    improving = sums.groupBy("feature").agg(cost.alias("cost"), strength.alias("strength")).dropna()
+    return columns_of(improving.orderBy(F.desc("strength"), "feature").limit(_FEATURES_PER_PASS))[:2]
+
+
+def _prior_thresholds(totals: np.ndarray) -> np.ndarray:
+    """The best thresholds without any weight, given the number of examples of each grade."""
+    below = np.cumsum(totals)[:-1] / totals.sum()
+    return np.log(below / (1 - below))
 
 
 def _exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -135,14 +165,14 @@ def _exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def _fit(
-    present: np.ndarray, sizes: np.ndarray, classes: np.ndarray, counts: np.ndarray, width: int, penalty: float
+    present: np.ndarray, sizes: np.ndarray, classes: np.ndarray, counts: np.ndarray, costs: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the highest penalised likelihood, found with Adam.
 
     The parameters are the weights, the first threshold and the logarithms of the gaps to the others.
+    After each step the lasso draws every weight towards zero by its share of `costs`.
     """
-    rows, below = np.arange(len(classes)), np.cumsum(np.bincount(classes, counts))[:-1] / counts.sum()
-    thresholds = np.log(below / (1 - below))
+    rows, width, thresholds = np.arange(len(classes)), len(costs), _prior_thresholds(np.bincount(classes, counts))
     parameters = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
     weights, spacing = parameters[:width], parameters[width:]
     velocity, scale = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -161,5 +191,6 @@ def _fit(
         scale += 0.05 * (gradient**2 - scale)
         stride = _LEARNING_RATE * (1 - step / (_STEPS + 1)) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
         parameters -= stride * velocity / (1 - 0.9**step)
+        weights -= np.clip(weights, -stride[:width] * costs, stride[:width] * costs)
         thresholds = np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
     return weights, thresholds

@@ -35,6 +35,17 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds(spark):
     assert {row.doc_id for row in rated if row.toxic} == {21, 22, 23}
 
 
+@pytest.mark.parametrize("per_pass", [4_096, 4], ids=["all at once", "a few at a time"])
+def test_rare_insults_are_learnt_from_balanced_labels(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(toxicity, "_FEATURES_PER_PASS", per_pass, raising=False)
+    used = ["grx"] * 84 + ["zlk"] * 8 + ["wqp"] * 8 + [""] * 100
+    rows = [(doc_id, f"{prose(doc_id, 20)} {insult}") for doc_id, insult in enumerate(used)]
+    labels = [(doc_id, int(bool(insult))) for doc_id, insult in enumerate(used)]
+    model = toxicity.train(documents(spark, rows), frame(spark, labels, LABEL_COLUMNS))
+    probes = [(doc_id, f"{prose(900, 20)} {insult}") for doc_id, insult in enumerate(["", *INSULTS])]
+    assert {row.doc_id for row in toxicity.rate(documents(spark, probes), model).collect() if row.toxic} == {1, 2, 3}
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(4, 2), (5, None), (None, 0), (7, 0), (7, 1)], 2)])
 def test_with_fewer_than_two_grades_the_prediction_is_constant(spark, labels, grade):
     docs = documents(spark, AWKWARD)
