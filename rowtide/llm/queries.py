@@ -1,8 +1,9 @@
 """Each operator applied, with its production settings, to the corpus in a data folder.
 
-The folder holds `documents.parquet` (doc_id, text, lang), `labels.parquet` (doc_id, quality, toxic) and
-`benchmark.parquet` (item_id, text). Every query returns one narrow row for each document, with digests in
-place of texts and ids, so that two runs can be compared cheaply.
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id, quality,
+toxic), `benchmark.parquet` (item_id, text) and `embeddings.parquet` (vec_id, embedding). Every query returns
+narrow rows for all documents or vectors, with digests in place of texts and ids, so that two runs can be
+compared cheaply.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from rowtide.llm import (
     decontamination,
     jaccard,
     language_model,
+    merkle,
+    mixing,
     personal_data,
     quality,
     sanitisation,
@@ -25,6 +28,7 @@ from rowtide.llm import (
     substring_dedup,
     token_files,
     toxicity,
+    whitening,
 )
 from rowtide.llm.word_encoder import word_encoder
 from rowtide.plans.checkpoints import materialize, scratch_path
@@ -33,6 +37,11 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+SOURCE_WEIGHTS = (5, 2, 1)
+# Embeddings are whitened as fixed-point numbers, whose sums are exact: so many steps a unit, above an offset.
+FIXED_POINT_STEPS = 1024
+FIXED_POINT_OFFSET = 100_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -132,6 +141,70 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.rate(docs, model).select("doc_id", "severity", "grade", "toxic")
 
 
+def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+    """How many words of each text a mix takes that is as large as the corpus and reads no source over three times."""
+    docs = materialize(mixing.measure(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size"))
+    mixture = mixing.plan(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), max_epochs=3, seed=seed)
+    return mixing.allot(docs, mixture).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector on its eight leading components, with figures by which to check the fit.
+
+    `deviation` is the squared distance from the mean, times n squared. It is exact, or null where it exceeds
+    64 bits. An entry too large for a 64-bit fixed-point number counts as infinite.
+    """
+    fixed = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda entry: F.when(F.abs(entry) < 2.0**52, F.floor(entry * FIXED_POINT_STEPS) + FIXED_POINT_OFFSET),
+    )
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed.alias("embedding"))
+    model = whitening.fit(vectors, components=8)
+    rows = materialize(whitening.whiten(vectors, model).dropna(subset="whitened"))
+
+    entries = rows.select(F.posexplode("embedding").alias("dimension", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())]
+    count = F.lit(model.count).cast("bigint")
+    offsets = F.zip_with(
+        "embedding", F.lit(sums).cast("array<bigint>"), lambda x, total: F.try_subtract(F.try_multiply(count, x), total)
+    )
+    deviation = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    components = rows.withColumn("deviation", deviation).select("*", F.posexplode("whitened").alias("axis", "value"))
+    return components.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in a manifest with a tree per language, and whether the proof holds.
+
+    To show that changes are noticed, a seventh of the proofs are folded from a leaf whose `n_chars` is one too high.
+    """
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.leaf_hash("doc_id", "source", "lang", n_chars, "text")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    is_probed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    docs = docs.withColumn("tampered", F.when(is_probed, leaf(F.col("n_chars").cast("decimal(20,0)") + 1)))
+    proofs = merkle.build(docs, leaf(F.col("n_chars"))).proofs()
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("tampered", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
