@@ -5,8 +5,11 @@ changes has a boundary after the transaction's start; otherwise it moves the bou
 A rolled-back transaction moves nothing, so each outcome can depend on earlier ones.
 
 Most writes are in order with every other write of their key and need no decision. The rest are settled
-in parallel passes, each of which rolls back the transactions that are late against one that surely
-commits. A few passes usually settle everything; a chain of dependent outcomes takes one for every two links.
+in parallel passes, each of which rolls back the transactions that are late against one that surely commits.
+
+A transaction that only one other threatens commits exactly if that one does not. A pass contracts all chains of
+such links by pointer doubling, so a chain of n outcomes takes about log n rounds. Only a transaction with several
+undecided threats holds up those after it until the next pass.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from rowtide.operators.constraints import REASON
 from rowtide.operators.feeds import Batch, Feed
 from rowtide.operators.profile import LAST_CHANGE, last_change
 from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
+from rowtide.plans.graphs import chain_ends
 from rowtide.plans.joins import join_lookup, join_summary
 from rowtide.plans.ordered import OrderedGroups, max_before
 from rowtide.table import VersionedTable, union_all
@@ -97,7 +101,7 @@ def _failed_turns(contested: Counted, keys: Sequence[str]) -> DataFrame:
     failures = [contested.rows.select("_turn").limit(0)]
     while contested.row_count:
         writes, count = contested
-        in_doubt = writes.where("_doubtful").select("_turn").distinct().withColumn("_in_doubt", F.lit(True))
+        in_doubt = _in_doubt(contested, keys).withColumn("_in_doubt", F.lit(True))
         flagged = OrderedGroups.of(
             join_summary(writes, in_doubt, ["_turn"]), keys, ["_turn"], like=writes, row_count=count
         )
@@ -106,3 +110,20 @@ def _failed_turns(contested: Counted, keys: Sequence[str]) -> DataFrame:
         remaining = join_lookup(writes, failures[-1], ["_turn"], "left_anti")
         contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=count))
     return union_all(failures)
+
+
+def _in_doubt(contested: Counted, keys: Sequence[str]) -> DataFrame:
+    """The `_turn` of each threatened transaction, unless an even chain of sole threats leads to a safe one."""
+    write, latest = F.struct("_time", "_turn"), F.col("_latest")
+    # Whichever of a write and the latest before it does not stay the latest may be the second latest.
+    outdone = F.when(write != latest, F.least("_time", latest["_time"]))
+    writes = OrderedGroups.of(contested.rows, keys, ["_turn"], row_count=contested.row_count)
+    doubtful = writes.scan(_latest=max_before(write)).scan(_second_latest=max_before(outdone)).rows.where("_doubtful")
+
+    threat = F.when(~holds(F.col("_time") < F.col("_second_latest")), latest["_turn"])
+    is_sole = (F.count(threat) == F.count("*")) & (F.min(threat) == F.max(threat))
+    threatened = doubtful.groupBy(F.col("_turn").alias("id")).agg(F.when(is_sole, F.min(threat)).alias("link"))
+    threatened = materialize(threatened)
+    even = chain_ends(threatened).where(F.col("distance") % 2 == 0)
+    committing = join_lookup(even, threatened.selectExpr("id AS end"), ["end"], "left_anti")
+    return threatened.join(committing, "id", "left_anti").selectExpr("id AS _turn")

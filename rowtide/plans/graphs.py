@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.plans.checkpoints import materialize, materialize_counted
-from rowtide.plans.joins import join_lookup
+from rowtide.plans.joins import join_lookup, join_salted, join_summary
+from rowtide.table import union_all
 
 # A task holds at most about this many edges in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
-# Spark stops a recursion after 100 levels unless it is given another limit.
-_UNLIMITED_LEVELS = 2**31 - 1
 
 
 def follow_links(rows: DataFrame, is_root: Column, id_column: str, link_column: str) -> DataFrame:
@@ -23,22 +22,41 @@ def follow_links(rows: DataFrame, is_root: Column, id_column: str, link_column:
 
     Returns every row reached, the root too, with `root_id` and `depth`. A chain ends at a null link,
     an unknown id, or a row that it has passed already.
+
+    Each round lets all rows of a walk jump as far as the walk is long, and then doubles the jumps, so n links take
+    about log n rounds. A row that is reached again keeps its first depth. A walk that gains no row at the greatest
+    possible depth has therefore ended or come full circle, and leaves the rounds.
+    """
+    nodes = rows.select(F.col(id_column).alias("id"), F.col(link_column).alias("link"), is_root.alias("is_root"))
+    jumps = materialize(join_summary(nodes.drop("is_root"), nodes.selectExpr("id AS link"), ["link"], "left_semi"))
+    walks, length, ended = nodes.where("is_root").selectExpr("id AS root_id", "id", "0 AS depth"), 1, []
+    while True:
+        further = join_lookup(walks, jumps, ["id"], "inner").select("root_id", "link", F.col("depth") + length)
+        reached = materialize(walks.union(further).groupBy("root_id", "id").agg(F.min("depth").alias("depth")))
+        length *= 2
+        going = reached.where(F.col("depth") == length - 1).select("root_id")
+        if going.isEmpty():
+            break
+        ended.append(join_lookup(reached, going, ["root_id"], "left_anti"))
+        walks = join_lookup(reached, going, ["root_id"], "left_semi")
+        twice = join_lookup(jumps, jumps.selectExpr("id AS link", "link AS onward"), ["link"], "inner")
+        jumps = materialize(twice.selectExpr("id", "onward AS link"))
+    return join_salted(union_all([*ended, reached]).withColumnRenamed("id", id_column), rows, [id_column], "inner")
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """For each unique `id` with a `link`: the `end` of its chain, which has no link, and the `distance` to it.
+
+    The links must form no circle. Each round doubles every pointer, so n links take about log n rounds.
     """
-    links = rows.select(F.col(id_column).alias("id"), F.col(link_column).alias("link"), is_root.alias("is_root"))
-    reached = rows.sparkSession.sql(
-        f"""
-        WITH RECURSIVE walk (root_id, id, link, passed) MAX RECURSION LEVEL {_UNLIMITED_LEVELS} AS (
-            SELECT id, id, link, array(id) FROM {{links}} WHERE is_root
-            UNION ALL
-            SELECT walk.root_id, next.id, next.link, array_append(walk.passed, next.id)
-            FROM walk JOIN {{links}} AS next ON next.id = walk.link
-            WHERE NOT array_contains(walk.passed, next.id)
+    pointers, reach = links.dropna(subset="link").selectExpr("id", "link AS end", "1L AS distance"), 1
+    while not pointers.where(F.col("distance") == reach).isEmpty():
+        onward = pointers.selectExpr("id AS end", "end AS onward", "distance AS further")
+        doubled = join_lookup(pointers, onward, ["end"]).selectExpr(
+            "id", "coalesce(onward, end) AS end", "distance + coalesce(further, 0) AS distance"
         )
-        SELECT root_id, id, size(passed) - 1 AS depth FROM walk LIMIT ALL
-        """,
-        links=links,
-    )
-    return reached.withColumnRenamed("id", id_column).join(rows, id_column)
+        pointers, reach = materialize(doubled), 2 * reach
+    return pointers
 
 
 def connected_components(edges: DataFrame, source: str, target: str, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:

@@ -1,8 +1,12 @@
 import random
+from collections.abc import Iterator
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
-from rowtide.plans.graphs import connected_components, follow_links
+from rowtide.plans.checkpoints import materialize
+from rowtide.plans.graphs import chain_ends, connected_components, follow_links
 from tests.support import bag, frame, settings
 
 
@@ -41,7 +45,32 @@ def test_links_stop_at_null_unknown_and_passed_rows(spark):
     assert bag(reached) == bag([(1, 1, 0), (1, 2, 1), (1, 3, 2), (4, 4, 0), (5, 5, 0)])
 
 
-def test_the_session_limits_on_recursion_cut_no_chain_short(spark):
-    rows = frame(spark, [(number, number + 1) for number in range(8)], "id int, next int")
-    with settings(spark, {"spark.sql.cteRecursionLevelLimit": "3", "spark.sql.cteRecursionRowLimit": "3"}):
-        assert len(follow_links(rows, F.col("id") == 0, "id", "next").collect()) == 8
+def walked(links: dict, roots) -> Iterator[tuple]:
+    for root in roots:
+        passed, node = {}, root
+        while node in links and node not in passed:
+            passed[node], node = len(passed), links[node]
+        yield from ((root, *reached) for reached in passed.items())
+
+
+def test_a_thousand_links_and_a_circle_take_ten_rounds(spark, monkeypatch):
+    links = {node: node + 1 for node in range(1000)} | {-node: -(node % 700 + 1) for node in range(1, 701)}
+    links |= {5000: 5001, 5001: -350, 6000: 6000}
+    roots, saves = [0, 488, -1, 5000, 6000], Mock(wraps=materialize)
+    monkeypatch.setattr("rowtide.plans.graphs.materialize", saves)
+    reached = follow_links(frame(spark, links.items(), "id int, next int"), F.col("id").isin(roots), "id", "next")
+    assert bag(reached.select("root_id", "id", "depth")) == bag(walked(links, roots))
+    assert saves.call_count == 2 * 10
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_walks_that_all_pass_one_hub(spark, monkeypatch):
+    monkeypatch.setattr("rowtide.plans.joins.MAX_BROADCAST_ROWS", 0)
+    links = dict.fromkeys(range(300), 0) | {0: 1}
+    reached = follow_links(frame(spark, links.items(), "id int, next int"), F.lit(True), "id", "next")
+    assert bag(reached.select("root_id", "id", "depth")) == bag(walked(links, links))
+
+
+def test_every_node_of_a_forest_learns_its_end_and_distance(spark):
+    links = frame(spark, [(1, None), (2, 1), (3, 2), (4, 2), (5, 4), (6, 5), (7, 99)], "id int, link int")
+    assert bag(chain_ends(links)) == bag([(2, 1, 1), (3, 1, 2), (4, 1, 2), (5, 1, 3), (6, 1, 4), (7, 99, 1)])
