@@ -6,16 +6,9 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from itertools import accumulate
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def location_of(uri: str) -> str:
-    """A file's URI, as Spark reports it, in the form of `Folder.location`."""
-    return unquote(uri.replace(":///", ":/", 1))
+from pyspark.sql import SparkSession
 
 
 def enclosing_paths(path: str) -> set[str]:
@@ -23,20 +16,6 @@ def enclosing_paths(path: str) -> set[str]:
     return set(accumulate(path.split("/"), "{}/{}".format))
 
 
-def listed_file_count(scan: DataFrame) -> int:
-    """`len(scan.inputFiles())`, without fetching the names one by one."""
-    return len(scan._jdf.inputFiles())
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `location` of every file in Spark's listing for a scan. The names never pass through Python."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-    uris = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
-    return uris.select(F.expr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B'))").alias("location"))
-
-
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
@@ -56,6 +35,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

@@ -1,4 +1,4 @@
-"""Small helpers for building conditions."""
+"""Small helpers for building conditions, constants and hashes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 ColumnOrName = Column | str
 
+# JSON keeps only milliseconds unless told otherwise.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -32,3 +40,27 @@ def first_label(cases: Iterable[tuple[Column, str]]) -> Column:
 def all_labels(cases: Iterable[tuple[Column, str]]) -> Column:
     """An array with the label of every condition that holds."""
     return F.array_compact(F.array(*(F.when(condition, label) for condition, label in cases)))
+
+
+def to_constant_json(value: Column) -> Column:
+    """A value of any type as text, which depends on no session setting and can be kept or collected."""
+    return F.to_json(F.struct(value.alias("value")), EXACT_JSON)
+
+
+def constant_from_json(text: str, data_type: DataType) -> Column:
+    """The value that `to_constant_json` gave, as an expression that Spark folds to a literal."""
+    return F.from_json(F.lit(text), StructType().add("value", data_type), EXACT_JSON)["value"]
+
+
+def hashed_types(schema: StructType, names: Iterable[str]) -> tuple[str, ...]:
+    """The types in which columns are hashed. Equal values of columns that agree in these have equal hashes."""
+    types = {field.name.lower(): field.dataType for field in schema}
+    found = (types[name.lower()] for name in names)
+    return tuple("bigint" if isinstance(kind, IntegralType) else kind.simpleString() for kind in found)
+
+
+def hashable(name: str, hashed_type: str) -> Column:
+    """What to hash of a column. Hashes ignore collations, so collated text must contribute nothing."""
+    if " collate " in hashed_type:
+        return F.lit(0)
+    return F.col(quoted(name)).cast("bigint") if hashed_type == "bigint" else F.col(quoted(name))

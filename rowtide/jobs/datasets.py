@@ -10,13 +10,15 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.files import Folder
 from rowtide.operators.feeds import ChangeFeed, StepFeed
 from rowtide.operators.security import RowPolicy
+from rowtide.parts import SavedPart
 from rowtide.sources.store import Store
 from rowtide.sources.tables import holds_table, read_table
-from rowtide.table import Mask, Origin, Part, TableSpec, VersionedTable
+from rowtide.table import BY_KEY, Mask, Origin, TableSpec, VersionedTable
 
 # When the tables were exported, which is the jobs' default for "now", and when they write by default.
 EXPORT_TIME = "2026-11-01 00:00:00"
@@ -54,7 +56,10 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }
 
-CUSTOMERS = TableSpec(keys=("c_custkey",), start="c_valid_from", end="c_valid_to", required=("c_nationkey",))
+# Customers are mostly looked up one by one, and the production line by time.
+CUSTOMERS = TableSpec(
+    keys=("c_custkey",), start="c_valid_from", end="c_valid_to", required=("c_nationkey",), cluster_by=BY_KEY
+)
 PRODUCTION = TableSpec(keys=("production_id",), required=("production_status_id",))
 LEGACY = TableSpec(keys=("id",), versioning=False)
 SUPPLIERS = TableSpec(keys=("s_suppkey",), start="s_starttime", end="s_endtime")
@@ -122,9 +127,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return input_part(spark, data_dir, name, path).rows
 
 
-def input_part(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> Part:
+def input_part(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> SavedPart:
     location = Folder(spark, path or f"{data_dir}/{name}.parquet").location
-    return Part(spark.read.schema(SCHEMAS[name]).parquet(location), (location,))
+    return SavedPart(spark, StructType.fromDDL(SCHEMAS[name]), (location,))
 
 
 def customers(spark: SparkSession, data_dir: str) -> VersionedTable:

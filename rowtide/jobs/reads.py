@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.errors import RowtideError
 from rowtide.functions.columns import all_labels
 from rowtide.functions.instants import label_zone, to_datetime, to_local
 from rowtide.jobs.datasets import EXPORT_TIME, PENDING, STATUS, customers, production, read_input
@@ -91,7 +92,8 @@ def chosen_key_timelines(
     """The timelines of chosen customers under each of the named time scans, newest first.
 
     `keys` is a Parquet table with `c_custkey`. By default it is the customers whom the feed changes under
-    a login that is null or holds no role.
+    a login that is null or holds no role. Once `history_layout_rewrite` has stored the customers in the data folder,
+    a few keys read only their own pages.
     """
     if keys is None:
         changes, members = (read_input(spark, data_dir, name) for name in ("customer_feed", "role_members"))
@@ -133,13 +135,20 @@ def history_layout_rewrite(
     spark: SparkSession,
     data_dir: str,
     *,
+    table: str = "production",
+    by: str | None = None,
     first: str = "2026-10-01 00:00:00",
     last: str = EXPORT_TIME,
     output: str | None = None,
 ) -> DataFrame:
-    """Stores the production pair so that reads by time or key skip most files, and reads a range from it."""
-    table = publish(clustered(production(spark, data_dir)), output)
-    return with_text_times(scans.from_to(table, first, last))
+    """Stores a table so that reads by time or key skip most of its history, and reads a range from it.
+
+    `table` is production or customers. `by` is time or key, and by default the table's own choice.
+    """
+    readers = {"production": production, "customers": customers}
+    if table not in readers:
+        raise RowtideError(f"the table must be one of {', '.join(readers)}, not {table}")
+    return with_text_times(scans.from_to(publish(clustered(readers[table](spark, data_dir), by), output), first, last))
 
 
 def sql_views_segment_report(spark: SparkSession, data_dir: str, *, then: str = "2026-01-01 00:00:00") -> DataFrame:

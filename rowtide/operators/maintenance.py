@@ -15,11 +15,12 @@ from rowtide.functions.instants import Instant, open_end, to_datetime
 from rowtide.operators.constraints import REASON, any_null
 from rowtide.operators.scans import all_versions, as_of
 from rowtide.operators.writes import Outcome, replace_all
+from rowtide.parts import AnyPart
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.intervals import Timed, merged_periods
 from rowtide.plans.joins import join_lookup
 from rowtide.plans.layout import arranged, split_at_end
-from rowtide.table import HISTORY, Part, VersionedTable
+from rowtide.table import HISTORY, VersionedTable
 
 PASSED_OVER = "passed_over"
 
@@ -28,7 +29,7 @@ class Purge(NamedTuple):
     """A table without its expired history, and that history, ready to be appended to a dataset of a store."""
 
     table: VersionedTable
-    expired: tuple[Part, ...]
+    expired: tuple[AnyPart, ...]
 
 
 def compact(table: VersionedTable) -> VersionedTable:

@@ -14,11 +14,12 @@ from rowtide.operators.consistency import invalid_keys
 from rowtide.operators.constraints import NULL_KEY, REASON, REPEATED_KEY, any_null, broken_rule
 from rowtide.operators.profile import LAST_CHANGE, last_change
 from rowtide.operators.writes import Outcome
+from rowtide.parts import Part
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.joins import join_summary
 from rowtide.plans.ordered import OrderedGroups, following
 from rowtide.plans.parallel import side_by_side
-from rowtide.table import CURRENT, HISTORY, SIDE, Part, TableSpec, VersionedTable
+from rowtide.table import CURRENT, HISTORY, SIDE, TableSpec, VersionedTable
 
 NEW_END = "new_end"
 ACTION = "action"

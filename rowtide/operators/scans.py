@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import all_labels
 from rowtide.functions.instants import OPEN_END, Instant, literal, to_datetime
 from rowtide.plans.checkpoints import materialize_counted
-from rowtide.plans.joins import join_lookup
 from rowtide.plans.layout import history_near
+from rowtide.plans.semi_joins import keeping_keys
 from rowtide.table import CURRENT, HISTORY, SIDE, TableSpec, VersionedTable, union_labelled
 
 SCANS = ("all", "as_of", "from_to", "contained_in")
-# Up to this many chosen keys are handed to Parquet, which skips the pages without them.
-MAX_PUSHED_KEYS = 2_000
 
 
 def is_visible(spec: TableSpec) -> Column:
@@ -116,19 +114,13 @@ def labelled(table: VersionedTable, first: Instant, last: Instant, names: Sequen
 
 
 def of_keys(table: VersionedTable, keys: DataFrame) -> VersionedTable:
-    """A read-only view of the keys that `keys` names, however often, ready for any time scan."""
-    names = list(table.spec.keys)
-    chosen, count = materialize_counted(keys.select(names).dropna().distinct())
-    possible = F.lit(True)
-    if count <= MAX_PUSHED_KEYS:
-        leading = chosen.schema[0]
-        spelled = chosen.select(F.col(leading.name).cast("string")).collect()
-        possible = F.col(leading.name).isin([F.lit(text).cast(leading.dataType) for (text,) in spelled])
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows.where(possible), chosen, names, "left_semi").select(rows.columns)
-
-    return replace(table.rewritten(narrowed), read_only=True)
+    """A read-only view of the keys that `keys` names, however often, ready for any time scan.
+
+    Few keys read only their own buckets and pages. With many, the other keys' rows are read but not shuffled.
+    """
+    chosen = materialize_counted(table.keys_of(keys).distinct())
+    nearby = table.advanced(table.live.rows.where(table.live.may_have(chosen.rows)))
+    return replace(nearby.rewritten(keeping_keys(chosen)), read_only=True)
 
 
 def _versions(

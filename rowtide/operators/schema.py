@@ -1,6 +1,8 @@
 """Evolving the columns of live and past rows together. None of this creates a version.
 
-Schemas are not versioned: past rows are always read with today's columns.
+Schemas are not versioned: past rows are always read with today's columns. Adding and renaming a column write no
+rows; the commit notes for the older files what to read under which name, and what to fill in. Dropping, narrowing
+and converting must change the stored values, so they rewrite both sides.
 """
 
 from __future__ import annotations
@@ -11,13 +13,15 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from rowtide.errors import ConstraintError, SchemaError
-from rowtide.functions.columns import holds
+from rowtide.functions.columns import holds, to_constant_json
 from rowtide.functions.text import unpadded_length
 from rowtide.operators.constraints import enforced
 from rowtide.operators.scans import stored_rows
-from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Part, Sides, VersionedTable, union_all
+from rowtide.parts import Part
+from rowtide.table import BOTH, CURRENT, HISTORY, SIDE, Sides, VersionedTable, union_all
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def add_column(
     default: Any = None,
     max_length: int | None = None,
 ) -> VersionedTable:
-    """Adds a column that holds `default` in every stored row. A non-null one needs a default, or no rows."""
+    """Adds a column that reads the constant `default` in every stored row. A non-null one needs it, or no rows."""
     table.require_writable()
     if table.find_column(name):
         raise SchemaError(f"the table already has a column {name}")
@@ -54,8 +58,10 @@ def add_column(
         raise ConstraintError(f"non-null column {name} needs a default because the table has rows")
     if max_length is not None and isinstance(default, str) and len(default) > max_length:
         raise ConstraintError(f"the default of column {name} is longer than {max_length}")
-    value, period = F.lit(default).cast(data_type).alias(name), table.spec.period
-    widened = table.rewritten(lambda rows: rows.select(*rows.drop(*period).columns, value, *period))
+    constant = table.spark.sql("VALUES (0)").select(F.lit(default).cast(data_type).alias("value"))
+    added = StructField(name, constant.schema.toNullable()[0].dataType)
+    (value,) = constant.select(to_constant_json(F.col("value"))).first()
+    widened = table.reread(lambda part: part.with_column(added, value, before=table.spec.period))
     return widened.with_spec(table.spec.constraining(name, nullable=nullable, max_length=max_length))
 
 
@@ -75,12 +81,15 @@ def rename_column(table: VersionedTable, old: str, new: str, sides: Sides = BOTH
     table.require_writable()
     if sides != BOTH:
         table.require_versioning(False, f"rename a column in {sides} alone")
-    renamed = table.rewritten(lambda rows: rows.withColumnRenamed(old, new), sides)
+    renamed = table.reread(lambda part: part.renamed(old, new), sides)
     if sides == HISTORY:
         return renamed
     if table.find_column(new) not in (None, table.column(old)):
         raise SchemaError(f"the table already has a column {new}")
-    return renamed.with_spec(table.spec.renaming(table.column(old), new))
+    spec, live = table.spec.renaming(table.column(old), new), renamed.live
+    if live.is_bucketed:
+        live = replace(live, buckets=replace(live.buckets, keys=spec.keys))
+    return replace(renamed, spec=spec, live=live)
 
 
 def alter_columns(table: VersionedTable, *changes: ColumnChange) -> VersionedTable:

@@ -2,7 +2,8 @@
 
 Each statement is stamped with an explicit instant `at`, cut to the table's precision. It ends the live
 rows that it replaces at that instant and appends them to history; existing history is never rewritten.
-A statement stamped before the start of a row that it would end fails the job when it runs.
+A statement stamped before the start of a row that it would end fails the job when it runs. Statements note
+which keys they change, so saving the table rewrites only the buckets of those keys, however many have run.
 
 The two sides evaluate a condition separately, so it must be deterministic; `profile.sample_keys` picks
 random rows in a way that is.
@@ -17,6 +18,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.buckets import KEY_BUCKET
 from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import first_label, holds
 from rowtide.functions.instants import Instant, literal, open_end, to_datetime
@@ -32,6 +34,8 @@ Assignments = Mapping[str, Any]
 
 _MATCHED = "_matched"
 _SOURCE = "_source"
+# So many ever wider ranges of keys are tried before all live rows are searched.
+_RANGE_PROBES = 4
 
 
 class Outcome(NamedTuple):
@@ -48,10 +52,10 @@ def insert(table: VersionedTable, rows: DataFrame, *, at: Instant, priority: str
     reaches beyond `at`. Of rows that share a key, the one with the lowest `priority`, a column of
     unique values, is kept; without that column, none is.
 
-    Only keys are shuffled to find the conflicts, so a bulk load streams from its source to its files.
+    Only keys are shuffled to find the conflicts, and of the live ones only those in the new keys' buckets.
     """
     table.require_versioning(True, "insert rows")
-    spec, types = table.spec, {field.name: field.dataType for field in table.live.rows.schema}
+    spec, types = table.spec, {field.name: field.dataType for field in table.live.schema}
     offered = {name.lower() for name in rows.columns}
     given = [name for name in table.data_columns if name.lower() in offered]
     values = {name: (F.col(name) if name in given else F.lit(None)).try_cast(types[name]) for name in types}
@@ -74,7 +78,8 @@ def insert(table: VersionedTable, rows: DataFrame, *, at: Instant, priority: str
     values.update({spec.start: literal(at, spec.precision), spec.end: open_end()})
     opened = judged.where(F.col("_reason").isNull()).select(*(value.alias(name) for name, value in values.items()))
     rejects = judged.where(F.col("_reason").isNotNull()).select(*rows.columns, F.col("_reason").alias(REASON))
-    return Outcome(table.extended(opened), rejects)
+    live = table.live.changed(table.live.rows.unionByName(opened), opened, scattered=True)
+    return Outcome(table.advanced(live), rejects)
 
 
 def update(
@@ -99,13 +104,15 @@ def require_fitting(table: VersionedTable, assignments: Assignments, where: Colu
 def update_from(table: VersionedTable, source: DataFrame, assignments: Assignments, *, at: Instant) -> VersionedTable:
     """Updates the live rows whose key is in `source`. Assignments read the source through `source_column`.
 
-    Source keys that are not live are ignored. A key that the source has twice is refused.
+    Source keys that are not live are ignored. A key that the source has twice is refused. Only the buckets of the
+    source's keys are read.
     """
     keys = list(table.spec.keys)
     source = materialize(source.dropna(subset=keys))
     require_valid_key(source, keys, "the source")
     joined = table.live.rows.join(source.select(*keys, F.struct("*").alias(_SOURCE)), keys, "left")
-    return unmark(update(_marked(table, joined, _SOURCE), assignments, F.col(_SOURCE).isNotNull(), at=at), _SOURCE)
+    matched = table.live.may_have(source) & F.col(_SOURCE).isNotNull()
+    return unmark(update(_marked(table, joined, _SOURCE), assignments, matched, at=at), _SOURCE)
 
 
 def source_column(name: str) -> Column:
@@ -116,7 +123,33 @@ def source_column(name: str) -> Column:
 def delete(table: VersionedTable, where: Column | None = None, *, at: Instant) -> VersionedTable:
     """Moves the matching live rows to history. It leaves no tombstone."""
     table.require_versioning(True, "delete rows")
-    return table.advanced(table.live.rows.where(~holds(where)), _closed(table, where, at))
+    closed = _closed(table, where, at)
+    return table.advanced(table.live.changed(table.live.rows.where(~holds(where)), closed), closed)
+
+
+def upsert(table: VersionedTable, source: DataFrame, *, at: Instant, deletes: Column | None = None) -> VersionedTable:
+    """Ends the live row of each key in `source`, and opens the source's row in its place unless it `deletes` the key.
+
+    Columns that the source lacks become null. It is refused if it has a null or repeated key, or one whose history
+    reaches beyond `at`. Only the buckets of its keys are read.
+    """
+    table.require_versioning(True, "upsert rows")
+    spec, keys, schema = table.spec, list(table.spec.keys), table.live.schema
+    given = {table.find_column(name) for name in source.columns} - set(spec.period)
+    values = [(F.col(name) if name in given else F.lit(None)).cast(schema[name].dataType) for name in schema.names]
+    is_delete = F.lit(False) if deletes is None else holds(deletes)
+    source = materialize(source.select(*values, is_delete).toDF(*schema.names, "_deletes"))
+    require_valid_key(source, keys, "the source")
+    if not last_change(table, after=to_datetime(at, spec.precision)).join(source, keys, "left_semi").isEmpty():
+        raise ConstraintError(f"a write stamped {at} is late: a key that it changes has been changed since")
+
+    matched = table.live.may_have(source) & F.col(_MATCHED)
+    table = unmark(delete(mark_keys(table, _MATCHED, source), matched, at=at), _MATCHED)
+    checked = {name: enforced(spec, name, F.col(name)) for name in table.value_columns}
+    opened = source.where("NOT _deletes").drop("_deletes")
+    opened = opened.withColumns({**checked, spec.start: literal(at, spec.precision), spec.end: open_end()})
+    rows = table.live.rows.unionByName(opened.select(table.live.schema.names))
+    return table.advanced(table.live.changed(rows, opened, scattered=True))
 
 
 def change_key(
@@ -145,7 +178,7 @@ def replace_all(table: VersionedTable, target: DataFrame, *, at: Instant) -> Ver
     )
     unwanted = F.col(_MATCHED).isNull()
     period = {spec.start: F.coalesce(spec.start, literal(at, spec.precision)), spec.end: open_end()}
-    live = rows.where(~unwanted).withColumns(period).select(table.live.rows.columns)
+    live = rows.where(~unwanted).withColumns(period).select(*table.columns, *table.marks)
     return table.advanced(live, rows.where(unwanted).withColumn(spec.end, _change_time(table, unwanted, at)))
 
 
@@ -154,8 +187,34 @@ def claim(
 ) -> VersionedTable:
     """Updates the `count` pending rows with the lowest keys, as that many workers would each take one."""
     keys = table.spec.keys
-    claimed = broadcast_if_small(table.current.where(pending).select(*keys).orderBy(*keys).limit(count), count)
-    return unmark(update(mark_keys(table, _MATCHED, claimed), assignments, F.col(_MATCHED), at=at), _MATCHED)
+    candidates = lowest_rows(table, lambda rows: rows.where(pending), count)
+    claimed = materialize(candidates.select(*keys).orderBy(*keys).limit(count))
+    matched = table.live.may_have(claimed) & F.col(_MATCHED)
+    marked = mark_keys(table, _MATCHED, broadcast_if_small(claimed, count))
+    return unmark(update(marked, assignments, matched, at=at), _MATCHED)
+
+
+def lowest_rows(
+    table: VersionedTable, wanted: Callable[[DataFrame], DataFrame], count: int, after: int | None = None
+) -> DataFrame:
+    """Live rows that `wanted` keeps, among which are the `count` with the lowest keys.
+
+    In a saved table with one integer key, these are the rows of the shortest range of keys found to hold enough,
+    so most others are not read. If all wanted keys lie `after` some key, other buckets are not even opened.
+    """
+    live, start, width = table.live, 0 if after is None else after + 1, 2 * count
+    if live.is_bucketed and live.buckets.types == ("bigint",):
+        (key,) = live.buckets.keys
+        for _ in range(_RANGE_PROBES):
+            end = min(start + width, 2**63 - 1)
+            nearby = F.col(key) < end
+            if after is not None and width < live.buckets.count * live.buckets.run_length:
+                nearby &= live.may_have(table.spark.range(min(start, end), end).toDF(key))
+            rows = wanted(live.rows.where(nearby))
+            if (found := rows.count()) >= count:
+                return rows
+            width *= min(2 * count // (found + 1) + 1, 64)
+    return wanted(live.rows)
 
 
 def transaction(
@@ -172,7 +231,7 @@ def transaction(
 
 def mark(table: VersionedTable, name: str, where: Column | None) -> VersionedTable:
     """Notes in column `name` which live rows match now, so that later statements can address the same rows."""
-    return _marked(table, table.live.rows.withColumn(name, holds(where)), name)
+    return _marked(table, table.live.rows.withColumn(name, holds(where)), name, joined=False)
 
 
 def mark_keys(table: VersionedTable, name: str, keys: DataFrame) -> VersionedTable:
@@ -192,13 +251,14 @@ def mark_free_keys(table: VersionedTable, name: str, new_key: Assignments) -> Ve
 
 def unmark(table: VersionedTable, name: str) -> VersionedTable:
     marks = tuple(other for other in table.marks if other != name)
-    return replace(table.advanced(table.live.rows.drop(name)), marks=marks)
+    return replace(table, live=table.live.changed(table.live.rows.drop(name)), marks=marks)
 
 
-def _marked(table: VersionedTable, live: DataFrame, name: str) -> VersionedTable:
+def _marked(table: VersionedTable, rows: DataFrame, name: str, *, joined: bool = True) -> VersionedTable:
     if name in table.marks or table.find_column(name):
         raise SchemaError(f"the name {name} is taken")
-    return replace(table.advanced(live.select(*table.live.rows.columns, name)), marks=(*table.marks, name))
+    live = table.live.changed(rows.select(*table.live.rows.columns, name), scattered=joined)
+    return replace(table, live=live, marks=(*table.marks, name))
 
 
 def _replace_rows(table: VersionedTable, assignments: Assignments, where: Column | None, at: Instant) -> VersionedTable:
@@ -210,8 +270,13 @@ def _replace_rows(table: VersionedTable, assignments: Assignments, where: Column
         name: enforced(spec, name, F.lit(value).cast(live.schema[name].dataType)) for name, value in assignments.items()
     }
     new_values[spec.start] = _change_time(table, where, at)
+    closed = _closed(table, where, at)
+    changed = [closed]
+    if moves := table.live.is_bucketed and not assignments.keys().isdisjoint(spec.keys):
+        changed.append(live.where(matched).withColumns(new_values))
+        new_values[KEY_BUCKET] = F.lit(None)
     updates = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in new_values.items()}
-    return table.advanced(live.withColumns(updates), _closed(table, where, at))
+    return table.advanced(table.live.changed(live.withColumns(updates), *changed, scattered=moves), closed)
 
 
 def _closed(table: VersionedTable, where: Column | None, at: Instant) -> DataFrame:
@@ -229,7 +294,8 @@ def _key_conflicts(table: VersionedTable, candidates: DataFrame, key: list[str],
     """The candidates' keys that are live, that history holds beyond `at`, or that several candidates share."""
     spec = table.spec
     stored_key = [F.col(name).alias(alias) for name, alias in zip(spec.keys, key, strict=True)]
-    live = table.current.select(*stored_key, F.lit(True).alias("live"))
+    nearby = table.live.rows.where(table.live.may_have(candidates.select(*key).toDF(*spec.keys)))
+    live = nearby.select(*stored_key, F.lit(True).alias("live"))
     later_ends = last_change(table, after=to_datetime(at, spec.precision))
     ended_later = later_ends.select(*stored_key, F.lit(False).alias("live"))
     offered = candidates.select(*key, "_priority", F.lit(True).alias("offered"))

@@ -1,29 +1,42 @@
-"""Laying stored history out so that reads by time or by key skip most of it.
+"""Laying stored rows out so that reads by time or by key skip most of them.
 
 Spark skips nothing by the statistics of `timestamp_ntz` columns, so all saved history also holds its period
-in whole minutes. A write sorts each of its files by the day on which a version ends, and then by key, with
-the versions that began on an earlier day apart. That takes no shuffle, and a read skips the pages that
-ended before it and, but for those few long-lived versions, the pages that began after it.
+in whole minutes. Every file has a Bloom filter of its keys. The spec's `cluster_by` decides the rest.
 
-`clustered` goes further, and merges many small appends as well. Folders are divided by the month in which a
-version ends and by whether it began in an earlier month, so a read does not even open the other files.
-A file covers a range of days, or a range of one day's keys, and is sorted by key, end and start.
+By time, a write sorts each of its files by the day on which a version ends, and then by key, with the versions
+that began on an earlier day apart. That takes no shuffle, and a read skips the pages that ended before it and,
+but for those few long-lived versions, the pages that began after it. `clustered` goes further, and merges many
+small appends as well. Folders are divided by the month in which a version ends and by whether it began in an
+earlier month, so a read does not even open the other files. A file covers a range of days, or a range of one
+day's keys, and is sorted by key, end and start.
+
+By key, every file is sorted by key, end and start, and `clustered` gives each file its own range of keys. A
+key's whole timeline is then on one page or a few, whereas by time it takes a page for each day of a change.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
-from operator import eq, gt, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.files import Folder
+from rowtide.buckets import KEY_BUCKET, KeyBuckets
 from rowtide.functions.columns import holds, quoted
 from rowtide.functions.instants import literal, month_number
-from rowtide.table import END_MINUTE, MINUTE_COLUMNS, START_MINUTE, Part, TableSpec, VersionedTable, union_all
+from rowtide.parts import AnyPart, Part, SavedPart, lookup_options
+from rowtide.table import (
+    BY_KEY,
+    BY_TIME,
+    END_MINUTE,
+    MINUTE_COLUMNS,
+    START_MINUTE,
+    TableSpec,
+    VersionedTable,
+    union_all,
+)
 
 END_MONTH = "period_end_month"
 SPANS_MONTHS = "period_spans_months"
@@ -31,39 +44,60 @@ FOLDER_COLUMNS = (END_MONTH, SPANS_MONTHS)
 
 # For rows that lack a column of the layout, the value with which no read skips them.
 _UNKNOWN = {END_MONTH: 999912, SPANS_MONTHS: True, START_MINUTE: -(2**62), END_MINUTE: 2**62}
+# A read skips whole pages, so smaller ones than Parquet's 20,000 rows let it skip more.
+_PAGE_ROWS = {BY_TIME: 2_000, BY_KEY: 1_000}
 
 
-def arranged(history: Iterable[Part], spec: TableSpec) -> tuple[Part, ...]:
-    """The parts of a history as they are to be saved. Those that are saved or in folders stay as they are."""
+def arranged(history: Iterable[AnyPart], spec: TableSpec) -> tuple[AnyPart, ...]:
+    """The parts of a history as they are to be saved. Those that are saved or in folders keep their order."""
     needed = {name.lower() for name in (*spec.keys, *spec.period)}
 
-    def is_loose(part: Part) -> bool:
-        return not (part.saved or part.partition_by) and needed <= set(map(str.lower, part.rows.columns))
+    def prepared(part: Part) -> Part:
+        is_loose = not part.partition_by and needed <= set(map(str.lower, part.rows.columns))
+        rows = in_append_order(part.rows, spec) if is_loose else part.rows
+        return Part(rows, part.partition_by, history_options(spec))
+
+    return tuple(part if isinstance(part, SavedPart) else prepared(part) for part in history)
+
+
+def history_options(spec: TableSpec) -> dict[str, str]:
+    return lookup_options(spec.keys, _PAGE_ROWS[spec.cluster_by])
 
-    return tuple(Part(in_time_order(part.rows, spec)) if is_loose(part) else part for part in history)
 
+def in_append_order(rows: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
+    """History rows with their period in minutes, and each task's rows in the order of an append."""
+    days = [_day_rank()] if spec.cluster_by == BY_TIME else []
+    return _with_minutes(rows, spec).sortWithinPartitions(*leading, *days, *spec.keys, spec.end, spec.start)
 
-def in_time_order(rows: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
-    """The rows with their period in minutes, and each task's rows in the order of an append."""
-    return _with_minutes(rows, spec).sortWithinPartitions(*leading, _day_rank(), *spec.keys, spec.end, spec.start)
 
+def in_bucket_order(rows: DataFrame, buckets: KeyBuckets, scattered: bool) -> Part:
+    """Live rows as they are to be saved. Only if they are `scattered` does it take a shuffle to keep files few."""
+    numbered = rows.drop(KEY_BUCKET).withColumn(KEY_BUCKET, buckets.number())
+    gathered = numbered.hint("rebalance", KEY_BUCKET) if scattered else numbered
+    # Even a small bucket gets several pages, so that a range of keys reads only a part of it.
+    options = lookup_options(buckets.keys, page_rows=min(max(buckets.size // 500, 128), 2_000))
+    return Part(gathered.sortWithinPartitions(KEY_BUCKET, *buckets.keys), (KEY_BUCKET,), options)
 
-def clustered(table: VersionedTable) -> VersionedTable:
-    """The same rows, arranged so that saving them writes history in folders and the live rows by key.
 
-    Ranges cover the whole sort order, so a hot key or month spreads over as many files as it needs.
+def clustered(table: VersionedTable, by: str | None = None) -> VersionedTable:
+    """The same rows, with all history arranged to be written anew by "time" or by "key", by default as it is now.
+
+    Later appends follow that choice. Ranges cover the whole sort order, so a hot key or month spreads over as
+    many files as it needs.
     """
+    if by not in (None, *_PAGE_ROWS):
+        raise ValueError(f"history is clustered by '{BY_TIME}' or by '{BY_KEY}', not by {by!r}")
+    table = table.with_spec(cluster_by=by or table.spec.cluster_by)
     spec, end_month = table.spec, month_number(table.spec.end)
-    folders = {END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month}
-    order = (*spec.keys, spec.end, spec.start)
+    history, order = _with_minutes(table.history, spec), (*spec.keys, spec.end, spec.start)
+    if spec.cluster_by == BY_KEY:
+        return replace(table, past=(Part(history.repartitionByRange(*order)),))
     history = (
-        _with_minutes(table.history, spec)
-        .withColumns(folders)
+        history.withColumns({END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month})
         .repartitionByRange(*FOLDER_COLUMNS, _day_rank(), *order)
         .sortWithinPartitions(*FOLDER_COLUMNS, *order)
     )
-    current = table.current.repartitionByRange(*spec.keys).sortWithinPartitions(*spec.keys)
-    return table.refilled(current, Part(history, partition_by=FOLDER_COLUMNS))
+    return replace(table, past=(Part(history, FOLDER_COLUMNS),))
 
 
 def with_layout_columns(rows: DataFrame) -> DataFrame:
@@ -91,36 +125,21 @@ def history_near(table: VersionedTable, first: datetime | None = None, last: dat
     return union_all(pruned(part.rows) for part in table.past)
 
 
-def split_at_end(part: Part, spec: TableSpec, cutoff: datetime) -> tuple[list[Part], list[Part]]:
+def split_at_end(part: AnyPart, spec: TableSpec, cutoff: datetime) -> tuple[list[AnyPart], list[AnyPart]]:
     """The history rows that end at or before `cutoff`, and the others.
 
-    In this layout, whole months keep their files, and only the month of the cutoff has to be written again.
+    In folders by month, whole months keep their files, and only the month of the cutoff has to be written again.
     """
-    spark, earlier, later = part.rows.sparkSession, [], []
-    if part.saved and part.partition_by == FOLDER_COLUMNS:
-        months, boundary = dict(_month_folders(spark, part.paths)), cutoff.year * 100 + cutoff.month
-        before, part, after = (
-            Part.read(
-                spark, part.rows.schema, [path for path in months if side(months[path], boundary)], FOLDER_COLUMNS
-            )
-            for side in (lt, eq, gt)
-        )
+    earlier, later, boundary = [], [], cutoff.year * 100 + cutoff.month
+    if isinstance(part, SavedPart) and part.partition_by == FOLDER_COLUMNS:
+        before, rest = part.split(lambda month: month.isdigit() and int(month) < boundary)
+        part, after = rest.split(lambda month: month == str(boundary))
         earlier, later = [before], [after]
     has_ended = holds(F.col(spec.end) <= literal(cutoff))
-    ended, rest = (Part(part.rows.where(side), partition_by=part.partition_by) for side in (has_ended, ~has_ended))
+    ended, rest = (Part(part.rows.where(side), part.partition_by) for side in (has_ended, ~has_ended))
     return [*earlier, ended], [*later, rest]
 
 
-def _month_folders(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[str, float]]:
-    """Each month's folder in or among the paths, with its month. Rows without an end come after all others."""
-    for path in paths:
-        inside = [path] if f"/{END_MONTH}=" in path else [f"{path}/{name}" for name in Folder(spark, path).names()]
-        for folder in inside:
-            _, is_month, month = folder.rpartition(f"/{END_MONTH}=")
-            if is_month:
-                yield folder, int(month) if month.isdigit() else math.inf
-
-
 def _day_rank() -> Column:
     """The day on which a version ended. Versions that began on an earlier day rank after all others."""
     start_day, end_day = (F.expr(f"{minute} DIV 1440") for minute in MINUTE_COLUMNS)

@@ -109,6 +109,7 @@ class OrderedGroups:
         *,
         like: DataFrame | None = None,
         row_count: int | None = None,
+        whole_group_rows: int | None = None,
     ) -> OrderedGroups:
         """Samples the rows, which must be the same each time they are computed. Nulls sort first.
 
@@ -116,8 +117,9 @@ class OrderedGroups:
             keys: The grouping columns. Without any, all rows form one group.
             like: Cheaper rows to sample, with about the same spread of keys and order.
             row_count: The number of rows to sample from, if it is known already.
+            whole_group_rows: Replaces the session's size up to which a group is never split.
         """
-        hot = HotGroups.find(rows if like is None else like, keys, order, row_count)
+        hot = HotGroups.find(rows if like is None else like, keys, order, row_count, whole_group_rows)
         return cls(hot.sliced(rows, _SLICE) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property

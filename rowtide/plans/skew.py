@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rowtide.functions.columns import EXACT_JSON
+
 # Groups of up to this many rows are never split. Nor are those under half a shuffle partition.
 WHOLE_GROUP_ROWS = "spark.rowtide.wholeGroupRows"
 DEFAULT_WHOLE_GROUP_ROWS = 100_000
@@ -18,13 +20,6 @@ _SAMPLED_PER_GROUP = 20
 # Cuts beyond this many, or two per shuffle partition, would slow planning more than they even out tasks.
 _ENOUGH_CUTS = 127
 
-# JSON keeps only milliseconds unless told otherwise.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,7 +43,12 @@ class HotGroups:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        row_count: int | None = None,
+        whole_group_rows: int | None = None,
     ) -> HotGroups:
         """Samples the rows, unless they are so few that no group can be hot. They are counted if need be.
 
@@ -57,7 +57,7 @@ class HotGroups:
         spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
         row_count = rows.count() if row_count is None else row_count
         whole_group_rows = max(
-            int(spark.conf.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS))),
+            whole_group_rows or int(spark.conf.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS))),
             row_count // (2 * partitions),
             _SAMPLED_PER_GROUP,
         )
@@ -81,7 +81,7 @@ class HotGroups:
             )
             .where((F.col("size") >= _SAMPLED_PER_GROUP) & (F.col("number") % stride == 0))
             .orderBy("place")
-            .select(F.to_json("place", _EXACT_JSON).alias("place"), "group", "ties")
+            .select(F.to_json("place", EXACT_JSON).alias("place"), "group", "ties")
             .limit(2 * enough_cuts)
             .collect()
         )
@@ -106,7 +106,7 @@ class HotGroups:
         rows = rows.withColumns({"_place": F.when(self.is_member, F.struct(*self.cut_schema.names)), name: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.cut_schema), _EXACT_JSON), F.col(name))
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.cut_schema), EXACT_JSON), F.col(name))
             rows = rows.withColumn(name, F.col(name) * 2 + F.when(F.col("_place") >= pivot, 1).otherwise(0))
         return rows.drop("_place")
 

@@ -6,10 +6,12 @@ from collections.abc import Collection, Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.buckets import KEY_BUCKET
 from rowtide.functions.instants import to_datetime
 from rowtide.operators.feeds import (
     DELETIONS,
@@ -21,26 +23,36 @@ from rowtide.operators.feeds import (
     Merge,
     require_none_rejected,
 )
+from rowtide.parts import SavedPart, split_folders
 from rowtide.plans.checkpoints import materialize
-from rowtide.plans.joins import broadcast_if_small
-from rowtide.plans.layout import in_time_order
+from rowtide.plans.layout import history_options, in_append_order
 from rowtide.plans.parallel import side_by_side
+from rowtide.plans.semi_joins import KeyFilter
 from rowtide.sources.ledger import Ledger
-from rowtide.sources.store import Store
-from rowtide.sources.tables import DELETIONS_HORIZON, read_live, read_table, save_table
-from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, Part, VersionedTable, union_labelled
+from rowtide.sources.store import Rows, Store
+from rowtide.sources.tables import DELETIONS_HORIZON, read_table, replace_buckets, save_table, staged
+from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, VersionedTable, union_all, union_labelled
 
 BATCH_REPORT = "batch_report"
 
 
-def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str] = (), report: bool = False) -> Store:
+def ingest(
+    store: Store,
+    rows: DataFrame,
+    feed: Feed,
+    *,
+    fail_on: Collection[str] = (),
+    report: bool = False,
+    append: Mapping[str, Rows] | None = None,
+    properties: Mapping[str, Any] | None = None,
+) -> Store:
     """Merges rows of a feed into the stored table, and appends those that it rejects to 'rejects'.
 
-    History is appended to, and of the live rows only the files that hold a key of the batch are written
-    again. The log positions are committed with them, so a rerun or a redelivery applies nothing twice. If
-    the batches follow log order, the result does not depend on where they are divided. If a change is
-    rejected for one of the reasons in `fail_on`, nothing is written to the store. With `report`, a row
-    in 'batch_report' says what the batch did.
+    History is appended to. Of the live rows, only the buckets of the batch's keys are listed, read and written
+    again, and only the rows of those keys take part in the merge. The log positions are committed with them, and
+    so are `append` and `properties`, so a rerun or a redelivery applies nothing twice. If the batches follow log
+    order, the result does not depend on where they are divided. If a change is rejected for one of the reasons in
+    `fail_on`, nothing is written to the store. With `report`, a row in 'batch_report' says what the batch did.
     """
     ledger, batch = Ledger(store, feed.position), feed.batch(rows)
     if ledger.may_have_seen(batch.first_position):
@@ -48,34 +60,34 @@ def ingest(store: Store, rows: DataFrame, feed: Feed, *, fail_on: Collection[str
     if batch.row_count == 0 and REJECTS in store:
         return store
 
-    table, horizon, deletions = read_live(store), store.properties[DELETIONS_HORIZON], None
+    table = staged(read_table(store), store)
+    named = batch.rows.select(*(F.col(key).cast(table.live.schema[key].dataType) for key in table.spec.keys)).dropna()
+    touched, is_named = table.live.buckets.holding(named), KeyFilter.of(named, batch.row_count)
+    before = union_all(part.rows for part in split_folders(table.live.saved, touched)[0]).drop(KEY_BUCKET)
+
+    concerned, horizon, deletions = table.refilled(is_named.passing(before)), store.properties[DELETIONS_HORIZON], None
     if feed.reaches_deleted_keys:
         horizon, deletions = _deletions_horizon(store), store.read(DELETIONS) if DELETIONS in store else None
         if horizon is None or to_datetime(batch.earliest, table.spec.precision) < to_datetime(horizon):
-            table = read_table(store)
-
-    keys, schema = list(table.spec.keys), table.current.schema
-    named = batch.rows.select(*(F.col(key).cast(schema[key].dataType) for key in keys))
-    named = broadcast_if_small(named.distinct(), batch.row_count)
-    touched, untouched = store.divide(CURRENT, lambda live: live.join(named, keys, "left_semi"))
-    table = replace(table, live=Part.union(touched))
+            concerned = replace(concerned, past=table.past)
     if fail_on:
-        require_none_rejected(feed.rejects(table, batch, deletions), fail_on)
+        require_none_rejected(feed.rejects(concerned, batch, deletions), fail_on)
 
-    staged = _staged(feed.merge(table, batch, deletions), batch, ledger)
+    written = _written(feed.merge(concerned, batch, deletions), batch, ledger)
+    live = replace_buckets(store, table.live, touched, is_named.failing(before).unionByName(written.pop(CURRENT).rows))
     if report:
-        staged[BATCH_REPORT] = Part(_report(staged, ledger))
-    live, staged[table.spec.history_name] = staged.pop(CURRENT), staged.pop(HISTORY)
-    progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon}
-    return store.commit(overwrite={CURRENT: [*untouched, live]}, append=staged, properties=progress)
+        written[BATCH_REPORT] = _report({**written, CURRENT: live.saved[-1]}, len(touched), ledger)
+    table = replace(table, live=live, past=(*table.past, written.pop(HISTORY)))
+    progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon, **(properties or {})}
+    return save_table(table, store, append={**written, **(append or {})}, properties=progress)
 
 
 def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
     """Replaces the stored table by one built from the log alone. `ingest` can go on from there."""
     ledger, batch = Ledger(store.cleared(), feed.position), feed.batch(rows)
-    staged = _staged(feed.rebuild(empty, batch), batch, ledger)
-    table = VersionedTable.of(empty.spec, staged.pop(CURRENT), staged.pop(HISTORY))
-    return save_table(table, store, overwrite=staged, properties=ledger.properties(batch.last_position))
+    written = _written(feed.rebuild(empty, batch), batch, ledger)
+    table = VersionedTable.of(empty.spec, written.pop(CURRENT), written.pop(HISTORY))
+    return save_table(table, store, overwrite=written, properties=ledger.properties(batch.last_position))
 
 
 def stretches(log: DataFrame, position: str, count: int) -> Iterator[DataFrame]:
@@ -106,23 +118,24 @@ def _deletions_horizon(store: Store) -> str | None:
     return (table.history.agg(F.max(table.spec.end)).first()[0] or datetime.min).isoformat()
 
 
-def _staged(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, Part]:
+def _written(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, SavedPart]:
     """Writes every destination of the merge, and the batch's log positions beside it."""
-    store, rows = ledger.store, in_time_order(merge.rows, merge.before.spec, DESTINATION)
+    store, spec = ledger.store, merge.before.spec
+    rows = in_append_order(merge.rows, spec, DESTINATION)
     columns = {**merge.columns, HISTORY: [*merge.columns[HISTORY], *MINUTE_COLUMNS]}
     written = side_by_side(
         store.spark,
         {
-            "merge": partial(store.stage_split, rows, DESTINATION, columns),
+            "merge": partial(store.stage_split, rows, DESTINATION, columns, history_options(spec)),
             "positions": partial(store.stage_one, ledger.dataset, ledger.entries(batch.rows)),
         },
     )
     return {**written["merge"], ledger.dataset: written["positions"]}
 
 
-def _report(staged: Mapping[str, Part], ledger: Ledger) -> DataFrame:
-    counted = {name: staged[name].rows.select(F.lit(1).alias("rows")) for name in (CURRENT, HISTORY, REJECTS)}
-    counted["changes"] = staged[ledger.dataset].rows.selectExpr("last - first + 1 AS rows")
+def _report(written: Mapping[str, SavedPart], buckets: int, ledger: Ledger) -> DataFrame:
+    counted = {name: written[name].rows.select(F.lit(1).alias("rows")) for name in (CURRENT, HISTORY, REJECTS)}
+    counted["changes"] = written[ledger.dataset].rows.selectExpr("last - first + 1 AS rows")
     totals = {name: F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("rows"))), F.lit(0)) for name in counted}
     return union_labelled("kind", counted).agg(
         F.lit(ledger.store.version + 1).alias("commit"),
@@ -130,4 +143,5 @@ def _report(staged: Mapping[str, Part], ledger: Ledger) -> DataFrame:
         totals[REJECTS].alias("changes_skipped"),
         totals[CURRENT].alias("live_rows_written"),
         totals[HISTORY].alias("history_rows_written"),
+        F.lit(buckets).alias("buckets_touched"),
     )

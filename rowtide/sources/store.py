@@ -10,7 +10,7 @@ only without atomic renames or links, as on object stores, can two in the very s
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
@@ -20,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.buckets import KEY_BUCKET
 from rowtide.errors import CommitConflictError, RowtideError
-from rowtide.files import Folder, enclosing_paths, location_of
+from rowtide.files import Folder, enclosing_paths
+from rowtide.parts import AnyPart, Part, SavedPart, as_part
 from rowtide.plans.parallel import side_by_side
-from rowtide.table import MINUTE_COLUMNS, Part, as_part, union_all
+from rowtide.table import MINUTE_COLUMNS, union_all
 
 COMMITS = "_commits"
 DATA = "data"
 COMPRESSION = "zstd"
-# A read skips whole pages, so smaller ones than Parquet's 20,000 rows let it skip more.
-PAGE_ROWS = 2_000
 
-Rows = DataFrame | Part | Sequence[Part]
-# Paths that share a schema and a partitioning, and are read in one scan.
+Rows = DataFrame | AnyPart | Sequence[AnyPart]
+# A saved part as JSON.
 Entry = dict[str, Any]
+_OPTIONAL = ("options", "stored_as", "defaults")
 
 
 @dataclass(frozen=True)
@@ -59,52 +60,45 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.datasets
 
-    def parts(self, name: str) -> tuple[Part, ...]:
+    def parts(self, name: str) -> tuple[SavedPart, ...]:
         if name not in self:
             raise RowtideError(f"{self.path} has no dataset {name} at version {self.version}")
         return tuple(map(self._load, self.datasets[name]))
 
     def read(self, name: str) -> DataFrame:
         """A dataset's rows. Columns that only some appends had are null in the others."""
-        frames = (part.rows.drop(*MINUTE_COLUMNS) for part in self.parts(name))
+        frames = (part.rows.drop(KEY_BUCKET, *MINUTE_COLUMNS) for part in self.parts(name))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
-    def divide(self, name: str, matching: Callable[[DataFrame], DataFrame]) -> tuple[list[Part], list[Part]]:
-        """The files of a dataset in which `matching` finds a row, and the others, which a change can leave in place."""
-        parts = self.parts(name)
-        located = union_all(part.rows.withColumn("_file", F.col("_metadata.file_path")) for part in parts)
-        touched = {location_of(uri) for (uri,) in matching(located).select("_file").distinct().collect()}
-        affected = {path for file in touched for path in enclosing_paths(file)}
-        found, others = [], []
-        for part in parts:
-            opened = affected.intersection(part.paths)
-            files = {file for file in map(location_of, part.rows.inputFiles()) if opened & enclosing_paths(file)}
-            for side, paths in ((found, files & touched), (others, files.union(part.paths) - affected)):
-                side.append(Part.read(self.spark, part.rows.schema, sorted(paths), part.partition_by))
-        if stray := touched.difference(*(part.paths for part in found)):
-            raise RowtideError(f"{min(stray)} is read as part of {name}, but lies under none of its paths")
-        return found, others
-
-    def stage(self, datasets: Mapping[str, Rows]) -> dict[str, tuple[Part, ...]]:
-        """Writes, side by side, whatever is not in files yet. Readers see none of it until it is committed."""
-        return side_by_side(self.spark, {name: partial(self._stage, name, rows) for name, rows in datasets.items()})
-
-    def stage_one(self, name: str, rows: DataFrame | Part) -> Part:
-        (part,) = self._stage(name, rows)
-        return part
-
-    def stage_split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> dict[str, Part]:
+    def stage(self, name: str, rows: Rows) -> tuple[SavedPart, ...]:
+        """Writes whatever is not in files yet. Readers see none of it until it is committed."""
+        parts = [as_part(rows)] if isinstance(rows, DataFrame | AnyPart) else rows
+        saved = [part for part in parts if isinstance(part, SavedPart)]
+        unsaved = [part for part in parts if isinstance(part, Part)]
+        for partition_by, last in {part.partition_by: part for part in unsaved}.items():
+            together = union_all(part.rows for part in unsaved if part.partition_by == partition_by)
+            saved.append(self.stage_one(name, replace(last, rows=together)))
+        return tuple(saved)
+
+    def stage_one(self, name: str, rows: DataFrame | Part) -> SavedPart:
+        part, path = as_part(rows), f"{self.path}/{DATA}/{name}-{uuid4().hex}"
+        writer = part.rows.write.options(**part.options)
+        writer.parquet(path, partitionBy=list(part.partition_by) or None, compression=COMPRESSION)
+        return SavedPart(self.spark, part.rows.schema.toNullable(), (path,), part.partition_by, part.options)
+
+    def stage_split(
+        self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]], options: Mapping[str, str] | None = None
+    ) -> dict[str, SavedPart]:
         """Writes several datasets in one pass: column `by` names each row's dataset, `columns` what each keeps."""
         keepers = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
         kept = [
             F.when(F.col(by).isin(names), F.col(column)).alias(column) for column, names in keepers.items() if names
         ]
-        path = self._write("split", rows.select(by, *kept), (by,))
-        written = Folder(self.spark, path).names()
+        written = self.stage_one("split", Part(rows.select(by, *kept), (by,), options or {}))
 
-        def part(name: str) -> Part:
-            paths = (f"{path}/{by}={name}",) if f"{by}={name}" in written else ()
-            return self._load(self._entry(Part(rows.select(*columns[name]), paths)))
+        def part(name: str) -> SavedPart:
+            own, _ = written.split(name.__eq__)
+            return replace(own, schema=rows.select(*columns[name]).schema.toNullable(), partition_by=())
 
         return {name: part(name) for name in columns}
 
@@ -120,7 +114,8 @@ class Store:
         overwrite, append = overwrite or {}, append or {}
         gone = {*overwrite, *drop}
         datasets = {name: entries for name, entries in self.datasets.items() if name not in gone}
-        for name, parts in self.stage({**overwrite, **append}).items():
+        writes = {name: partial(self.stage, name, rows) for name, rows in {**overwrite, **append}.items()}
+        for name, parts in side_by_side(self.spark, writes).items():
             datasets[name] = _merged([*datasets.get(name, []), *map(self._entry, parts)])
 
         state = {"datasets": datasets, "properties": {**self.properties, **(properties or {})}}
@@ -136,10 +131,11 @@ class Store:
     def copy_to(self, path: str) -> Store:
         """A new store with its own copy of this commit's rows, and so with nothing that was replaced or erased."""
         target = Store.open(self.spark, path, version=0)
-        copies = {
-            name: [target.stage_one(name, replace(part, paths=None)) for part in self.parts(name)]
-            for name in self.datasets
-        }
+
+        def copy(name: str, part: SavedPart) -> SavedPart:
+            return target.stage_one(name, Part(part.rows, part.partition_by, part.options))
+
+        copies = {name: [copy(name, part) for part in self.parts(name)] for name in self.datasets}
         return target.commit(overwrite=copies, properties=self.properties)
 
     def unused_paths(self) -> list[str]:
@@ -157,44 +153,28 @@ class Store:
 
         return list(unused_in(DATA))
 
-    def _stage(self, name: str, rows: Rows) -> tuple[Part, ...]:
-        given = [as_part(rows)] if isinstance(rows, DataFrame | Part) else rows
-        parts = [piece for part in given for piece in part.pieces or [part]]
-        saved = [part for part in parts if part.saved]
-        unsaved = [part for part in parts if not part.saved]
-        for partition_by in dict.fromkeys(part.partition_by for part in unsaved):
-            new_rows = union_all(part.rows for part in unsaved if part.partition_by == partition_by)
-            path = self._write(name, new_rows, partition_by)
-            saved.append(self._load(self._entry(Part(new_rows, (path,), partition_by))))
-        return tuple(saved)
-
-    def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        path = f"{self.path}/{DATA}/{label}-{uuid4().hex}"
-        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
-        return path
-
-    def _entry(self, part: Part) -> Entry:
+    def _entry(self, part: SavedPart) -> Entry:
         """The store's own folders are listed by relative path, so that it can be moved as a whole."""
         return {
-            "schema": part.rows.schema.toNullable().jsonValue(),
+            "schema": part.schema.jsonValue(),
             "partition_by": list(part.partition_by),
             "paths": [path.replace(f"{self.path}/{DATA}/", f"{DATA}/", 1) for path in part.paths],
+            **{name: dict(getattr(part, name)) for name in _OPTIONAL if getattr(part, name)},
         }
 
-    def _load(self, entry: Entry) -> Part:
-        schema = StructType.fromJson(entry["schema"])
-        return Part.read(self.spark, schema, self._absolute(entry["paths"]), entry["partition_by"])
-
-    def _absolute(self, paths: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{path}" if path.startswith(f"{DATA}/") else path for path in paths]
+    def _load(self, entry: Entry) -> SavedPart:
+        paths = tuple(f"{self.path}/{path}" if path.startswith(f"{DATA}/") else path for path in entry["paths"])
+        schema, details = StructType.fromJson(entry["schema"]), {name: entry.get(name, {}) for name in _OPTIONAL}
+        return SavedPart(self.spark, schema, paths, tuple(entry["partition_by"]), **details)
 
 
 def _merged(entries: Iterable[Entry]) -> list[Entry]:
+    """Joins the entries that one scan can read. Partitioned folders need a common root for that."""
     by_shape: dict[str, Entry] = {}
     for entry in entries:
-        shape = json.dumps([entry["schema"], entry["partition_by"]])
-        by_shape.setdefault(shape, {**entry, "paths": []})["paths"].extend(entry["paths"])
+        root = entry["paths"][0].rpartition(f"{DATA}/")[0] if entry["partition_by"] and entry["paths"] else ""
+        shape = json.dumps([root, {**entry, "paths": None, "options": None}], sort_keys=True)
+        by_shape[shape] = {**entry, "paths": [*by_shape.get(shape, {}).get("paths", []), *entry["paths"]]}
     return list(by_shape.values())
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.buckets import KeyBuckets, LiveRows, distinct_buckets, in_buckets
 from rowtide.errors import CommitConflictError, RowtideError
+from rowtide.functions.columns import hashed_types
 from rowtide.operators.feeds import DELETIONS
-from rowtide.plans.layout import arranged
+from rowtide.parts import split_folders
+from rowtide.plans.layout import arranged, in_bucket_order
+from rowtide.plans.parallel import side_by_side
 from rowtide.sources.store import Rows, Store
-from rowtide.table import CURRENT, HISTORY, Origin, Part, TableSpec, VersionedTable
+from rowtide.table import CURRENT, HISTORY, Origin, TableSpec, VersionedTable, union_all
 
 # The property that says from when on the dataset of deletions is complete. Other writes unset it.
 DELETIONS_HORIZON = "deletions_horizon"
@@ -20,6 +25,7 @@ DELETIONS_HORIZON = "deletions_horizon"
 CREATED = "created"
 
 _SPEC = "table"
+_BUCKETS = "key_buckets"
 
 
 def holds_table(store: Store) -> bool:
@@ -32,16 +38,12 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def read_table(store: Store) -> VersionedTable:
-    table = read_live(store)
-    return replace(table, past=store.parts(table.spec.history_name))
-
-
-def read_live(store: Store) -> VersionedTable:
-    """The stored table with an empty history, which saves listing the files of a large one."""
+    """The stored table. No folder of either side is listed until its rows are used."""
     if not holds_table(store):
         raise RowtideError(f"{store.path} holds no versioned table")
-    table = VersionedTable.of(TableSpec.from_dict(store.properties[_SPEC]), Part.union(store.parts(CURRENT)))
-    return replace(table, origin=Origin(store.path, store.version))
+    spec, buckets = TableSpec.from_dict(store.properties[_SPEC]), store.properties.get(_BUCKETS)
+    live = LiveRows(store.parts(CURRENT), buckets and KeyBuckets.from_dict(buckets))
+    return VersionedTable(spec, live, store.parts(spec.history_name), origin=Origin(store.path, store.version))
 
 
 def descends_from(table: VersionedTable, store: Store) -> bool:
@@ -61,27 +63,54 @@ def save_table(
 
     A table that was read from this store is refused if another commit has come in between. Any other
     table replaces the stored one with all that belongs to it, such as its rejects and its place in feeds.
-    Rows that are in files already, such as all history from before an update, are linked and not copied.
+    History that is in files already is linked and not copied, and so is every bucket of live rows that no write
+    has touched. Live rows that are not in buckets yet are copied into them.
     """
     if descends_from(table, store):
         if table.origin.version != store.version:
             raise CommitConflictError(f"{store.path} has moved on from version {table.origin.version}; read it again")
     elif holds_table(store):
         store = store.cleared()
-    sides = {CURRENT: _live_part(table), table.spec.history_name: arranged(table.past, table.spec)}
-    created = store.properties.get(CREATED, store.version + 1)
+    table = staged(table, store)
+    described = {
+        _SPEC: table.spec.to_dict(),
+        _BUCKETS: asdict(table.live.buckets),
+        CREATED: store.properties.get(CREATED, store.version + 1),
+        DELETIONS_HORIZON: None,
+    }
     return store.commit(
-        overwrite={**sides, **(overwrite or {})},
+        overwrite={CURRENT: table.live.saved, table.spec.history_name: table.past, **(overwrite or {})},
         append=append,
         drop=_superseded_datasets(store, table.spec),
-        properties={_SPEC: table.spec.to_dict(), CREATED: created, DELETIONS_HORIZON: None, **(properties or {})},
+        properties={**described, **(properties or {})},
     )
 
 
 def staged(table: VersionedTable, store: Store) -> VersionedTable:
     """The table written to the store but not committed, so that checks read the very files a commit would publish."""
-    parts = store.stage({CURRENT: _live_part(table), HISTORY: arranged(table.past, table.spec)})
-    return VersionedTable(table.spec, Part.union(parts[CURRENT]), parts[HISTORY], origin=table.origin)
+    table.require_writable()
+    writes = {
+        CURRENT: partial(_staged_live, table, store),
+        HISTORY: partial(store.stage, table.spec.history_name, arranged(table.past, table.spec)),
+    }
+    sides = side_by_side(store.spark, writes)
+    return VersionedTable(table.spec, sides[CURRENT], sides[HISTORY], origin=table.origin)
+
+
+def replace_buckets(
+    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, *, scattered: bool = True
+) -> LiveRows:
+    """Writes all `rows` of the numbered buckets as the last saved part. The other buckets' folders stay in place.
+
+    If the buckets have outgrown their size, all live rows are written once more, in a larger number of them.
+    """
+    live = _with_buckets_written(store, live, numbers, rows, scattered)
+    buckets, fitting = live.buckets, partial(KeyBuckets.fitting, store.spark, live.buckets.keys, live.buckets.types)
+    # The written buckets are a sample of all, which are measured only if that sample suggests it.
+    if fitting(buckets.size * buckets.count).count > buckets.count:
+        if (needed := fitting(sum(part.size() for part in live.saved))).count > buckets.count:
+            return _with_buckets_written(store, LiveRows((), needed), range(needed.count), live.rows, scattered=True)
+    return live
 
 
 def drop_table(store: Store) -> Store:
@@ -89,9 +118,29 @@ def drop_table(store: Store) -> Store:
     return store.cleared().commit()
 
 
-def _live_part(table: VersionedTable) -> Part:
-    table.require_writable()
-    return Part(table.current) if table.marks else table.live
+def _staged_live(table: VersionedTable, store: Store) -> LiveRows:
+    live, keys = table.live, table.spec.keys
+    if live.is_bucketed:
+        touched = distinct_buckets(union_all(live.touched)) if live.touched else []
+        if not touched:
+            return LiveRows(live.saved, live.buckets)
+        rows = live.rows.where(in_buckets(touched)).drop(*table.marks)
+        return replace_buckets(store, live, touched, rows, scattered=live.scattered)
+    types = hashed_types(live.schema, keys)
+    if live.buckets:
+        buckets = replace(live.buckets, keys=keys, types=types)
+    else:
+        buckets = KeyBuckets.fitting(store.spark, keys, types, sum(part.size() for part in live.saved))
+    return replace_buckets(store, LiveRows((), buckets), range(buckets.count), table.current)
+
+
+def _with_buckets_written(
+    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, scattered: bool
+) -> LiveRows:
+    kept = split_folders(live.saved, numbers)[1] if live.saved else []
+    written = store.stage_one(CURRENT, in_bucket_order(rows, live.buckets, scattered))
+    size = written.size() // len(numbers) if numbers else live.buckets.size
+    return LiveRows((*kept, written), replace(live.buckets, size=size))
 
 
 def _superseded_datasets(store: Store, spec: TableSpec) -> list[str]:

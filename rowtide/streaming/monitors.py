@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import ColumnOrName, holds
 from rowtide.functions.instants import truncate
+from rowtide.parts import Part, split_folders
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.ordered import OrderedGroups, max_before, sum_so_far
 from rowtide.sources.ledger import Ledger
 from rowtide.sources.store import Rows, Store
-from rowtide.table import Part
+from rowtide.table import union_all
 
 THROUGHPUT = "throughput"
 SLOT_DATE = "slot_date"
@@ -40,10 +41,10 @@ class Throughput:
             day, untouched = F.col("slot_start").cast("date"), []
             if THROUGHPUT in store:
                 (days,) = tallies.agg(F.collect_set(day.cast("string"))).first()
-                touched, untouched = store.divide(THROUGHPUT, lambda slots: slots.where(F.col(SLOT_DATE).isin(days)))
-                tallies = tallies.unionByName(Part.union(touched).rows.drop(SLOT_DATE))
+                touched, untouched = split_folders(store.parts(THROUGHPUT), days)
+                tallies = union_all([tallies, *(part.rows.drop(SLOT_DATE) for part in touched)])
             slots = _combined(tallies, "slot_start", self.group).withColumn(SLOT_DATE, day)
-            return {THROUGHPUT: [*untouched, Part(slots, partition_by=(SLOT_DATE,))]}
+            return {THROUGHPUT: [*untouched, Part(slots.hint("rebalance", SLOT_DATE), (SLOT_DATE,))]}
 
         return _commit_unseen(store, batch.select(self.position, self.time, self.group), self.position, corrected)
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from os.path import commonprefix
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from rowtide.buckets import KEY_BUCKET, LiveRows
 from rowtide.errors import SchemaError, VersioningError
+from rowtide.parts import AnyPart, Part, SavedPart, as_part
 
 SIDE = "side"
 CURRENT = "current"
@@ -21,6 +21,9 @@ BOTH = "both"
 
 Sides = Literal["current", "history", "both"]
 
+BY_TIME = "time"
+BY_KEY = "key"
+
 # Saved history repeats its period in these columns, on which Parquet can skip; see `plans.layout`.
 START_MINUTE = "period_start_minute"
 END_MINUTE = "period_end_minute"
@@ -60,6 +63,7 @@ class TableSpec:
         max_lengths: Longest text, in code points, that writes may store in a column.
         masks: How restricted readers see a column.
         history_name: Name under which history is stored.
+        cluster_by: Whether saved history is ordered first by "time" or by "key"; see `plans.layout`.
     """
 
     keys: tuple[str, ...]
@@ -72,6 +76,7 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     masks: Mapping[str, Mask] = field(default_factory=dict)
     history_name: str = HISTORY
+    cluster_by: str = BY_TIME
 
     @property
     def period(self) -> tuple[str, str]:
@@ -121,47 +126,6 @@ class TableSpec:
         return cls(**{**saved, "keys": tuple(saved["keys"]), "required": tuple(saved["required"]), "masks": masks})
 
 
-@dataclass(frozen=True)
-class Part:
-    """Some rows of a dataset and, once they are saved, the Parquet paths that hold exactly those rows.
-
-    A saved part is never written again, so an update appends to history instead of copying it.
-
-    Attributes:
-        partition_by: Columns of `rows` that divide the part's folder.
-        pieces: If the part is a union, the parts that make it up.
-    """
-
-    rows: DataFrame
-    paths: tuple[str, ...] | None = None
-    partition_by: tuple[str, ...] = ()
-    pieces: tuple[Part, ...] = ()
-
-    @classmethod
-    def read(
-        cls, spark: SparkSession, schema: StructType, paths: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> Part:
-        """One scan of Parquet paths. They may be several partitioned folders, or partitions or files of such."""
-        reader = spark.read.schema(schema)
-        if not (partition_by and paths):
-            return cls(reader.parquet(*paths), tuple(paths), tuple(partition_by))
-        marker = f"/{partition_by[0]}="
-        if any(marker in path for path in paths):
-            folders = [path.partition(marker)[0] + "/" for path in paths]
-            reader = reader.option("basePath", commonprefix(folders).rpartition("/")[0] + "/")
-        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
-        return cls(rows.select(schema.names), tuple(paths), tuple(partition_by))
-
-    @classmethod
-    def union(cls, parts: Iterable[Part]) -> Part:
-        pieces = tuple(piece for part in parts for piece in part.pieces or [part])
-        return cls(union_all(piece.rows for piece in pieces), pieces=pieces)
-
-    @property
-    def saved(self) -> bool:
-        return self.paths is not None
-
-
 class Origin(NamedTuple):
     """A commit of a store."""
 
@@ -180,25 +144,32 @@ class VersionedTable:
     """
 
     spec: TableSpec
-    live: Part
-    past: tuple[Part, ...]
+    live: LiveRows
+    past: tuple[AnyPart, ...]
     marks: tuple[str, ...] = ()
     read_only: bool = False
     origin: Origin | None = None
 
+    def __post_init__(self) -> None:
+        # Buckets by other columns say nothing about where a key is.
+        if self.live.is_bucketed and self.live.buckets.keys != self.spec.keys:
+            object.__setattr__(self, "live", self.live.replaced(self.live.rows))
+
     @classmethod
-    def of(cls, spec: TableSpec, current: DataFrame | Part, history: DataFrame | Part | None = None) -> VersionedTable:
+    def of(
+        cls, spec: TableSpec, current: DataFrame | SavedPart | LiveRows, history: DataFrame | AnyPart | None = None
+    ) -> VersionedTable:
         """Pairs two datasets without checking them; `operators.adoption.enable` does that."""
-        live = as_part(current)
-        return cls(spec, live, (as_part(live.rows.limit(0) if history is None else history),))
+        live = LiveRows.of(current)
+        return cls(spec, live, (as_part(live.rows.drop(KEY_BUCKET).limit(0) if history is None else history),))
 
     @property
     def spark(self) -> SparkSession:
-        return self.live.rows.sparkSession
+        return self.live.spark
 
     @property
     def current(self) -> DataFrame:
-        return self.live.rows.drop(*self.marks) if self.marks else self.live.rows
+        return self.live.rows.drop(KEY_BUCKET, *self.marks)
 
     @property
     def history(self) -> DataFrame:
@@ -206,7 +177,7 @@ class VersionedTable:
 
     @property
     def columns(self) -> list[str]:
-        return [name for name in self.live.rows.columns if name not in self.marks]
+        return [name for name in self.live.schema.names if name not in (KEY_BUCKET, *self.marks)]
 
     @property
     def data_columns(self) -> list[str]:
@@ -229,38 +200,46 @@ class VersionedTable:
             raise SchemaError(f"the table has no column {name}")
         return found
 
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The keys that some rows name, in the table's own types. One that no stored key can equal is left out."""
+        typed = {key: F.col(key).try_cast(self.live.schema[key].dataType) for key in self.spec.keys}
+        exact = (F.when(value == F.col(key), value).alias(key) for key, value in typed.items())
+        return rows.select(*exact).dropna()
+
     def with_spec(self, spec: TableSpec | None = None, **changes: Any) -> VersionedTable:
         return replace(self, spec=replace(spec or self.spec, **changes))
 
-    def refilled(self, current: DataFrame | Part, history: DataFrame | Part | None = None) -> VersionedTable:
+    def refilled(
+        self, current: DataFrame | SavedPart | LiveRows, history: DataFrame | AnyPart | None = None
+    ) -> VersionedTable:
         """The same table with other rows on both sides."""
-        return replace(self.of(self.spec, current, history), read_only=self.read_only, origin=self.origin)
+        live = self.live.replaced(current) if isinstance(current, DataFrame) else current
+        return replace(self.of(self.spec, live, history), read_only=self.read_only, origin=self.origin)
 
-    def advanced(self, live: DataFrame, closed: DataFrame | None = None) -> VersionedTable:
+    def advanced(self, live: DataFrame | LiveRows, closed: DataFrame | None = None) -> VersionedTable:
         """The table after a write that left the rows `live` and moved the rows `closed` to history."""
         past = self.past if closed is None else (*self.past, Part(closed.select(self.columns)))
-        return replace(self, live=Part(live), past=past)
-
-    def extended(self, opened: DataFrame) -> VersionedTable:
-        """The table with more live rows. Saving it appends them to the live rows that are saved already."""
-        return replace(self, live=Part.union([self.live, Part(opened)]))
+        return replace(self, live=live if isinstance(live, LiveRows) else self.live.replaced(live), past=past)
 
     def rewritten(self, change: Callable[[DataFrame], DataFrame], sides: Sides = BOTH) -> VersionedTable:
         """The table with `change` applied to the stored rows of the given sides. No version is created.
 
         History keeps its folder layout, so `change` must work row by row and pass unknown columns on.
         """
-        if sides not in (CURRENT, HISTORY, BOTH):
-            raise ValueError(f"sides must be '{CURRENT}', '{HISTORY}' or '{BOTH}', not {sides!r}")
 
-        def changed(part: Part) -> Part:
-            return Part(change(part.rows), partition_by=part.partition_by)
+        def changed(part: AnyPart) -> Part:
+            return Part(change(part.rows), part.partition_by)
 
-        return replace(
-            self,
-            live=self.live if sides == HISTORY else changed(self.live),
-            past=self.past if sides == CURRENT else tuple(map(changed, self.past)),
-        )
+        return self._on_sides(sides, lambda live: live.replaced(change(live.rows)), changed)
+
+    def reread(self, change: Callable[[AnyPart], AnyPart], sides: Sides = BOTH) -> VersionedTable:
+        """The table with a change to how every part of the given sides is read. Saved rows stay in their files."""
+
+        def changed(live: LiveRows) -> LiveRows:
+            unsaved = None if live.unsaved is None else change(Part(live.unsaved)).rows
+            return replace(live, saved=tuple(map(change, live.saved)), unsaved=unsaved)
+
+        return self._on_sides(sides, changed, change)
 
     def selecting(self, *values: str) -> VersionedTable:
         """The table with only its keys, its period and these value columns, for reports that need no more."""
@@ -277,6 +256,13 @@ class VersionedTable:
         if self.spec.versioning != on:
             raise VersioningError(f"versioning must be {'on' if on else 'off'} to {action}")
 
-
-def as_part(rows: DataFrame | Part) -> Part:
-    return rows if isinstance(rows, Part) else Part(rows)
+    def _on_sides(
+        self, sides: Sides, live: Callable[[LiveRows], LiveRows], past: Callable[[AnyPart], AnyPart]
+    ) -> VersionedTable:
+        if sides not in (CURRENT, HISTORY, BOTH):
+            raise ValueError(f"sides must be '{CURRENT}', '{HISTORY}' or '{BOTH}', not {sides!r}")
+        return replace(
+            self,
+            live=self.live if sides == HISTORY else live(self.live),
+            past=self.past if sides == CURRENT else tuple(map(past, self.past)),
+        )

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -85,6 +86,10 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def local(uri: str) -> Path:
+    return Path(unquote(uri).removeprefix("file:"))
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -101,9 +106,19 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the Parquet scans of a plan produce before any filter."""
+    return _metric_total(rows, "Scan", "numOutputRows")
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    return _metric_total(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def _metric_total(rows: DataFrame, operator: str, metric: str) -> int:
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        return own + sum(total(node.children().apply(position)) for position in range(node.children().size()))
+
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows = rows.select("*")
         rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(position) for position in range(leaves.size())]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.nodeName().startswith("Scan"))
+    return total(rows._jdf.queryExecution().executedPlan())

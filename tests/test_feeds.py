@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import customers
 from rowtide.operators import adoption, scans, schema, timelines, transactions, writes
+from rowtide.plans import graphs
 from rowtide.plans.checkpoints import materialize
 from rowtide.sources.ingest import applied_through, rebuild
 from rowtide.sources.ledger import Ledger
@@ -78,10 +80,9 @@ def test_a_hot_key_and_a_change_redelivered_many_times(spark):
 
 
 def test_batches_of_any_size_leave_the_live_rows_right_and_untouched_files_in_place(spark, tmp_path):
-    rows = [*ROWS, *((key, "idle", 0, END) for key in range(2, 150))]
+    rows = [*ROWS, *((key, "idle", 0, END) for key in range(2, 5_000, 3))]
     changes = random_changes(2, 50, [0, 1, 2, 3, 4, 5, 500, None])
-    table = versioned(spark, rows)
-    store = save_table(table.advanced(table.current.repartitionByRange(5, "id")), Store.open(spark, str(tmp_path)))
+    store = save_table(versioned(spark, rows), Store.open(spark, str(tmp_path)))
     first_files = set(store.read("current").inputFiles())
     for upto in (3, 10, 50):
         history = set(store.read("history").inputFiles())
@@ -90,7 +91,7 @@ def test_batches_of_any_size_leave_the_live_rows_right_and_untouched_files_in_pl
         assert stored(read_table(store)) == versions
         assert in_ticks(store.read("current")) == bag(row for row in versions if row[-1] is END)
         assert bag(store.read("rejects").select("position", "reason")) == rejects
-        assert len(first_files & set(store.read("current").inputFiles())) == 4
+        assert len(first_files) == 16 and len(first_files - set(store.read("current").inputFiles())) <= 2
         assert history <= set(store.read("history").inputFiles())
 
 
@@ -227,9 +228,28 @@ def test_rollbacks_equal_committing_one_transaction_at_a_time(spark, request, tm
     assert rolled_back and bag(rejects) == bag(change for change in changes if change[1] in rolled_back)
 
 
-def test_in_a_chain_each_rollback_lets_the_next_transaction_commit(spark):
-    chain = log(spark, [(key, 2000 - txn, "put") for txn in range(14) for key in (txn, txn + 1)])
-    verdicts = transactions.decide(
-        versioned(spark, []), chain.withColumn("txn", F.shiftright("position", 1)), FEED, "txn"
-    )
-    assert bag(verdicts.transactions.select("txn", "committed")) == bag((txn, txn % 2 == 0) for txn in range(14))
+def outcomes(spark, writes, rows=()):
+    """Whether each transaction commits. A transaction is its tick and its keys."""
+    given = [(txn, tick(hour), key) for txn, (hour, keys) in enumerate(writes) for key in keys]
+    numbered = [(position, *change) for position, change in enumerate(given)]
+    changes = frame(spark, numbered, "position int, txn int, at timestamp_ntz, id bigint")
+    verdicts = transactions.decide(versioned(spark, rows), changes, FEED, "txn").transactions
+    return [row.committed for row in verdicts.orderBy("txn").collect()]
+
+
+def test_a_chain_of_a_thousand_rollbacks_takes_one_pass_of_ten_doublings(spark, monkeypatch):
+    passes, doublings = Mock(wraps=graphs.chain_ends), Mock(wraps=materialize)
+    monkeypatch.setattr(transactions, "chain_ends", passes)
+    monkeypatch.setattr(graphs, "materialize", doublings)
+    assert outcomes(spark, [(2000 - txn, (txn, txn + 1)) for txn in range(1000)]) == [True, False] * 500
+    assert (passes.call_count, doublings.call_count) == (1, 10)
+
+
+def test_tangled_rollbacks_equal_committing_one_at_a_time(spark):
+    draw, boundary, expected = random.Random(8), {key: 110 for key in range(4)}, []
+    writes = [(100 - txn + draw.randint(0, 20), draw.choices(range(90), k=draw.randint(1, 3))) for txn in range(100)]
+    rows = [(key, "live", hour, END) for key, hour in boundary.items()]
+    for hour, keys in writes:
+        expected.append(all(boundary.get(key, hour) <= hour for key in keys))
+        boundary |= dict.fromkeys(keys if expected[-1] else (), hour)
+    assert outcomes(spark, writes, rows) == expected

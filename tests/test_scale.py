@@ -7,7 +7,6 @@ from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from rowtide import ChangeFeed, Store
-from rowtide.files import listed_files
 from rowtide.functions.instants import literal
 from rowtide.operators import timelines, transactions
 from rowtide.plans import joins
@@ -82,13 +81,6 @@ def test_a_stray_timestamp_does_not_make_a_batch_read_the_days_in_between(spark,
     assert collect(store, captures("1999-01-01", "2026-11-01")).version == 2
 
 
-def test_a_listing_includes_empty_files_whatever_their_names(spark, tmp_path):
-    for name in ("a b+%41.xml", "é.xml"):
-        (tmp_path / name).touch()
-    listing = listed_files(spark.read.format("binaryFile").load(str(tmp_path)))
-    assert bag(listing) == bag((f"file:{path}",) for path in tmp_path.iterdir())
-
-
 def test_a_local_session_without_a_shared_folder_uses_the_one_that_spark_removes(spark):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
     assert scratch_path(session, "rows").startswith(SparkFiles.getRootDirectory())
