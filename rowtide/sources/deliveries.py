@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.errors import SchemaError
 from rowtide.files import Folder
 from rowtide.operators.repair import import_history
 from rowtide.plans.checkpoints import materialize
+from rowtide.sources.csv_records import read_records
 from rowtide.sources.store import Store
 from rowtide.sources.tables import read_table, save_table
 
@@ -41,13 +43,21 @@ def write_delivery(rows: DataFrame, folder: str) -> None:
 def read_delivery(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A delivery's rows. `record` holds the text of one that does not fit the schema, and is otherwise null.
 
-    A header that does not match the schema fails the read.
+    A header that does not match the schema fails the read. If a file is larger than Spark's partitions, the
+    records are found in parallel; otherwise each file is simply one task's.
     """
-    reader = spark.read.schema(StructType([*schema]).add(RECORD, "string")).options(**CSV_FORMAT)
+    with_record = StructType([*schema]).add(RECORD, "string")
     # Spark reads "" as null unless `nullValue` is some other text, so it gets one that no file holds.
-    return reader.csv(
-        folder, multiLine=True, enforceSchema=False, nullValue=uuid4().hex, columnNameOfCorruptRecord=RECORD
-    )
+    options = {**CSV_FORMAT, "nullValue": uuid4().hex, "columnNameOfCorruptRecord": RECORD}
+    later_ranges = spark.read.text(folder).where(F.col("_metadata.file_block_start") > 0)
+    if later_ranges.isEmpty():
+        return spark.read.schema(with_record).options(**options).csv(folder, multiLine=True, enforceSchema=False)
+
+    records = read_records(spark, folder)
+    names = F.array(*(F.lit(name.lower()) for name in schema.names))
+    if other := records.where("is_first").where(F.split(F.lower(F.translate("text", '"', "")), ",") != names).first():
+        raise SchemaError(f"the header {other.text[:500]!r} does not name the columns {', '.join(schema.names)}")
+    return records.where("NOT is_first").select(F.inline(F.array(F.from_csv("text", with_record.toDDL(), options))))
 
 
 def import_delivery(store: Store, folder: str) -> Store:

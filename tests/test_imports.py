@@ -1,17 +1,25 @@
 """The files here are made up for the tests, and some are broken on purpose."""
 
+import os
+import random
+import shutil
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide import Store, TableSpec, read_table, save_table
 from rowtide.errors import VersioningError
 from rowtide.jobs.imports import import_event_logs
 from rowtide.operators import adoption
-from rowtide.sources.deliveries import QUARANTINE, import_delivery, write_delivery
+from rowtide.sources.deliveries import QUARANTINE, import_delivery, read_delivery, write_delivery
+from rowtide.sources.event_logs import LOAD_REPORT, ingest_folder
 from tests import plain_events
-from tests.support import ACCOUNT_COLUMNS, END, PERIOD, bag, frame, in_ticks, tick
+from tests.support import ACCOUNT_COLUMNS, END, PERIOD, bag, frame, in_ticks, local, settings, tick
 
+PARTITION_BYTES = "spark.sql.files.maxPartitionBytes"
+CAPTURE = "<RingBufferTarget><event/></RingBufferTarget>"
 AWKWARD_TEXTS = [
     None,
     "",
@@ -34,10 +42,12 @@ AWKWARD_TEXTS = [
 ]
 
 
-@pytest.fixture
-def store(spark, tmp_path):
+@pytest.fixture(params=["128m", "50"], ids=["whole files", "byte ranges"])
+def store(spark, tmp_path, request):
     empty = adoption.create(spark, ACCOUNT_COLUMNS, TableSpec(keys=("id",), versioning=False))
-    return save_table(empty, Store.open(spark, f"{tmp_path}/table"))
+    saved = save_table(empty, Store.open(spark, f"{tmp_path}/table"))
+    with settings(spark, {PARTITION_BYTES: request.param, "spark.sql.files.maxPartitionNum": "4"}):
+        yield saved
 
 
 def write_file(path, text: str) -> str:
@@ -85,6 +95,53 @@ def test_nothing_is_imported_while_versioning_is_on(store, tmp_path):
         import_delivery(store, str(tmp_path))
 
 
+@pytest.mark.usefixtures("split_groups")
+def test_one_large_file_with_line_breaks_in_values_is_parsed_by_many_tasks(spark, tmp_path):
+    draw, schema = random.Random(5), StructType.fromDDL("id int, a string, b string")
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "x", " ", "é🙂", "7,a,b"]
+    rows = [(key, *("".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in "ab")) for key in range(3_000)]
+    rows[1_500] = (1_500, "1,looks like,a record\n" * 2_000, "")
+    lines = [",".join([str(key), *('"' + text.replace('"', '""') + '"' for text in texts)]) for key, *texts in rows]
+    # A stray quote in an unquoted value would turn a mere count of quotes inside out from there on.
+    rows[100], lines[100] = (100, '5" disk', None), '100,5" disk,'
+    folder = write_file(tmp_path / "delivery" / "all.csv", "\n".join(["\ufeffID,a,\"b\"", "", *lines]))
+
+    expected = bag((*row, None) for row in rows)
+    assert bag(read_delivery(spark, folder, schema)) == expected
+    with settings(spark, {PARTITION_BYTES: "9001", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = read_delivery(spark, folder, schema).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in found) == expected and len({row.task for row in found}) > 8
+
+
+def test_logs_that_are_empty_old_or_oddly_named_are_found_without_a_look_at_earlier_loads(spark, tmp_path):
+    logs = tmp_path / "a b%20+é"
+    logs.mkdir()
+    store = ingest_folder(Store.open(spark, f"{tmp_path}/table"), str(logs))
+    assert store.read(LOAD_REPORT).isEmpty()
+    arrivals = [("1.xml", CAPTURE, "loaded"), ("a b+%41é.xml", "", "quarantined"), ("x y+%41é.xml", CAPTURE, "loaded")]
+    for number, (name, text, status) in enumerate(arrivals):
+        write_file(logs / name, text)
+        os.utime(logs / name, (0, 10**9 - number * 10**8))
+        earlier = store.read(LOAD_REPORT).inputFiles()
+        # The earlier reports are corrupted on purpose, so that a comparison with them would fail.
+        for file in earlier:
+            local(file).write_bytes(b"unreadable")
+        with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            store = ingest_folder(store, str(logs))
+        added = spark.read.parquet(*set(store.read(LOAD_REPORT).inputFiles()).difference(earlier))
+        assert bag(added.select("path", "status")) == bag([(name, status)])
+
+
+@pytest.mark.parametrize("lost", ["commits", "_offsets"], ids=["crash after the store's commit", "no log of files"])
+def test_a_store_that_is_ahead_of_its_stream_loads_no_file_twice(spark, tmp_path, lost):
+    logs = write_file(tmp_path / "logs" / "1.xml", CAPTURE)
+    ingest_folder(Store.open(spark, f"{tmp_path}/table"), logs)
+    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns(lost))
+    write_file(tmp_path / "logs" / "2.xml", CAPTURE)
+    store = ingest_folder(Store.open(spark, f"{tmp_path}/copy"), logs)
+    assert bag(store.read("events").select("capture_id")) == bag([(1,), (2,)])
+
+
 def test_event_logs_are_loaded_once_as_they_arrive(spark, odd_data_dir, tmp_path):
     captures = plain_events.captures(odd_data_dir)
     for arrived in (captures[:20], captures[20:], []):
