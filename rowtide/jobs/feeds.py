@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.instants import seconds_between
+from rowtide.functions.instants import seconds_between, to_datetime
 from rowtide.functions.numbers import MONEY, to_money
 from rowtide.jobs.datasets import (
     ACTOR_COLUMN,
@@ -21,11 +22,12 @@ from rowtide.jobs.datasets import (
     read_input,
 )
 from rowtide.jobs.results import listing, output_store, resume, with_text_times
-from rowtide.operators import adoption, lineage, scans, stamps, transactions
+from rowtide.operators import adoption, corrections, lineage, scans, stamps, transactions
 from rowtide.operators.constraints import LATE, REASON
 from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, ChangeFeed, require_none_rejected
 from rowtide.sources.ingest import ingest, rebuild, stretches
-from rowtide.sources.tables import read_table, save_table
+from rowtide.sources.store import Store
+from rowtide.sources.tables import CREATED, read_table, save_table
 from rowtide.table import TableSpec
 
 
@@ -143,6 +145,44 @@ def transaction_rollback_replay(spark: SparkSession, data_dir: str, *, output: s
     return with_text_times(verdicts.transactions)
 
 
+def snapshot_restatements(
+    spark: SparkSession, data_dir: str, *, first_day: str = "2026-11-01", days: int = 7
+) -> DataFrame:
+    """Finds the customers whose daily snapshot a long transaction changed after that snapshot was published.
+
+    A day's snapshot shows its midnight UTC, and is published just before the first accepted change timed after that.
+    """
+    midnights = [to_datetime(first_day, "day") + timedelta(days=day) for day in range(days)]
+    changes = read_input(spark, data_dir, "customer_feed")
+    return corrections.restatements(customers(spark, data_dir), changes, CUSTOMER_FEED, midnights).select(
+        F.col("instant").cast("date").alias("snapshot_date"),
+        "c_custkey",
+        "kind",
+        "change.txn_id",
+        F.col("published.c_acctbal").alias("published_balance"),
+        F.col("final.c_acctbal").alias("final_balance"),
+    )
+
+
+def undo_login_changes(
+    spark: SparkSession, data_dir: str, *, login: str = "svc_billing", at: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Merges the customers' feed and takes back what one login changed, unless others have changed it since.
+
+    The undo is stamped `at`, by default a second after the feed's last change. Lists each of the login's customers
+    with the outcome, which 'undo_outcomes' keeps too, and its live row afterwards. If `output` holds a table that
+    has seen the feed, or some of it, the job goes on from there.
+    """
+    changes = read_input(spark, data_dir, "customer_feed")
+    store = ingest(resume(spark, output, lambda: customers(spark, data_dir)), changes, CUSTOMER_FEED)
+    before = read_table(Store.open(spark, store.path, store.properties[CREATED]))
+    faulty = F.col("login_name") == login
+    table, outcomes = corrections.undo(read_table(store), before, changes, CUSTOMER_FEED, faulty, at=at)
+    table = read_table(save_table(table, store, overwrite={"undo_outcomes": outcomes}))
+    live = scans.of_keys(table, outcomes).current.drop(table.spec.end)
+    return with_text_times(outcomes.join(live, "c_custkey", "left"))
+
+
 def long_running_transactions(spark: SparkSession, data_dir: str, *, min_seconds: int = 60) -> DataFrame:
     """Finds the transactions that stayed open while much younger ones committed, which is what makes writes late."""
     changes = read_input(spark, data_dir, "customer_feed")

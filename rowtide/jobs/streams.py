@@ -11,7 +11,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.datasets import CUSTOMER_FEED, LOCK_SESSION, SCHEMAS, STEP_FEED, customers, production, read_input
+from rowtide.jobs.datasets import (
+    CUSTOMER_FEED,
+    LOCK_SESSION,
+    PENDING,
+    SCHEMAS,
+    STATUS,
+    STEP_FEED,
+    customers,
+    production,
+    read_input,
+)
 from rowtide.jobs.results import listing, output_path, resume, with_text_times
 from rowtide.operators import scans
 from rowtide.operators.constraints import LATE, NOT_LIVE, NULL_KEY, REASON
@@ -20,6 +30,7 @@ from rowtide.plans.checkpoints import materialize
 from rowtide.sources.ingest import applied_through
 from rowtide.sources.store import Store
 from rowtide.sources.tables import open_table, read_table
+from rowtide.streaming.dispatch import Dispatcher, with_calls
 from rowtide.streaming.lock_events import LockEventCollector
 from rowtide.streaming.maintain import maintain
 from rowtide.streaming.monitors import Runs, Throughput
@@ -78,6 +89,27 @@ def stream_late_rejects(
     return with_text_times(rejects.select("step_id", "production_id", "step_time", REASON, BOUNDARY))
 
 
+def production_line_dispatch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    output: str | None = None,
+) -> DataFrame:
+    """Runs the line as a work queue: each call of a worker claims its own pending item, and its steps advance it.
+
+    The steps of one call share their worker and their `production_id`, which here is only a label. Lists the live
+    rows and the versions that the steps closed, each with the first step of its item's call as `call_id`.
+    """
+    path = resume(spark, output, lambda: _open_versions(production(spark, data_dir))).path
+    dispatcher = Dispatcher(STEP_FEED, ("production_id", "worker"), F.col(STATUS) == PENDING)
+    for stream in _arrivals(spark, data_dir, "production_steps", inbox, batches, path):
+        start(stream, path, dispatcher).awaitTermination()
+    store = Store.open(spark, path)
+    return with_calls(listing(read_table(store)), store)
+
+
 def stream_lock_event_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -29,6 +29,7 @@ from rowtide.table import CURRENT, HISTORY, TableSpec, VersionedTable
 
 CHANGE_TIME = "change_time"
 BOUNDARY = "boundary"
+STATE = "_state"
 
 DESTINATION = "destination"
 REJECTS = "rejects"
@@ -199,7 +200,20 @@ class ChangeFeed(Feed):
         routed = self._routed(ended.withColumn(BOUNDARY, F.lit(None).cast("timestamp_ntz")), spec, self._is_delete)
         return Merge(empty, routed, tuple(batch.rows.columns))
 
+    def accepted(self, table: VersionedTable, rows: DataFrame | Batch) -> OrderedGroups:
+        """Each key's live row, which has no position, and then the changes that a merge would accept.
+
+        `STATE` holds the values that each leaves the key with, and is null after a delete.
+        """
+        judged = self._judged(table, self._batch_for(table, rows), None).where(F.col(REASON).isNull())
+        return judged.with_columns(**{STATE: F.when(~self._is_delete, F.struct(*table.value_columns))})
+
     def _resolve(self, table: VersionedTable, batch: Batch, deletions: DataFrame | None) -> DataFrame:
+        ended = self._judged(table, batch, deletions).scan(**{_NEXT_TIME: following(_accepted_time())})
+        return self._routed(ended.rows, table.spec, self._is_delete)
+
+    def _judged(self, table: VersionedTable, batch: Batch, deletions: DataFrame | None) -> OrderedGroups:
+        """The live rows and each change once, with its key's boundary and any reason to reject it."""
         spec = table.spec
         horizon = to_datetime(batch.earliest, spec.precision)
         ends = last_change(table, after=horizon)
@@ -215,12 +229,7 @@ class ChangeFeed(Feed):
             _changed_at=max_before(_accepted_time()),
         )
         reason = F.coalesce(REASON, F.when(F.col(CHANGE_TIME) < boundary, LATE))
-        judged = (
-            timeline.where(F.col(LAST_CHANGE).isNull())
-            .with_columns(**{BOUNDARY: boundary, REASON: reason})
-            .scan(**{_NEXT_TIME: following(_accepted_time())})
-        )
-        return self._routed(judged.rows, spec, self._is_delete)
+        return timeline.where(F.col(LAST_CHANGE).isNull()).with_columns(**{BOUNDARY: boundary, REASON: reason})
 
     @property
     def _is_delete(self) -> Column:

@@ -169,7 +169,7 @@ class _Generator(random.Random):
     def change(self, number: int) -> tuple:
         op = self.choice(["insert", "update", "update", "delete", "DELETE"])
         values = (None,) * 9 if op == "delete" else self.customer(nations=[None, *range(8)])
-        login = self.choice([None, "unknown", "clerk_01", "CLERK_01", "b", "root"])
+        login = self.choice([None, "svc_billing", "clerk_01", "CLERK_01", "b", "root"])
         former_key = self.choice(KEYS) if self.random() < 0.12 else None
         return number * 10, number // 3 + self.randint(0, 2), self.feed_time(
             number / 160
