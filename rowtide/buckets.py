@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import IntEnum
 from functools import cached_property, reduce
 from typing import Any
 
@@ -27,6 +28,17 @@ BUCKET_BYTES, DEFAULT_BUCKET_BYTES = "spark.rowtide.bucketBytes", 64 * 2**20
 MAX_BUCKETS = 2**17
 
 
+class Disorder(IntEnum):
+    """How far rows are from the order of their buckets' folders, which decides the shuffle that saving them takes."""
+
+    # They are read bucket by bucket, and need none.
+    NONE = 0
+    # They come in any order, but each bucket still fits in a task.
+    SHUFFLED = 1
+    # There may be any number of new ones, so a bucket may have to be split over tasks.
+    GROWN = 2
+
+
 def in_buckets(numbers: Collection[int]) -> Column:
     """True for the saved rows of these buckets, to whose folders Spark prunes a scan, and for all new rows."""
     return F.expr(f"{KEY_BUCKET} IS NULL OR {KEY_BUCKET} IN ({', '.join(map(str, [-1, *numbers]))})")
@@ -87,14 +99,13 @@ class LiveRows:
         buckets: How the saved rows are divided, unless they are files from elsewhere.
         unsaved: All rows, once they differ from the saved ones. A row that stays in its bucket keeps `KEY_BUCKET`.
         touched: Rows that name every bucket in which they differ, or None if that is not known.
-        scattered: Whether the unsaved rows have left their folders' order, so that saving them takes a shuffle.
     """
 
     saved: tuple[SavedPart, ...] = ()
     buckets: KeyBuckets | None = None
     unsaved: DataFrame | None = None
     touched: tuple[DataFrame, ...] | None = ()
-    scattered: bool = False
+    disorder: Disorder = Disorder.NONE
 
     @classmethod
     def of(cls, rows: DataFrame | SavedPart | LiveRows) -> LiveRows:
@@ -123,14 +134,12 @@ class LiveRows:
 
     def replaced(self, rows: DataFrame) -> LiveRows:
         """Other rows, of which nothing is known."""
-        return replace(self, unsaved=rows.drop(KEY_BUCKET), touched=None)
+        return replace(self, unsaved=rows.drop(KEY_BUCKET), touched=None, disorder=Disorder.GROWN)
 
-    def changed(self, rows: DataFrame, *keys: DataFrame, scattered: bool = False) -> LiveRows:
+    def changed(self, rows: DataFrame, *keys: DataFrame, disorder: Disorder = Disorder.NONE) -> LiveRows:
         """Rows that were made from `self.rows`, and whose stored columns differ only under the given keys."""
-        if not self.is_bucketed:
-            return self.replaced(rows)
-        touched = (*self.touched, *(changed.select(self.buckets.number()) for changed in keys))
-        return replace(self, unsaved=rows, touched=touched, scattered=self.scattered or scattered)
+        touched = (*self.touched, *(some.select(self.buckets.number()) for some in keys)) if self.is_bucketed else None
+        return replace(self, unsaved=rows, touched=touched, disorder=max(self.disorder, disorder))
 
     def may_have(self, keys: DataFrame) -> Column:
         """A condition on `rows` that holds for all of the keys, and lets Spark skip the folders without any."""

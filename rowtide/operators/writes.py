@@ -18,7 +18,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.buckets import KEY_BUCKET
+from rowtide.buckets import KEY_BUCKET, Disorder
 from rowtide.errors import ConstraintError, SchemaError
 from rowtide.functions.columns import first_label, holds
 from rowtide.functions.instants import Instant, literal, open_end, to_datetime
@@ -78,7 +78,7 @@ def insert(table: VersionedTable, rows: DataFrame, *, at: Instant, priority: str
     values.update({spec.start: literal(at, spec.precision), spec.end: open_end()})
     opened = judged.where(F.col("_reason").isNull()).select(*(value.alias(name) for name, value in values.items()))
     rejects = judged.where(F.col("_reason").isNotNull()).select(*rows.columns, F.col("_reason").alias(REASON))
-    live = table.live.changed(table.live.rows.unionByName(opened), opened, scattered=True)
+    live = table.live.changed(table.live.rows.unionByName(opened), opened, disorder=Disorder.GROWN)
     return Outcome(table.advanced(live), rejects)
 
 
@@ -149,7 +149,7 @@ def upsert(table: VersionedTable, source: DataFrame, *, at: Instant, deletes: Co
     opened = source.where("NOT _deletes").drop("_deletes")
     opened = opened.withColumns({**checked, spec.start: literal(at, spec.precision), spec.end: open_end()})
     rows = table.live.rows.unionByName(opened.select(table.live.schema.names))
-    return table.advanced(table.live.changed(rows, opened, scattered=True))
+    return table.advanced(table.live.changed(rows, opened, disorder=Disorder.GROWN))
 
 
 def change_key(
@@ -231,7 +231,7 @@ def transaction(
 
 def mark(table: VersionedTable, name: str, where: Column | None) -> VersionedTable:
     """Notes in column `name` which live rows match now, so that later statements can address the same rows."""
-    return _marked(table, table.live.rows.withColumn(name, holds(where)), name, joined=False)
+    return _marked(table, table.live.rows.withColumn(name, holds(where)), name, Disorder.NONE)
 
 
 def mark_keys(table: VersionedTable, name: str, keys: DataFrame) -> VersionedTable:
@@ -254,10 +254,12 @@ def unmark(table: VersionedTable, name: str) -> VersionedTable:
     return replace(table, live=table.live.changed(table.live.rows.drop(name)), marks=marks)
 
 
-def _marked(table: VersionedTable, rows: DataFrame, name: str, *, joined: bool = True) -> VersionedTable:
+def _marked(
+    table: VersionedTable, rows: DataFrame, name: str, disorder: Disorder = Disorder.SHUFFLED
+) -> VersionedTable:
     if name in table.marks or table.find_column(name):
         raise SchemaError(f"the name {name} is taken")
-    live = table.live.changed(rows.select(*table.live.rows.columns, name), scattered=joined)
+    live = table.live.changed(rows.select(*table.live.rows.columns, name), disorder=disorder)
     return replace(table, live=live, marks=(*table.marks, name))
 
 
@@ -271,12 +273,12 @@ def _replace_rows(table: VersionedTable, assignments: Assignments, where: Column
     }
     new_values[spec.start] = _change_time(table, where, at)
     closed = _closed(table, where, at)
-    changed = [closed]
-    if moves := table.live.is_bucketed and not assignments.keys().isdisjoint(spec.keys):
-        changed.append(live.where(matched).withColumns(new_values))
+    changed, disorder = [closed], Disorder.NONE
+    if table.live.is_bucketed and not assignments.keys().isdisjoint(spec.keys):
+        changed, disorder = [closed, live.where(matched).withColumns(new_values)], Disorder.SHUFFLED
         new_values[KEY_BUCKET] = F.lit(None)
     updates = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in new_values.items()}
-    return table.advanced(table.live.changed(live.withColumns(updates), *changed, scattered=moves), closed)
+    return table.advanced(table.live.changed(live.withColumns(updates), *changed, disorder=disorder), closed)
 
 
 def _closed(table: VersionedTable, where: Column | None, at: Instant) -> DataFrame:

@@ -23,10 +23,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.buckets import KEY_BUCKET, KeyBuckets
+from rowtide.buckets import KEY_BUCKET, Disorder, KeyBuckets
 from rowtide.functions.columns import holds, quoted
 from rowtide.functions.instants import literal, month_number
 from rowtide.parts import AnyPart, Part, SavedPart, lookup_options
+from rowtide.plans.skew import shuffle_partitions
 from rowtide.table import (
     BY_KEY,
     BY_TIME,
@@ -70,13 +71,16 @@ def in_append_order(rows: DataFrame, spec: TableSpec, *leading: str) -> DataFram
     return _with_minutes(rows, spec).sortWithinPartitions(*leading, *days, *spec.keys, spec.end, spec.start)
 
 
-def in_bucket_order(rows: DataFrame, buckets: KeyBuckets, scattered: bool) -> Part:
-    """Live rows as they are to be saved. Only if they are `scattered` does it take a shuffle to keep files few."""
-    numbered = rows.drop(KEY_BUCKET).withColumn(KEY_BUCKET, buckets.number())
-    gathered = numbered.hint("rebalance", KEY_BUCKET) if scattered else numbered
+def in_bucket_order(rows: DataFrame, buckets: KeyBuckets, disorder: Disorder) -> Part:
+    """Live rows as they are to be saved: each bucket in few files, which are sorted by key."""
+    rows = rows.drop(KEY_BUCKET).withColumn(KEY_BUCKET, buckets.number())
+    if disorder == Disorder.SHUFFLED:
+        rows = rows.repartition(min(buckets.count, shuffle_partitions(rows.sparkSession)), KEY_BUCKET)
+    elif disorder == Disorder.GROWN:
+        rows = rows.hint("rebalance", KEY_BUCKET)
     # Even a small bucket gets several pages, so that a range of keys reads only a part of it.
     options = lookup_options(buckets.keys, page_rows=min(max(buckets.size // 500, 128), 2_000))
-    return Part(gathered.sortWithinPartitions(KEY_BUCKET, *buckets.keys), (KEY_BUCKET,), options)
+    return Part(rows.sortWithinPartitions(KEY_BUCKET, *buckets.keys), (KEY_BUCKET,), options)
 
 
 def clustered(table: VersionedTable, by: str | None = None) -> VersionedTable:

@@ -9,13 +9,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, NumericType, StringType
 
-from rowtide.functions.columns import constant_from_json, hashable, hashed_types, quoted, to_constant_json
+from rowtide.functions.columns import hashable, hashed_types, quoted
 from rowtide.plans import joins
 from rowtide.plans.checkpoints import Counted, materialize
 
 # Up to this many chosen keys are handed to Parquet, which skips the files and pages without them.
 MAX_PUSHED_KEYS = 2_000
+_EXACT_AS_TEXT = (NumericType, StringType, BinaryType, DateType)
 
 # A Bloom filter consists of blocks of eight 64-bit words, and a key sets one bit in each word of one block.
 _WORDS = 8
@@ -83,12 +85,15 @@ def keeping_keys(chosen: Counted) -> Callable[[DataFrame], DataFrame]:
 
 def _pushable(chosen: Counted) -> Column:
     """A condition on the first key column, of the kind that Spark hands to Parquet."""
-    leading = chosen.rows.schema[0]
-    key, is_short = F.col(quoted(leading.name)), chosen.row_count <= MAX_PUSHED_KEYS
-    listed = F.collect_set(key) if is_short else F.array(F.min(key), F.max(key))
-    (texts,) = chosen.rows.agg(F.transform(listed, to_constant_json)).first()
-    values = [constant_from_json(text, leading.dataType) for text in texts]
-    return key.isin(values) if is_short else key.between(*values)
+    name, key_type = quoted(chosen.rows.columns[0]), chosen.rows.schema[0].dataType
+    if chosen.row_count == 0 or not isinstance(key_type, _EXACT_AS_TEXT):
+        return F.lit(chosen.row_count > 0)
+    is_short = chosen.row_count <= MAX_PUSHED_KEYS
+    listed = F.collect_set(name) if is_short else F.array(F.min(name), F.max(name))
+    (spelled,) = chosen.rows.agg(F.transform(listed, lambda key: F.hex(key.cast("string")))).first()
+    # One SQL text is parsed far faster than thousands of literals are handed to Spark one by one.
+    values = [f"CAST(string(X'{text}') AS {key_type.simpleString()})" for text in spelled]
+    return F.expr(f"{name} IN ({', '.join(values)})" if is_short else f"{name} BETWEEN {' AND '.join(values)}")
 
 
 def _bit(hashed: Column, word: int) -> Column:

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.buckets import KEY_BUCKET
+from rowtide.buckets import KEY_BUCKET, Disorder
 from rowtide.functions.instants import to_datetime
 from rowtide.operators.feeds import (
     DELETIONS,
@@ -35,6 +35,8 @@ from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, VersionedTable, unio
 
 BATCH_REPORT = "batch_report"
 
+_ROWS_FOR_ONE_TASK = 1_000_000
+
 
 def ingest(
     store: Store,
@@ -74,7 +76,9 @@ def ingest(
         require_none_rejected(feed.rejects(concerned, batch, deletions), fail_on)
 
     written = _written(feed.merge(concerned, batch, deletions), batch, ledger)
-    live = replace_buckets(store, table.live, touched, is_named.failing(before).unionByName(written.pop(CURRENT).rows))
+    after = is_named.failing(before).unionByName(written.pop(CURRENT).rows)
+    disorder = Disorder.SHUFFLED if batch.row_count <= _ROWS_FOR_ONE_TASK else Disorder.GROWN
+    live = replace_buckets(store, table.live, touched, after, disorder)
     if report:
         written[BATCH_REPORT] = _report({**written, CURRENT: live.saved[-1]}, len(touched), ledger)
     table = replace(table, live=live, past=(*table.past, written.pop(HISTORY)))

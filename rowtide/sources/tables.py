@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.buckets import KeyBuckets, LiveRows, distinct_buckets, in_buckets
+from rowtide.buckets import Disorder, KeyBuckets, LiveRows, distinct_buckets, in_buckets
 from rowtide.errors import CommitConflictError, RowtideError
 from rowtide.functions.columns import hashed_types
 from rowtide.operators.feeds import DELETIONS
@@ -98,18 +98,18 @@ def staged(table: VersionedTable, store: Store) -> VersionedTable:
 
 
 def replace_buckets(
-    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, *, scattered: bool = True
+    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, disorder: Disorder
 ) -> LiveRows:
     """Writes all `rows` of the numbered buckets as the last saved part. The other buckets' folders stay in place.
 
     If the buckets have outgrown their size, all live rows are written once more, in a larger number of them.
     """
-    live = _with_buckets_written(store, live, numbers, rows, scattered)
+    live = _with_buckets_written(store, live, numbers, rows, disorder)
     buckets, fitting = live.buckets, partial(KeyBuckets.fitting, store.spark, live.buckets.keys, live.buckets.types)
     # The written buckets are a sample of all, which are measured only if that sample suggests it.
     if fitting(buckets.size * buckets.count).count > buckets.count:
         if (needed := fitting(sum(part.size() for part in live.saved))).count > buckets.count:
-            return _with_buckets_written(store, LiveRows((), needed), range(needed.count), live.rows, scattered=True)
+            return _with_buckets_written(store, LiveRows((), needed), range(needed.count), live.rows, Disorder.SHUFFLED)
     return live
 
 
@@ -125,20 +125,21 @@ def _staged_live(table: VersionedTable, store: Store) -> LiveRows:
         if not touched:
             return LiveRows(live.saved, live.buckets)
         rows = live.rows.where(in_buckets(touched)).drop(*table.marks)
-        return replace_buckets(store, live, touched, rows, scattered=live.scattered)
+        return replace_buckets(store, live, touched, rows, live.disorder)
     types = hashed_types(live.schema, keys)
     if live.buckets:
         buckets = replace(live.buckets, keys=keys, types=types)
     else:
         buckets = KeyBuckets.fitting(store.spark, keys, types, sum(part.size() for part in live.saved))
-    return replace_buckets(store, LiveRows((), buckets), range(buckets.count), table.current)
+    disorder = max(live.disorder, Disorder.SHUFFLED)
+    return replace_buckets(store, LiveRows((), buckets), range(buckets.count), table.current, disorder)
 
 
 def _with_buckets_written(
-    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, scattered: bool
+    store: Store, live: LiveRows, numbers: Collection[int], rows: DataFrame, disorder: Disorder
 ) -> LiveRows:
     kept = split_folders(live.saved, numbers)[1] if live.saved else []
-    written = store.stage_one(CURRENT, in_bucket_order(rows, live.buckets, scattered))
+    written = store.stage_one(CURRENT, in_bucket_order(rows, live.buckets, disorder))
     size = written.size() // len(numbers) if numbers else live.buckets.size
     return LiveRows((*kept, written), replace(live.buckets, size=size))
 
