@@ -10,13 +10,14 @@ all of the product is left out for that reason:
 - A wide column is multiplied in square blocks, which spread over the cluster.
 
 Overlaps are summed per pair, pairs below the bound are discarded, and the rest are confirmed on whole rows.
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by 64-bit hashes whose seed is drawn for each join, so no text can be made to collide.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from secrets import randbits
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +78,11 @@ def incidence(
     blocks = Blocks.deal(docs, block_bytes)
     # Shingles whose short keys collide only seem more common than they are, which loses no link.
     key_bytes = blocks.short_key_bytes
+    seed = randbits(63)
     commonness = blocks.count_together(
-        lambda texts: shortened(_shingle_sets(texts, width)[0], key_bytes), _commonness, key_bytes
+        lambda texts: shortened(_shingle_sets(texts, width, seed)[0], key_bytes), _commonness, key_bytes
     )
-    matrix_rows = partial(_matrix_rows, width=width, percent=percent, key_bytes=key_bytes)
+    matrix_rows = partial(_matrix_rows, width=width, seed=seed, percent=percent, key_bytes=key_bytes)
     documents = blocks.finish_documents(commonness, matrix_rows, _DOCUMENTS)
     documents = materialize(documents.withColumn("node", F.monotonically_increasing_id()))
 
@@ -142,13 +144,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return untouched.union(repeated.dropDuplicates([key])).drop(key)
 
 
-def _shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: list[bytes], width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and how many each text has."""
     words = Words.split(texts, lower=True)
     # Zeros between the texts complete the one shingle of a short text.
     offsets = offsets_of(words.counts + width - 1)
     spaced = np.zeros(offsets[-1], np.uint64)
-    spaced[ranges(offsets[:-1], words.counts)] = words.hashes()
+    spaced[ranges(offsets[:-1], words.counts)] = words.hashes(seed=seed)
     sizes = np.maximum(words.counts - width + 1, words.counts > 0)
     return distinct_in_groups(mix(window_hashes(spaced, width)[ranges(offsets[:-1], sizes)]).view(np.int64), sizes)
 
@@ -158,8 +160,8 @@ def _commonness(documents: np.ndarray | int) -> np.ndarray:
     return np.rint(8 * np.log2(documents)).astype(np.int16)
 
 
-def _matrix_rows(block: pa.Table, told: pa.Table, width: int, percent: int, key_bytes: int) -> list:
-    shingles, sizes = _shingle_sets(block["text"].to_pylist(), width)
+def _matrix_rows(block: pa.Table, told: pa.Table, width: int, seed: int, percent: int, key_bytes: int) -> list:
+    shingles, sizes = _shingle_sets(block["text"].to_pylist(), width, seed)
     commonness, owners, offsets = Answers.of(told)[shortened(shingles, key_bytes)], owners_of(sizes), offsets_of(sizes)
     shared = group_sums(commonness > 0, sizes)
     can_link = (sizes > 0) & (100 * shared >= percent * sizes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from secrets import randbits
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ class LanguageModel:
     Attributes:
         grams, tokens: The `key` and `count` of each byte with its context, and of each token's 64-bit hash.
         top: The nodes with one byte of context, and the roots.
+        seed: That of the tokens' hashes. It is drawn for each model, so that no text can be made to collide.
     """
 
     depth: int
@@ -54,6 +56,7 @@ class LanguageModel:
     tokens: DataFrame
     token_count: int
     vocabulary_size: int
+    seed: int
 
 
 def train(docs: DataFrame, depth: int = 4) -> LanguageModel:
@@ -65,10 +68,11 @@ def train(docs: DataFrame, depth: int = 4) -> LanguageModel:
     if not 2 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 2 to {MAX_DEPTH}, not {depth}")
     grams, gram_count = materialize_counted(count_keys(docs, lambda texts: _grams(texts, depth)[0]))
-    tokens = materialize(count_keys(docs, lambda texts: _tokens(texts)[0]))
+    seed = randbits(63)
+    tokens = materialize(count_keys(docs, lambda texts: _tokens(texts, seed)[0]))
     token_count, vocabulary_size = tokens.agg(F.sum("count"), F.count("*")).first()
     top = _top_levels(grams, depth, shards=1 + gram_count // _GRAMS_PER_SHARD)
-    return LanguageModel(depth, grams, top, tokens, token_count or 0, vocabulary_size)
+    return LanguageModel(depth, grams, top, tokens, token_count or 0, vocabulary_size, seed)
 
 
 def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -81,7 +85,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
 
     A null or empty text is scored for its end alone. Equal texts get equal scores.
     """
-    blocks, depth = Blocks.deal(docs, block_bytes), model.depth
+    blocks, depth, seed = Blocks.deal(docs, block_bytes), model.depth, model.seed
     log_total = math.log10(model.token_count + model.vocabulary_size + 1)
 
     def scores(block: pa.Table, told: pa.Table) -> list:
@@ -89,7 +93,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
         parts = []
         for part in chunks(block["text"], _SCORED_BYTES):
             texts = block["text"][part].to_pylist()
-            (grams, n_bytes), (tokens, n_tokens) = _grams(texts, depth), _tokens(texts)
+            (grams, n_bytes), (tokens, n_tokens) = _grams(texts, depth), _tokens(texts, seed)
             counts, total = by_token[tokens], group_sums(by_gram[grams] / _LOG_SCALE, n_bytes)
             base = group_sums(np.log10(counts + 1.0) - log_total, n_tokens)
             parts.append([n_tokens, group_sums(counts > 0, n_tokens), base, total, -total * math.log2(10) / n_bytes])
@@ -97,7 +101,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
 
     answers = {
         "grams": blocks.look_up(_log_probabilities(docs, model), lambda texts: _grams(texts, depth)[0], depth + 1),
-        "tokens": blocks.look_up(model.tokens, lambda texts: _tokens(texts)[0]),
+        "tokens": blocks.look_up(model.tokens, lambda texts: _tokens(texts, seed)[0]),
     }
     return blocks.finish_documents(union_labelled("about", answers), scores, _SCORES)
 
@@ -144,7 +148,7 @@ def _grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(grams, padding).view(np.int64), sizes
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: list[bytes], seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Every word and end of the texts, and how many of them each text has."""
     words = Words.split(texts, lower=True)
-    return np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END_TOKEN), words.counts + 1
+    return np.insert(words.hashes(seed=seed).view(np.int64), np.cumsum(words.counts), _END_TOKEN), words.counts + 1

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import group_sums, offsets_of, owners_of, positions_in, ranges, tally
+from rowtide.llm.arrays import factorise, group_sums, offsets_of, owners_of, ranges
 from rowtide.llm.documents import annotate, arrow_schema, columns_of, record_batch, text_bytes, working_name
 from rowtide.llm.sampling import agreed_labels
-from rowtide.llm.words import Words, byte_class, in_class, window_hashes
+from rowtide.llm.words import Words, byte_class, in_class
 from rowtide.plans.checkpoints import materialize
 from rowtide.plans.joins import join_lookup, join_summary
 
@@ -130,7 +130,10 @@ def calibrate(
 
 
 def judge(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Adds `kept`: false if the text failed at once, or passes a cutoff that is certified for its stratum."""
+    """Adds `kept`: false if the text failed at once, or passes a cutoff that is certified for its stratum.
+
+    A score that equals its cutoff does not pass it.
+    """
     stratum, leniency = working_name(), working_name()
     certified = thresholds.certified.select(F.col("stratum").alias(stratum), F.col("leniency").alias(leniency))
     rows = join_lookup(measured.withColumn(stratum, _stratum(thresholds.strata)), certified, [stratum])
@@ -192,9 +195,12 @@ def _signals(texts: list[bytes]) -> list:
 def _repeated_words(words: Words) -> np.ndarray:
     sizes = np.maximum(words.counts - _REPEAT_WIDTH + 1, 0)
     firsts = ranges(offsets_of(words.counts)[:-1], sizes)
-    windows = window_hashes(words.hashes(), _REPEAT_WIDTH)[firsts].view(np.int64) + owners_of(sizes)
-    distinct, counts = tally(windows)
-    repeated = firsts[positions_in(windows, distinct[counts > 1]) >= 0]
+    (spellings, numbers), windows = words.numbered(), owners_of(sizes)
+    # Windows grow word by word, and only those that still occur twice in their text go on.
+    for shift in range(_REPEAT_WIDTH):
+        _, windows = factorise(windows.astype(np.int64) * len(spellings) + numbers[firsts + shift])
+        recurs = np.bincount(windows)[windows] > 1
+        firsts, windows = firsts[recurs], windows[recurs]
     is_repeated = np.zeros(len(words.starts), bool)
-    is_repeated[repeated[:, None] + np.arange(_REPEAT_WIDTH)] = True
+    is_repeated[firsts[:, None] + np.arange(_REPEAT_WIDTH)] = True
     return group_sums(is_repeated, words.counts)

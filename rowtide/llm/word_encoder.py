@@ -12,11 +12,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from rowtide.llm.arrays import group_sums, offsets_of, ranges, sizes_of
+from rowtide.llm.arrays import GOLDEN, group_sums, mix, offsets_of, ranges, sizes_of
 from rowtide.llm.token_files import Encoder
-from rowtide.llm.words import Words, byte_class, in_class
+from rowtide.llm.words import PACKED_BYTES, Words, byte_class, in_class
 
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 _CACHED_IDS = 2**24
 _WORDS_PER_CALL = 256
 
@@ -49,9 +49,10 @@ def word_encoder(spark: SparkSession, path: str) -> Encoder:
 
 
 class WordCache:
-    """The ids of recent words, by their 64-bit hashes, in at most about 130 MB.
+    """The ids of recent words, in at most about 120 MB.
 
-    A word has two possible slots. A slot holds a hash and a place: where the ids start, above their number.
+    A hash gives a word two possible slots. A slot holds the word itself and a place: where the ids start, above
+    their number. A word too long for a slot is encoded once in each call.
     """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = _SLOT_BITS, capacity: int = _CACHED_IDS) -> None:
@@ -75,17 +76,21 @@ class WordCache:
         return self._ids.take(ranges(places >> 32, sizes)), group_sums(sizes, words.counts)
 
     def _places(self, words: Words) -> np.ndarray:
-        hashes = words.hashes().view(np.int64)
-        known, places = self._slots.take(hashes & self._slot_mask, axis=0).T
-        missing = np.flatnonzero(known != hashes)
-        known, places[missing] = self._slots.take(hashes[missing] >> 32 & self._slot_mask, axis=0).T
-        missing = missing[known != hashes[missing]]
-
-        new, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        stored = self._tokenise([word.decode(errors="replace") for word in words.spelled(missing[firsts])])
-        is_free = self._slots[new & self._slot_mask, 0] == 0
-        self._slots[np.where(is_free, new, new >> 32) & self._slot_mask] = np.stack([new, stored], axis=1)
-        places[missing] = stored[which]
+        heads, tails = (half.view(np.int64) for half in words.packed())
+        hashes = mix(heads.view(np.uint64) + tails.view(np.uint64) * GOLDEN).view(np.int64)
+        head, tail, places = self._slots.take(hashes & self._slot_mask, axis=0).T
+        missing = np.flatnonzero((head != heads) | (tail != tails))
+        head, tail, places[missing] = self._slots.take(hashes[missing] >> 32 & self._slot_mask, axis=0).T
+        missing = missing[(head != heads[missing]) | (tail != tails[missing])]
+
+        spellings, which = words.numbered(missing)
+        places[missing] = self._tokenise([word.decode(errors="replace") for word in spellings.to_pylist()])[which]
+        new = np.empty(len(spellings), np.int64)
+        new[which] = missing
+        new = new[words.lengths[new] <= PACKED_BYTES]
+        is_free = self._slots[hashes[new] & self._slot_mask, 1] == 0
+        slots = np.where(is_free, hashes[new], hashes[new] >> 32) & self._slot_mask
+        self._slots[slots] = np.stack([heads[new], tails[new], places[new]], axis=1)
         return places
 
     def _tokenise(self, words: list[str]) -> np.ndarray:
@@ -117,7 +122,7 @@ class WordCache:
         return offsets[:-1] << 32 | sizes
 
     def _clear(self) -> None:
-        self._slots = np.zeros((self._slot_mask + 1, 2), np.int64)
+        self._slots = np.zeros((self._slot_mask + 1, 3), np.int64)
         self._ids, self._used = np.zeros(self._capacity, np.int32), 0
 
 

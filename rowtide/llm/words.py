@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
-from rowtide.llm.arrays import GOLDEN, LEADING_BYTES, eight_bytes, mix, offsets_of, ranges, sizes_of
+from rowtide.llm.arrays import GOLDEN, LEADING_BYTES, eight_bytes, mix, offsets_of, sizes_of
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -24,6 +26,10 @@ def in_class(data: bytes, members: bytes) -> np.ndarray:
 NON_BLANK = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
+PACKED_BYTES = 15
+# Words up to this length are hashed all at once, and the few longer ones one by one.
+_CHAINED_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Words:
@@ -59,21 +65,38 @@ class Words:
         counts = np.diff(np.searchsorted(starts, self.text_starts))
         return Words(self.data, starts, ends - starts, self.text_starts, counts)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """An unsigned 64-bit hash of each word, or of its first bytes."""
+    def hashes(self, max_bytes: int | None = None, *, seed: int = 0) -> np.ndarray:
+        """An unsigned 64-bit hash of each word, or of its first bytes.
+
+        It starts from the length and the seed, and each block of eight bytes is mixed with all before it. With a seed
+        that is drawn for the run, no text can be written beforehand so that two of its words collide.
+        """
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        loads = eight_bytes(self.data)
-        heads = loads[self.starts] & LEADING_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(heads + lengths.view(np.uint64) * GOLDEN)
-
-        long = np.flatnonzero(lengths > 8)
-        extra = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(np.ones(len(long), np.int64), extra)
-        left = np.repeat(lengths[long], extra) - skipped
-        tails = loads[np.repeat(self.starts[long], extra) + skipped] & LEADING_BYTES[np.minimum(left, 8)]
-        hashes[long] += np.add.reduceat(mix(tails - skipped.view(np.uint64) * GOLDEN), offsets_of(extra)[:-1])
+        loads, by_length = eight_bytes(self.data), mix(np.arange(_CHAINED_BYTES + 1, dtype=np.uint64) + np.uint64(seed))
+        hashes = mix(by_length.take(lengths, mode="clip") ^ _block(loads, self.starts, lengths))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _CHAINED_BYTES, 8):
+            hashes[longer] = mix(hashes[longer] ^ _block(loads, self.starts[longer] + done, lengths[longer] - done))
+            longer = longer[lengths[longer] > done + 8]
+        hashes[longer] = np.fromiter((xxh3_64_intdigest(word[:max_bytes], seed) for word in self.spelled(longer)), "u8")
         return hashes
 
+    def packed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two numbers that hold each word exactly, with its length, if it has at most `PACKED_BYTES` bytes."""
+        loads, longer = eight_bytes(self.data), np.flatnonzero(self.lengths > 8)
+        tails = np.minimum(self.lengths, PACKED_BYTES + 1).view(np.uint64)
+        tails[longer] |= _block(loads, self.starts[longer] + 8, self.lengths[longer] - 8) << 8
+        return _block(loads, self.starts, self.lengths), tails
+
+    def numbered(self, chosen: np.ndarray | slice = slice(None)) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words among the chosen ones, told apart by their bytes, and each word's position among them."""
+        starts = self.starts[chosen]
+        edges = np.append(np.stack([starts, starts + self.lengths[chosen]], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), buffers)
+        encoded = words_and_gaps.take(2 * np.arange(len(starts))).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
+
     def spelled(self, chosen: np.ndarray) -> list[bytes]:
         """The bytes of the words at the chosen positions."""
         starts = self.starts[chosen]
@@ -99,3 +122,8 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
         hashes *= GOLDEN
         hashes += padded[shift : shift + len(hashes)]
     return hashes
+
+
+def _block(loads: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes from each start on, as many as its length but at most eight, as one number."""
+    return loads[starts] & LEADING_BYTES.take(lengths, mode="clip")

@@ -1,8 +1,8 @@
 import math
 import random
 import re
-from collections import Counter
-from statistics import mean
+from collections import Counter, defaultdict
+from statistics import mean, median_high
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +61,46 @@ def test_false_rejections_of_unseen_documents_are_limited_in_every_stratum(spark
     assert all(row.p_value <= 0.05 / 4 for row in thresholds.certified.collect())
 
 
+def plain_verdicts(rows, labels):
+    """Proposes, certifies and judges by trying every cutoff and every leniency."""
+
+    def scores(row):
+        shares = (row.n_symbols, row.n_capitals, row.n_words)
+        lines, repeats = row.n_dup_lines / row.n_lines, row.n_repeat_words / row.n_words
+        return [*(count / row.word_chars for count in shares), lines, repeats, 1 - row.n_words / row.word_chars]
+
+    def is_rejected(own, leniency):
+        return any(own[rule] > cutoff * 1.05**leniency for rule, cutoff in cutoffs.items())
+
+    passed = [row for row in rows if not row.base_failed]
+    labelled = {(row.text_hash, row.lang, labels[row.doc_id]): scores(row) for row in passed if row.doc_id in labels}
+    proposing = [(own, 1 - 2 * label) for (text, _, label), own in labelled.items() if text % 3 == 0]
+    cutoffs, held_out, leniencies = {}, defaultdict(list), {}
+    for rule in range(6):
+        gains = {step: sum(gain for own, gain in proposing if own[rule] * 1000 > step) for step in range(1, 1001)}
+        if (most := max(gains.values())) > 0:
+            cutoffs[rule] = median_high(step for step in gains if gains[step] == most) / 1000
+    for (text, lang, label), own in labelled.items():
+        if text % 3 and label:
+            held_out[lang].append(own)
+    for lang, good in held_out.items():
+        for leniency in range(60, -1, -1):
+            at_most = range(sum(is_rejected(own, leniency) for own in good) + 1)
+            if sum(math.comb(len(good), k) * 0.05**k * 0.95 ** (len(good) - k) for k in at_most) > 0.05 / len(held_out):
+                break
+            leniencies[lang] = leniency
+    return {row.doc_id for row in passed if not is_rejected(scores(row), leniencies.get(row.lang, math.inf))}
+
+
+def test_a_score_that_equals_its_cutoff_is_kept(spark):
+    letters = " ".join(f"w{number:02}" for number in range(100))
+    measured = quality.measure(documents(spark, [(count, f"{letters} {'#' * count}") for count in (100, 101)]))
+    certified = frame(spark, [('{"lang":"xx"}', 0)], "stratum string, leniency int")
+    thresholds = quality.Thresholds(("lang",), {"symbols": 0.25}, certified)
+    judged = quality.judge(measured.withColumn("lang", F.lit("xx")), thresholds)
+    assert bag(judged.select("doc_id", "kept")) == bag([(100, True), (101, False)])
+
+
 def test_the_corpus_counts_equal_a_plain_loop_and_verdicts_follow_the_labels(spark, large_data_dir):
     report = queries.quality_verdicts(spark, large_data_dir).collect()
     assert bag(row[:-1] for row in report) == bag(plain_counts(rows_of(large_data_dir)))
@@ -70,3 +110,5 @@ def test_the_corpus_counts_equal_a_plain_loop_and_verdicts_follow_the_labels(spa
     passed = [row for row in report if not row.base_failed]
     bad, good = (mean(row.kept for row in passed if labels.get(row.doc_id) == label) for label in (0, 1))
     assert good > 0.97 and bad < 0.1
+    measured = quality.measure(queries.read_table(spark, large_data_dir, "documents")).drop("text").collect()
+    assert {row.doc_id for row in report if row.kept} == plain_verdicts(measured, labels)
