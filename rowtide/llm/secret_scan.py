@@ -36,6 +36,11 @@ _SYMBOLS = len(_ALPHABET) + 1
 # At each order, at least this share of the probability comes from the order below.
 _LEAST_BACKOFF = 0.1
 
+_PLAIN_WORD = re.compile(rb"(?<![%b])(?:[A-Za-z][a-z]{0,14}|[A-Z]{2,15})(?![%b])" % (_ALPHABET, _ALPHABET))
+_TEXTS_PER_WORD = 3
+_WORD_LISTS = 64
+_KEYS_PER_WORD_LIST = 400
+
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -93,16 +98,22 @@ def train(samples: DataFrame) -> RandomnessModel:
 def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most `max_documents` of its texts.
 
-    Ordinary are the tokens outside any pattern's match, and names put together from them in the usual styles.
-    Secret are each text's hash in the usual encodings of keys.
+    The texts may hold secrets of any kind, so they lend only their plain words: short runs of letters that stand
+    alone in several different texts. Each counts once, however common it is. Ordinary are these words, names put
+    together from them in the usual styles, numbers and rules. Secret are hashes in the usual encodings of keys.
+    No token that is long enough to be judged is ever learnt, so a text's own secrets cannot vouch for themselves.
     """
 
-    def label(texts: list[bytes]) -> list:
-        ordinary = [_ordinary_tokens(text, spans) for text, spans in zip(texts, detect(texts, PATTERNS))]
-        return [[*ordinary, *map(_random_tokens, texts)], np.repeat([False, True], len(texts))]
+    def label(word_lists: list[bytes]) -> list:
+        texts = [*map(_ordinary_tokens, word_lists), *map(_random_tokens, word_lists)]
+        return [texts, np.repeat([False, True], len(word_lists))]
 
     sample = sample_texts(docs, docs.select("doc_id"), max_documents)
-    return derive(sample, label, "text string, is_secret boolean")
+    words = derive(sample, lambda texts: [[w for text in texts for w in set(_PLAIN_WORD.findall(text))]], "word string")
+    recurring = words.groupBy("word").count().where(F.col("count") >= _TEXTS_PER_WORD)
+    shuffled = F.array_sort(F.collect_list(F.struct(F.xxhash64("word"), "word")))["word"]
+    word_lists = recurring.groupBy(F.crc32("word") % _WORD_LISTS).agg(F.array_join(shuffled, " ").alias("text"))
+    return derive(word_lists, label, "text string, is_secret boolean")
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, *, min_length: int = 16, min_bits: float = 1.0) -> DataFrame:
@@ -152,12 +163,10 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (1 - backoff) * counts / np.maximum(totals, 1) + backoff * shorter
 
 
-def _ordinary_tokens(data: bytes, matches: list[Span]) -> str:
-    text, position, gaps = data.decode(errors="replace"), 0, []
-    for span in in_order(matches, list(PATTERNS)):
-        gaps.append(text[position : span.start])
-        position = max(position, span.end)
-    tokens = list(dict.fromkeys(re.findall(f"[{_ALPHABET.decode()}]+", " ".join([*gaps, text[position:]]))))
+def _ordinary_tokens(word_list: bytes) -> str:
+    words, digits = word_list.decode().split(), str(int.from_bytes(shake_256(word_list).digest(50)))
+    numbers = [mark.join(map("".join, batched(digits, size))) for mark, size in zip("-/_-", (4, 2, 8, 3))]
+    rules = [chr(symbol) * 4 for symbol in _ALPHABET]
     styles = (
         "_".join,
         "-".join,
@@ -167,10 +176,10 @@ def _ordinary_tokens(data: bytes, matches: list[Span]) -> str:
         lambda parts: parts[0] + "".join(map(str.capitalize, parts[1:])),
         lambda parts: "_".join([*parts, str(sum(map(len, parts)))]),
     )
-    return " ".join([*tokens, *(style(parts) for style, parts in zip(cycle(styles), batched(tokens, 3)))])
+    return " ".join([*words, *(style(parts) for parts in batched(words, 3) for style in styles), *numbers, *rules])
 
 
-def _random_tokens(text: bytes) -> str:
+def _random_tokens(seed: bytes) -> str:
     encodings = (b64encode, urlsafe_b64encode, b32encode, hexlify, lambda key: b32encode(key).lower())
-    keys = batched(shake_256(text).digest(40 * len(encodings)), 40)
-    return b" ".join(encode(bytes(key)) for encode, key in zip(encodings, keys)).decode()
+    keys = batched(shake_256(seed).digest(40 * _KEYS_PER_WORD_LIST), 40)
+    return b" ".join(encode(bytes(key)) for encode, key in zip(cycle(encodings), keys)).decode()

@@ -1,5 +1,9 @@
+import math
 import random
+import re
 import string
+from base64 import encodebytes
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,6 +21,27 @@ CREDENTIALS = [
     (22, "AKIAMADEUPFORTEST AKIAMADEUPFORTESTS 0123456789abcde 0123456789abcdef"),
     (23, f"日本 {KEY} and bado_figu_loresi_tuve"),
 ]
+TOKEN = "[A-Za-z0-9+/_=-]+"
+
+
+def made_up_key(seed):
+    return "ghp_" + "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=36))
+
+
+def plain_markov_model(texts):
+    """The log2 probability of a token, from counts in plain dictionaries."""
+    following = defaultdict(Counter)
+    for token in re.findall(TOKEN, " ".join(texts)):
+        for place, symbol in enumerate(token):
+            for order in range(3):
+                following[f"  {token}"[place + 2 - order : place + 2]][symbol] += 1
+
+    def probability(context, symbol):
+        seen, shorter = following[context], probability(context[1:], symbol) if context else 1 / 68
+        backoff = max((list(seen.values()).count(1) + 1) / (seen.total() + 1), 0.1)
+        return (1 - backoff) * seen[symbol] / max(seen.total(), 1) + backoff * shorter
+
+    return lambda token: sum(math.log2(probability(f"  {token}"[at : at + 2], token[at])) for at in range(len(token)))
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +83,32 @@ def test_the_corpus_report_equals_a_plain_search_and_leaves_prose_alone(spark, d
     report = queries.secret_findings(spark, data_dir).collect()
     assert bag(row[:-1] for row in report) == bag(plain_report(rows_of(data_dir), SECRETS))
     assert sum("random" in row.spans for row in report) < 0.01 * len(report)
+
+
+def test_keys_in_the_sampled_texts_are_found_as_by_plain_markov_models(spark, data_dir, tmp_path):
+    rows = [(i, f"{text} {made_up_key(i % 300)}" if i % 20 == 0 else text) for i, text in rows_of(data_dir)]
+    # A made-up image in three near copies, which must not teach that random characters are ordinary.
+    image = encodebytes(random.Random(0).randbytes(800_000)).decode()
+    corpus = documents(spark, [*rows, *((-copy, f"copy {copy}: {image}") for copy in (1, 2, 3))])
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans").collect())
+    assert all(found[i].endswith(f"random:{len(text) - 40}:{len(text)}") for i, text in rows if i % 20 == 0)
+    assert sum("random" in found[i] for i, _ in rows if i % 20) < 0.005 * len(rows)
+
+    samples = secret_scan.bootstrap_samples(corpus).collect()
+    ordinary, secret = (plain_markov_model(row.text for row in samples if row.is_secret == kind) for kind in (0, 1))
+    for doc_id, text in rows:
+        spans = plain_spans(text, SECRETS)
+        spans += [
+            ("random", *token.span())
+            for token in re.finditer(TOKEN, text)
+            if 16 <= len(token[0]) <= secret(token[0]) - ordinary(token[0])
+            and not any(start <= token.start() and token.end() <= end for _, start, end in spans)
+        ]
+        assert found[doc_id] == ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
+def test_keys_outside_the_sample_are_found_and_numbers_and_rules_are_not(spark, data_dir):
+    model = secret_scan.train(secret_scan.bootstrap_samples(queries.read_table(spark, data_dir, "documents"), 100))
+    assert min(model.bits_per_character([made_up_key(seed).encode() for seed in range(300)])) >= 1
+    assert max(model.bits_per_character([b"4111-1111-1111-1111", b"2026/03/08-120000", b"=" * 40, b"x" * 30])) < 1
