@@ -25,9 +25,9 @@ from xxhash import xxh3_64_intdigest
 
 from rowtide.llm import jaccard
 from rowtide.llm.arrays import as_lists, distinct_in_groups, group_sums, offsets_of, positions_in
-from rowtide.llm.documents import annotate, columns_of, count_keys, derive, row_key, text_bytes, working_name
+from rowtide.llm.documents import annotate, columns_of, derive, row_key, text_bytes, working_name
 from rowtide.llm.personal_data import PATTERNS
-from rowtide.llm.spans import SPANS, Span, detect, in_order
+from rowtide.llm.spans import SPANS, Detector, Span, detect, in_order
 from rowtide.llm.words import ALPHANUMERIC, Words
 from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
 from rowtide.plans.joins import join_lookup, join_salted, join_summary
@@ -47,6 +47,7 @@ class Policy:
 
     Attributes:
         protected_words: Single terms to protect beside the patterns, such as diagnoses.
+        patterns: Detectors of further kinds of entities, such as `secret_scan.PATTERNS`.
         window: A term is near an entity if it is among this many words before or after it.
         min_documents: A term must be near an entity in this many documents that are not copies or near copies of
             each other, in whatever wording. Otherwise every rare word would seem to identify what stands beside it.
@@ -56,6 +57,7 @@ class Policy:
     """
 
     protected_words: Collection[str] = ()
+    patterns: Mapping[str, Detector] = field(default_factory=dict)
     window: int = 20
     min_documents: int = 4
     generalise_from: float = 0.85
@@ -66,25 +68,26 @@ class Policy:
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each hashed `term` that is often enough near an entity, counted over all documents.
 
-    An entity recurs if `min_documents` different texts mention it. Among the documents that mention such an entity,
-    a group of copies and near copies is one document in every count, and holds whatever any of its members does.
-    Every other row counts as often as it occurs, a null or empty text as a document without terms.
+    Equal texts are one document in every count, and all null and empty texts are one without terms. An entity recurs
+    if `min_documents` different texts mention it. Among the texts that mention such an entity, a group of near copies
+    is one document as well, and holds whatever any of its members does.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
     mentions, count = _recurring_mentions(docs, policy)
     if count == 0:
         return docs.sparkSession.createDataFrame([], "term bigint, disclosure double")
     grouped = _grouped_texts(docs, mentions)
-    mentions = materialize(join_lookup(mentions, grouped.select("text_hash", "group"), ["text_hash"], "inner"))
+    mentions = materialize(join_lookup(mentions, grouped, ["text_hash"], "inner"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("group").alias("with_entity"))
     near = mentions.select("entity", "group", F.explode("terms").alias("term"))
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("group").alias("together"))
     pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
 
-    pairs = join_summary(pairs, _frequencies(docs, grouped, _Bitmap.of(pairs)), ["term"], "inner")
+    held, text_count = _terms_by_text(docs, _Bitmap.of(pairs))
+    pairs = join_summary(pairs, _frequencies(held, grouped), ["term"], "inner")
     pairs = join_summary(pairs, entities, ["entity"], "inner")
-    (surplus,) = grouped.agg(F.sum("copies") - F.count_distinct("group")).first()
-    information = F.log((docs.count() - surplus) / F.col("with_entity"))
+    (surplus,) = grouped.agg(F.count("*") - F.count_distinct("group")).first()
+    information = F.log((text_count - surplus) / F.col("with_entity"))
     revealed = F.log(F.col("together") / F.col("with_term")) + information
     disclosures = pairs.groupBy("term").agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
     return materialize(disclosures.dropna())
@@ -144,31 +147,37 @@ class _Bitmap:
 
 
 def _recurring_mentions(docs: DataFrame, policy: Policy) -> Counted:
-    """A row for each recurring entity and each distinct text that mentions it, with that text's exact `copies`."""
+    """A row for each recurring entity and each distinct text that mentions it."""
     schema = "text_hash bigint, entity bigint, terms array<bigint>"
     mentions = derive(docs, partial(_mentions, policy=policy), schema, F.xxhash64(text_bytes()))
-    mentions = materialize(mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies")))
+    mentions = materialize(mentions.distinct())
     recurring = mentions.groupBy("entity").count().where(F.col("count") >= policy.min_documents)
     return materialize_counted(join_summary(mentions, recurring, ["entity"], "left_semi"))
 
 
 def _grouped_texts(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each distinct `text` of the mentions, with its `text_hash`, its exact `copies` and its `group` of near copies."""
-    texts = docs.select(F.xxhash64(text_bytes()).alias("text_hash"), "text")
-    texts = join_summary(texts, mentions.select("text_hash", "copies").distinct(), ["text_hash"], "inner")
-    texts = materialize(texts.distinct())
-    matrix = jaccard.incidence(texts.select(F.col("text_hash").alias("doc_id"), "text"), _SHINGLE_WORDS)
-    groups = jaccard.components(matrix).select("doc_id", "component_id").toDF("text_hash", "group")
-    return materialize(join_summary(texts, groups, ["text_hash"], "inner"))
+    """The `text_hash` of each text of the mentions, with its `group` of near copies."""
+    texts = docs.select(F.xxhash64(text_bytes()).alias("doc_id"), "text")
+    texts = join_summary(texts, mentions.selectExpr("text_hash AS doc_id").distinct(), ["doc_id"], "left_semi")
+    matrix = jaccard.incidence(materialize(texts.distinct()), _SHINGLE_WORDS)
+    return materialize(jaccard.components(matrix).select("doc_id", "component_id").toDF("text_hash", "group"))
 
 
-def _frequencies(docs: DataFrame, grouped: DataFrame, candidates: _Bitmap) -> DataFrame:
-    """For each candidate `term`, the documents `with_term`: all rows that hold it, less all but one of each group."""
-    totals = count_keys(docs, lambda texts: candidates.terms_in(texts)[0]).toDF("term", "count")
-    held = annotate(grouped, lambda texts: [as_lists(*candidates.terms_in(texts))], "terms array<bigint>")
-    held = held.select("group", "copies", F.explode("terms").alias("term"))
-    corrections = held.groupBy("term", "group").agg((1 - F.sum("copies")).alias("count")).drop("group")
-    return totals.union(corrections).groupBy("term").agg(F.sum("count").alias("with_term"))
+def _terms_by_text(docs: DataFrame, candidates: _Bitmap) -> Counted:
+    """The `text_hash` of each distinct text, with the candidate `terms` that it holds."""
+
+    def held(texts: list[bytes], text_hashes: pa.Array) -> list:
+        return [text_hashes, as_lists(*candidates.terms_in(texts))]
+
+    rows = derive(docs, held, "text_hash bigint, terms array<bigint>", F.xxhash64(text_bytes()))
+    return materialize_counted(rows.distinct())
+
+
+def _frequencies(held: DataFrame, grouped: DataFrame) -> DataFrame:
+    """For each `term`, the documents `with_term`: the groups that hold it, and the texts outside any group."""
+    terms = join_lookup(held, grouped, ["text_hash"]).select("group", F.explode("terms").alias("term"))
+    once_each = terms.where(F.isnull("group")).union(terms.dropna(subset="group").distinct())
+    return once_each.groupBy("term").agg(F.count("*").alias("with_term"))
 
 
 def _terms(texts: list[bytes]) -> tuple[Words, np.ndarray]:
@@ -191,7 +200,7 @@ def _occurrences(texts: list[bytes], wanted: np.ndarray) -> Iterable[tuple[int,
 
 
 def _entities(texts: list[bytes], policy: Policy) -> list[list[Span]]:
-    found = detect(texts, PATTERNS)
+    found = detect(texts, {**PATTERNS, **policy.patterns})
     for _, owner, start, end in _occurrences(texts, _hashed(policy.protected_words)):
         found[owner].append(Span(PROTECTED, start, end))
     return found
@@ -230,7 +239,7 @@ def _all_spans(texts: list[bytes], disclosures: Mapping[int, float], policy: Pol
     kinds = [REMOVED if disclosure >= policy.remove_from else GENERALISED for disclosure in disclosures.values()]
     for term, owner, start, end in _occurrences(texts, np.fromiter(disclosures, np.int64)):
         found[owner].append(Span(kinds[term], start, end))
-    return [in_order(spans, KINDS) for spans in found]
+    return [in_order(spans, [*KINDS, *policy.patterns]) for spans in found]
 
 
 def _rewritten(data: bytes, spans: list[Span], substitutes: Mapping[str, str]) -> str | None:

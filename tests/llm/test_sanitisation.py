@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -57,7 +59,8 @@ def test_revealing_terms_are_removed_or_generalised_everywhere(spark, monkeypatc
     policy = Policy(protected_words=["Glimmerpox"], broader={"oboist": "Velmar player", "velmar player": "musician"})
     docs = documents(spark, rows)
     disclosures = measure_disclosure(docs, policy)
-    partly = math.log(len(rows) / 9) / math.log(len(rows) / 8)
+    different = len({text or "" for _, text in rows})
+    partly = math.log(different / 9) / math.log(different / 8)
     assert sorted(row.disclosure for row in disclosures.collect())[-4:] == pytest.approx([partly, partly, 1, 1])
 
     result = sanitise(docs, disclosures, policy)
@@ -77,7 +80,7 @@ def test_near_copies_are_no_evidence_however_many_they_are(spark):
     assert not measure_disclosure(documents(spark, copies + AWKWARD)).collect()
 
 
-def test_copies_of_a_supporting_document_leave_the_spans_of_the_others_unchanged(spark):
+def test_copies_of_any_document_leave_the_spans_of_the_others_unchanged(spark):
     def sanitised(rows):
         docs = documents(spark, rows)
         disclosures = measure_disclosure(docs)
@@ -90,7 +93,7 @@ def test_copies_of_a_supporting_document_leave_the_spans_of_the_others_unchanged
         (8, "the oboist from Velmar"),
         *((200 + n, prose(200 + n, 30)) for n in range(200)),
     ]
-    copies = [(1_000 + n, rows[0][1]) for n in range(1_000)]
+    copies = [(1_000 + n, rows[(0, 8, 9)[n % 3]][1]) for n in range(1_000)]
     near_copies = [(2_000 + n, f"x{n} {rows[0][1]}") for n in range(100)]
     disclosures, spans = sanitised(rows)
     assert [span.kind for span in spans[1]] == ["removed", "generalised", "email"]
@@ -107,6 +110,26 @@ def test_a_name_in_a_fixed_signature_of_unrelated_documents_is_removed(spark):
     assert bag(found) == bag(masked + others)
 
 
+def test_disclosures_equal_a_plain_count(spark):
+    draw, policy, texts = random.Random(6), Policy(protected_words=["glimmerpox", "fernfever"], window=3), []
+    for number in range(300):
+        words = [*(f"only{number}x{n}" for n in range(12)), *draw.choices("bcdfghjk", range(1, 9), k=4)]
+        words += draw.sample(policy.protected_words, draw.choice([0, 0, 0, 1, 2]))
+        texts.append(draw.sample(words, len(words)))
+
+    holding, together, expected = Counter(word for words in texts for word in set(words)), Counter(), {}
+    for words in texts:
+        for place in (place for place, word in enumerate(words) if word in policy.protected_words):
+            near = set(words[max(place - 3, 0) : place + 4]).difference(policy.protected_words)
+            together.update((words[place], term) for term in near)
+    for (entity, term), count in together.items():
+        if count >= policy.min_documents:
+            share = math.log(300 * count / holding[entity] / holding[term]) / math.log(300 / holding[entity])
+            expected[term] = max(share, expected.get(term, share))
+    found = measure_disclosure(documents(spark, enumerate(map(" ".join, texts + texts[:50]))), policy).collect()
+    assert expected and sorted(row.disclosure for row in found) == pytest.approx(sorted(expected.values()))
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert not sanitise(docs, measure_disclosure(docs)).collect()
