@@ -12,11 +12,12 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import as_lists, group_sums, offsets_of, ranges, sizes_of, tally
 from rowtide.llm.documents import annotate, row_key, text_bytes, working_name
+from rowtide.llm.window_screen import STRETCHES, WindowScreen
 from rowtide.llm.words import ALPHANUMERIC
 from rowtide.llm.wu_manber import PatternSet
 from rowtide.plans.checkpoints import materialize
@@ -44,34 +45,42 @@ def find_contamination(
     - `contaminated`: whether any word is hit.
 
     Null and empty texts have no words, on either side, and an empty benchmark contaminates nothing.
-    A benchmark larger than `shard_bytes` takes one more pass over the documents for each further shard.
+
+    A benchmark of up to `shard_bytes` takes one pass over the documents, and any larger one takes two. The first
+    cuts out the stretches that a filter of fixed size cannot rule out, and each shard is searched for only in those.
     """
     if width < 1:
         raise ValueError(f"width must be positive, not {width}")
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), text_bytes().alias("text")).distinct()
-    shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / shard_bytes)
-
-    def search(rows: DataFrame, shard: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard)
-        return annotate(rows, _Windows(chosen.collect(), width).search, _RESULT)
-
-    found = search(docs, 0)
-    if shards > 1:
-        key, more = working_name(), working_name()
-        keyed = docs.select("text", row_key().alias(key))
-        others = union_all(
-            materialize(search(keyed, shard).where(F.size("hit_words") > 0).select(key, *_FINDINGS))
-            for shard in range(1, shards)
-        )
-        merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS))
-        others = others.groupBy(key).agg(merged.alias(more))
-        found = join_salted(found.withColumn(key, row_key()), others, [key], "left", like=keyed)
-        found = found.withColumns({name: _united(F.col(name), F.col(more)[name]) for name in _FINDINGS}).drop(key, more)
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    if size <= shard_bytes:
+        found = annotate(docs, _Windows(items.collect(), width).search, _RESULT)
+    else:
+        found = _search_in_shards(docs, materialize(items), width, math.ceil(size / shard_bytes), size)
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 
-def _united(first: Column, second: Column) -> Column:
-    return F.sort_array(F.array_union(first, F.coalesce(second, first)))
+def _search_in_shards(docs: DataFrame, items: DataFrame, width: int, shards: int, size: int) -> DataFrame:
+    key, more = working_name(), working_name()
+    screen = docs.sparkSession.sparkContext.broadcast(WindowScreen.of(items, width, size))
+    keyed = docs.select("text", row_key().alias(key))
+    screened = materialize(annotate(keyed, lambda texts: screen.value.stretches(texts), STRETCHES).drop("text"))
+    stretches = screened.select(key, F.inline(F.arrays_zip("offsets", "stretches")).alias("offset", "text"))
+    suspects = materialize(stretches.select("text").distinct())
+
+    def search(shard: int) -> DataFrame:
+        windows = _Windows(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).collect(), width)
+        return materialize(annotate(suspects, windows.search, _RESULT).where(F.size("hit_words") > 0))
+
+    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in _FINDINGS]
+    hits = union_all(map(search, range(shards))).groupBy("text").agg(*united)
+    placed = join_salted(stretches, hits, ["text"], "inner")
+    placed = placed.withColumn("hit_words", F.transform("hit_words", lambda word: word + F.col("offset")))
+    findings = materialize(placed.groupBy(key).agg(F.struct(*united).alias(more)))
+
+    counted = annotate(docs, _Windows([], width).search, _RESULT).withColumn(key, row_key())
+    found = join_salted(counted, findings, [key], like=screened)
+    return found.withColumns({name: F.coalesce(F.col(more)[name], F.col(name)) for name in _FINDINGS}).drop(key, more)
 
 
 class _Windows:

@@ -62,7 +62,7 @@ def test_the_search_finds_every_occurrence(part, places):
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 150])
-def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, shard_bytes):
+def test_findings_equal_a_plain_search_in_one_shard_or_several(spark, shard_bytes):
     docs = documents(spark, AWKWARD + LEAKS)
     found = find_contamination(docs, frame(spark, ITEMS, ITEM_COLUMNS), shard_bytes=shard_bytes).collect()
     shown = ((row.doc_id, row.n_words, tuple(row.hit_words), tuple(row.item_ids), row.contaminated) for row in found)
@@ -70,8 +70,28 @@ def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, shard_bytes
     assert set(found[0].asDict()) == {*docs.columns, "hit_words", "item_ids", "contaminated"}
 
 
+@pytest.mark.parametrize("cells", [2**23, 16], ids=["roomy filter", "crowded filter"])
+def test_a_benchmark_of_many_shards_reads_the_corpus_twice(spark, monkeypatch, cells):
+    monkeypatch.setattr("rowtide.llm.window_screen.MAX_CELLS", cells)
+    items = [(item_id, prose(1_000 + item_id, 4 + item_id)) for item_id in range(30)]
+    rows = [(n, f"{prose(n, 50)} {items[n % 30][1] * (n % 3 == 0)} {prose(-n, n % 7)}") for n in range(1, 200)]
+    rows += [(500, items[20][1]), (501, items[21][1]), (502, f"{items[25][1]} x {items[25][1]} {items[2][1]}")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, rows, "doc_id bigint, text string").mapInArrow(counting, "doc_id bigint, text string")
+    found = find_contamination(docs, frame(spark, items, ITEM_COLUMNS), shard_bytes=500).collect()
+    shown = ((row.doc_id, row.n_words, tuple(row.hit_words), tuple(row.item_ids), row.contaminated) for row in found)
+    assert bag(shown) == bag(plain_search(rows, items)) and read.value == 2 * len(rows)
+
+
 def test_empty_tables(spark):
-    assert not find_contamination(documents(spark, []), frame(spark, ITEMS, ITEM_COLUMNS)).collect()
+    for size in (SHARD_BYTES, 300):
+        assert not find_contamination(documents(spark, []), frame(spark, ITEMS, ITEM_COLUMNS), shard_bytes=size).head()
     found = find_contamination(documents(spark, LEAKS), frame(spark, [], ITEM_COLUMNS))
     assert [row.contaminated for row in found.collect()] == [False] * len(LEAKS)
 
