@@ -3,18 +3,21 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, in which it
 finds `labels` and `benchmark`. All but the last return the columns that they were given, whatever those are
 called. Null and empty texts and null ids pass every stage, repeats of a row with words are dropped as
-copies, and no documents give no documents.
+copies, and no documents give no documents. A text of any length is processed whole, by one task.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import byte_bpe, decontamination, jaccard, sanitisation, toxicity
+from rowtide.files import Folder
+from rowtide.llm import byte_bpe, decontamination, jaccard, sanitisation, secret_scan, toxicity
 from rowtide.llm.documents import text_bytes
 from rowtide.llm.queries import BYTE_VOCABULARY, read_table, tokenizer_file
-from rowtide.plans.checkpoints import materialize
+from rowtide.plans.checkpoints import checkpoint_scope, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +38,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data and the terms that reveal it, and brings `n_chars` up to date where it does."""
-    found = sanitisation.sanitise(_set_aside(docs), sanitisation.measure_disclosure(docs))
+    """Replaces personal data, credentials and the terms that reveal them, and brings `n_chars` up to date."""
+    policy = sanitisation.Policy(patterns=secret_scan.PATTERNS)
+    found = sanitisation.sanitise(_set_aside(docs), sanitisation.measure_disclosure(docs, policy), policy)
     changed = {"text": F.col("sanitised")}
     if "n_chars" in docs.columns:
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
@@ -45,7 +49,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds `token_ids`, `n_tokens`, and `round_trip`, which says that the ids decode to the text."""
+    """Adds `token_ids`, `n_tokens`, and `round_trip`, which says that the ids decode to the text.
+
+    They replace any input columns of those names.
+    """
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
     encoded = byte_bpe.encode(_set_aside(docs), vocabulary, round_trip=True)
     added = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
@@ -62,10 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's `documents`. Each result is saved in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Applies the stages to the folder's `documents`. Each result is saved in the shared folder and read back.
+
+    A stage's input and intermediate tables are removed once its result is saved, so only the last result stays.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Folder(spark, scratch_path(spark, "corpus"))
+    with ExitStack() as latest:
+        for name, stage in STAGES:
+            with latest.pop_all(), checkpoint_scope(spark):
+                is_last = name == STAGES[-1][0]
+                folder = results.location if is_last else latest.enter_context(results.temporary_subfolder())
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+                docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
