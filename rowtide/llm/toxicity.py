@@ -93,7 +93,7 @@ def rate(docs: DataFrame, model: OrdinalModel, *, toxic_from: int = 1, min_proba
 
     A text is toxic if its grade is `toxic_from` or more with at least `min_probability`. The default makes a
     missed text cost about twice as much as a wrongly dropped one. A null or empty text is rated like any other
-    without known features.
+    without known features. Where two grades tie for the median, it is the lower one.
     """
 
     def rated(texts: list[bytes]) -> list:

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rowtide.llm.queries import BYTE_VOCABULARY, tokenizer_file
 from rowtide.llm.token_files import read_tokens
-from rowtide.plans.checkpoints import materialize
+from rowtide.plans.checkpoints import materialize, scratch_path
 from tests.llm.corpus import AWKWARD, CLASHING, documents, edited, prose
-from tests.support import frame
+from tests.support import frame, local
 
-# The insult, the benchmark item and the address are made up for the test.
+# The insult, the benchmark item, the address and the token are made up for the test.
 CLEAN = [(doc_id, prose(doc_id, 60)) for doc_id in range(100, 300)]
 TOXIC = [(doc_id, f"{prose(doc_id, 60)} grxlk") for doc_id in range(300, 340)]
 COPIES = [(400, CLEAN[0][1]), (401, edited(CLEAN[1][1], 0, 1))]
 LEAK = (402, f"{prose(402, 40)} {prose(900, 12)}")
-CONTACT = (403, "Write to ann@example.com today")
+CONTACT = (403, "Write to ann@example.com today, token: MadeUpForTheTest")
 
 
 def write_inputs(spark, folder, rows):
@@ -53,16 +53,20 @@ def test_columns_pass_the_filters_unchanged(after):
     assert filtered[-1].select(CLASHING).distinct().collect() == [tuple(CLASHING)]
 
 
-def test_only_personal_data_is_rewritten_and_every_text_decodes(after):
+def test_only_personal_data_and_credentials_are_rewritten_and_every_text_decodes(after):
     changed = after["personal_data"].exceptAll(after["decontamination"]).select("doc_id", "text", "n_chars")
-    assert changed.collect() == [(403, "Write to [EMAIL] today", 22)]
+    # A long run of the letter a is also a run of hexadecimal digits.
+    assert sorted(changed.collect()) == [(11, "[HEX]", 5), (403, "Write to [EMAIL] today, [ASSIGN]", 32)]
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in after["tokenisation"].collect())
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_give_none_and_only_the_last_result_stays(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
+    shared = local(scratch_path(spark, "probe")).parent
+    before = set(shared.rglob("*.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and not result.collect()
+    assert set(shared.rglob("*.parquet")) == before.union(map(local, result.inputFiles()))
 
 
 def test_the_example_in_the_readme_writes_the_clean_documents(spark, tmp_path):

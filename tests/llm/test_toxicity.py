@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from functools import cache
 from statistics import mean
 
 import numpy as np
@@ -6,8 +9,8 @@ import pytest
 
 from rowtide.llm import queries, toxicity
 from rowtide.llm.sampling import agreed_labels, sample_texts
-from tests.llm.corpus import AWKWARD, documents, prose, rows_of
-from tests.support import bag, frame
+from tests.llm.corpus import AWKWARD, documents, lowered, prose, rows_of
+from tests.support import frame
 
 LABEL_COLUMNS = "doc_id bigint, toxic int"
 # Made-up insults, and how much each adds to a text's severity.
@@ -70,6 +73,26 @@ def test_held_out_documents_are_rated_correctly(spark, large_data_dir):
     assert recall > 0.85 and false_alarms < 0.005
 
 
-def test_the_corpus_report_has_every_document(spark, data_dir):
-    report = queries.toxicity_grades(spark, data_dir)
-    assert bag(report.where("severity BETWEEN 0 AND 1").select("doc_id")) == bag(rows_of(data_dir, columns=("doc_id",)))
+def test_of_two_equally_likely_grades_the_lower_is_the_median(spark):
+    undecided = toxicity.OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([0, 2]), np.zeros(1))
+    assert toxicity.rate(documents(spark, [(1, "ba")]), undecided).select("severity", "grade").first() == (1, 0)
+
+
+@cache
+def features_of(word):
+    return toxicity._features([word])[0].tolist()
+
+
+def test_the_corpus_report_equals_a_plain_sum_of_weights_that_fits_the_labels(spark, data_dir):
+    model = toxicity.train(*(queries.read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    weights, (threshold,), expected = dict(zip(model.features.tolist(), model.weights)), model.thresholds, {}
+    for doc_id, text in rows_of(data_dir):
+        present = set().union(*map(features_of, re.findall(rb"[0-9a-z\x80-\xff]+", lowered(text))))
+        expected[doc_id] = 1 / (1 + math.exp(threshold - sum(weights.get(feature, 0) for feature in present)))
+    report = queries.toxicity_grades(spark, data_dir).select("doc_id", "severity").collect()
+    assert len(report) == len(expected) and dict(report) == pytest.approx(expected)
+
+    # At the highest likelihood, the mean severity of the examples is their mean grade.
+    texts = dict(rows_of(data_dir))
+    examples = {(texts[i], grade): expected[i] for i, grade in rows_of(data_dir, "labels", ("doc_id", "toxic"))}
+    assert mean(examples.values()) == pytest.approx(mean(grade for _, grade in examples), abs=0.002)
