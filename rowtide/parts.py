@@ -65,20 +65,20 @@ class SavedPart:
         fields = [StructField(self.stored_as.get(column.name, column.name), column.dataType) for column in stored]
         reader = self.spark.read.schema(StructType(fields))
         if self.partition_by and self.paths:
-            folders = [path.partition(self._marker)[0] + "/" for path in self.paths]
-            base = commonprefix(folders).rpartition("/")[0] + "/"
+            roots = [path if self._value_of(path) is None else path.rpartition("/")[0] for path in self.paths]
+            base = commonprefix([f"{root}/" for root in roots]).rpartition("/")[0] + "/"
             reader = reader.options(basePath=base, ignoreInvalidPartitionPaths=True)
-        rows = reader.parquet(*self.paths)
-        return rows.select(*map(self._column, self.schema)) if self.partition_by or self._has_evolved else rows
+        rows, is_as_stored = reader.parquet(*self.paths), not (self.partition_by or self.stored_as or self.defaults)
+        return rows if is_as_stored else rows.select(*map(self._column, self.schema))
 
     def split(self, chosen: Callable[[str], bool]) -> tuple[SavedPart, SavedPart]:
         """The folders whose value of the first partition column is `chosen`, and the others. No file is listed."""
         sides: dict[bool, list[str]] = {True: [], False: []}
         for path in self.paths:
-            inside = [path] if self._marker in path else [f"{path}/{name}" for name in Folder(self.spark, path).names()]
-            for folder in inside:
-                if self._marker in folder:
-                    sides[chosen(folder.rpartition(self._marker)[2])].append(folder)
+            is_root = self._value_of(path) is None
+            for folder in [f"{path}/{name}" for name in Folder(self.spark, path).names()] if is_root else [path]:
+                if (value := self._value_of(folder)) is not None:
+                    sides[chosen(value)].append(folder)
         return replace(self, paths=tuple(sides[True])), replace(self, paths=tuple(sides[False]))
 
     def size(self) -> int:
@@ -104,13 +104,10 @@ class SavedPart:
         fields = sorted([*self.schema, added], key=lambda column: column.name.lower() in last)
         return replace(self, schema=StructType(fields), defaults={**self.defaults, added.name: default})
 
-    @property
-    def _marker(self) -> str:
-        return f"/{self.partition_by[0]}="
-
-    @property
-    def _has_evolved(self) -> bool:
-        return bool(self.stored_as or self.defaults)
+    def _value_of(self, path: str) -> str | None:
+        """The value of the first partition column for which a folder is named, if it is."""
+        column, _, value = path.rpartition("/")[2].partition("=")
+        return value if column == self.partition_by[0] else None
 
     def _column(self, column: StructField) -> Column:
         if column.name in self.defaults:

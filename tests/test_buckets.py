@@ -81,7 +81,7 @@ STATEMENTS = {
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return save_table(versioned(spark, ROWS), Store.open(spark, str(tmp_path / "a b%20+é")))
+    return save_table(versioned(spark, ROWS), Store.open(spark, str(tmp_path / "destination=a b%20+é")))
 
 
 @pytest.fixture(scope="module")
