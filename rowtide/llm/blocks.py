@@ -5,6 +5,10 @@ would shuffle one row per word, with the commonest words as hot keys. Instead, d
 blocks of a few megabytes. A block asks once about each of its distinct keys, the keys meet in shards,
 and the answers return to the block. However common a key is, its shard hears of it once per block.
 Keys travel packed together, in one row for each block and shard.
+
+With very many blocks, such a row would hold a single key, and a common key would still be heard of very often. Teams
+of blocks then ask through relays, which sum the team's counts on the way there and deal out the answers on the way
+back. No group then hears from, or writes to, more than about the square root of the number of blocks.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from rowtide.llm.arrays import (
     positions_in,
     runs,
     stable_order,
+    sum_by_key,
 )
 from rowtide.llm.documents import KeyFinder, arrow_schema, count_in, identity, record_batch, text_bytes
 from rowtide.llm.repeated_rows import fold, unfold
@@ -41,6 +46,8 @@ _SMALLEST_BLOCK_BYTES = 2**17
 # The repeats of a row are folded if they would fill more than this share of a block.
 _LARGEST_REPEATED_SHARE = 0.25
 _TABLE_ROWS_PER_SHARD = 500_000
+# Up to so many blocks ask the shards directly, which takes half the shuffles.
+MAX_DIRECT_BLOCKS = 8_192
 # The sender of counts that come from a table and expect no answer.
 _NOBODY = -1
 _COUNTS = "block int, shard int, keys binary, counts array<bigint>"
@@ -103,14 +110,12 @@ class Blocks:
 
     def count_together(self, keys_of: KeyFinder, grade: Grader, key_bytes: int = 8) -> DataFrame:
         """Answers each key, which fits in `key_bytes`, with a small `grade` of its count in all these documents."""
-        address = _Address(self.count, key_bytes)
-        return _answers(self._questions(keys_of, address, weight=1), address, grade, "smallint")
+        return self._ask(keys_of, None, _Address(self.count, key_bytes), grade, "smallint")
 
     def look_up(self, table: DataFrame, keys_of: KeyFinder, key_bytes: int = 8) -> DataFrame:
         """Answers each key with its value in a saved table of two integer columns, a key and a value."""
         address = _Address(self.count + table.count() // _TABLE_ROWS_PER_SHARD, key_bytes)
-        questions = self._questions(keys_of, address, weight=0).unionByName(_sharded(table, address))
-        return _answers(questions, address, lambda values: values, "bigint")
+        return self._ask(keys_of, table, address, lambda values: values, "bigint")
 
     def finish(self, answers: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
         """The rows that `kernel` makes from each block's documents and answers. Spark shuffles the texts once."""
@@ -119,7 +124,8 @@ class Blocks:
         def compute(block: pa.Table, told: pa.Table) -> pa.Table:
             return pa.table(record_batch(kernel(block, told), types))
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compute, schema)
+        blocks, told = (rows.groupBy("block") for rows in (self.rows, answers))
+        return blocks.cogroup(told).applyInArrow(compute, schema)
 
     def finish_documents(self, answers: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
         """One row for each input row, from a `kernel` that makes one for each of a block's documents in turn."""
@@ -131,6 +137,41 @@ class Blocks:
 
         return unfold(self.finish(answers, with_copies, f"{schema}, copies bigint"))
 
+    def _ask(
+        self, keys_of: KeyFinder, table: DataFrame | None, address: _Address, grade: Grader, kind: str
+    ) -> DataFrame:
+        """Answers, of type `kind`, from the table, or without one from the counts in the questions themselves."""
+        schema, weight = f"block int, keys binary, answers array<{kind}>", int(table is None)
+        question_types, answer_types = arrow_schema(_COUNTS), arrow_schema(schema)
+
+        def total(shard: pa.Table) -> pa.Table:
+            keys, counts = _unpacked(shard)
+            _, codes = factorise(keys)
+            answers = grade(np.bincount(codes, counts).astype(np.int64))[codes]
+            return address.replies(shard, keys, answers, answer_types)
+
+        def answered(questions: DataFrame) -> DataFrame:
+            heard = questions if table is None else questions.unionByName(_sharded(table, address))
+            return heard.groupBy("shard").applyInArrow(total, schema)
+
+        def pass_on(relay: pa.Table) -> pa.Table:
+            summed = address.rows(relay["shard"][0].as_py(), *sum_by_key(*_unpacked(relay)))
+            return pa.table(record_batch(summed, question_types))
+
+        def pass_back(relay: pa.Table, told: pa.Table) -> pa.Table:
+            keys, _ = _unpacked(relay)
+            return address.replies(relay, keys, Answers.of(told)[keys], answer_types)
+
+        if self.count <= MAX_DIRECT_BLOCKS:
+            return answered(self._questions(keys_of, address, weight))
+        # Shards are ranges of one hash, so the keys of a relay go on to only a few neighbouring shards.
+        team = math.isqrt(self.count - 1) + 1
+        questions = self._questions(keys_of, address._replace(shards=team), weight)
+        relay = F.col("block") - F.col("block") % team + F.col("shard")
+        relays = questions.withColumn("shard", relay).groupBy("shard")
+        told = answered(relays.applyInArrow(pass_on, _COUNTS)).groupBy("block")
+        return relays.cogroup(told).applyInArrow(pass_back, schema)
+
     def _questions(self, keys_of: KeyFinder, address: _Address, weight: int) -> DataFrame:
         types = arrow_schema(_COUNTS)
 
@@ -148,8 +189,7 @@ def summarise(
     types = arrow_schema(schema)
 
     def compute(shard: pa.Table) -> pa.Table:
-        totals = flattened(shard["counts"])
-        return pa.table(record_batch(kernel(_keys_from(shard["keys"], len(totals)), totals), types))
+        return pa.table(record_batch(kernel(*_unpacked(shard)), types))
 
     return _sharded(counts, _Address(shards, 8, affinity)).groupBy("shard").applyInArrow(compute, schema)
 
@@ -182,6 +222,14 @@ class _Address(NamedTuple):
         spelled = _keys_as_bytes(flattened(keys), list_sizes(keys), self.key_bytes)
         return [np.full(len(numbers), block), numbers, spelled, counts]
 
+    def replies(self, questions: pa.Table, keys: np.ndarray, answers: np.ndarray, types: pa.Schema) -> pa.Table:
+        """For each row of questions that expects answers: those of its keys that are not zero."""
+        blocks, sizes = questions["block"].to_numpy(), list_sizes(questions["counts"])
+        sent = (answers != 0) & np.repeat(blocks != _NOBODY, sizes)
+        sizes = group_sums(sent, sizes)
+        columns = [blocks, _keys_as_bytes(keys[sent], sizes, self.key_bytes), as_lists(answers[sent], sizes)]
+        return pa.table(record_batch(columns, types).filter(sizes > 0))
+
 
 def _sharded(table: DataFrame, address: _Address) -> DataFrame:
     types = arrow_schema(_COUNTS)
@@ -193,22 +241,10 @@ def _sharded(table: DataFrame, address: _Address) -> DataFrame:
     return table.mapInArrow(compute, _COUNTS)
 
 
-def _answers(questions: DataFrame, address: _Address, grade: Grader, answer_type: str) -> DataFrame:
-    """Totals the counts of each key in its shard, and tells each block the grades of its keys."""
-    schema = f"block int, keys binary, answers array<{answer_type}>"
-    types = arrow_schema(schema)
-
-    def compute(shard: pa.Table) -> pa.Table:
-        blocks, counts, sizes = shard["block"].to_numpy(), flattened(shard["counts"]), list_sizes(shard["counts"])
-        keys = _keys_from(shard["keys"], len(counts))
-        _, codes = factorise(keys)
-        answers = grade(np.bincount(codes, counts).astype(np.int64))[codes]
-        sent = (answers != 0) & np.repeat(blocks != _NOBODY, sizes)
-        sizes = group_sums(sent, sizes)
-        columns = [blocks, _keys_as_bytes(keys[sent], sizes, address.key_bytes), as_lists(answers[sent], sizes)]
-        return pa.table(record_batch(columns, types).filter(sizes > 0))
-
-    return questions.groupBy("shard").applyInArrow(compute, schema)
+def _unpacked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of some packed rows, and their counts."""
+    counts = flattened(questions["counts"])
+    return _keys_from(questions["keys"], len(counts)), counts
 
 
 def _keys_as_bytes(keys: np.ndarray, sizes: np.ndarray, key_bytes: int) -> pa.Array:
