@@ -23,6 +23,8 @@ from rowtide.plans.ordered import OrderedGroups, sum_so_far
 from rowtide.table import union_all
 
 _PROOF = "array<struct<before: binary, after: binary>>"
+# A dataset has few groups, so all but tiny ones are numbered in slices.
+_WHOLE_GROUP_ROWS = 1_000
 
 
 def leaf_hash(*fields: ColumnOrName) -> Column:
@@ -149,8 +151,8 @@ def build(rows: DataFrame, leaf: Column, *, group: str = "lang", key: str = "doc
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
     """Adds each row's `index` in its group, from 0. Very many copies of a row are numbered together."""
-    groups = OrderedGroups.of(rows, keys, order, row_count=row_count).thinned("copies")
-    counted = groups.scan(end=sum_so_far("copies")).rows
+    groups = OrderedGroups.of(rows, keys, order, row_count=row_count, whole_group_rows=_WHOLE_GROUP_ROWS)
+    counted = groups.thinned("copies").scan(end=sum_so_far("copies")).rows
     return counted.withColumn("index", F.explode(F.expr("sequence(end - copies, end - 1)"))).drop("copies", "end")
 
 
