@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import ColumnOrName, column, quoted
+from rowtide.functions.columns import ColumnOrName, column, first_label, quoted
 from rowtide.plans.checkpoints import materialize, materialize_counted
 from rowtide.plans.joins import join_lookup, join_salted
 from rowtide.plans.ordered import OrderedGroups, sum_so_far
@@ -149,6 +149,20 @@ def build(rows: DataFrame, leaf: Column, *, group: str = "lang", key: str = "doc
     return Manifest(root, listed.toDF("group", "tree", "leaf_count", "subroot"), group_trees, top_tree)
 
 
+def audit(rows: DataFrame, leaf: Column, proofs: DataFrame, root: str | None, *, key: str = "doc_id") -> DataFrame:
+    """Holds a copy of a dataset against the saved `Manifest.proofs` of the original and the `root` that is trusted.
+
+    Returns each key of either side with its `status`: 'verified', or 'altered' if a row differs, 'missing' if the
+    copy has fewer rows of the key, and 'unlisted' if it has more. A proof that does not lead to the root lists nothing.
+    """
+    listed = proofs.where(fold("leaf", "proof") == F.lit(root)).select(quoted(key), "leaf", F.lit(-1).alias("surplus"))
+    both = listed.union(rows.select(quoted(key), leaf, F.lit(1)))
+    by_leaf = both.groupBy(quoted(key), "leaf").agg(F.sum("surplus").alias("surplus"))
+    lacks, exceeds = F.min("surplus") < 0, F.max("surplus") > 0
+    status = first_label([(lacks & exceeds, "altered"), (lacks, "missing"), (exceeds, "unlisted")])
+    return by_leaf.groupBy(quoted(key)).agg(F.coalesce(status, F.lit("verified")).alias("status"))
+
+
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
     """Adds each row's `index` in its group, from 0. Very many copies of a row are numbered together."""
     groups = OrderedGroups.of(rows, keys, order, row_count=row_count, whole_group_rows=_WHOLE_GROUP_ROWS)

@@ -98,3 +98,14 @@ def test_the_corpus_report_equals_plain_trees_and_notices_tampering(spark, data_
     report = queries.merkle_manifest(spark, str(tmp_path)).collect()
     assert bag(report) == bag(plain_report(rows))
     assert 0.1 < sum(not row.verified for row in report) / len(report) < 0.2
+
+
+def test_an_audit_names_the_altered_missing_and_unlisted_rows(spark):
+    leaf, kept = merkle.leaf_hash("doc_id", "text"), [(None, None), (1, ""), (2, "twice"), (2, "twice"), (6, "f")]
+    manifest = merkle.build(documents(spark, [*kept, (3, "c"), (4, "d")]), leaf, group="label", arity=8)
+    copy = documents(spark, [*kept[:-1], (3, "C"), (5, "e"), (6, "forged")])
+    # The last row's entry in the manifest is forged on purpose, to match the copy.
+    forged = F.when(F.col("doc_id") == 6, plain_leaf(6, "forged")).otherwise(F.col("leaf"))
+    statuses = merkle.audit(copy, leaf, manifest.proofs().withColumn("leaf", forged), manifest.root)
+    verified = [(doc_id, "verified") for doc_id in (None, 1, 2)]
+    assert bag(statuses) == bag([*verified, (3, "altered"), (4, "missing"), (5, "unlisted"), (6, "unlisted")])
