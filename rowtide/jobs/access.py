@@ -156,7 +156,7 @@ def erase_deleted_customers(
     erased = adoption.with_versioning_off(table, partial(maintenance.erase_deleted, columns=columns))
     reports = _reports_with(store, table, columns) if descends_from(table, store) else {}
     erase = maintenance.eraser(table, columns) if reports else None
-    store = save_table(erased, store, overwrite={name: erase(rows) for name, rows in reports.items()})
+    store = save_table(erased, store, overwrite={name: erase(rows) for name, rows in reports.items()}, link_live=True)
     return with_text_times(read_table(store.copy_to(clean_copy) if clean_copy else store).history)
 
 

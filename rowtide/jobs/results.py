@@ -34,10 +34,12 @@ def publish(table: VersionedTable, output: str | None, **reports: DataFrame) ->
     return read_table(save_table(table, output_store(table.spark, output), overwrite=reports))
 
 
-def resume(spark: SparkSession, output: str | None, initial: Callable[[], VersionedTable]) -> Store:
+def resume(
+    spark: SparkSession, output: str | None, initial: Callable[[], VersionedTable], *, link_live: bool = False
+) -> Store:
     """The store that an earlier run left at `output`, or else a new one that holds the initial table."""
     store = output_store(spark, output)
-    return store if holds_table(store) else save_table(initial(), store)
+    return store if holds_table(store) else save_table(initial(), store, link_live=link_live)
 
 
 def attempt(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> DataFrame:

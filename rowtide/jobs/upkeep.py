@@ -46,9 +46,9 @@ def history_retention_purge(
     Both change in one commit, and a further run on the same `output` goes on from it, so no row is
     lost or archived twice.
     """
-    store = resume(spark, output, lambda: production(spark, data_dir))
+    store = resume(spark, output, lambda: production(spark, data_dir), link_live=True)
     table, expired = maintenance.purge(read_table(store), months_before(now, keep_months))
-    store = save_table(table, store, append={ARCHIVE: expired})
+    store = save_table(table, store, append={ARCHIVE: expired}, link_live=True)
     stores = {ARCHIVE: store.read(ARCHIVE).select(table.columns), HISTORY: read_table(store).history}
     return with_text_times(union_labelled("store", stores))
 

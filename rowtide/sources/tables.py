@@ -58,23 +58,24 @@ def save_table(
     overwrite: Mapping[str, Rows] | None = None,
     append: Mapping[str, Rows] | None = None,
     properties: Mapping[str, Any] | None = None,
+    link_live: bool = False,
 ) -> Store:
     """Commits both sides, the spec, and any other datasets together.
 
     A table that was read from this store is refused if another commit has come in between. Any other
     table replaces the stored one with all that belongs to it, such as its rejects and its place in feeds.
     History that is in files already is linked and not copied, and so is every bucket of live rows that no write
-    has touched. Live rows that are not in buckets yet are copied into them.
+    has touched. Live rows that are not in buckets yet are copied into them; with `link_live`, only once they change.
     """
     if descends_from(table, store):
         if table.origin.version != store.version:
             raise CommitConflictError(f"{store.path} has moved on from version {table.origin.version}; read it again")
     elif holds_table(store):
         store = store.cleared()
-    table = staged(table, store)
+    table = staged(table, store, link_live=link_live)
     described = {
         _SPEC: table.spec.to_dict(),
-        _BUCKETS: asdict(table.live.buckets),
+        _BUCKETS: table.live.buckets and asdict(table.live.buckets),
         CREATED: store.properties.get(CREATED, store.version + 1),
         DELETIONS_HORIZON: None,
     }
@@ -86,11 +87,11 @@ def save_table(
     )
 
 
-def staged(table: VersionedTable, store: Store) -> VersionedTable:
+def staged(table: VersionedTable, store: Store, *, link_live: bool = False) -> VersionedTable:
     """The table written to the store but not committed, so that checks read the very files a commit would publish."""
     table.require_writable()
     writes = {
-        CURRENT: partial(_staged_live, table, store),
+        CURRENT: partial(_staged_live, table, store, link_live),
         HISTORY: partial(store.stage, table.spec.history_name, arranged(table.past, table.spec)),
     }
     sides = side_by_side(store.spark, writes)
@@ -118,8 +119,10 @@ def drop_table(store: Store) -> Store:
     return store.cleared().commit()
 
 
-def _staged_live(table: VersionedTable, store: Store) -> LiveRows:
+def _staged_live(table: VersionedTable, store: Store, link: bool) -> LiveRows:
     live, keys = table.live, table.spec.keys
+    if link and live.unsaved is None:
+        return live
     if live.is_bucketed:
         touched = distinct_buckets(union_all(live.touched)) if live.touched else []
         if not touched:
