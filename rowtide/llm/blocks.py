@@ -20,7 +20,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
@@ -40,6 +40,7 @@ from rowtide.llm.arrays import (
 )
 from rowtide.llm.documents import KeyFinder, arrow_schema, count_in, identity, record_batch, text_bytes
 from rowtide.llm.repeated_rows import fold, unfold
+from rowtide.plans.skew import shuffle_partitions
 
 # A small corpus is still divided among the cores, as long as its blocks are at least this large.
 _SMALLEST_BLOCK_BYTES = 2**17
@@ -48,6 +49,8 @@ _LARGEST_REPEATED_SHARE = 0.25
 _TABLE_ROWS_PER_SHARD = 500_000
 # Up to so many blocks ask the shards directly, which takes half the shuffles.
 MAX_DIRECT_BLOCKS = 8_192
+# A task works on this much text, unless that takes more tasks than this and than the session's shuffle partitions.
+_TASK_BYTES, _MAX_TASKS = 2**23, 2**15
 # The sender of counts that come from a table and expect no answer.
 _NOBODY = -1
 _COUNTS = "block int, shard int, keys binary, counts array<bigint>"
@@ -124,7 +127,7 @@ class Blocks:
         def compute(block: pa.Table, told: pa.Table) -> pa.Table:
             return pa.table(record_batch(kernel(block, told), types))
 
-        blocks, told = (rows.groupBy("block") for rows in (self.rows, answers))
+        blocks, told = (self._grouped(rows, "block") for rows in (self.rows, answers))
         return blocks.cogroup(told).applyInArrow(compute, schema)
 
     def finish_documents(self, answers: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
@@ -152,7 +155,7 @@ class Blocks:
 
         def answered(questions: DataFrame) -> DataFrame:
             heard = questions if table is None else questions.unionByName(_sharded(table, address))
-            return heard.groupBy("shard").applyInArrow(total, schema)
+            return self._grouped(heard, "shard").applyInArrow(total, schema)
 
         def pass_on(relay: pa.Table) -> pa.Table:
             summed = address.rows(relay["shard"][0].as_py(), *sum_by_key(*_unpacked(relay)))
@@ -168,8 +171,8 @@ class Blocks:
         team = math.isqrt(self.count - 1) + 1
         questions = self._questions(keys_of, address._replace(shards=team), weight)
         relay = F.col("block") - F.col("block") % team + F.col("shard")
-        relays = questions.withColumn("shard", relay).groupBy("shard")
-        told = answered(relays.applyInArrow(pass_on, _COUNTS)).groupBy("block")
+        relays = self._grouped(questions.withColumn("shard", relay), "shard")
+        told = self._grouped(answered(relays.applyInArrow(pass_on, _COUNTS)), "block")
         return relays.cogroup(told).applyInArrow(pass_back, schema)
 
     def _questions(self, keys_of: KeyFinder, address: _Address, weight: int) -> DataFrame:
@@ -179,7 +182,12 @@ class Blocks:
             keys, counts = count_in(block["text"], keys_of)
             return pa.table(record_batch(address.rows(block["block"][0].as_py(), keys, weight * counts), types))
 
-        return self.rows.groupBy("block").applyInArrow(compute, _COUNTS)
+        return self._grouped(self.rows, "block").applyInArrow(compute, _COUNTS)
+
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Deals numbered groups in turn to tasks whose number follows the corpus. A hash would give some task many."""
+        tasks = max(min(math.ceil(self.size / _TASK_BYTES), _MAX_TASKS), shuffle_partitions(rows.sparkSession))
+        return rows.repartitionById(min(tasks, self.count), number).groupBy(number)
 
 
 def summarise(
