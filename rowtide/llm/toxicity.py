@@ -6,10 +6,14 @@ and are not divided by length, so padding cannot hide an insult.
 
 The fit covers every feature of the examples. Beside a ridge, it has an adaptive lasso (Zou, 2006): the less a feature
 alone says about the grade, the more its weight costs. So a rare word gets a weight if it explains what others do not.
+
+The examples never leave the cluster. A pass sums the slope of the likelihood for all their features, picks those whose
+weights are furthest from their best, and improves these together, starting from where the last pass left them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,28 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import (
-    as_lists,
-    distinct_in_groups,
-    factorise,
-    flattened,
-    group_sums,
-    list_sizes,
-    positions_in,
-)
+from rowtide.llm import ordinal_fit
+from rowtide.llm.arrays import as_lists, distinct_in_groups, factorise, group_sums, positions_in
 from rowtide.llm.documents import annotate, columns_of, derive
 from rowtide.llm.sampling import agreed_labels, sample_texts
 from rowtide.llm.words import ALPHANUMERIC, Words
 
 MAX_EXAMPLES = 50_000
+MAX_PASSES = 40
 
 _STEM_BYTES = (4, 6)
-# A unit of weight costs this, divided by the standard errors between the mean grade of a feature's texts and of all.
-_LASSO = 5
-# This many features join the fit at a time. Passes go on until none is left that would improve it.
-_FEATURES_PER_PASS = 4_096
-_STEPS = 400
-_LEARNING_RATE = 0.25
+# This many weights change together, which bounds what a step collects. The model may have any number.
+_FEATURES_PER_PASS = 512
+# The fit ends with the first pass that saves less than this part of the penalised loss.
+_LEAST_GAIN = 2e-3
+# One example in so many is held out to choose among lasso strengths.
+_HOLDOUT = 4
 
 
 @dataclass(frozen=True)
@@ -62,30 +60,30 @@ def train(
     grade: str = "toxic",
     *,
     max_examples: int = MAX_EXAMPLES,
+    max_passes: int = MAX_PASSES,
     penalty: float = 0.02,
+    lassos: Sequence[float] = (5,),
 ) -> OrdinalModel:
     """Fits a model to the integer column `grade` of `labels`, in which higher is worse and 0 is harmless.
 
-    It uses at most `max_examples` labelled documents. The cluster sums the slope of the likelihood for all their
-    features, and only the occurrences of those that can improve the fit are collected, until no other can. `penalty`
-    is that of the ridge on the weights. Copies count once, and null or conflicting labels are left out. With one
-    grade in the labels the model always predicts that grade, and with none, 0.
+    It uses at most `max_examples` labelled documents, in at most `max_passes` passes. `penalty` is that of the ridge on
+    the weights. A unit of weight costs the lasso's strength, divided by the standard errors between the mean grade of
+    a feature's texts and of all. Of several `lassos`, the one that best predicts a held-out quarter of the examples is
+    taken; labels with many mistakes need a stronger one, so give (5, 20, 80) for those.
+
+    Copies count once, and null or conflicting labels are left out. With one grade in the labels the model always
+    predicts that grade, and with none, 0.
     """
+    if not lassos or min(lassos) < 0 or penalty <= 0:
+        raise ValueError("the fit needs a positive penalty, and at least one lasso strength, none of them negative")
     examples = sample_texts(docs, agreed_labels(labels, grade), max_examples)
-    grades, totals = columns_of(examples.groupBy("label").count().orderBy("label"))
-    features, weights, costs = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
-    if len(grades) < 2:
-        return OrdinalModel(features, weights, grades if len(grades) else np.zeros(1, int), np.zeros(0))
-
-    thresholds = _prior_thresholds(totals)
-    while True:
-        joining, new_costs = _improving_features(examples, OrdinalModel(features, weights, grades, thresholds), totals)
-        if len(joining) == 0:
-            return OrdinalModel(features[weights != 0], weights[weights != 0], grades, thresholds)
-        features, costs = np.append(features, joining), np.append(costs, new_costs)
-        rows = _occurrences(examples, features)
-        present, sizes, counts = flattened(rows["present"]), list_sizes(rows["present"]), rows["count"].to_numpy()
-        weights, thresholds = _fit(present, sizes, np.searchsorted(grades, rows["label"]), counts, costs, penalty)
+    lasso, model = lassos[0], None
+    if len(lassos) > 1:
+        is_held_out, tried = F.pmod(F.xxhash64("text"), F.lit(_HOLDOUT)) == 0, {}
+        for lasso in sorted(lassos, reverse=True):
+            model = tried[lasso] = _fit(examples.where(~is_held_out), model, lasso, penalty, max_passes)
+        lasso, model = min(tried.items(), key=lambda trial: _loss(examples.where(is_held_out), trial[1]))
+    return _fit(examples, model, lasso, penalty, max_passes)
 
 
 def rate(docs: DataFrame, model: OrdinalModel, *, toxic_from: int = 1, min_probability: float = 0.3) -> DataFrame:
@@ -118,39 +116,80 @@ def _present(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct_in_groups(found[found >= 0], group_sums(found >= 0, sizes))
 
 
-def _occurrences(examples: DataFrame, features: np.ndarray) -> pa.Table:
-    """The `count` of the examples with each `label` and each set of features `present`."""
+def _fit(examples: DataFrame, start: OrdinalModel | None, lasso: float, ridge: float, passes: int) -> OrdinalModel:
+    grades, totals = columns_of(examples.groupBy("label").count().orderBy("label"))
+    if len(grades) < 2:
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
+    model = start
+    if start is None or not np.array_equal(start.grades, grades):
+        model = OrdinalModel(np.zeros(0, np.int64), np.zeros(0), grades, _prior_thresholds(totals))
+
+    for _ in range(passes):
+        moving, weights, costs = _moving_features(examples, model, totals, lasso, ridge)
+        rests = ~np.isin(model.features, moving)
+        features, resting = np.append(moving, model.features[rests]), model.weights[rests]
+        rows = _occurrences(examples, grades, features, resting)
+        fit = ordinal_fit.improve(rows, totals, weights, model.thresholds, costs, ridge)
+        weights = np.append(fit.weights, resting)
+        model = OrdinalModel(features[weights != 0], weights[weights != 0], grades, fit.thresholds)
+        if fit.gain < _LEAST_GAIN:
+            break
+    return model
+
+
+def _loss(examples: DataFrame, model: OrdinalModel) -> float:
+    """The negative log-likelihood of the examples whose grade the model knows."""
+
+    def summed(texts: list[bytes], labels: pa.Array) -> list:
+        likelihoods = model.probabilities(texts)[labels.to_numpy()[:, None] == model.grades]
+        return [[-np.log(np.maximum(likelihoods, np.finfo(float).eps)).sum()]]
+
+    return derive(examples, summed, "loss double", F.col("label")).agg(F.sum("loss")).first()[0] or 0.0
+
+
+def _occurrences(examples: DataFrame, grades: np.ndarray, features: np.ndarray, resting: np.ndarray) -> DataFrame:
+    """The examples as `ordinal_fit` takes them. The last features keep their `resting` weights, and make the offset."""
+    width, fixed = len(features) - len(resting), np.append(np.zeros(len(features) - len(resting)), resting)
 
-    def found(texts: list[bytes], grades: pa.Array) -> list:
-        return [grades, as_lists(*_present(texts, features))]
+    def found(texts: list[bytes], labels: pa.Array) -> list:
+        present, sizes = _present(texts, features)
+        moving = as_lists(present[present < width], group_sums(present < width, sizes))
+        return [np.searchsorted(grades, labels.to_numpy()), moving, group_sums(fixed[present], sizes)]
 
-    rows = derive(examples, found, "label int, present array<int>", F.col("label"))
-    return rows.groupBy("label", "present").count().orderBy("label", "present").toArrow()
+    return derive(examples, found, "rank int, present array<int>, offset double", F.col("label"))
 
 
-def _improving_features(examples: DataFrame, model: OrdinalModel, totals: np.ndarray) -> list[np.ndarray]:
-    """The next features outside the model whose slope exceeds their cost, and that cost. `totals` counts each grade."""
+def _moving_features(
+    examples: DataFrame, model: OrdinalModel, totals: np.ndarray, lasso: float, ridge: float
+) -> list[np.ndarray]:
+    """The features to improve next, with their weights and their costs. `totals` counts each grade.
+
+    They are the steepest of those that have a weight or whose slope exceeds their cost.
+    """
     mean = float(np.average(model.grades, weights=totals))
     variance = float(np.average((model.grades - mean) ** 2, weights=totals))
 
     def summed(texts: list[bytes], labels: pa.Array) -> list:
         features, sizes = distinct_in_groups(*_features(texts))
         distinct, codes = factorise(features)
-        known, grades = positions_in(distinct, model.features), labels.to_numpy()
-        passing = _exceedance(group_sums(np.append(model.weights, 0)[known][codes], sizes), model.thresholds)
+        weights, grades = np.append(model.weights, 0)[positions_in(distinct, model.features)], labels.to_numpy()
+        passing = _exceedance(group_sums(weights[codes], sizes), model.thresholds)
         rows, classes = np.arange(len(texts)), np.searchsorted(model.grades, grades)
-        slopes = 1 - passing[rows, classes] - passing[rows, classes + 1]
+        slopes = passing[rows, classes] + passing[rows, classes + 1] - 1
         sums = (np.bincount(codes, np.repeat(values, sizes)) for values in (grades, slopes))
-        return [column[known < 0] for column in (distinct, np.bincount(codes), *sums)]
+        return [distinct, weights, np.bincount(codes), *sums]
 
-    schema = "feature bigint, texts bigint, total double, slope double"
+    schema = "feature bigint, weight double, texts bigint, total double, slope double"
     sums = derive(examples, summed, schema, F.col("label"), chunk_bytes=2**22)
-    texts, slope = F.sum("texts"), F.abs(F.sum("slope"))
-    cost = F.try_divide(_LASSO * F.sqrt(variance * texts), F.abs(F.sum("total") - mean * texts))
-    # Rounding keeps the order of the additions from deciding between equally strong features.
-    strength = F.when(slope > cost, F.round(slope / F.sqrt(texts), 9))
-    improving = sums.groupBy("feature").agg(cost.alias("cost"), strength.alias("strength")).dropna()
-    return columns_of(improving.orderBy(F.desc("strength"), "feature").limit(_FEATURES_PER_PASS))[:2]
+    texts, weight, slope = F.sum("texts"), F.max("weight"), F.sum("slope")
+    evidence = F.greatest(F.abs(F.sum("total") - mean * texts) / F.sqrt(variance * texts), F.lit(1e-6))
+    cost = lasso / evidence
+    excess = F.when(weight != 0, F.abs(slope + ridge * weight + cost * F.signum(weight)))
+    excess = excess.when(F.abs(slope) > cost, F.abs(slope) - cost)
+    # Rounding keeps the order of the additions from deciding between equally steep features.
+    steepness = F.round(excess / F.sqrt(texts), 9).alias("steepness")
+    movable = sums.groupBy("feature").agg(weight.alias("weight"), cost.alias("cost"), steepness).dropna()
+    return columns_of(movable.orderBy(F.desc("steepness"), "feature").limit(_FEATURES_PER_PASS))[:3]
 
 
 def _prior_thresholds(totals: np.ndarray) -> np.ndarray:
@@ -162,35 +201,3 @@ def _prior_thresholds(totals: np.ndarray) -> np.ndarray:
 def _exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score: 1, the probability of passing each threshold, and 0."""
     return 0.5 + 0.5 * np.tanh((scores[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]])) / 2)
-
-
-def _fit(
-    present: np.ndarray, sizes: np.ndarray, classes: np.ndarray, counts: np.ndarray, costs: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the highest penalised likelihood, found with Adam.
-
-    The parameters are the weights, the first threshold and the logarithms of the gaps to the others.
-    After each step the lasso draws every weight towards zero by its share of `costs`.
-    """
-    rows, width, thresholds = np.arange(len(classes)), len(costs), _prior_thresholds(np.bincount(classes, counts))
-    parameters = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
-    weights, spacing = parameters[:width], parameters[width:]
-    velocity, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
-        passing = _exceedance(group_sums(weights[present], sizes), thresholds)
-        lower, upper = passing[rows, classes], passing[rows, classes + 1]
-        # The slope of the loss by the threshold below a row's class, and by the one above.
-        pull = np.concatenate([[0], 1 / np.expm1(np.diff(thresholds)), [0]])[classes]
-        by_lower, by_upper = counts * (1 - lower + pull), -counts * (upper + pull)
-        by_threshold = np.bincount(classes, by_lower)[1:] + np.bincount(classes, by_upper)[:-1]
-        by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_weight = penalty * weights - np.bincount(present, np.repeat(by_lower + by_upper, sizes), width)
-
-        gradient = np.concatenate([by_weight, by_spacing])
-        velocity += 0.1 * (gradient - velocity)
-        scale += 0.05 * (gradient**2 - scale)
-        stride = _LEARNING_RATE * (1 - step / (_STEPS + 1)) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-3)
-        parameters -= stride * velocity / (1 - 0.9**step)
-        weights -= np.clip(weights, -stride[:width] * costs, stride[:width] * costs)
-        thresholds = np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
-    return weights, thresholds

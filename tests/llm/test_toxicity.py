@@ -7,7 +7,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from rowtide.llm import queries, toxicity
+from rowtide.llm import ordinal_fit, queries, toxicity
 from rowtide.llm.sampling import agreed_labels, sample_texts
 from tests.llm.corpus import AWKWARD, documents, lowered, prose, rows_of
 from tests.support import frame
@@ -49,6 +49,46 @@ def test_rare_insults_are_learnt_from_balanced_labels(spark, monkeypatch, per_pa
     assert {row.doc_id for row in toxicity.rate(documents(spark, probes), model).collect() if row.toxic} == {1, 2, 3}
 
 
+def test_no_single_parameter_can_improve_the_fit_of_a_plain_likelihood(spark):
+    draw, costs, examples = random.Random(3), np.array([0.5, 0.5, 2.0, 40.0]), []
+    for _ in range(600):
+        present, offset = [place for place in range(4) if draw.random() < 0.4], draw.choice([0.0, 0.7])
+        severity = offset + sum((2, -1, 3, 0)[place] for place in present) + draw.gauss(0, 1.5)
+        examples.append((int(np.searchsorted([0.5, 2, 4], severity)), present, offset))
+
+    def loss(parameters):
+        weights, bars = parameters[:4], [-50, *parameters[4:], 50]
+        total = costs @ np.abs(weights) + 0.05 * weights @ weights
+        for rank, present, offset in examples:
+            lower, upper = (1 / (1 + math.exp(bar - offset - sum(weights[present]))) for bar in bars[rank : rank + 2])
+            total -= math.log(lower - upper)
+        return total
+
+    rows = frame(spark, examples, "rank int, present array<int>, offset double")
+    totals = np.bincount([rank for rank, _, _ in examples])
+    fit = ordinal_fit.improve(rows, totals, np.array([-6.0, 6, 0, 5]), np.array([-3.0, 6, 6.1]), costs, 0.1)
+    best = np.append(fit.weights, fit.thresholds)
+    assert fit.weights[3] == 0 and all(loss(best) < loss(best + move) for move in np.kron([[0.02], [-0.02]], np.eye(7)))
+
+
+def test_what_the_fit_collects_does_not_grow_with_the_examples(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("int(id % 2) AS rank", "array(int(id % 3)) AS present", "id / 1e4 AS offset")
+    collected, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda self: collected.append(to_arrow(self)) or collected[-1])
+    ordinal_fit.improve(rows, np.array([10_000, 10_000]), np.zeros(3), np.zeros(1), np.ones(3), 0.1)
+    assert collected and max(map(len, collected)) < 40
+
+
+def test_a_holdout_chooses_a_stronger_lasso_for_labels_with_mistakes(spark):
+    draw = random.Random(5)
+    rows = [(doc_id, f"{prose(doc_id, 20)} {'grx' * (doc_id % 4 == 0)}") for doc_id in range(1_200)]
+    labels = [(doc_id, int((doc_id % 4 == 0) != (draw.random() < 0.1))) for doc_id, _ in rows]
+    model = toxicity.train(documents(spark, rows), frame(spark, labels, LABEL_COLUMNS), lassos=(4, 40))
+    clean, insulting = ([f"{prose(n, 20)} {word}".encode() for n in range(2_000, 2_500)] for word in ("", "grx"))
+    assert len(model.features) <= 3
+    assert model.probabilities(clean)[:, 1].max() < 0.3 < model.probabilities(insulting)[:, 1].min()
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(4, 2), (5, None), (None, 0), (7, 0), (7, 1)], 2)])
 def test_with_fewer_than_two_grades_the_prediction_is_constant(spark, labels, grade):
     docs = documents(spark, AWKWARD)
