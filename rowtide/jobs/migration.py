@@ -101,4 +101,4 @@ def legacy_history_migration(
     if mend:
         table, reports["quarantine"] = repair.repair(table, now, LOAD_NUMBER)
     versioned = adoption.enable(staged(table, store), now=now)
-    return listing(read_table(save_table(versioned, store, overwrite=reports)))
+    return listing(read_table(save_table(versioned, store, overwrite=reports, link_history=True)))

@@ -92,8 +92,8 @@ def chosen_key_timelines(
     """The timelines of chosen customers under each of the named time scans, newest first.
 
     `keys` is a Parquet table with `c_custkey`. By default it is the customers whom the feed changes under
-    a login that is null or holds no role. Once `history_layout_rewrite` has stored the customers in the data folder,
-    a few keys read only their own pages.
+    a login that is null or holds no role. Once `save_table` or `history_layout_rewrite` has stored the customers in
+    the data folder, a few keys read only their own pages.
     """
     if keys is None:
         changes, members = (read_input(spark, data_dir, name) for name in ("customer_feed", "role_members"))

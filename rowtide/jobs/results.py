@@ -1,4 +1,7 @@
-"""Where jobs write, and how they show what they wrote."""
+"""Where jobs write, and how they show what they wrote.
+
+Jobs append to exported history where it lies. Only `history_layout_rewrite` copies it for the sake of its layout.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +34,7 @@ def output_store(spark: SparkSession, output: str | None) -> Store:
 
 def publish(table: VersionedTable, output: str | None, **reports: DataFrame) -> VersionedTable:
     """Commits the table together with any reports on it, and returns the table as a reader now finds it."""
-    return read_table(save_table(table, output_store(table.spark, output), overwrite=reports))
+    return read_table(save_table(table, output_store(table.spark, output), overwrite=reports, link_history=True))
 
 
 def resume(
@@ -39,7 +42,7 @@ def resume(
 ) -> Store:
     """The store that an earlier run left at `output`, or else a new one that holds the initial table."""
     store = output_store(spark, output)
-    return store if holds_table(store) else save_table(initial(), store, link_live=link_live)
+    return store if holds_table(store) else save_table(initial(), store, link_live=link_live, link_history=True)
 
 
 def attempt(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> DataFrame:

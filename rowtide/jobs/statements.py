@@ -92,8 +92,8 @@ def claim_pending_items(
     """Hands each worker a pending item of its own and starts it. Lists the live rows and the replaced ones."""
     store = output_store(spark, output)
     claimed = writes.claim(production(spark, data_dir), F.col(STATUS) == PENDING, workers, advance_item(1), at=at)
-    table = staged(claimed, store)
-    save_table(table, store)
+    table = staged(claimed, store, link_history=True)
+    save_table(table, store, link_history=True)
     return listing(VersionedTable.of(table.spec, table.live, table.past[-1]))
 
 

@@ -92,16 +92,17 @@ def clustered(table: VersionedTable, by: str | None = None) -> VersionedTable:
     if by not in (None, *_PAGE_ROWS):
         raise ValueError(f"history is clustered by '{BY_TIME}' or by '{BY_KEY}', not by {by!r}")
     table = table.with_spec(cluster_by=by or table.spec.cluster_by)
-    spec, end_month = table.spec, month_number(table.spec.end)
-    history, order = _with_minutes(table.history, spec), (*spec.keys, spec.end, spec.start)
-    if spec.cluster_by == BY_KEY:
-        return replace(table, past=(Part(history.repartitionByRange(*order)),))
-    history = (
-        history.withColumns({END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month})
-        .repartitionByRange(*FOLDER_COLUMNS, _day_rank(), *order)
-        .sortWithinPartitions(*FOLDER_COLUMNS, *order)
-    )
-    return replace(table, past=(Part(history, FOLDER_COLUMNS),))
+    return replace(table, past=(_clustered_part(table.history, table.spec),))
+
+
+def with_imports_clustered(table: VersionedTable) -> VersionedTable:
+    """Like `clustered`, but only for the history files that come from elsewhere and so have no layout at all."""
+
+    def laid_out(part: AnyPart) -> AnyPart:
+        is_import = isinstance(part, SavedPart) and END_MINUTE not in part.schema.names
+        return _clustered_part(part.rows.drop(*part.partition_by), table.spec) if is_import else part
+
+    return replace(table, past=tuple(map(laid_out, table.past)))
 
 
 def with_layout_columns(rows: DataFrame) -> DataFrame:
@@ -144,6 +145,18 @@ def split_at_end(part: AnyPart, spec: TableSpec, cutoff: datetime) -> tuple[list
     return [*earlier, ended], [*later, rest]
 
 
+def _clustered_part(history: DataFrame, spec: TableSpec) -> Part:
+    history, order, end_month = _with_minutes(history, spec), (*spec.keys, spec.end, spec.start), month_number(spec.end)
+    if spec.cluster_by == BY_KEY:
+        return Part(history.repartitionByRange(*order))
+    history = (
+        history.withColumns({END_MONTH: end_month, SPANS_MONTHS: month_number(spec.start) != end_month})
+        .repartitionByRange(*FOLDER_COLUMNS, _day_rank(), *order)
+        .sortWithinPartitions(*FOLDER_COLUMNS, *order)
+    )
+    return Part(history, FOLDER_COLUMNS)
+
+
 def _day_rank() -> Column:
     """The day on which a version ended. Versions that began on an earlier day rank after all others."""
     start_day, end_day = (F.expr(f"{minute} DIV 1440") for minute in MINUTE_COLUMNS)

@@ -14,7 +14,7 @@ from rowtide.errors import CommitConflictError, RowtideError
 from rowtide.functions.columns import hashed_types
 from rowtide.operators.feeds import DELETIONS
 from rowtide.parts import split_folders
-from rowtide.plans.layout import arranged, in_bucket_order
+from rowtide.plans.layout import arranged, in_bucket_order, with_imports_clustered
 from rowtide.plans.parallel import side_by_side
 from rowtide.sources.store import Rows, Store
 from rowtide.table import CURRENT, HISTORY, Origin, TableSpec, VersionedTable, union_all
@@ -59,20 +59,24 @@ def save_table(
     append: Mapping[str, Rows] | None = None,
     properties: Mapping[str, Any] | None = None,
     link_live: bool = False,
+    link_history: bool = False,
 ) -> Store:
     """Commits both sides, the spec, and any other datasets together.
 
     A table that was read from this store is refused if another commit has come in between. Any other
     table replaces the stored one with all that belongs to it, such as its rejects and its place in feeds.
-    History that is in files already is linked and not copied, and so is every bucket of live rows that no write
-    has touched. Live rows that are not in buckets yet are copied into them; with `link_live`, only once they change.
+
+    History that a store holds is linked and not copied, and so is every bucket of live rows that no write has touched.
+    Live rows that are not in buckets yet are copied into them; with `link_live`, only once they change. The first save
+    of a versioned table also copies its history files into the layout of `cluster_by`, so that reads skip most of
+    them; with `link_history` they stay where they are, until `plans.layout.clustered` is asked for.
     """
     if descends_from(table, store):
         if table.origin.version != store.version:
             raise CommitConflictError(f"{store.path} has moved on from version {table.origin.version}; read it again")
     elif holds_table(store):
         store = store.cleared()
-    table = staged(table, store, link_live=link_live)
+    table = staged(table, store, link_live=link_live, link_history=link_history)
     described = {
         _SPEC: table.spec.to_dict(),
         _BUCKETS: table.live.buckets and asdict(table.live.buckets),
@@ -87,9 +91,14 @@ def save_table(
     )
 
 
-def staged(table: VersionedTable, store: Store, *, link_live: bool = False) -> VersionedTable:
+def staged(
+    table: VersionedTable, store: Store, *, link_live: bool = False, link_history: bool = False
+) -> VersionedTable:
     """The table written to the store but not committed, so that checks read the very files a commit would publish."""
     table.require_writable()
+    is_first_save = table.origin is None or table.origin.version == 0
+    if is_first_save and table.spec.versioning and not link_history:
+        table = with_imports_clustered(table)
     writes = {
         CURRENT: partial(_staged_live, table, store, link_live),
         HISTORY: partial(store.stage, table.spec.history_name, arranged(table.past, table.spec)),

@@ -67,6 +67,24 @@ def test_five_customers_scan_a_small_part_of_their_saved_table(spark, large_data
     assert rows_scanned(scans.all_versions(chosen)) < plain.history.count() / 5
 
 
+def test_a_first_save_lays_exported_history_out_and_a_later_one_only_appends(spark, large_data_dir, tmp_path):
+    plain = customers(spark, large_data_dir)
+    keys = sorted({row.c_custkey for row in plain.history.select("c_custkey").collect()})
+    five = frame(spark, zip(keys[100 :: len(keys) // 5]), "c_custkey bigint")
+    store = save_table(plain, Store.open(spark, str(tmp_path)))
+    found = scans.of_keys(read_table(store), five).history
+    assert bag(found) == bag(plain.history.join(five, "c_custkey")) and rows_scanned(found) < plain.history.count() / 5
+
+    after = save_table(writes.delete(read_table(store), F.col("c_custkey") < 50, at="2026-12-01"), store)
+    assert set(store.read("history").inputFiles()) < set(after.read("history").inputFiles())
+
+
+def test_history_that_was_linked_stays_linked(spark, data_dir, tmp_path):
+    plain = customers(spark, data_dir)
+    store = save_table(plain, Store.open(spark, str(tmp_path)), link_history=True)
+    assert save_table(read_table(store), store).read("history").inputFiles() == plain.history.inputFiles()
+
+
 def test_an_append_without_a_key_is_skipped_although_its_range_covers_it(spark, tmp_path):
     table = versioned(spark, [(key, "a", 0, END) for key in range(3_000)])
     store = save_table(table, Store.open(spark, str(tmp_path)))
