@@ -8,16 +8,21 @@ Most writes are in order with every other write of their key and need no decisio
 in parallel passes, each of which rolls back the transactions that are late against one that surely commits.
 
 A transaction that only one other threatens commits exactly if that one does not. A pass contracts all chains of
-such links by pointer doubling, so a chain of n outcomes takes about log n rounds. Only a transaction with several
-undecided threats holds up those after it until the next pass.
+such links by pointer doubling, so a chain of n outcomes takes about log n rounds. A transaction with several
+undecided threats ends a chain. Where those are so many that a pass fails to halve the contested writes, the next
+also replays blocks of consecutive transactions side by side, each as far as the blocks before it allow. That settles
+at least the whole first block, and any tangle that lies inside one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import holds
@@ -28,11 +33,15 @@ from rowtide.operators.profile import LAST_CHANGE, last_change
 from rowtide.plans.checkpoints import Counted, materialize, materialize_counted
 from rowtide.plans.graphs import chain_ends
 from rowtide.plans.joins import join_lookup, join_summary
-from rowtide.plans.ordered import OrderedGroups, max_before
+from rowtide.plans.ordered import OrderedGroups, max_before, sum_so_far
 from rowtide.table import VersionedTable, union_all
 
 ROLLED_BACK = "rolled_back"
 
+# A block has the transactions that begin within so many contested writes, and so fewer than twice as many writes.
+BLOCK_WRITES = 50_000
+_NO_BOUNDARY = -(2**63)
+
 
 class Verdicts(NamedTuple):
     """Each transaction's `txn_time`, `change_count` and `committed`, and the changes of those rolled back."""
@@ -98,17 +107,22 @@ def _contested(writes: OrderedGroups) -> Counted:
 
 
 def _failed_turns(contested: Counted, keys: Sequence[str]) -> DataFrame:
-    failures = [contested.rows.select("_turn").limit(0)]
+    failures, is_tangled = [contested.rows.select("_turn").limit(0)], False
     while contested.row_count:
         writes, count = contested
         in_doubt = _in_doubt(contested, keys).withColumn("_in_doubt", F.lit(True))
         flagged = OrderedGroups.of(
             join_summary(writes, in_doubt, ["_turn"]), keys, ["_turn"], like=writes, row_count=count
         )
-        settled = flagged.scan(_settled=max_before(F.when(F.col("_in_doubt").isNull(), F.col("_time")))).rows
-        failures.append(materialize(settled.where(F.col("_time") < F.col("_settled")).select("_turn").distinct()))
+        sure_time = F.when(F.col("_in_doubt").isNull(), F.col("_time"))
+        bounded = flagged.scan(_settled=max_before(sure_time), _latest=max_before("_time")).rows
+        late = bounded.where(F.col("_time") < F.col("_settled")).select("_turn")
+        if is_tangled:
+            late = late.union(_failed_in_blocks(materialize(bounded), keys))
+        failures.append(materialize(late.distinct()))
         remaining = join_lookup(writes, failures[-1], ["_turn"], "left_anti")
         contested = _contested(OrderedGroups.of(remaining, keys, ["_turn"], like=writes, row_count=count))
+        is_tangled = 2 * contested.row_count > count
     return union_all(failures)
 
 
@@ -127,3 +141,40 @@ def _in_doubt(contested: Counted, keys: Sequence[str]) -> DataFrame:
     even = chain_ends(threatened).where(F.col("distance") % 2 == 0)
     committing = join_lookup(even, threatened.selectExpr("id AS end"), ["end"], "left_anti")
     return threatened.join(committing, "id", "left_anti").selectExpr("id AS _turn")
+
+
+def _failed_in_blocks(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_turn` of each transaction that fails whatever the undecided ones before its block do.
+
+    The boundary that a write meets lies between its `_settled` and its `_latest`. A replay narrows both ends: a
+    transaction that surely commits raises the lower one, and only one that may commit raises the upper one.
+    """
+
+    def replay(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("_place", "ascending"), ("_latest", "ascending")])
+        lowest, highest, has_failed = {}, {}, []
+        rows = zip(*(block[name].to_pylist() for name in ("_place", "_time", "_key", "_settled", "_latest")))
+        for (_, time), own in groupby(rows, itemgetter(0, 1)):
+            changed = []
+            for *_, key, settled, latest in own:
+                lowest[key] = max(lowest.get(key, settled), settled)
+                highest.setdefault(key, latest)
+                changed.append(key)
+            fails, commits = any(time < lowest[key] for key in changed), all(time >= highest[key] for key in changed)
+            has_failed += [fails] * len(changed)
+            lowest.update((key, time) for key in changed if commits)
+            highest.update((key, max(highest[key], time)) for key in changed if not fails)
+        return block.select(["_turn"]).filter(has_failed)
+
+    sizes, count = materialize_counted(writes.dropna(subset="_turn").groupBy("_turn").count())
+    places = OrderedGroups.of(sizes, [], ["_turn"], row_count=count).scan(_place=sum_so_far(F.col("count"))).rows
+    # A larger transaction would be the last of its block, so leaving it out hides it from no other.
+    places = places.where(F.col("count") <= BLOCK_WRITES)
+    blocks = places.selectExpr("_turn", "_place", f"(_place - count) DIV {BLOCK_WRITES} AS _block")
+    placed = join_summary(writes, blocks, ["_turn"], "inner").select(
+        *blocks.columns,
+        "_time",
+        F.dense_rank().over(Window.partitionBy("_block").orderBy(*keys)).alias("_key"),
+        *(F.coalesce(bound, F.lit(_NO_BOUNDARY)).alias(bound) for bound in ("_settled", "_latest")),
+    )
+    return placed.groupBy("_block").applyInArrow(replay, writes.select("_turn").schema)

@@ -253,3 +253,26 @@ def test_tangled_rollbacks_equal_committing_one_at_a_time(spark):
         expected.append(all(boundary.get(key, hour) <= hour for key in keys))
         boundary |= dict.fromkeys(keys if expected[-1] else (), hour)
     assert outcomes(spark, writes, rows) == expected
+
+
+def ladder(length):
+    """Transactions of which each threatens the next two."""
+    return [(2000 - txn, (txn, txn + 1, txn + 2)) for txn in range(length)]
+
+
+def test_a_ladder_of_a_thousand_rollbacks_takes_two_passes(spark, monkeypatch):
+    passes = Mock(wraps=graphs.chain_ends)
+    monkeypatch.setattr(transactions, "chain_ends", passes)
+    assert outcomes(spark, ladder(1002)) == [True, False, False] * 334
+    assert passes.call_count == 2
+
+
+def test_a_tangle_is_followed_across_blocks_and_past_a_transaction_that_fits_none(spark, monkeypatch):
+    monkeypatch.setattr(transactions, "BLOCK_WRITES", 70)
+    draw, boundary, expected = random.Random(2), {}, []
+    writes = [(hour + draw.randint(0, 1), (*keys, keys[0] + draw.randint(0, 3))) for hour, keys in ladder(50)]
+    writes.insert(25, (1976, [26, 27, 28] * 30))
+    for hour, keys in writes:
+        expected.append(all(boundary.get(key, hour) <= hour for key in keys))
+        boundary |= dict.fromkeys(keys if expected[-1] else (), hour)
+    assert outcomes(spark, writes) == expected
