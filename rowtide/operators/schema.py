@@ -89,7 +89,8 @@ def rename_column(table: VersionedTable, old: str, new: str, sides: Sides = BOTH
     spec, live = table.spec.renaming(table.column(old), new), renamed.live
     if live.is_bucketed:
         live = replace(live, buckets=replace(live.buckets, keys=spec.keys))
-    return replace(renamed, spec=spec, live=live)
+    origin = table.origin and table.origin._replace(renames=(*table.origin.renames, (table.column(old), new)))
+    return replace(renamed, spec=spec, live=live, origin=origin)
 
 
 def alter_columns(table: VersionedTable, *changes: ColumnChange) -> VersionedTable:

@@ -83,8 +83,9 @@ def save_table(
         CREATED: store.properties.get(CREATED, store.version + 1),
         DELETIONS_HORIZON: None,
     }
+    sides = {CURRENT: table.live.saved, table.spec.history_name: table.past}
     return store.commit(
-        overwrite={CURRENT: table.live.saved, table.spec.history_name: table.past, **(overwrite or {})},
+        overwrite={**sides, **_renamed_deletions(store, table), **(overwrite or {})},
         append=append,
         drop=_superseded_datasets(store, table.spec),
         properties={**described, **(properties or {})},
@@ -156,6 +157,18 @@ def _with_buckets_written(
     return LiveRows((*kept, written), replace(live.buckets, size=size))
 
 
+def _renamed_deletions(store: Store, table: VersionedTable) -> dict[str, Rows]:
+    """The times of deletes follow renamed keys, so that a feed's late changes are still known to be late."""
+    if not (descends_from(table, store) and DELETIONS in store):
+        return {}
+    stored = spec = TableSpec.from_dict(store.properties[_SPEC])
+    parts = store.parts(DELETIONS)
+    for old, new in table.origin.renames:
+        if old in spec.keys:
+            spec, parts = spec.renaming(old, new), [part.renamed(old, new) for part in parts]
+    return {DELETIONS: parts} if stored.keys != spec.keys == table.spec.keys else {}
+
+
 def _superseded_datasets(store: Store, spec: TableSpec) -> list[str]:
     if not holds_table(store):
         return []

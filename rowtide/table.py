@@ -127,10 +127,11 @@ class TableSpec:
 
 
 class Origin(NamedTuple):
-    """A commit of a store."""
+    """A commit of a store, and the old and new name of each column that has been renamed since, in order."""
 
     path: str
     version: int
+    renames: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass(frozen=True)

@@ -153,6 +153,14 @@ def test_buckets_survive_a_renamed_key_and_a_copy_but_not_another_key(spark, sto
     assert_well_placed(table)
 
 
+def test_a_change_before_the_delete_of_an_absent_key_stays_late_when_the_key_is_renamed(spark, store):
+    store = ingest(store, log(spark, [(8, 6, "delete")]), FEED)
+    store = save_table(schema.rename_column(schema.rename_column(read_table(store), "ID", "a"), "a", "account"), store)
+    store = ingest(store, log(spark, [(8, 4, "put"), (9, 4, "put")], 1).withColumnRenamed("id", "account"), FEED)
+    assert bag(store.read("rejects").select("account", "reason")) == bag([(8, "late")])
+    assert in_ticks(read_table(store).current.where("account IN (8, 9)")) == bag([(9, "2", 4, END)])
+
+
 @pytest.mark.parametrize(
     ("columns", "rows", "source"),
     [
