@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import first_label
 from rowtide.functions.instants import Instant, open_end, seconds_between, to_datetime
 from rowtide.operators.scans import all_versions, between, is_valid_at, stored_rows
-from rowtide.plans.ordered import OrderedGroups, following, max_before
+from rowtide.plans.joins import join_many_to_many
+from rowtide.plans.ordered import OrderedGroups, following, max_before, max_overall
+from rowtide.plans.skew import HotGroups
 from rowtide.table import VersionedTable
 
 CHANGED_AT = "changed_at"
@@ -64,7 +66,9 @@ def column_changes(table: VersionedTable) -> DataFrame:
         )
         for name in values
     ]
-    pairs = old.join(new, [*spec.keys, CHANGED_AT])
+    on, count = [*spec.keys, CHANGED_AT], stored_rows(table).count()
+    hot_starts, hot_ends = (HotGroups.find(_instants(table, bound), on, row_count=count) for bound in spec.period)
+    pairs = join_many_to_many(old, new, hot_ends, hot_starts)
     return pairs.select(*spec.keys, CHANGED_AT, F.inline(F.array(*changes))).dropna(subset="column_name")
 
 
@@ -74,18 +78,21 @@ def change_feed(table: VersionedTable) -> DataFrame:
     bounds = (
         all_versions(table, *table.columns)
         .distinct()
-        .select(*table.data_columns, F.posexplode(F.array(*spec.period)).alias("_bound", CHANGED_AT))
+        .withColumn("_draw", F.xxhash64(*table.columns))
+        .select(*table.data_columns, "_draw", F.posexplode(F.array(*spec.period)).alias("_bound", CHANGED_AT))
         .where(F.col(CHANGED_AT) < open_end())
     )
-    opens, same_instant = F.col("_bound") == 0, Window.partitionBy(*spec.keys, CHANGED_AT)
-    bounds = bounds.withColumns({name: F.when(opens, F.col(name)) for name in values})
-    op = first_label(
-        [
-            (opens & F.max(~opens).over(same_instant), "update"),
-            (opens, "insert"),
-            (~F.max(opens).over(same_instant), "delete"),
-        ]
+    opens = F.col("_bound") == 0
+    # Overlapping versions can crowd one instant of a key, which is then sliced by their draws.
+    same_instant = OrderedGroups.of(
+        bounds.withColumns({name: F.when(opens, F.col(name)) for name in values}),
+        [*spec.keys, CHANGED_AT],
+        ["_draw"],
+        like=_instants(table, *spec.period).withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())),
+        row_count=2 * stored_rows(table).count(),
     )
+    bounds = same_instant.scan(_any_opens=max_overall(opens), _any_ends=max_overall(~opens)).rows
+    op = first_label([(opens & F.col("_any_ends"), "update"), (opens, "insert"), (~F.col("_any_opens"), "delete")])
     return bounds.select(*spec.keys, CHANGED_AT, op.alias("op"), *values).dropna(subset="op")
 
 
@@ -107,3 +114,9 @@ def counter_breaks(table: VersionedTable, counter: str) -> DataFrame:
         new.alias("new_value"),
         kind.alias("kind"),
     )
+
+
+def _instants(table: VersionedTable, *bounds: str) -> DataFrame:
+    """Each version's key with each of these bounds of its period, which is cheap to sample."""
+    versions = all_versions(table, *table.spec.keys, *bounds)
+    return versions.select(*table.spec.keys, F.explode(F.array(*bounds)).alias(CHANGED_AT))

@@ -12,7 +12,7 @@ from rowtide.plans.skew import HotGroups, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 
-_SALT = "_rowtide_salt"
+_SALT, _SECOND_SALT = "_rowtide_salt", "_rowtide_second_salt"
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -47,7 +47,16 @@ def join_salted(
     return rows.join(partners, on, how).drop(_SALT) if _SALT in on else rows.join(partners, on, how)
 
 
-def salted(rows: DataFrame, partners: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame, list[str]]:
+def join_many_to_many(left: DataFrame, right: DataFrame, hot_left: HotGroups, hot_right: HotGroups) -> DataFrame:
+    """An inner join on keys that may be hot on either side. The pairs of one that is hot on both spread over a grid."""
+    left, right, on = salted(left, right, hot_left)
+    right, left, also_on = salted(right, left, hot_right, _SECOND_SALT)
+    return left.join(right, list(dict.fromkeys([*on, *also_on]))).drop(_SALT, _SECOND_SALT)
+
+
+def salted(
+    rows: DataFrame, partners: DataFrame, hot: HotGroups, salt: str = _SALT
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spreads the rows of each hot key over many tasks, each of which gets a copy of that key's few partners.
 
     Returns both sides and the columns on which to join them. Salting by input partition also separates
@@ -56,8 +65,8 @@ def salted(rows: DataFrame, partners: DataFrame, hot: HotGroups) -> tuple[DataFr
     if not hot:
         return rows, partners, list(hot.keys)
     salts = F.when(hot.is_member, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    return spread, partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))), [*hot.keys, _SALT]
+    spread = rows.withColumn(salt, F.spark_partition_id() % salts)
+    return spread, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [*hot.keys, salt]
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
