@@ -6,8 +6,12 @@ n(c, t) hold near c, reveals log(N n(c, t) / (n(c) n(t))) of it: their pointwise
 term's disclosure is the largest share that it reveals of any entity, and is 1 if it occurs only near one.
 
 Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case. Tables
-hold their 64-bit hashes, and neither entities nor terms in the clear. Only texts that mention a recurring entity
-are compared for near copies. To find terms, tasks get a bitmap of fixed size, and only what it lets through is joined.
+hold their 64-bit hashes, and neither entities nor terms in the clear. To find terms, tasks get a bitmap of fixed
+size, and only what it lets through is joined.
+
+Near copies of a text in which t stands near c add equally to all four counts, which can only raise the share. So texts
+are compared only if they support a pair that reaches a threshold, and only until the pair would get the same verdict
+even if all its other texts were copies. An address in the footer of half a corpus therefore has few of them compared.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -38,6 +42,8 @@ KINDS = (*PATTERNS, PROTECTED, GENERALISED, REMOVED)
 _BITMAP_BITS = 2**26
 # Near copies are told by pairs of words. One edit in a short text changes too many of its longer runs.
 _SHINGLE_WORDS = 2
+# About so many texts of a pair in doubt are compared at first, and so many times more whenever doubt remains.
+_FIRST_WITNESSES, _WITNESS_GROWTH = 1_024, 32
 _RESULT = f"sanitised string, spans {SPANS}"
 
 
@@ -69,28 +75,23 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each hashed `term` that is often enough near an entity, counted over all documents.
 
     Equal texts are one document in every count, and all null and empty texts are one without terms. An entity recurs
-    if `min_documents` different texts mention it. Among the texts that mention such an entity, a group of near copies
-    is one document as well, and holds whatever any of its members does.
+    if `min_documents` different texts mention it. Among the texts that had to be compared to settle some verdict, a
+    group of near copies is one document as well, and holds whatever any of its members does.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
     mentions, count = _recurring_mentions(docs, policy)
     if count == 0:
         return docs.sparkSession.createDataFrame([], "term bigint, disclosure double")
-    grouped = _grouped_texts(docs, mentions)
-    mentions = materialize(join_lookup(mentions, grouped, ["text_hash"], "inner"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("group").alias("with_entity"))
-    near = mentions.select("entity", "group", F.explode("terms").alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("group").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
-
-    held, text_count = _terms_by_text(docs, _Bitmap.of(pairs))
-    pairs = join_summary(pairs, _frequencies(held, grouped), ["term"], "inner")
-    pairs = join_summary(pairs, entities, ["entity"], "inner")
-    (surplus,) = grouped.agg(F.count("*") - F.count_distinct("group")).first()
-    information = F.log((text_count - surplus) / F.col("with_entity"))
-    revealed = F.log(F.col("together") / F.col("with_term")) + information
-    disclosures = pairs.groupBy("term").agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
-    return materialize(disclosures.dropna())
+    grouped = mentions.select("text_hash", F.col("text_hash").alias("group")).limit(0)
+    pairs = _supported_pairs(mentions, grouped, policy)
+    held, witnesses = _terms_by_text(docs, _Bitmap.of(pairs)), _FIRST_WITNESSES
+    while True:
+        pairs = _with_shares(pairs, held, grouped, policy)
+        doubtful = pairs.where(_verdict("share", policy) > _verdict("least_share", policy))
+        if doubtful.isEmpty():
+            return materialize(pairs.groupBy("term").agg(F.max("share").alias("disclosure")).dropna())
+        grouped = _grouped_texts(docs, _witnesses(mentions, doubtful, witnesses).union(grouped.select("text_hash")))
+        pairs, witnesses = _supported_pairs(mentions, grouped, policy), witnesses * _WITNESS_GROWTH
 
 
 def sanitise(docs: DataFrame, disclosures: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -155,10 +156,54 @@ def _recurring_mentions(docs: DataFrame, policy: Policy) -> Counted:
     return materialize_counted(join_summary(mentions, recurring, ["entity"], "left_semi"))
 
 
-def _grouped_texts(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The `text_hash` of each text of the mentions, with its `group` of near copies."""
+def _supported_pairs(mentions: DataFrame, grouped: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` and `term` that are `together` in enough documents, and the documents `with_entity`.
+
+    Those of a pair consist of so many `texts`, of which so many are still `uncompared`.
+    """
+    mentions = join_lookup(mentions, grouped, ["text_hash"])
+    uncompared = F.count_if(F.isnull("group"))
+    documents = F.count_distinct("group") + uncompared
+    near = mentions.select("entity", "group", F.explode("terms").alias("term"))
+    pairs = near.groupBy("entity", "term").agg(
+        documents.alias("together"), F.count("*").alias("texts"), uncompared.alias("uncompared")
+    )
+    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
+    return join_summary(pairs, mentions.groupBy("entity").agg(documents.alias("with_entity")), ["entity"], "inner")
+
+
+def _with_shares(pairs: DataFrame, held: Counted, grouped: DataFrame, policy: Policy) -> DataFrame:
+    """Adds the `share` that the term reveals, and the `least_share`: that if all uncompared texts were near copies."""
+    (surplus,) = grouped.agg(F.count("*") - F.count_distinct("group")).first()
+
+    def share(copies: Column | int) -> Column:
+        together, with_term, with_entity = (F.col(name) - copies for name in ("together", "with_term", "with_entity"))
+        information = F.log((held.row_count - surplus - copies) / with_entity)
+        return F.when(together >= policy.min_documents, 1 + F.try_divide(F.log(together / with_term), information))
+
+    counted = join_summary(pairs, _frequencies(held.rows, grouped), ["term"], "inner")
+    possible_copies = F.least("uncompared", F.col("together") - 1)
+    return materialize(counted.withColumns({"share": share(0), "least_share": share(possible_copies)}))
+
+
+def _verdict(share: str, policy: Policy) -> Column:
+    """2 if a term with this share is removed, 1 if it is generalised, and 0 if it stays."""
+    is_removed = F.col(share) >= policy.remove_from
+    return F.when(F.col(share) >= policy.generalise_from, 1 + is_removed.cast("int")).otherwise(0)
+
+
+def _witnesses(mentions: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """The `text_hash` of about `count` texts of each pair, or of all if it has no more."""
+    near = mentions.select("text_hash", "entity", F.explode("terms").alias("term"))
+    supporting = join_lookup(near, pairs.select("entity", "term", "texts"), ["entity", "term"], "inner")
+    draw = F.shiftrightunsigned("text_hash", 11) / 2.0**53
+    return supporting.where(draw * F.col("texts") <= float(count)).select("text_hash")
+
+
+def _grouped_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each chosen `text_hash`, with its `group` of near copies among the chosen."""
     texts = docs.select(F.xxhash64(text_bytes()).alias("doc_id"), "text")
-    texts = join_summary(texts, mentions.selectExpr("text_hash AS doc_id").distinct(), ["doc_id"], "left_semi")
+    texts = join_summary(texts, chosen.selectExpr("text_hash AS doc_id").distinct(), ["doc_id"], "left_semi")
     matrix = jaccard.incidence(materialize(texts.distinct()), _SHINGLE_WORDS)
     return materialize(jaccard.components(matrix).select("doc_id", "component_id").toDF("text_hash", "group"))
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowtide.llm import queries
+from rowtide.llm import jaccard, queries
 from rowtide.llm.personal_data import PATTERNS
 from rowtide.llm.sanitisation import KINDS, Policy, measure_disclosure, sanitise
 from rowtide.llm.spans import detect, in_order
@@ -110,6 +110,32 @@ def test_a_name_in_a_fixed_signature_of_unrelated_documents_is_removed(spark):
     assert bag(found) == bag(masked + others)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of texts in each search for near copies, of which the first takes about 32 for a pair."""
+    counts, incidence = [], jaccard.incidence
+    monkeypatch.setattr("rowtide.llm.sanitisation._FIRST_WITNESSES", 32)
+    monkeypatch.setattr(jaccard, "incidence", lambda docs, width: counts.append(docs.count()) or incidence(docs, width))
+    return counts
+
+
+def test_a_footer_in_half_the_texts_has_few_of_them_compared(spark, compared):
+    # The footer is made up for the test.
+    footers = ["write to us", "write to Quillon ann@example.com"]
+    docs, policy = documents(spark, ((n, f"{prose(n, 30)} {footers[n % 2]}") for n in range(3_000))), Policy(window=3)
+    masked = [(n, f"{prose(n, 30)} write to {'[REMOVED] [EMAIL]' if n % 2 else 'us'}") for n in range(3_000)]
+    assert bag(sanitise(docs, measure_disclosure(docs, policy), policy).select("doc_id", "sanitised")) == bag(masked)
+    assert len(compared) == 1 and compared[0] < 64
+
+
+def test_few_independent_texts_are_found_among_many_near_copies(spark, compared):
+    # The signature is made up for the test.
+    bodies = [*(f"x{n} {prose(0, 60)}" for n in range(600)), *(prose(n, 60) for n in range(1, 4))]
+    texts = [*(f"{body} Quillon ann@example.com" for body in bodies), *(prose(n, 30) for n in range(100, 200))]
+    found = measure_disclosure(documents(spark, enumerate(texts)), Policy(window=1)).collect()
+    assert [row.disclosure for row in found] == [1] and compared[0] < 64 and compared[-1] == len(bodies)
+
+
 def test_disclosures_equal_a_plain_count(spark):
     draw, policy, texts = random.Random(6), Policy(protected_words=["glimmerpox", "fernfever"], window=3), []
     for number in range(300):
