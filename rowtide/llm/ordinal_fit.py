@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import factorise, flattened, list_sizes, owners_of
-from rowtide.llm.documents import arrow_schema, columns_of, record_batch
+from rowtide.llm.documents import arrow_schema, record_batch
 from rowtide.plans.checkpoints import materialize
 
 # Steps end when the next one promises less than this part of the penalised loss.
@@ -28,7 +28,9 @@ _MAX_STEPS = 50
 _FRACTIONS = 0.5 ** np.arange(12)
 _BLOCK_ROWS = 256
 _LASSO_ITERATIONS = 1_000
-_CELLS = "cell int, value double"
+# A task hands its sums on as this many packed stripes, each of which is added up on its own.
+_STRIPE_COUNT = 8
+_STRIPES = "stripe int, values binary"
 
 
 class Fit(NamedTuple):
@@ -40,7 +42,12 @@ class Fit(NamedTuple):
 
 
 def improve(
-    examples: DataFrame, totals: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, costs: np.ndarray, ridge: float
+    examples: DataFrame,
+    totals: np.ndarray,
+    weights: np.ndarray,
+    thresholds: np.ndarray,
+    costs: np.ndarray,
+    ridge: float,
 ) -> Fit:
     """Goes from the given parameters to those of the highest likelihood, less a `ridge` and each weight's lasso cost.
 
@@ -112,7 +119,7 @@ def _trials(examples: DataFrame, width: int, threshold_count: int) -> DataFrame:
 
 def _summed(trials: DataFrame, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: the logistic loss of the trials at each point, and its slope and curvature at the first."""
-    (count, size), types = points.shape, arrow_schema(_CELLS)
+    (count, size), types = points.shape, arrow_schema(_STRIPES)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses, slope, curvature = np.zeros(count), np.zeros(size), np.zeros((size, size))
@@ -126,12 +133,17 @@ def _summed(trials: DataFrame, points: np.ndarray) -> tuple[np.ndarray, np.ndarr
             losses += surprises @ counts
             slope[used] -= matrix @ (counts * signs * misses)
             curvature[np.ix_(used, used)] += (matrix * (counts * misses * (1 - misses))) @ matrix.T
-        values = np.concatenate([losses, slope, np.triu(curvature).ravel()])
-        yield record_batch([np.flatnonzero(values), values[values != 0]], types)
+        stripes = np.array_split(np.concatenate([losses, slope, curvature[np.triu_indices(size)]]), _STRIPE_COUNT)
+        yield record_batch([np.arange(_STRIPE_COUNT), [stripe.tobytes() for stripe in stripes]], types)
 
-    cells, values = columns_of(trials.mapInArrow(add_up, _CELLS).groupBy("cell").sum("value"))
-    losses, slope, upper = np.split(np.bincount(cells, values, count + size + size**2), [count, count + size])
-    upper = upper.reshape(size, size)
+    def add_stripes(stripes: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values.as_py()) for values in stripes["values"])
+        return pa.table(record_batch([[stripes["stripe"][0].as_py()], [total.tobytes()]], types))
+
+    totals = trials.mapInArrow(add_up, _STRIPES).groupBy("stripe").applyInArrow(add_stripes, _STRIPES).toArrow()
+    sums = np.frombuffer(b"".join(totals.sort_by("stripe")["values"].to_pylist()))
+    upper = np.zeros((size, size))
+    losses, slope, upper[np.triu_indices(size)] = np.split(sums, [count, count + size])
     return losses, slope, upper + np.triu(upper, 1).T
 
 

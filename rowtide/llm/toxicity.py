@@ -118,11 +118,11 @@ def _present(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _fit(examples: DataFrame, start: OrdinalModel | None, lasso: float, ridge: float, passes: int) -> OrdinalModel:
     grades, totals = columns_of(examples.groupBy("label").count().orderBy("label"))
+    features, weights, model = np.zeros(0, np.int64), np.zeros(0), start
     if len(grades) < 2:
-        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
-    model = start
+        return OrdinalModel(features, weights, grades if len(grades) else np.zeros(1, int), np.zeros(0))
     if start is None or not np.array_equal(start.grades, grades):
-        model = OrdinalModel(np.zeros(0, np.int64), np.zeros(0), grades, _prior_thresholds(totals))
+        model = OrdinalModel(features, weights, grades, _prior_thresholds(totals))
 
     for _ in range(passes):
         moving, weights, costs = _moving_features(examples, model, totals, lasso, ridge)

@@ -76,7 +76,7 @@ def test_what_the_fit_collects_does_not_grow_with_the_examples(spark, monkeypatc
     collected, to_arrow = [], type(rows).toArrow
     monkeypatch.setattr(type(rows), "toArrow", lambda self: collected.append(to_arrow(self)) or collected[-1])
     ordinal_fit.improve(rows, np.array([10_000, 10_000]), np.zeros(3), np.zeros(1), np.ones(3), 0.1)
-    assert collected and max(map(len, collected)) < 40
+    assert collected and all(len(sums) < 40 and sums.nbytes < 500 for sums in collected)
 
 
 def test_a_holdout_chooses_a_stronger_lasso_for_labels_with_mistakes(spark):
