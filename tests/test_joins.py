@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from rowtide import TableSpec, VersionedTable
 from rowtide.errors import SchemaError
-from rowtide.functions.instants import OPEN_END, literal
+from rowtide.functions.instants import OPEN_END, as_text, literal
 from rowtide.operators.temporal_joins import join_timelines, lookup_at, orphan_periods
 from rowtide.plans import intervals
 from rowtide.plans.intervals import Timed
 from rowtide.plans.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_lookup, null_safe_join
 from rowtide.plans.skew import WHOLE_GROUP_ROWS
-from tests.support import END, bag, final_plan, frame, in_ticks, settings, tick, versioned
+from tests.support import END, bag, final_plan, frame, in_ticks, rows_shuffled, settings, tick, versioned
 
 
 def bursty_periods(seed: int, count: int) -> list[tuple]:
@@ -44,6 +44,36 @@ def test_overlap_join_equals_comparing_all_pairs(sides):
     assert "_cell_1" in final_plan(joined), "the burst should have been divided a second time"
 
 
+def test_overlap_join_finds_each_pair_once_in_small_blocks_and_shares(sides, monkeypatch):
+    monkeypatch.setattr(intervals, "BLOCK_CELLS", (2, 4, 16))
+    monkeypatch.setattr(intervals, "VERSIONS_PER_SHARE", 10)
+    _, right, probes, versions = sides
+    draw, bounds = random.Random(3), [time for row in right for time in row[2:]]
+    left = [(1, number, *sorted(draw.sample(bounds, 2))) for number in range(100)]
+    probes = probes._replace(rows=frame(probes.rows.sparkSession, left, probes.rows.schema.toDDL()))
+    expected = [(a[1], b[1]) for a in left for b in right if a[0] == b[0] and max(a[2], b[2]) < min(a[3], b[3])]
+    assert bag(intervals.join_overlapping(probes, versions).select("id", "v_id")) == bag(expected)
+
+
+def test_long_periods_of_a_busy_key_are_shuffled_few_times_and_paired_by_many_tasks(spark):
+    def at(minute):
+        return F.timestamp_add("MINUTE", minute, literal(tick(0)))
+
+    number, key = F.col("id"), F.least(F.col("id"), F.lit(0))
+    periods = spark.range(100, numPartitions=1).select(key, at(number), literal(OPEN_END))
+    versions = spark.range(20_000).select(key, at(number), at(number + 1))
+    joined = intervals.join_overlapping(
+        Timed(periods.toDF("key", "opens", "closes"), ["key"], "opens", "closes"),
+        Timed(versions.toDF("v_key", "v_opens", "v_closes"), ["v_key"], "v_opens", "v_closes"),
+    )
+    by_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    pairs = [row["count"] for row in by_task.collect()]
+    assert sum(pairs) == sum(20_000 - start for start in range(100))
+    assert max(pairs) < sum(pairs) / 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(by_task) < 6 * 20_000
+
+
 def test_instant_join_equals_comparing_all_pairs(sides):
     left, right, probes, versions = sides
     expected = [
@@ -122,6 +152,14 @@ def test_joined_timelines_have_the_shared_period(spark):
         join_timelines(orders, ["account"], accounts, ["valid_from"])
 
 
+def test_joined_timelines_show_each_bound_from_the_side_that_gives_it(spark):
+    accounts = versioned(spark, [(1, "a", 0, 2), (1, "b", 3, END)])
+    orders = versioned(spark, [(7, 1, 1, 4), (7, 1, 4, END)], "order_id int, account bigint", TableSpec(("order_id",)))
+    pairs = join_timelines(orders, ["account"], accounts, ["name"], show=as_text)
+    expected = [("a", 1, 2), ("b", 3, 4), ("b", 4, END)]
+    assert bag(pairs) == bag((7, 1, name, str(tick(start)), str(tick(end))) for name, start, end in expected)
+
+
 def test_a_null_safe_join_matches_nulls_and_keeps_one_copy_of_the_keys(spark):
     left, right = frame(spark, [(None, 1), (1, 2)], "k int, a int"), frame(spark, [(None, 3), (2, 4)], "k int, b int")
     assert bag(null_safe_join(left, right, ["k"], "left")) == bag([(None, 1, 3), (1, 2, None)])
