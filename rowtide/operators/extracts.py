@@ -1,4 +1,8 @@
-"""Versioning a source that has no change feed, by comparing its full extracts with one another."""
+"""Versioning a source that has no change feed, by comparing its full extracts with one another.
+
+Most rows recur unchanged in extract after extract. So the extracts are shuffled just once, without a sort, into
+their distinct rows, each with a bit for every extract that holds it. All later work grows only with the changes.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +18,14 @@ from rowtide.operators.constraints import REASON, REPEATED_KEY, any_null, broken
 from rowtide.operators.profile import last_change
 from rowtide.operators.writes import Outcome
 from rowtide.plans.checkpoints import materialize
-from rowtide.plans.joins import join_summary
-from rowtide.table import VersionedTable
+from rowtide.plans.joins import join_lookup, join_summary
+from rowtide.table import TableSpec, VersionedTable
 
 EXTRACTED_AT = "extracted_at"
 
+# Extracts are numbered by `_turn`. A `_page` of so many turns has its bits in one integer.
+_PAGE_TURNS = 64
+
 
 def merge_extracts(table: VersionedTable, rows: DataFrame, times: Sequence[datetime]) -> Outcome:
     """Makes the live rows equal each extract in turn, in one pass. Unchanged rows get no new version.
@@ -34,26 +41,73 @@ def merge_extracts(table: VersionedTable, rows: DataFrame, times: Sequence[datet
 
     schedule, row = F.array(*map(literal, times)), F.struct(*table.data_columns)
     rows = rows.withColumn("_turn", F.array_position(schedule, F.col(EXTRACTED_AT)).cast("int"))
-    flaw = F.coalesce(F.max(broken_rule(spec)), F.when(F.min(row) != F.max(row), REPEATED_KEY))
-    seen = materialize(rows.groupBy(*keys, "_turn").agg(F.min(row).alias("_row"), flaw.alias(REASON)))
+    held = materialize(_distinct_rows(rows, table.data_columns))
+    flawed = materialize(_flaws(held, spec))
+    set_aside = flawed.groupBy(*keys, "_page").agg(_turn_bits().alias("_set_aside"))
+    held, turns = join_summary(held, set_aside, [*keys, "_page"]), F.col("_turns")
 
     live = table.current.select(*keys, F.lit(0).alias("_turn"), row.alias("_row"), spec.start)
-    sightings = live.unionByName(seen.where(~any_null(*keys)), allowMissingColumns=True)
+    accepted = turns.bitwiseAND(F.bitwise_not(F.coalesce("_set_aside", F.lit(0))))
+    runs = held.where(~any_null(*keys)).select(*keys, row.alias("_row"), F.inline(_runs(accepted)))
+    sightings = live.unionByName(runs, allowMissingColumns=True).unionByName(flawed, allowMissingColumns=True)
     versions = materialize(_versions(sightings, table, schedule))
     is_live = F.col(spec.end) == open_end()
 
-    flawed = seen.where(F.col(REASON).isNotNull()).select(*keys, "_turn", REASON)
-    refused = join_summary(rows, flawed, [*keys, "_turn"]).withColumn(REASON, F.coalesce(broken_rule(spec), REASON))
-    refused = refused.dropna(subset=REASON).select(EXTRACTED_AT, *table.data_columns, REASON).distinct()
+    refused = held.withColumn("_turns", F.when(any_null(*keys), turns).otherwise(turns.bitwiseAND(F.col("_set_aside"))))
+    refused = join_lookup(_by_turn(refused.where(turns != 0)), flawed, [*keys, "_page", "_turn"]).select(
+        F.get(schedule, F.col("_turn") - 1).alias(EXTRACTED_AT),
+        *table.data_columns,
+        F.coalesce(broken_rule(spec), REASON).alias(REASON),
+    )
     return Outcome(table.advanced(versions.where(is_live), versions.where(~is_live)), refused)
 
 
+def _distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row once for a `_page`, with the `_turns` in which it occurs."""
+    # A task reads from one extract or few, so grouping before the shuffle would hold its rows without merging them.
+    rows = rows.select(*columns, "_turn").repartition(*columns)
+    page = F.floor(F.col("_turn") / _PAGE_TURNS).cast("int")
+    return rows.groupBy(*columns, page.alias("_page")).agg(_turn_bits().alias("_turns"))
+
+
+def _flaws(held: DataFrame, spec: TableSpec) -> DataFrame:
+    """The turns in which a key has differing or invalid rows, with the reason. Only such keys are listed by turn."""
+    page = [*spec.keys, "_page"]
+    shares_a_turn = F.sum(F.bit_count("_turns")) > F.bit_count(F.bit_or("_turns"))
+    is_flawed = shares_a_turn | F.bool_or(broken_rule(spec).isNotNull())
+    pages = held.groupBy(*page).agg(is_flawed.alias("_is_flawed")).where("_is_flawed").select(page)
+    flaw = F.coalesce(F.max(broken_rule(spec)), F.when(F.count("*") > 1, REPEATED_KEY))
+    suspects = _by_turn(join_summary(held, pages, page, "left_semi"))
+    return suspects.groupBy(*page, "_turn").agg(flaw.alias(REASON)).dropna(subset=REASON)
+
+
+def _turn_bits() -> Column:
+    return F.bit_or(F.expr(f"shiftleft(1L, _turn % {_PAGE_TURNS})"))
+
+
+def _listed(bits: Column) -> Column:
+    """The turns whose bits are set, in order. A lone bit, which is the usual case, needs no search."""
+    first = F.col("_page") * _PAGE_TURNS
+    searched = F.filter(F.sequence(first, first + _PAGE_TURNS - 1), lambda _, place: F.getbit(bits, place) == 1)
+    return F.when(F.bit_count(bits) == 1, F.array(first + F.length(F.bin(bits)) - 1)).otherwise(searched)
+
+
+def _by_turn(held: DataFrame) -> DataFrame:
+    return held.withColumn("_turn", F.explode(_listed(F.col("_turns"))))
+
+
+def _runs(bits: Column) -> Column:
+    """The unbroken runs of set bits, each from its `_turn` `_through` its last."""
+    firsts, lasts = (bits.bitwiseAND(F.bitwise_not(shift(bits, 1))) for shift in (F.shiftleft, F.shiftrightunsigned))
+    return F.arrays_zip(_listed(firsts), _listed(lasts)).cast("array<struct<_turn: int, _through: int>>")
+
+
 def _versions(sightings: DataFrame, table: VersionedTable, schedule: Column) -> DataFrame:
     """A key has at most one sighting for each extract, so no window grows with the data."""
-    spec, turn = table.spec, F.col("_turn")
+    spec, turn, after = table.spec, F.col("_turn"), F.coalesce("_through", "_turn") + 1
     in_turn = Window.partitionBy(*spec.keys).orderBy("_turn")
     present = F.when(F.col(REASON).isNull(), F.struct("_turn", "_row"))
-    absent = F.when(F.col("_next") > turn + 1, F.struct((turn + 1).alias("_turn"), F.lit(None).alias("_row")))
+    absent = F.when(F.col("_next") > after, F.struct(after.alias("_turn"), F.lit(None).alias("_row")))
     states = (
         sightings.withColumn("_next", F.coalesce(F.lead(turn).over(in_turn), F.size(schedule) + 1))
         .select(*spec.keys, spec.start, F.inline(F.array_compact(F.array(present, absent))))

@@ -1,9 +1,15 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from rowtide import Store, read_table, save_table
+from rowtide import Store, TableSpec, read_table, save_table
 from rowtide.errors import ConstraintError
+from rowtide.functions.instants import literal
+from rowtide.operators.extracts import EXTRACTED_AT, merge_extracts
+from rowtide.plans.checkpoints import materialize
 from rowtide.sources.extracts import QUARANTINE, load_extracts
-from tests.support import ACCOUNT_COLUMNS, END, bag, frame, in_ticks, stored, tick, versioned
+from tests.support import ACCOUNT_COLUMNS, END, bag, frame, in_ticks, rows_shuffled, stored, tick, versioned
 
 EXTRACTS = {
     24: [(1, None), (1, None), (2, "a"), (3, "x"), (None, "no key")],
@@ -32,3 +38,45 @@ def test_extracts_become_versions_however_they_are_grouped_into_loads(spark, tmp
     assert load(store, []).version == store.version
     with pytest.raises(ConstraintError, match="late"):
         load(store, [(0, [])])
+
+
+def test_unchanged_rows_are_shuffled_once_and_not_written_for_every_extract(spark, monkeypatch):
+    shuffled, written = [], []
+
+    def watched(rows):
+        shuffled.append(rows_shuffled(rows))
+        written.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr("rowtide.operators.extracts.materialize", watched)
+    time = F.timestamp_add("HOUR", F.floor(F.col("id") / 100), literal(tick(0)))
+    rows = spark.range(3_000).select(F.col("id") % 100, F.lit("a"), time).toDF("id", "name", EXTRACTED_AT)
+    table, _ = merge_extracts(versioned(spark, []), rows, list(map(tick, range(30))))
+    assert stored(table) == bag((key, "a", 0, END) for key in range(100))
+    assert sum(shuffled) <= 3_500 and sum(written) <= 200
+
+
+def test_a_long_series_of_flawed_extracts_equals_taking_them_one_at_a_time(spark):
+    draw, rows, versions, refused = random.Random(1), [], [], set()
+    for key in [None, *range(12)]:
+        names, live = ["a"], None
+        for hour in range(140):
+            if draw.random() < (key or 0) / 30:
+                names = draw.choice([[], ["a"], ["a"], ["a", "a"], ["A"], ["a "], ["a", "A"], [None], ["a", None]])
+            rows += [(key, name, tick(hour)) for name in names]
+            if key is None or None in names or len(set(names)) > 1:
+                reason = "null_key" if key is None else "missing_value" if None in names else "repeated_key"
+                refused |= {(hour, key, name, reason) for name in names}
+                continue
+            if live and live[1] not in names:
+                versions.append((*live, hour))
+                live = None
+            if names and not live:
+                live = (key, names[0], hour)
+        if live:
+            versions.append((*live, END))
+
+    empty = versioned(spark, [], spec=TableSpec(("id",), required=("name",)))
+    extracts = frame(spark, rows, f"{ACCOUNT_COLUMNS}, {EXTRACTED_AT} timestamp_ntz")
+    table, set_aside = merge_extracts(empty, extracts, list(map(tick, range(140))))
+    assert stored(table) == bag(versions) and in_ticks(set_aside) == bag(refused)
