@@ -25,7 +25,7 @@ from rowtide.jobs.results import listing, output_store, resume, with_text_times
 from rowtide.operators import adoption, corrections, lineage, scans, stamps, transactions
 from rowtide.operators.constraints import LATE, REASON
 from rowtide.operators.feeds import BOUNDARY, CHANGE_TIME, ChangeFeed, require_none_rejected
-from rowtide.sources.ingest import ingest, rebuild, stretches
+from rowtide.sources.ingest import ingest, ingest_in_batches, rebuild
 from rowtide.sources.store import Store
 from rowtide.sources.tables import CREATED, read_table, save_table
 from rowtide.table import TableSpec
@@ -59,9 +59,8 @@ def small_batch_merge(
     A further run on the same `output` goes on where the last one stopped.
     """
     store = resume(spark, output, lambda: customers(spark, data_dir))
-    for batch in stretches(read_input(spark, data_dir, "customer_feed", feed), CUSTOMER_FEED.position, batches):
-        store = ingest(store, batch, CUSTOMER_FEED, report=True)
-    return listing(read_table(store))
+    changes = read_input(spark, data_dir, "customer_feed", feed)
+    return listing(read_table(ingest_in_batches(store, changes, CUSTOMER_FEED, batches, report=True)))
 
 
 def feed_merge_with_actor(

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.buckets import KEY_BUCKET, Disorder
+from rowtide.buckets import KEY_BUCKET, Disorder, LiveRows
 from rowtide.functions.instants import to_datetime
 from rowtide.operators.feeds import (
     DELETIONS,
@@ -29,6 +30,7 @@ from rowtide.plans.layout import history_options, in_append_order
 from rowtide.plans.parallel import side_by_side
 from rowtide.plans.semi_joins import KeyFilter
 from rowtide.sources.ledger import Ledger
+from rowtide.sources.look_ahead import BATCH, LookAhead
 from rowtide.sources.store import Rows, Store
 from rowtide.sources.tables import DELETIONS_HORIZON, read_table, replace_buckets, save_table, staged
 from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, VersionedTable, union_all, union_labelled
@@ -36,6 +38,10 @@ from rowtide.table import CURRENT, HISTORY, MINUTE_COLUMNS, VersionedTable, unio
 BATCH_REPORT = "batch_report"
 
 _ROWS_FOR_ONE_TASK = 1_000_000
+# So many batches are looked at in advance, which bounds the folders that one writes and that a commit lists.
+_BATCHES_AHEAD = 64
+# Looking ahead costs about as much as rewriting all live rows so many times.
+_REWRITES_TO_LOOK_AHEAD = 3
 
 
 def ingest(
@@ -47,6 +53,7 @@ def ingest(
     report: bool = False,
     append: Mapping[str, Rows] | None = None,
     properties: Mapping[str, Any] | None = None,
+    ahead: LookAhead | None = None,
 ) -> Store:
     """Merges rows of a feed into the stored table, and appends those that it rejects to 'rejects'.
 
@@ -55,6 +62,7 @@ def ingest(
     so are `append` and `properties`, so a rerun or a redelivery applies nothing twice. If the batches follow log
     order, the result does not depend on where they are divided. If a change is rejected for one of the reasons in
     `fail_on`, nothing is written to the store. With `report`, a row in 'batch_report' says what the batch did.
+    `ingest_in_batches` passes `ahead` while it keeps the live rows by batch and not in key buckets.
     """
     ledger, batch = Ledger(store, feed.position), feed.batch(rows)
     if ledger.may_have_seen(batch.first_position):
@@ -62,12 +70,17 @@ def ingest(
     if batch.row_count == 0 and REJECTS in store:
         return store
 
-    table = staged(read_table(store), store)
-    named = batch.rows.select(*(F.col(key).cast(table.live.schema[key].dataType) for key in table.spec.keys)).dropna()
-    touched, is_named = table.live.buckets.holding(named), KeyFilter.of(named, batch.row_count)
-    before = union_all(part.rows for part in split_folders(table.live.saved, touched)[0]).drop(KEY_BUCKET)
-
-    concerned, horizon, deletions = table.refilled(is_named.passing(before)), store.properties[DELETIONS_HORIZON], None
+    table = staged(read_table(store), store, link_live=bool(ahead))
+    if ahead:
+        own, _ = ahead.split(table.live)
+        touched, merged = [path for part in own for path in part.paths], union_all(part.rows for part in own)
+    else:
+        named = batch.rows.select(_typed_keys(table)).dropna()
+        touched, is_named = table.live.buckets.holding(named), KeyFilter.of(named, batch.row_count)
+        before = union_all(part.rows for part in split_folders(table.live.saved, touched)[0]).drop(KEY_BUCKET)
+        merged = is_named.passing(before)
+
+    concerned, horizon, deletions = table.refilled(merged), store.properties[DELETIONS_HORIZON], None
     if feed.reaches_deleted_keys:
         horizon, deletions = _deletions_horizon(store), store.read(DELETIONS) if DELETIONS in store else None
         if horizon is None or to_datetime(batch.earliest, table.spec.precision) < to_datetime(horizon):
@@ -76,14 +89,37 @@ def ingest(
         require_none_rejected(feed.rejects(concerned, batch, deletions), fail_on)
 
     written = _written(feed.merge(concerned, batch, deletions), batch, ledger)
-    after = is_named.failing(before).unionByName(written.pop(CURRENT).rows)
+    after = written.pop(CURRENT).rows
     disorder = Disorder.SHUFFLED if batch.row_count <= _ROWS_FOR_ONE_TASK else Disorder.GROWN
-    live = replace_buckets(store, table.live, touched, after, disorder)
+    if ahead:
+        live = ahead.passed_on(store, table.live, after, disorder)
+    else:
+        live = replace_buckets(store, table.live, touched, is_named.failing(before).unionByName(after), disorder)
     if report:
         written[BATCH_REPORT] = _report({**written, CURRENT: live.saved[-1]}, len(touched), ledger)
     table = replace(table, live=live, past=(*table.past, written.pop(HISTORY)))
     progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon, **(properties or {})}
-    return save_table(table, store, append={**written, **(append or {})}, properties=progress)
+    return save_table(table, store, append={**written, **(append or {})}, properties=progress, link_live=True)
+
+
+def ingest_in_batches(store: Store, log: DataFrame, feed: Feed, count: int, *, report: bool = False) -> Store:
+    """Merges a log as at most `count` consecutive batches, each of which `ingest` commits on its own.
+
+    If the batches would rewrite the key buckets many times over, a commit before them deals the live rows to the
+    batches that name them, and one after them restores the buckets. Neither changes a row, and a batch in between
+    reads and writes only the live rows of its own keys. A rerun goes on where the last one stopped.
+    """
+    extent = log.agg(F.min(feed.position), F.max(feed.position)).first()
+    for batches in batched(stretches(log, feed.position, count), _BATCHES_AHEAD):
+        table = read_table(store)
+        if ahead := _look_ahead(store, batches, feed, extent):
+            store = _rearranged(store, ahead.dealt(store, table.current))
+        for number, rows in enumerate(batches):
+            store = ingest(store, rows, feed, report=report, ahead=ahead and replace(ahead, number=number))
+        if ahead:
+            live = replace(read_table(store).live, buckets=table.live.buckets)
+            store = _rearranged(store, live.replaced(live.rows))
+    return store
 
 
 def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
@@ -110,6 +146,27 @@ def applied_through(store: Store, feed: Feed) -> int | None:
     return Ledger(store, feed.position).highest
 
 
+def _typed_keys(table: VersionedTable) -> list[Column]:
+    return [F.col(key).cast(table.live.schema[key].dataType) for key in table.spec.keys]
+
+
+def _look_ahead(store: Store, batches: Sequence[DataFrame], feed: Feed, extent: Sequence[int]) -> LookAhead | None:
+    """The keys of the batches' unseen changes, unless key buckets do better. `extent` bounds their log positions."""
+    if len(batches) <= _REWRITES_TO_LOOK_AHEAD:
+        return None
+    table = read_table(store)
+    columns, buckets = [*_typed_keys(table), feed.position], table.live.buckets
+    changes = union_all(rows.select(*columns, F.lit(number).alias(BATCH)) for number, rows in enumerate(batches))
+    ahead = LookAhead.of(Ledger(store, feed.position).unseen(changes, *extent), table.spec.keys)
+    return ahead if ahead.visits.count() > _REWRITES_TO_LOOK_AHEAD * (buckets.count if buckets else 0) else None
+
+
+def _rearranged(store: Store, live: LiveRows) -> Store:
+    """Commits the same live rows in other folders."""
+    unchanged = {DELETIONS_HORIZON: store.properties[DELETIONS_HORIZON]}
+    return save_table(read_table(store).advanced(live), store, properties=unchanged, link_live=True)
+
+
 def _deletions_horizon(store: Store) -> str | None:
     """The instant after which merges have noted every delete, so that later changes need no look at history.
 

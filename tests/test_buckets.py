@@ -12,9 +12,9 @@ from rowtide.errors import ConstraintError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import CUSTOMER_FEED, PENDING, STATUS, customers, production, read_input
 from rowtide.operators import scans, schema, stamps, writes
-from rowtide.sources.ingest import BATCH_REPORT
+from rowtide.sources.ingest import BATCH_REPORT, applied_through, ingest_in_batches
 from tests.support import END, bag, frame, in_ticks, local, rows_scanned, settings, stored, tick, versioned
-from tests.test_feeds import FEED, log, one_at_a_time
+from tests.test_feeds import FEED, log, one_at_a_time, random_changes
 
 ROWS = [(7, "old", 0, 1), (-5, "gone", 0, 9), *((key, f"name {key}", 1, END) for key in range(0, 9_000, 7))]
 AT = tick(5)
@@ -193,6 +193,41 @@ def test_batches_of_scattered_customers_rewrite_no_more_buckets_than_they_have_k
     assert stored(table) == stored(CUSTOMER_FEED.merge(customers(spark, data_dir), changes).table)
 
 
+def test_batches_that_reach_every_bucket_write_only_the_live_rows_of_their_own_keys(spark, data_dir, tmp_path):
+    feeds.small_batch_merge(spark, data_dir, batches=4, output=str(tmp_path))
+    store = Store.open(spark, str(tmp_path))
+    reports = store.read(BATCH_REPORT).collect()
+    assert len(reports) == 4
+    for report in reports:
+        assert 0 < report.live_rows_written <= report.changes_applied + report.changes_skipped
+    assert_well_placed(read_table(store))
+
+
+def test_a_series_of_batches_is_right_at_every_commit_and_goes_on_after_a_stop(spark, store, monkeypatch):
+    changes = random_changes(4, 120, [-5, None, *range(0, 9_000, 350), *range(1, 9_000, 700)])
+    commits = []
+
+    def checked(*arguments, **options):
+        after = ingest(*arguments, **options)
+        if after.version > arguments[0].version:
+            assert stored(read_table(after)) == one_at_a_time(ROWS, changes[: applied_through(after, FEED) + 1])[0]
+            commits.append(after.version)
+            if len(commits) == 2:
+                raise InterruptedError
+        return after
+
+    monkeypatch.setattr("rowtide.sources.ingest.ingest", checked)
+    with pytest.raises(InterruptedError):
+        ingest_in_batches(store, log(spark, changes), FEED, 4)
+    store = ingest_in_batches(Store.open(spark, store.path), log(spark, changes), FEED, 4)
+
+    versions, rejects = one_at_a_time(ROWS, changes)
+    assert len(commits) == 4 and stored(read_table(store)) == versions
+    assert bag(store.read("rejects").select("position", "reason")) == rejects
+    assert_well_placed(read_table(store))
+    assert ingest_in_batches(store, log(spark, changes), FEED, 4).version == store.version
+
+
 def test_the_head_of_a_queue_is_found_without_reading_most_live_rows(spark, large_data_dir, tmp_path):
     line = read_table(save_table(production(spark, large_data_dir), Store.open(spark, str(tmp_path))))
     pending = sorted(row.production_id for row in line.current.where(F.col(STATUS) == PENDING).collect())
