small_batch_merge: read the feed and history once for all batches

Symptom: Merging a feed in many batches read the same feed files and the whole history again and again.
Evidence: With 50 batches at ten times sf0.1, the feed was scanned 202 times (6.6 million rows), and 20 batches each scanned all of history to judge late changes (10.6 million rows).
Fix: One pass deals the feed to a folder for each batch, and the batches' sizes, ledger entries and history ends are worked out together. Each batch is still merged, reported and committed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1814 -> 1346 s, shuffle 1.65 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4148 -> 3067 s, shuffle 11.89 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 23.66 -> 7.88 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1935 -> 1253 s, shuffle 1.65 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.errors import ConstraintError, RejectedChangesError, SchemaError
@@ -102,20 +102,25 @@ class Feed(ABC):
     # Whether a change may concern a key without a live row, whose boundary then lies in history.
     reaches_deleted_keys: ClassVar[bool]
 
-    def batch(self, rows: DataFrame | Batch) -> Batch:
-        """Measures rows of this feed, unless that has been done."""
+    @property
+    def measures(self) -> list[Column]:
+        """The aggregates that describe a batch."""
+        return [
+            F.count("*").alias("row_count"),
+            F.count_if(any_null(self.position, self.time)).alias("unplaced"),
+            F.min(self.time).alias("earliest"),
+            F.min(self.position).alias("first_position"),
+            F.max(self.position).alias("last_position"),
+        ]
+
+    def batch(self, rows: DataFrame | Batch, measured: Row | None = None) -> Batch:
+        """Measures rows of this feed, unless that has been done or `measured` holds their `measures`."""
         if isinstance(rows, Batch):
             return rows
-        count, unplaced, earliest, *positions = rows.agg(
-            F.count("*"),
-            F.count_if(any_null(self.position, self.time)),
-            F.min(self.time),
-            F.min(self.position),
-            F.max(self.position),
-        ).first()
-        if unplaced:
-            raise ConstraintError(f"{unplaced} rows of the feed have no {self.position} or no {self.time}")
-        return Batch(rows, count, earliest or OPEN_END, *positions)
+        found = measured or rows.agg(*self.measures).first()
+        if found.unplaced:
+            raise ConstraintError(f"{found.unplaced} rows of the feed have no {self.position} or no {self.time}")
+        return Batch(rows, found.row_count, found.earliest or OPEN_END, found.first_position, found.last_position)
 
     def merge(self, table: VersionedTable, rows: DataFrame | Batch, deletions: DataFrame | None = None) -> Merge:
         """Applies rows of this feed to the table. `deletions` are those that earlier merges reported."""

@@ -81,6 +81,12 @@ class SavedPart:
                     sides[chosen(value)].append(folder)
         return replace(self, paths=tuple(sides[True])), replace(self, paths=tuple(sides[False]))
 
+    def of_value(self, value: int | str) -> SavedPart:
+        """The folders of one value of the only partition column, as a part without that column."""
+        own, _ = self.split(str(value).__eq__)
+        columns = [column for column in self.schema if column.name not in self.partition_by]
+        return replace(own, schema=StructType(columns), partition_by=())
+
     def size(self) -> int:
         """The bytes in all its files."""
         return sum(Folder(self.spark, path).size() for path in self.paths)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.errors import RowtideError
 from rowtide.files import Folder
+from rowtide.parts import SavedPart
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,6 +47,15 @@ def materialize_counted(rows: DataFrame) -> Counted:
     return Counted(written, written.count())
 
 
+def materialize_by(rows: DataFrame, column: str) -> SavedPart:
+    """Like `materialize`, with a folder for each value of a column, so that one value's rows can be read alone."""
+    spark = rows.sparkSession
+    path = f"{_scope_folder.get() or _shared_folder(spark)}/rows-{uuid4().hex}"
+    rows.write.parquet(path, partitionBy=column)
+    folders, _ = SavedPart(spark, rows.schema.toNullable(), (path,), (column,)).split(lambda _: True)
+    return folders
+
+
 @contextmanager
 def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
     """Gives the rows materialized inside the block a new folder of their own, and removes it afterwards."""

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
+from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.buckets import KEY_BUCKET, Disorder, LiveRows
-from rowtide.functions.instants import to_datetime
+from rowtide.functions.instants import OPEN_END, to_datetime
 from rowtide.operators.feeds import (
     DELETIONS,
     DESTINATION,
@@ -24,8 +25,9 @@ from rowtide.operators.feeds import (
     Merge,
     require_none_rejected,
 )
-from rowtide.parts import SavedPart, split_folders
-from rowtide.plans.checkpoints import materialize
+from rowtide.operators.profile import last_change
+from rowtide.parts import Part, SavedPart, split_folders
+from rowtide.plans.checkpoints import materialize, materialize_by, materialize_counted
 from rowtide.plans.layout import history_options, in_append_order
 from rowtide.plans.parallel import side_by_side
 from rowtide.plans.semi_joins import KeyFilter
@@ -44,9 +46,20 @@ _BATCHES_AHEAD = 64
 _REWRITES_TO_LOOK_AHEAD = 3
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """Consecutive stretches of a log, each given by a condition on its rows. Iterating gives the rows of each."""
+
+    log: DataFrame
+    conditions: Sequence[Column]
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return map(self.log.where, self.conditions)
+
+
 def ingest(
     store: Store,
-    rows: DataFrame,
+    rows: DataFrame | Batch,
     feed: Feed,
     *,
     fail_on: Collection[str] = (),
@@ -66,7 +79,7 @@ def ingest(
     """
     ledger, batch = Ledger(store, feed.position), feed.batch(rows)
     if ledger.may_have_seen(batch.first_position):
-        batch = feed.batch(materialize(ledger.unseen(rows, batch.first_position, batch.last_position)))
+        batch = feed.batch(materialize(ledger.unseen(batch.rows, batch.first_position, batch.last_position)))
     if batch.row_count == 0 and REJECTS in store:
         return store
 
@@ -83,20 +96,25 @@ def ingest(
     concerned, horizon, deletions = table.refilled(merged), store.properties[DELETIONS_HORIZON], None
     if feed.reaches_deleted_keys:
         horizon, deletions = _deletions_horizon(store), store.read(DELETIONS) if DELETIONS in store else None
-        if horizon is None or to_datetime(batch.earliest, table.spec.precision) < to_datetime(horizon):
-            concerned = replace(concerned, past=table.past)
+        if _needs_history(to_datetime(batch.earliest, table.spec.precision), horizon):
+            if ahead:
+                deletions = ahead.with_history_ends(deletions)
+            else:
+                concerned = replace(concerned, past=table.past)
     if fail_on:
         require_none_rejected(feed.rejects(concerned, batch, deletions), fail_on)
 
-    written = _written(feed.merge(concerned, batch, deletions), batch, ledger)
-    after = written.pop(CURRENT).rows
+    entries = ahead.entries.of_value(ahead.number) if ahead else ledger.entries(batch.rows)
+    written = _written(feed.merge(concerned, batch, deletions), entries, ledger)
+    after = written.pop(CURRENT)
     disorder = Disorder.SHUFFLED if batch.row_count <= _ROWS_FOR_ONE_TASK else Disorder.GROWN
     if ahead:
-        live = ahead.passed_on(store, table.live, after, disorder)
+        live = ahead.passed_on(store, table.live, after.rows, disorder)
     else:
-        live = replace_buckets(store, table.live, touched, is_named.failing(before).unionByName(after), disorder)
+        live = replace_buckets(store, table.live, touched, is_named.failing(before).unionByName(after.rows), disorder)
     if report:
-        written[BATCH_REPORT] = _report({**written, CURRENT: live.saved[-1]}, len(touched), ledger)
+        # Rows that were passed on are counted in their one folder, and not in the many to which they went.
+        written[BATCH_REPORT] = _report({**written, CURRENT: after if ahead else live.saved[-1]}, len(touched), ledger)
     table = replace(table, live=live, past=(*table.past, written.pop(HISTORY)))
     progress = {**ledger.properties(batch.last_position), DELETIONS_HORIZON: horizon, **(properties or {})}
     return save_table(table, store, append={**written, **(append or {})}, properties=progress, link_live=True)
@@ -107,12 +125,13 @@ def ingest_in_batches(store: Store, log: DataFrame, feed: Feed, count: int, *, r
 
     If the batches would rewrite the key buckets many times over, a commit before them deals the live rows to the
     batches that name them, and one after them restores the buckets. Neither changes a row, and a batch in between
-    reads and writes only the live rows of its own keys. A rerun goes on where the last one stopped.
+    reads and writes only the live rows of its own keys, and finds its changes and what it needs of history in
+    folders of its own. A rerun goes on where the last one stopped.
     """
-    extent = log.agg(F.min(feed.position), F.max(feed.position)).first()
-    for batches in batched(stretches(log, feed.position, count), _BATCHES_AHEAD):
+    for conditions in batched(stretches(log, feed.position, count).conditions, _BATCHES_AHEAD):
         table = read_table(store)
-        if ahead := _look_ahead(store, batches, feed, extent):
+        batches, ahead = _series(store, log, conditions, feed)
+        if ahead:
             store = _rearranged(store, ahead.dealt(store, table.current))
         for number, rows in enumerate(batches):
             store = ingest(store, rows, feed, report=report, ahead=ahead and replace(ahead, number=number))
@@ -125,20 +144,20 @@ def ingest_in_batches(store: Store, log: DataFrame, feed: Feed, count: int, *, r
 def rebuild(store: Store, empty: VersionedTable, rows: DataFrame, feed: ChangeFeed) -> Store:
     """Replaces the stored table by one built from the log alone. `ingest` can go on from there."""
     ledger, batch = Ledger(store.cleared(), feed.position), feed.batch(rows)
-    written = _written(feed.rebuild(empty, batch), batch, ledger)
+    written = _written(feed.rebuild(empty, batch), ledger.entries(batch.rows), ledger)
     table = VersionedTable.of(empty.spec, written.pop(CURRENT), written.pop(HISTORY))
     return save_table(table, store, overwrite=written, properties=ledger.properties(batch.last_position))
 
 
-def stretches(log: DataFrame, position: str, count: int) -> Iterator[DataFrame]:
+def stretches(log: DataFrame, position: str, count: int) -> Stretches:
     """A log in at most `count` consecutive stretches of about equal size. Copies of a row stay together."""
     quantiles = [number / count for number in range(1, count)]
     bounds = log.agg(F.percentile_approx(position, quantiles, 1_000)).first()[0] if quantiles else None
-    rest = log
+    conditions, rest = [], F.lit(True)
     for bound in sorted(set(bounds or [])):
-        yield rest.where(F.col(position) <= bound)
-        rest = log.where(F.col(position) > bound)
-    yield rest
+        conditions.append(rest & (F.col(position) <= bound))
+        rest = F.col(position) > bound
+    return Stretches(log, [*conditions, rest])
 
 
 def applied_through(store: Store, feed: Feed) -> int | None:
@@ -150,15 +169,41 @@ def _typed_keys(table: VersionedTable) -> list[Column]:
     return [F.col(key).cast(table.live.schema[key].dataType) for key in table.spec.keys]
 
 
-def _look_ahead(store: Store, batches: Sequence[DataFrame], feed: Feed, extent: Sequence[int]) -> LookAhead | None:
-    """The keys of the batches' unseen changes, unless key buckets do better. `extent` bounds their log positions."""
-    if len(batches) <= _REWRITES_TO_LOOK_AHEAD:
+def _series(
+    store: Store, log: DataFrame, conditions: Sequence[Column], feed: Feed
+) -> tuple[Iterator[DataFrame | Batch], LookAhead | None]:
+    """A batch for each condition, and what they know in advance. Unless they are few, one pass cuts them all out."""
+    if len(conditions) <= _REWRITES_TO_LOOK_AHEAD:
+        return map(log.where, conditions), None
+    numbers = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(conditions)))
+    numbered = log.where(reduce(or_, conditions)).withColumn(BATCH, numbers)
+    changes = materialize_by(numbered.hint("rebalance", BATCH), BATCH)
+    measured = {row[BATCH]: row for row in changes.rows.groupBy(BATCH).agg(*feed.measures).collect()}
+    # A faulty batch is refused only when its turn comes, so that those before it are committed.
+    batches = (feed.batch(changes.of_value(number).rows, measured.get(number)) for number in range(len(conditions)))
+    return batches, _look_ahead(store, changes.rows, feed, measured.values())
+
+
+def _look_ahead(store: Store, changes: DataFrame, feed: Feed, measured: Collection[Row]) -> LookAhead | None:
+    """What the batches' unseen changes need, unless key buckets do better. `measured` describes each batch."""
+    table, ledger = read_table(store), Ledger(store, feed.position)
+    keys, buckets = table.spec.keys, table.live.buckets
+    extent = min(batch.first_position for batch in measured), max(batch.last_position for batch in measured)
+    unseen = ledger.unseen(changes.select(*_typed_keys(table), feed.position, BATCH), *extent)
+    named, visit_count = materialize_counted(unseen.select(*keys, BATCH).dropna().distinct())
+    if visit_count <= _REWRITES_TO_LOOK_AHEAD * (buckets.count if buckets else 0):
         return None
-    table = read_table(store)
-    columns, buckets = [*_typed_keys(table), feed.position], table.live.buckets
-    changes = union_all(rows.select(*columns, F.lit(number).alias(BATCH)) for number, rows in enumerate(batches))
-    ahead = LookAhead.of(Ledger(store, feed.position).unseen(changes, *extent), table.spec.keys)
-    return ahead if ahead.visits.count() > _REWRITES_TO_LOOK_AHEAD * (buckets.count if buckets else 0) else None
+
+    earliest = min(to_datetime(batch.earliest or OPEN_END, table.spec.precision) for batch in measured)
+    needs_history = feed.reaches_deleted_keys and _needs_history(earliest, store.properties[DELETIONS_HORIZON])
+    ends = last_change(table if needs_history else table.refilled(table.live), after=earliest)
+    entries, _ = store.stage_one(ledger.dataset, Part(ledger.entries(unseen, BATCH), (BATCH,))).split(lambda _: True)
+    return LookAhead.of(named, ends, entries, keys)
+
+
+def _needs_history(earliest: datetime, horizon: str | None) -> bool:
+    """Whether changes from `earliest` on can precede a delete that only history knows of."""
+    return horizon is None or earliest < to_datetime(horizon)
 
 
 def _rearranged(store: Store, live: LiveRows) -> Store:
@@ -179,8 +224,8 @@ def _deletions_horizon(store: Store) -> str | None:
     return (table.history.agg(F.max(table.spec.end)).first()[0] or datetime.min).isoformat()
 
 
-def _written(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, SavedPart]:
-    """Writes every destination of the merge, and the batch's log positions beside it."""
+def _written(merge: Merge, entries: DataFrame | SavedPart, ledger: Ledger) -> dict[str, SavedPart]:
+    """Writes every destination of the merge, and beside it the batch's ledger entries, unless they are in files."""
     store, spec = ledger.store, merge.before.spec
     rows = in_append_order(merge.rows, spec, DESTINATION)
     columns = {**merge.columns, HISTORY: [*merge.columns[HISTORY], *MINUTE_COLUMNS]}
@@ -188,10 +233,10 @@ def _written(merge: Merge, batch: Batch, ledger: Ledger) -> dict[str, SavedPart]
         store.spark,
         {
             "merge": partial(store.stage_split, rows, DESTINATION, columns, history_options(spec)),
-            "positions": partial(store.stage_one, ledger.dataset, ledger.entries(batch.rows)),
+            "positions": partial(store.stage, ledger.dataset, entries),
         },
     )
-    return {**written["merge"], ledger.dataset: written["positions"]}
+    return {**written["merge"], ledger.dataset: written["positions"][0]}
 
 
 def _report(written: Mapping[str, SavedPart], buckets: int, ledger: Ledger) -> DataFrame:

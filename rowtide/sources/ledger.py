@@ -45,16 +45,16 @@ class Ledger:
         # Spark would judge the size of the positions by that of their ranges, and broadcast them.
         return rows.join(seen.hint("merge"), self.position, "left_anti").select(rows.columns)
 
-    def entries(self, rows: DataFrame) -> DataFrame:
-        """The positions of the rows, as ranges of consecutive ones from `first` to `last`."""
+    def entries(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The positions of the rows, as ranges of consecutive ones from `first` to `last`, for each value of `by`."""
         position = F.col(self.position).cast("bigint")
-        held = rows.groupBy(F.shiftright(position, _RANGE_BITS)).agg(F.collect_set(position).alias("held"))
+        held = rows.groupBy(*by, F.shiftright(position, _RANGE_BITS)).agg(F.collect_set(position).alias("held"))
 
         def without_neighbour(step: int) -> Column:
             return F.sort_array(F.array_except("held", F.transform("held", lambda value: value - step)))
 
-        bounds = held.select(without_neighbour(-1).alias("first"), without_neighbour(1).alias("last"))
-        return bounds.select(F.inline(F.arrays_zip("first", "last")))
+        bounds = held.select(*by, without_neighbour(-1).alias("first"), without_neighbour(1).alias("last"))
+        return bounds.select(*by, F.inline(F.arrays_zip("first", "last")))
 
     def properties(self, last: int | None) -> dict[str, int | None]:
         """The store's properties after a batch whose highest position is `last`."""

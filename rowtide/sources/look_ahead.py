@@ -8,17 +8,20 @@ so readers need to know nothing of this, and any other write puts the rows back
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.buckets import Disorder, LiveRows
+from rowtide.operators.feeds import CHANGE_TIME
+from rowtide.operators.profile import LAST_CHANGE
 from rowtide.parts import Part, SavedPart, split_folders
-from rowtide.plans.checkpoints import materialize
+from rowtide.plans.checkpoints import materialize_by
 from rowtide.sources.store import Store
 from rowtide.table import CURRENT
 
-BATCH = "_batch"
+BATCH = "rowtide_batch"
 # The partition column of the folders. Rows that no later batch names are in the folder for `_NEVER`.
 NEXT_BATCH = "live_next_batch"
 _NEVER = -1
@@ -31,23 +34,39 @@ class LookAhead:
     """What the batch with this `number`, counted from 0, knows of its series.
 
     Attributes:
-        visits: Each key once for every `BATCH` that names it, with the `NEXT_BATCH` that does.
+        visits: Each key once in the folder of every `BATCH` that names it, with the `NEXT_BATCH` that does, and
+            with its `LAST_CHANGE` in history before the series.
+        entries: What each `BATCH` adds to the ledger, staged in a folder of its own.
     """
 
-    visits: DataFrame
+    visits: SavedPart
+    entries: SavedPart
     keys: tuple[str, ...]
     number: int = 0
 
     @classmethod
-    def of(cls, changes: DataFrame, keys: tuple[str, ...]) -> LookAhead:
-        """`changes` are all that the series will merge, with their `BATCH` and with keys in the table's types."""
-        visits = changes.select(*keys, BATCH).dropna().distinct()
-        visits = visits.withColumn(NEXT_BATCH, F.lead(BATCH).over(Window.partitionBy(*keys).orderBy(BATCH)))
-        return cls(materialize(visits.sortWithinPartitions(BATCH)), keys)
+    def of(cls, named: DataFrame, ends: DataFrame, entries: SavedPart, keys: tuple[str, ...]) -> LookAhead:
+        """`named` has the distinct keys of each `BATCH`, in the table's types, and `ends` each key's `LAST_CHANGE`."""
+        # A key's end has no batch, and so sorts before its visits.
+        in_turn = Window.partitionBy(*keys).orderBy(BATCH)
+        visits = (
+            named.unionByName(ends, allowMissingColumns=True)
+            .withColumns({NEXT_BATCH: F.lead(BATCH).over(in_turn), LAST_CHANGE: F.max(LAST_CHANGE).over(in_turn)})
+            .dropna(subset=BATCH)
+        )
+        return cls(materialize_by(visits.hint("rebalance", BATCH), BATCH), entries, keys)
+
+    def with_history_ends(self, deletions: DataFrame | None) -> DataFrame:
+        """The times of deletes and the history ends of this batch's keys, with which its merge needs no history.
+
+        Ends that the series itself has added do not count: each lies at or before a live start or a noted delete.
+        """
+        ends = self._own_visits.select(*self.keys, F.col(LAST_CHANGE).alias(CHANGE_TIME))
+        return ends if deletions is None else deletions.unionByName(ends)
 
     def dealt(self, store: Store, rows: DataFrame) -> LiveRows:
         """Writes all live rows to the folders of their first batch."""
-        firsts = self.visits.groupBy(*self.keys).agg(F.min(BATCH).alias(NEXT_BATCH))
+        firsts = self.visits.rows.groupBy(*self.keys).agg(F.min(BATCH).alias(NEXT_BATCH))
         return LiveRows((self._written(store, rows, firsts, Disorder.GROWN),))
 
     def split(self, live: LiveRows) -> tuple[list[SavedPart], list[SavedPart]]:
@@ -57,9 +76,13 @@ class LookAhead:
 
     def passed_on(self, store: Store, live: LiveRows, rows: DataFrame, disorder: Disorder) -> LiveRows:
         """Writes `rows`, as the last saved part, in place of this batch's folders."""
-        following = self.visits.where(F.col(BATCH) == self.number).drop(BATCH)
+        following = self._own_visits.select(*self.keys, NEXT_BATCH)
         return LiveRows((*self.split(live)[1], self._written(store, rows, following, disorder)))
 
+    @cached_property
+    def _own_visits(self) -> DataFrame:
+        return self.visits.of_value(self.number).rows
+
     def _written(self, store: Store, rows: DataFrame, batches: DataFrame, disorder: Disorder) -> SavedPart:
         placed = rows.join(batches, list(self.keys), "left").fillna(_NEVER, NEXT_BATCH)
         is_large = disorder == Disorder.GROWN

@@ -12,7 +12,7 @@ from rowtide.errors import ConstraintError
 from rowtide.jobs import feeds
 from rowtide.jobs.datasets import CUSTOMER_FEED, PENDING, STATUS, customers, production, read_input
 from rowtide.operators import scans, schema, stamps, writes
-from rowtide.sources.ingest import BATCH_REPORT, applied_through, ingest_in_batches
+from rowtide.sources.ingest import BATCH_REPORT, applied_through, ingest_in_batches, stretches
 from tests.support import END, bag, frame, in_ticks, local, rows_scanned, settings, stored, tick, versioned
 from tests.test_feeds import FEED, log, one_at_a_time, random_changes
 
@@ -228,6 +228,51 @@ def test_a_series_of_batches_is_right_at_every_commit_and_goes_on_after_a_stop(s
     assert ingest_in_batches(store, log(spark, changes), FEED, 4).version == store.version
 
 
+def test_late_batches_of_a_series_read_neither_the_whole_log_nor_history(spark, store, tmp_path, monkeypatch):
+    changes = [(key, 2 + turn, "put") for turn in range(4) for key in (-5, *range(0, 9_000, 350))]
+    log(spark, changes).write.parquet(f"{tmp_path}/log")
+    rows, read, stage_split = spark.read.parquet(f"{tmp_path}/log"), set(), Store.stage_split
+
+    def watched(self, merged, *arguments):
+        read.update(merged.inputFiles())
+        return stage_split(self, merged, *arguments)
+
+    monkeypatch.setattr(Store, "stage_split", watched)
+    store = ingest_in_batches(store, rows, FEED, 4)
+    versions, rejects = one_at_a_time(ROWS, changes)
+    assert stored(read_table(store)) == versions
+    assert rejects and bag(store.read("rejects").select("position", "reason")) == rejects
+    assert read and read.isdisjoint([*rows.inputFiles(), *read_table(store).history.inputFiles()])
+
+
+def test_a_series_of_odd_rows_stores_what_its_batches_store_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowtide.sources.ingest._BATCHES_AHEAD", 4)
+    odd = [(None, "no key", 0, 30), (None, "no key", 1, END), (14, "outlasts", 0, 20), (21, "twice", 3, END)]
+    table = versioned(spark, [*ROWS[:40], *odd, (-6, "gone for long", 0, 500)])
+    rows = log(spark, [(14, 2, "delete"), *random_changes(5, 240, [-6, -5, None, 1, 2, *range(0, 140, 7)])])
+    rows = rows.union(rows.where("position % 5 = 0")).union(rows.limit(1).withColumn("position", F.lit(None)))
+    with settings(spark, {MIN_BUCKETS: "2"}):
+        series, singly = (save_table(table, Store.open(spark, f"{tmp_path}/{name}")) for name in ("series", "singly"))
+        series = ingest_in_batches(series, rows, FEED, 9)
+        for stretch in stretches(rows, "position", 9):
+            singly = ingest(singly, stretch, FEED)
+
+    assert series.version == singly.version + 4 and series.datasets.keys() == singly.datasets.keys()
+    for name in singly.datasets:
+        assert bag(series.read(name)) == bag(singly.read(name))
+
+
+def test_a_series_skips_an_empty_log_and_stops_at_the_batch_with_a_change_without_time(spark, store):
+    changes = [(key, 2, "put") for key in range(100)]
+    store = ingest_in_batches(store, log(spark, changes).limit(0), FEED, 4)
+    assert stored(read_table(store)) == bag(ROWS)
+
+    rows = log(spark, changes).withColumn(FEED.time, F.when(F.col("position") != 40, F.col(FEED.time)))
+    with pytest.raises(ConstraintError, match="1 rows of the feed"):
+        ingest_in_batches(store, rows, FEED, 4)
+    assert stored(open_table(spark, store.path)) == one_at_a_time(ROWS, changes[:25])[0]
+
+
 def test_the_head_of_a_queue_is_found_without_reading_most_live_rows(spark, large_data_dir, tmp_path):
     line = read_table(save_table(production(spark, large_data_dir), Store.open(spark, str(tmp_path))))
     pending = sorted(row.production_id for row in line.current.where(F.col(STATUS) == PENDING).collect())
