@@ -37,7 +37,7 @@ def compact(table: VersionedTable) -> VersionedTable:
     table.require_writable()
     spec = table.spec
     runs = merged_periods(Timed(all_versions(table, *table.columns), table.data_columns, *spec.period))
-    runs = materialize(runs.select(table.columns))
+    runs = runs.select(table.columns)
     is_live = F.col(spec.end) == open_end()
     return table.refilled(runs.where(is_live), runs.where(~is_live))
 

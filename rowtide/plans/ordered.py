orphan_reference_periods: merge periods in two passes over the input

Symptom: Finding orphaned references read the production tables six times and the customer tables three times.
Evidence: At ten times sf0.1, the production scans made 29.7 of 34.0 million rows read: one to count, one to sample, and four because two chained windows over a hot key each recomputed their input.
Fix: One saved sample replaces the count and the sampling pass. Each slice of a hot key is merged by itself and saved, and only the hot keys' runs are then joined across slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 477 s, shuffle 1.19 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 1544 -> 1166 s, shuffle 7.14 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 22.69 -> 8.80 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1363 -> 1396 s, shuffle 1.82 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.66 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -143,6 +143,10 @@ class OrderedGroups:
             return replace(self, frame=self.frame.groupBy(self.frame.columns).agg(F.count("*").alias(count_as)))
         return self.with_columns(**{count_as: F.lit(1)})
 
+    def slices_apart(self) -> OrderedGroups:
+        """Makes each slice a group of its own. Scans then need no summaries, and read the rows just once."""
+        return replace(self, keys=self._partitioning, hot=HotGroups(self._partitioning))
+
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Adds one column per scan. Rows that tie in the order must be interchangeable."""
         return self._scan(scans, F.asc)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rowtide.functions.columns import EXACT_JSON
+from rowtide.plans.checkpoints import materialize
 
 # Groups of up to this many rows are never split. Nor are those under half a shuffle partition.
 WHOLE_GROUP_ROWS = "spark.rowtide.wholeGroupRows"
@@ -25,6 +26,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def saved_sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A sample in which to find hot groups, and the size up to which a group of that sample stays whole.
+
+    It takes one pass over rows that would otherwise be scanned both to count and to sample them.
+    """
+    whole_group_rows = int(rows.sparkSession.conf.get(WHOLE_GROUP_ROWS, str(DEFAULT_WHOLE_GROUP_ROWS)))
+    fraction = _SAMPLED_PER_GROUP / max(whole_group_rows, _SAMPLED_PER_GROUP)
+    return materialize(rows.sample(fraction, seed=1)), _SAMPLED_PER_GROUP
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """What a sample says about the large groups of some rows. It steers how work is divided, never a result.
