@@ -17,9 +17,9 @@ from rowtide.functions.instants import literal, open_end
 from rowtide.operators.constraints import REASON, REPEATED_KEY, any_null, broken_rule
 from rowtide.operators.profile import last_change
 from rowtide.operators.writes import Outcome
-from rowtide.plans.checkpoints import materialize
+from rowtide.plans.checkpoints import materialize, materialize_by
 from rowtide.plans.joins import join_lookup, join_summary
-from rowtide.table import TableSpec, VersionedTable
+from rowtide.table import CURRENT, HISTORY, TableSpec, VersionedTable
 
 EXTRACTED_AT = "extracted_at"
 
@@ -42,7 +42,8 @@ def merge_extracts(table: VersionedTable, rows: DataFrame, times: Sequence[datet
     schedule, row = F.array(*map(literal, times)), F.struct(*table.data_columns)
     rows = rows.withColumn("_turn", F.array_position(schedule, F.col(EXTRACTED_AT)).cast("int"))
     held = materialize(_distinct_rows(rows, table.data_columns))
-    flawed = materialize(_flaws(held, spec))
+    suspects = materialize(_suspects(held, spec))
+    flawed = materialize(_flaws(held, suspects, spec))
     set_aside = flawed.groupBy(*keys, "_page").agg(_turn_bits().alias("_set_aside"))
     held, turns = join_summary(held, set_aside, [*keys, "_page"]), F.col("_turns")
 
@@ -50,16 +51,19 @@ def merge_extracts(table: VersionedTable, rows: DataFrame, times: Sequence[datet
     accepted = turns.bitwiseAND(F.bitwise_not(F.coalesce("_set_aside", F.lit(0))))
     runs = held.where(~any_null(*keys)).select(*keys, row.alias("_row"), F.inline(_runs(accepted)))
     sightings = live.unionByName(runs, allowMissingColumns=True).unionByName(flawed, allowMissingColumns=True)
-    versions = materialize(_versions(sightings, table, schedule))
-    is_live = F.col(spec.end) == open_end()
+    side = F.when(F.col(spec.end) == open_end(), CURRENT).otherwise(HISTORY)
+    versions = materialize_by(_versions(sightings, table, schedule).withColumn("_side", side), "_side")
 
     refused = held.withColumn("_turns", F.when(any_null(*keys), turns).otherwise(turns.bitwiseAND(F.col("_set_aside"))))
+    if suspects.isEmpty():
+        # Nothing is set aside, so the rows need not be searched again.
+        refused = refused.limit(0)
     refused = join_lookup(_by_turn(refused.where(turns != 0)), flawed, [*keys, "_page", "_turn"]).select(
         F.get(schedule, F.col("_turn") - 1).alias(EXTRACTED_AT),
         *table.data_columns,
         F.coalesce(broken_rule(spec), REASON).alias(REASON),
     )
-    return Outcome(table.advanced(versions.where(is_live), versions.where(~is_live)), refused)
+    return Outcome(table.advanced(versions.of_value(CURRENT).rows, versions.of_value(HISTORY).rows), refused)
 
 
 def _distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,15 +74,20 @@ def _distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns, page.alias("_page")).agg(_turn_bits().alias("_turns"))
 
 
-def _flaws(held: DataFrame, spec: TableSpec) -> DataFrame:
-    """The turns in which a key has differing or invalid rows, with the reason. Only such keys are listed by turn."""
+def _suspects(held: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys, null ones included, with each `_page` in which they have differing or invalid rows."""
     page = [*spec.keys, "_page"]
     shares_a_turn = F.sum(F.bit_count("_turns")) > F.bit_count(F.bit_or("_turns"))
     is_flawed = shares_a_turn | F.bool_or(broken_rule(spec).isNotNull())
-    pages = held.groupBy(*page).agg(is_flawed.alias("_is_flawed")).where("_is_flawed").select(page)
+    return held.groupBy(*page).agg(is_flawed.alias("_is_flawed")).where("_is_flawed").select(page)
+
+
+def _flaws(held: DataFrame, suspects: DataFrame, spec: TableSpec) -> DataFrame:
+    """The turns in which a key has differing or invalid rows, with the reason. Only `suspects` are listed by turn."""
+    page = [*spec.keys, "_page"]
     flaw = F.coalesce(F.max(broken_rule(spec)), F.when(F.count("*") > 1, REPEATED_KEY))
-    suspects = _by_turn(join_summary(held, pages, page, "left_semi"))
-    return suspects.groupBy(*page, "_turn").agg(flaw.alias(REASON)).dropna(subset=REASON)
+    rows = _by_turn(join_lookup(held, suspects, page, "left_semi"))
+    return rows.groupBy(*page, "_turn").agg(flaw.alias(REASON)).dropna(subset=REASON)
 
 
 def _turn_bits() -> Column:
@@ -103,17 +112,21 @@ def _runs(bits: Column) -> Column:
 
 
 def _versions(sightings: DataFrame, table: VersionedTable, schedule: Column) -> DataFrame:
-    """A key has at most one sighting for each extract, so no window grows with the data."""
+    """A key has at most one sighting for each extract, so no window grows with the data. They share one sort.
+
+    A sighting that was set aside has no `_row`. `_gone_at` is the time of the next extract, if that lacks the key.
+    """
     spec, turn, after = table.spec, F.col("_turn"), F.coalesce("_through", "_turn") + 1
     in_turn = Window.partitionBy(*spec.keys).orderBy("_turn")
-    present = F.when(F.col(REASON).isNull(), F.struct("_turn", "_row"))
-    absent = F.when(F.col("_next") > after, F.struct(after.alias("_turn"), F.lit(None).alias("_row")))
-    states = (
-        sightings.withColumn("_next", F.coalesce(F.lead(turn).over(in_turn), F.size(schedule) + 1))
-        .select(*spec.keys, spec.start, F.inline(F.array_compact(F.array(present, absent))))
-        .withColumn("_before", F.lag("_row").over(in_turn))
-        .where(~F.col("_row").eqNullSafe(F.col("_before")))
-        .withColumn(spec.start, F.coalesce(F.get(schedule, turn - 1), spec.start))
-        .withColumn(spec.end, F.coalesce(F.lead(spec.start).over(in_turn), open_end()))
+    row, gone_at, opens = F.col("_row"), F.col("_gone_at"), F.col("_opens")
+    next_turn = F.coalesce(F.lead(turn).over(in_turn), F.size(schedule) + 1)
+    is_unchanged = F.lag(gone_at).over(in_turn).isNull() & row.eqNullSafe(F.lag(row).over(in_turn))
+    changes = (
+        sightings.withColumn("_gone_at", F.when(next_turn > after, F.get(schedule, after - 1)))
+        .where(row.isNotNull() | gone_at.isNotNull())
+        .withColumn("_opens", row.isNotNull() & ~is_unchanged)
+        .where(opens | gone_at.isNotNull())
+        .withColumn(spec.start, F.when(opens, F.coalesce(F.get(schedule, turn - 1), spec.start)).otherwise(gone_at))
+        .withColumn(spec.end, F.coalesce(gone_at, F.lead(spec.start).over(in_turn), open_end()))
     )
-    return states.dropna(subset="_row").select("_row.*", *spec.period).select(table.columns)
+    return changes.where(opens).select("_row.*", *spec.period).select(table.columns)

@@ -7,9 +7,20 @@ from rowtide import Store, TableSpec, read_table, save_table
 from rowtide.errors import ConstraintError
 from rowtide.functions.instants import literal
 from rowtide.operators.extracts import EXTRACTED_AT, merge_extracts
-from rowtide.plans.checkpoints import materialize
+from rowtide.plans.checkpoints import materialize, materialize_by
 from rowtide.sources.extracts import QUARANTINE, load_extracts
-from tests.support import ACCOUNT_COLUMNS, END, bag, frame, in_ticks, rows_shuffled, stored, tick, versioned
+from tests.support import (
+    ACCOUNT_COLUMNS,
+    END,
+    bag,
+    frame,
+    in_ticks,
+    rows_scanned,
+    rows_shuffled,
+    stored,
+    tick,
+    versioned,
+)
 
 EXTRACTS = {
     24: [(1, None), (1, None), (2, "a"), (3, "x"), (None, "no key")],
@@ -43,12 +54,13 @@ def test_extracts_become_versions_however_they_are_grouped_into_loads(spark, tmp
 def test_unchanged_rows_are_shuffled_once_and_not_written_for_every_extract(spark, monkeypatch):
     shuffled, written = [], []
 
-    def watched(rows):
+    def watched(rows, by=None):
         shuffled.append(rows_shuffled(rows))
         written.append(rows.count())
-        return materialize(rows)
+        return materialize_by(rows, by) if by else materialize(rows)
 
     monkeypatch.setattr("rowtide.operators.extracts.materialize", watched)
+    monkeypatch.setattr("rowtide.operators.extracts.materialize_by", watched)
     time = F.timestamp_add("HOUR", F.floor(F.col("id") / 100), literal(tick(0)))
     rows = spark.range(3_000).select(F.col("id") % 100, F.lit("a"), time).toDF("id", "name", EXTRACTED_AT)
     table, _ = merge_extracts(versioned(spark, []), rows, list(map(tick, range(30))))
@@ -56,6 +68,30 @@ def test_unchanged_rows_are_shuffled_once_and_not_written_for_every_extract(spar
     assert sum(shuffled) <= 3_500 and sum(written) <= 200
 
 
+def merged(spark, table, extracts):
+    rows = [(*row, tick(hours)) for hours, extract in extracts.items() for row in extract]
+    timed = frame(spark, rows, f"{ACCOUNT_COLUMNS}, {EXTRACTED_AT} timestamp_ntz")
+    return merge_extracts(table, timed, list(map(tick, extracts)))
+
+
+def test_each_side_reads_only_its_own_rows_and_an_empty_quarantine_none(spark):
+    extracts = {hour: [(key, f"name {hour}") for key in range(10)] for hour in range(4)}
+    table, refused = merged(spark, versioned(spark, []), extracts)
+    assert [rows_scanned(rows) for rows in (table.current, table.history, refused)] == [10, 30, 0]
+
+
+def test_null_keys_are_set_aside_even_if_nothing_else_is_flawed(spark):
+    before = versioned(spark, [(1, None, 0, END), (1, None, 0, END), (2, "a", 0, END), (None, "no key", 0, END)])
+    table, refused = merged(spark, before, {1: [(1, None), (1, None), (None, "no key")], 2: [(1, None), (2, "a")]})
+    assert stored(table) == bag([(1, None, 0, END), (2, "a", 0, 1), (2, "a", 2, END), (None, "no key", 0, 1)])
+    assert in_ticks(refused) == bag([(1, None, "no key", "null_key")])
+
+
+def test_a_key_that_was_set_aside_ends_with_the_first_empty_extract(spark):
+    table, refused = merged(spark, versioned(spark, [(1, "a", 0, END)]), {1: [(1, "b"), (1, "c")], 2: [], 3: []})
+    assert stored(table) == bag([(1, "a", 0, 2)]) and refused.count() == 2
+
+
 def test_a_long_series_of_flawed_extracts_equals_taking_them_one_at_a_time(spark):
     draw, rows, versions, refused = random.Random(1), [], [], set()
     for key in [None, *range(12)]:
